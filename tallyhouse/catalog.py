@@ -1,0 +1,40 @@
+"""Finding the library's queries, and the plain SQL that states what each of them returns."""
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse import plans, streaming
+
+type Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Return every public function of ``(spark, folder)`` that returns a DataFrame, by name."""
+    queries = {}
+    for package in (plans, streaming):
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            module = importlib.import_module(found.name)
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                if function.__module__ == found.name and _is_query(function):
+                    queries[name] = function
+    return queries
+
+
+def equivalent_sql(query: Query) -> str | None:
+    """Return DuckDB SQL over the input tables with the query's result, if SQL can state it."""
+    file = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+    return file.read_text(encoding="utf-8") if file.exists() else None
+
+
+def _is_query(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    return (
+        not function.__name__.startswith("_")
+        and list(signature.parameters)[:2] == ["spark", "folder"]
+        and signature.return_annotation is DataFrame
+    )
