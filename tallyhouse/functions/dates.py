@@ -5,8 +5,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LONGEST_DAY_NAME = len("wednesday")
-_SATURDAY = 5
+DAY_NAMES = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
 
 def in_year(day: Column, year: int) -> Column:
@@ -16,12 +15,13 @@ def in_year(day: Column, year: int) -> Column:
 
 def is_weekend(day: Column) -> Column:
     """Match Saturdays and Sundays."""
-    return F.weekday(day) >= _SATURDAY
+    return F.weekday(day) >= DAY_NAMES.index("saturday")
 
 
 def day_name(day: Column) -> Column:
     """The English name of the weekday in lower case, padded so that all names are equally long."""
-    return F.rpad(F.lower(F.date_format(day, "EEEE")), LONGEST_DAY_NAME, " ")
+    width = max(map(len, DAY_NAMES))
+    return F.get(F.lit([name.ljust(width) for name in DAY_NAMES]), F.weekday(day))
 
 
 def parse_date(text: Column) -> Column:

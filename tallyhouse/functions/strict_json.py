@@ -23,7 +23,7 @@ _STRICT = {
 # Spark hands every member over as text, so scalars are tagged before it parses them: the string
 # "x" becomes "'x" and the number 1.50 becomes "1.50'", which also preserves its spelling.
 _TAG = "'"
-_STRING = r'"((?:[^"\\]++|\\.)*+)"?'
+_STRING = r'"([^"\\]*(?:\\.[^"\\]*)*+)"?'
 _NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)"
 _SCALAR = f"(?s){_STRING}|{_NUMBER}"
 _TAGGED_SCALAR = rf'(?<=[{{\[,:])(?:("){_TAG}|"([-\d][^{_TAG}]*){_TAG}")'

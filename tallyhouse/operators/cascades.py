@@ -14,6 +14,7 @@ from tallyhouse.errors import ConstraintViolation
 from tallyhouse.operators.changes import ACTION, DELETED, UPDATED, delete, unchanged, update, was
 from tallyhouse.operators.constraints import ForeignKey
 from tallyhouse.operators.joins import with_match_flag
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import TableReader
 
 BLOCKED = "blocked"
@@ -25,8 +26,11 @@ def cascade_deletes(
 ) -> dict[str, DataFrame]:
     """Return the changed tables together with every table that their deletions reach.
 
-    Parents go first, with one join per link. A ``restrict`` link with referring rows raises
-    ``ConstraintViolation``, and links that form a cycle raise ``graphlib.CycleError``.
+    Parents go first, with one join per link. The deleted keys are written out beforehand, so Spark
+    knows when they are few enough to broadcast and spare the child table a shuffle.
+
+    A ``restrict`` link with referring rows raises ``ConstraintViolation``, and links that form a
+    cycle raise ``graphlib.CycleError``.
     """
     order = TopologicalSorter()
     for link in links:
@@ -37,7 +41,7 @@ def cascade_deletes(
     for link in sorted(links, key=lambda link: (position[link.table], link.on_delete)):
         if link.parent not in changed:
             continue
-        gone = link.keys_of(changed[link.parent].where(was(DELETED)))
+        gone = materialize(link.keys_of(changed[link.parent].where(was(DELETED))))
         child = changed[link.table] if link.table in changed else unchanged(read(link.table))
         if link.on_delete != "restrict":
             changed[link.table] = _follow_deletion(child, link, gone)

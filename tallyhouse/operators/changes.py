@@ -1,4 +1,4 @@
-"""UPDATE, DELETE, MERGE and upsert for tables that cannot be changed in place.
+"""INSERT, UPDATE, DELETE, MERGE and upsert for tables that cannot be changed in place.
 
 Each returns a *changed table*: all rows, deleted ones included, with their new values and an
 ``action`` column. Any columns after that one describe the change and are no part of the table.
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField
 
 from tallyhouse.errors import ConstraintViolation
 from tallyhouse.functions.logic import all_of
-from tallyhouse.operators.columns import as_field, assignable, require_new_column
+from tallyhouse.operators.columns import as_field, assignable, conform, require_new_column
 from tallyhouse.operators.shaping import named
 from tallyhouse.sources.exports import require_columns
 
@@ -43,6 +43,14 @@ def unchanged(table: DataFrame) -> DataFrame:
     return _with_action(table, F.lit(KEPT))
 
 
+def insert(
+    table: DataFrame, rows: DataFrame, defaults: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Add rows, converted to the table's types. Omitted columns take their default, or null."""
+    added = _with_action(conform(rows, table.schema, defaults), F.lit(INSERTED))
+    return unchanged(table).unionByName(added)
+
+
 def delete(table: DataFrame, where: Column) -> DataFrame:
     """Delete the matching rows. A row for which the condition is null is kept."""
     return _with_action(table, F.when(where, DELETED).otherwise(KEPT))

@@ -18,7 +18,7 @@ MAX_LENGTH = "max_length"
 
 
 def assignable(value: Column, field: StructField) -> Column:
-    """The value in a column's type. One that does not fit fails the job; it is never cut or lost."""
+    """The value in a column's type. One that does not fit fails the job rather than be cut."""
     converted = value.try_cast(field.dataType)
     misfit = value.isNotNull() & converted.isNull()
     if MAX_LENGTH in field.metadata:

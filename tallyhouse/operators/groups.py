@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import percentage
+from tallyhouse.operators.joins import join_with_equal_nulls
 from tallyhouse.operators.shaping import named
 
 SALTS = 1024
@@ -21,15 +22,12 @@ def with_group_aggregates(
     in their group, which costs small groups next to nothing. Null is a group like any other.
     """
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread), F.lit(SALTS)))
-    piece = [*by, "_salt"]
-    per_piece = (
+    per_salt = (
         salted.groupBy(*by)
         .agg(F.collect_set("_salt").alias("_salt"), *named(aggregates))
         .withColumn("_salt", F.explode("_salt"))
-        .select(F.struct(*piece).alias("_piece"), *aggregates)
     )
-    same_piece = [F.col(name).eqNullSafe(F.col("_piece")[name]) for name in piece]
-    return salted.join(per_piece, same_piece).drop("_piece", "_salt")
+    return join_with_equal_nulls(salted, per_salt, [*by, "_salt"]).drop("_salt")
 
 
 def latest_per_key(rows: DataFrame, key: str, order: Sequence[str], *extra: Column) -> DataFrame:

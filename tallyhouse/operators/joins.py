@@ -6,6 +6,7 @@ the other side comes straight from an aggregate on the join key.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,29 @@ def with_match_flag(rows: DataFrame, name: str, column: str, keys: DataFrame) ->
     return joined.withColumn(name, F.col(name).isNotNull())
 
 
+def look_up(answers: DataFrame, key: str, requested: int | DataFrame) -> DataFrame:
+    """Return each ``requested_id`` beside its row of ``answers``, or beside nulls if it has none.
+
+    The request is one id, which is pushed down to the scan, or the distinct non-null ids in a
+    table's ``key`` column.
+    """
+    if isinstance(requested, DataFrame):
+        ids = requested.select(key).dropna().distinct()
+    else:
+        ids = answers.sparkSession.range(1).select(F.lit(requested).cast("bigint"))
+        answers = answers.where(F.col(key) == requested)
+    return ids.toDF("requested_id").join(answers, F.col("requested_id") == F.col(key), "left")
+
+
+def join_with_equal_nulls(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on named columns, with null matching null. The left side's copy of them is kept."""
+    renamed = right.withColumnsRenamed({name: f"_right_{name}" for name in on})
+    matches = [F.col(name).eqNullSafe(F.col(f"_right_{name}")) for name in on]
+    return left.join(renamed, matches, how).drop(*(f"_right_{name}" for name in on))
+
+
 def with_each_option(
     rows: DataFrame, options: DataFrame, block_size: int = MAX_OPTIONS_PER_BLOCK
 ) -> DataFrame:

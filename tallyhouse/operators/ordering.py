@@ -1,4 +1,4 @@
-"""Row numbers, running totals and neighbours that never sort a table or a group in one task.
+"""Row numbers, neighbours and as-of values that never sort a table or a group in one task.
 
 A plain window puts each of its partitions into one task, which fails for a global order and for
 a hot group. Here rows are cut into ranges of the sort key, and the window runs inside each range.
@@ -12,11 +12,14 @@ any other. The input is read several times, so materialize one that is costly to
 import json
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tallyhouse.operators.joins import join_with_equal_nulls
+
 ROWS_PER_RANGE = 1_000_000
 RANGES_PER_CORE = 4
 SAMPLES_PER_RANGE = 20
@@ -26,7 +29,8 @@ COPIES_PER_BUNDLE = 100_000
 
 type Order = Sequence[Column | str]
 
-_KEY, _RANGE, _CARRY = "_sort_key", "_range", "_carry"
+_KEY, _RANGE, _INSIDE, _CARRY = "_sort_key", "_range", "_inside", "_carry"
+_ARBITRARY_KEY = '{"group": 0}'
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -42,19 +46,15 @@ def with_row_number(
     rows: DataFrame, name: str, order: Order, by: Sequence[str] = (), after: Column | int = 0
 ) -> DataFrame:
     """Number each group's rows without gaps, starting with ``after + 1``."""
-    numbered = with_running_total(rows, name, F.lit(1), order, by)
-    return numbered.withColumn(name, F.col(name) + after)
-
-
-def with_running_total(
-    rows: DataFrame, name: str, value: Column, order: Order, by: Sequence[str] = ()
-) -> DataFrame:
-    """Add the sum of a non-null ``value`` over the group's rows up to and including each row."""
-    ranged, window = _in_ranges(
-        rows, order, by, F.sum(value), lambda total, ranges: F.sum(total).over(_before(ranges))
+    ranged = _over_ranges(
+        rows,
+        order,
+        by,
+        inside=F.row_number().over,
+        summary=F.count("*"),
+        carry=lambda count, ranges: F.sum(count).over(_before(ranges)),
     )
-    inside = F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return _finish(ranged, {name: inside + F.coalesce(_CARRY, F.lit(0))})
+    return _finish(ranged, {name: F.coalesce(_CARRY, F.lit(0)) + F.col(_INSIDE) + after})
 
 
 def with_latest_before(
@@ -68,29 +68,38 @@ def with_latest_before(
     def latest(column: Column, window: WindowSpec) -> Column:
         return F.last(column, ignorenulls=True).over(_before(window))
 
-    last_in_range = F.max_by(value, F.when(value.isNotNull(), F.col(_KEY)))
-    ranged, window = _in_ranges(rows, order, by, last_in_range, latest)
-    return _finish(ranged, {name: F.coalesce(latest(value, window), _CARRY)})
+    last_in_range = F.max_by(value, F.when(value.isNotNull(), _as_one(order)))
+    ranged = _over_ranges(rows, order, by, partial(latest, value), last_in_range, latest)
+    return _finish(ranged, {name: F.coalesce(_INSIDE, _CARRY)})
 
 
 def with_neighbours(
     rows: DataFrame, column: str, order: Order, by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``previous_<column>`` and ``next_<column>``, like ``lag`` and ``lead``."""
-    ends = F.struct(F.min_by(column, _KEY).alias("first"), F.max_by(column, _KEY).alias("last"))
 
-    def adjacent_ends(summary: Column, ranges: WindowSpec) -> Column:
+    def adjacent(first: Column, last: Column, window: WindowSpec) -> Column:
         return F.struct(
-            F.lag(summary["last"]).over(ranges).alias("previous"),
-            F.lead(summary["first"]).over(ranges).alias("next"),
+            F.lag(last).over(window).alias("previous"),
+            F.lead(first).over(window).alias("next"),
+            F.lag(_RANGE).over(window).isNotNull().alias("has_previous"),
+            F.lead(_RANGE).over(window).isNotNull().alias("has_next"),
         )
 
-    ranged, window = _in_ranges(rows, order, by, ends, adjacent_ends)
-    neighbours = {}
-    for side, shift in (("previous", F.lag), ("next", F.lead)):
-        at_edge = shift(_RANGE).over(window).isNull()
-        inside = shift(column).over(window)
-        neighbours[f"{side}_{column}"] = F.when(at_edge, F.col(_CARRY)[side]).otherwise(inside)
+    value = F.col(column)
+    ranged = _over_ranges(
+        rows,
+        order,
+        by,
+        inside=partial(adjacent, value, value),
+        summary=_first_and_last(value, _as_one(order)),
+        carry=lambda ends, ranges: adjacent(ends[0], ends[1], ranges),
+    )
+    near, far = F.col(_INSIDE), F.col(_CARRY)
+    neighbours = {
+        f"{side}_{column}": F.when(near[f"has_{side}"], near[side]).otherwise(far[side])
+        for side in ("previous", "next")
+    }
     return _finish(ranged, neighbours)
 
 
@@ -111,55 +120,76 @@ def sort_with_copies(rows: DataFrame, order: Order) -> DataFrame:
     )
 
 
-def page(rows: DataFrame, order: Order, number: int, size: int) -> DataFrame:
-    """Return page ``number``, counted from 1, with ``page_no`` and ``page_position`` in front."""
-    on_page = rows.orderBy(*order).offset((number - 1) * size).limit(size)
-    position = F.row_number().over(Window.orderBy(*order))
-    return on_page.select(F.lit(number).alias("page_no"), position.alias("page_position"), "*")
+def pages(rows: DataFrame, key: str, first: int, last: int, size: int) -> DataFrame:
+    """Return a run of pages in the order of a unique, non-null key. Pages count from 1.
+
+    ``page_no`` and ``page_position`` come in front. Only the key column is scanned in full: it
+    yields a bound that lets the scan of the other columns skip nearly everything.
+    """
+    bound = rows.select(key).orderBy(key).limit(last * size).agg(F.max(key)).scalar()
+    wanted = rows.where(F.col(key) <= bound).orderBy(key).offset((first - 1) * size)
+    index = F.row_number().over(Window.orderBy(key)) - 1
+    return wanted.limit((last - first + 1) * size).select(
+        (F.floor(index / size) + first).cast("int").alias("page_no"),
+        (index % size + 1).alias("page_position"),
+        "*",
+    )
 
 
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _as_one(order: Order) -> Column:
+    """One expression that sorts like the whole order."""
+    columns = [F.col(part) if isinstance(part, str) else part for part in order]
+    if len(columns) == 1:
+        return columns[0]
+    return F.struct(*(column.alias(f"k{n}") for n, column in enumerate(columns)))
+
+
+def _first_and_last(value: Column, position: Column) -> Column:
+    """Aggregate: both end values. A null position is first, though ``min_by`` would skip it."""
+    at_null = F.max_by(value, position.isNull())
+    return F.array(
+        F.when(F.bool_or(position.isNull()), at_null).otherwise(F.min_by(value, position)),
+        F.when(F.bool_and(position.isNull()), at_null).otherwise(F.max_by(value, position)),
+    )
+
+
 def _finish(ranged: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    return ranged.withColumns(columns).drop(_KEY, _RANGE, _CARRY)
+    return ranged.withColumns(columns).drop(_KEY, _RANGE, _INSIDE, _CARRY)
 
 
-def _in_ranges(
+def _over_ranges(
     rows: DataFrame,
     order: Order,
     by: Sequence[str],
+    inside: Callable[[WindowSpec], Column],
     summary: Column,
     carry: Callable[[Column, WindowSpec], Column],
-) -> tuple[DataFrame, WindowSpec]:
-    """Return the rows with their range and its carry, and the window inside a range.
+) -> DataFrame:
+    """Add what each row learns inside its range, and what its range learns from the others.
 
-    ``summary`` aggregates a group's rows in one range. ``carry`` turns these summaries into what
-    a range must know about the others, given a window over the group's ranges.
+    ``inside`` is given the window over a group's rows in one range, and ``summary`` aggregates
+    these rows. ``carry`` is given that summary and the window over the group's ranges.
     """
     # Groups need only stay together, so their hash can lead the key in their place.
-    fields = [F.xxhash64(*by), *order] if by else order
-    columns = [F.col(field) if isinstance(field, str) else field for field in fields]
-    keyed = rows.withColumn(_KEY, F.struct(*(c.alias(f"k{n}") for n, c in enumerate(columns))))
+    leading = [F.xxhash64(*by).alias("group")] if by else []
+    keyed = rows.withColumn(_KEY, F.struct(*leading, _as_one(order).alias("position")))
     splits = _split_keys(keyed)
-    ranged = _with_range(keyed, splits)
-
-    spanning = ranged
-    if by and splits:
+    ranged = spanning = _with_range(keyed, splits)
+    if by:
         # A group can span ranges only if a split key falls inside it.
-        hashes = ", ".join(sorted({f"{json.loads(split)['k0']}L" for split in splits}))
-        spanning = ranged.where(f"{_KEY}.k0 IN ({hashes})")
+        hashes = ", ".join(sorted({f"{json.loads(split)['group']}L" for split in splits}))
+        spanning = ranged.where(f"{_KEY}.group IN ({hashes})")
+
     piece = [_RANGE, *by]
-    carried = carry(F.col(_CARRY), Window.partitionBy(*by).orderBy(_RANGE))
-    carries = (
-        spanning.groupBy(*piece)
-        .agg(summary.alias(_CARRY))
-        .select(F.struct(*piece).alias("_piece"), carried.alias(_CARRY))
-    )
-    same_piece = [F.col(name).eqNullSafe(F.col("_piece")[name]) for name in piece]
-    joined = ranged.join(F.broadcast(carries), same_piece, "left").drop("_piece")
-    return joined, Window.partitionBy(*piece).orderBy(*order)
+    summaries = spanning.groupBy(*piece).agg(summary.alias(_CARRY))
+    across = Window.partitionBy(*by).orderBy(_RANGE)
+    carries = summaries.withColumn(_CARRY, carry(F.col(_CARRY), across))
+    windowed = ranged.withColumn(_INSIDE, inside(Window.partitionBy(*piece).orderBy(*order)))
+    return join_with_equal_nulls(windowed, F.broadcast(carries), piece, "left")
 
 
 def _split_keys(keyed: DataFrame) -> list[str]:
@@ -169,15 +199,14 @@ def _split_keys(keyed: DataFrame) -> list[str]:
     literals, so a task that is run again puts every row into the same range.
     """
     count = keyed.count()
-    if not count:
-        return []
     cores = keyed.sparkSession.sparkContext.defaultParallelism
     wanted = min(max(count / ROWS_PER_RANGE, cores * RANGES_PER_CORE), MAX_RANGES)
     ranges = 2 ** math.ceil(math.log2(wanted))
     size = ranges * SAMPLES_PER_RANGE
-    sampled = keyed.select(_KEY).sample(min(1.0, size / count), seed=0)
-    sample = sampled.orderBy(_KEY).limit(2 * size).select(F.to_json(_KEY, _EXACT_TIMES)).collect()
-    return [sample[n * len(sample) // ranges][0] for n in range(1, ranges)] if sample else []
+    sampled = keyed.select(_KEY).sample(min(1.0, size / max(count, 1)), seed=0)
+    ascending = sampled.orderBy(_KEY).limit(2 * size).select(F.to_json(_KEY, _EXACT_TIMES))
+    keys = [key for (key,) in ascending.collect()] or [_ARBITRARY_KEY]
+    return [keys[n * len(keys) // ranges] for n in range(1, ranges)]
 
 
 def _with_range(keyed: DataFrame, splits: list[str]) -> DataFrame:
@@ -188,6 +217,7 @@ def _with_range(keyed: DataFrame, splits: list[str]) -> DataFrame:
     while stride > 1:
         middles = f"[{','.join(splits[stride // 2 - 1 :: stride])}]"
         middle = F.from_json(F.lit(middles), key_list, _EXACT_TIMES)[position]
-        ranged = ranged.withColumn(_RANGE, position * 2 + (F.col(_KEY) >= middle).cast("int"))
+        upper_half = F.when(F.col(_KEY) >= middle, 1).otherwise(0)
+        ranged = ranged.withColumn(_RANGE, position * 2 + upper_half)
         stride //= 2
     return ranged

@@ -70,7 +70,8 @@ def reprice_products(warehouse: Warehouse, factor: Column, where: Column, run_id
     """Multiply the price of the matching products, and record each of them in the audit table."""
     step = Step(warehouse, f"reprice_products/{run_id}")
     if not step.done:
-        repriced = update(_products(warehouse), _price_times(factor), where, remember=["unit_price"])
+        products, assignment = _products(warehouse), _price_times(factor)
+        repriced = update(products, assignment, where, remember=["unit_price"])
         changed = step.stage("products", repriced)
         changes = _price_changes(changed.read(warehouse.spark))
         entries = audit_entries(warehouse, changes, order=["product_id"])
@@ -99,12 +100,13 @@ def guarded_price_raise(
     def attempt(cap: int, warehouse: Warehouse) -> DataFrame:
         step = raise_category_prices(warehouse, category_id, TRIAL, price_cap=Decimal(cap))
         committed = step.refusal is None
+        old_price = F.col("old_unit_price" if committed else "unit_price")
         return (
             step.changed("products")
             .where(F.col("category_id") == category_id)
             .select(
                 "product_id",
-                F.col("old_unit_price" if committed else "unit_price").cast(MONEY).alias("old_price"),
+                old_price.cast(MONEY).alias("old_price"),
                 F.col("unit_price").cast(WIDE_MONEY).alias("final_price"),
                 F.lit(committed).alias("committed"),
             )

@@ -7,8 +7,8 @@ from tallyhouse.functions.dates import in_year
 from tallyhouse.functions.logic import holds
 from tallyhouse.functions.text import display_name, full_name
 from tallyhouse.operators.joins import pad_childless
-from tallyhouse.operators.ordering import page
-from tallyhouse.operators.shaping import explode_labels, select_each, union_all
+from tallyhouse.operators.ordering import pages
+from tallyhouse.operators.shaping import explode_labels, select_each
 from tallyhouse.sources.tables import code_table, read_table, read_tables
 
 
@@ -30,10 +30,11 @@ def order_selections(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def order_pages(spark: SparkSession, folder: str, pages: int = 2, size: int = 10) -> DataFrame:
-    """The first pages of the orders, by order id."""
-    orders = read_table(spark, folder, "trade_orders")
-    return union_all(page(orders, ["order_id"], number, size) for number in range(1, pages + 1))
+def order_pages(
+    spark: SparkSession, folder: str, first: int = 1, last: int = 2, size: int = 10
+) -> DataFrame:
+    """Consecutive pages of the orders, by order id."""
+    return pages(read_table(spark, folder, "trade_orders"), "order_id", first, last, size)
 
 
 def orders_with_employee(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,13 +2,13 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import first_label
 from tallyhouse.functions.numbers import ratio_in_hundredths
-from tallyhouse.operators.joins import pad_childless, with_each_option
-from tallyhouse.operators.shaping import explode_labels, key_table, select_each
+from tallyhouse.operators.joins import look_up, pad_childless, with_each_option
+from tallyhouse.operators.shaping import explode_labels, select_each
 from tallyhouse.sources.tables import code_table, read_table, read_tables
 
 logger = logging.getLogger(__name__)
@@ -61,26 +61,30 @@ def stock_status(spark: SparkSession, folder: str, low_stock: int = 20) -> DataF
     )
 
 
-def stock_values(products: DataFrame, requested: int | DataFrame) -> DataFrame:
-    """Return the stock value for one product id or a table of ids; null for an unknown product."""
-    return (
-        key_table(products.sparkSession, requested, "product_id")
-        .join(products, "product_id", "left")
-        .select("product_id", _stock_value().cast("decimal(20,2)").alias("stock_value"))
-    )
+def with_stock_value(products: DataFrame) -> DataFrame:
+    """Add price times stock as ``stock_value``, which is null if either is."""
+    value = F.col("unit_price") * F.col("units_in_stock")
+    return products.withColumn("stock_value", value.cast("decimal(20,2)"))
+
+
+def look_up_stock_value(spark: SparkSession, folder: str, requested: int | DataFrame) -> DataFrame:
+    """The stock value for one product id or a table of ids; null for an unknown product."""
+    values = with_stock_value(read_table(spark, folder, "products"))
+    answers = look_up(values, "product_id", requested)
+    return answers.select(F.col("requested_id").alias("product_id"), "stock_value")
 
 
 def product_stock_value(spark: SparkSession, folder: str) -> DataFrame:
     """The stock value of every product for which a change is staged."""
-    products, updates = read_tables(spark, folder, "products", "product_updates")
-    return stock_values(products, updates.select("product_id"))
+    return look_up_stock_value(spark, folder, read_table(spark, folder, "product_updates"))
 
 
 def category_stock_value(spark: SparkSession, folder: str) -> DataFrame:
     """The total stock value of every category; null if none of its products has one."""
     products, categories = _products_and_categories(spark, folder)
-    total = F.sum(_stock_value()).cast("decimal(30,2)").alias("stock_value")
-    return categories.join(products.groupBy("category_id").agg(total), "category_id", "left")
+    total = F.sum("stock_value").cast("decimal(30,2)").alias("stock_value")
+    totals = with_stock_value(products).groupBy("category_id").agg(total)
+    return categories.join(totals, "category_id", "left")
 
 
 def products_of_named_category(
@@ -142,10 +146,6 @@ def products_with_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _stock_value() -> Column:
-    return F.col("unit_price") * F.col("units_in_stock")
-
-
 def _products_and_categories(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     products, lookups = read_tables(spark, folder, "products", "lookups")
     return products, code_table(lookups, "category")

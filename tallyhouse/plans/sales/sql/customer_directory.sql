@@ -1,7 +1,7 @@
 SELECT customer_id,
        row_number() OVER (ORDER BY company_name NULLS LAST, customer_id) AS list_position,
        company_name,
-       CASE WHEN contact_name IS NOT NULL THEN split_part(contact_name, ' ', 1) END AS contact_first,
-       CASE WHEN contact_name IS NOT NULL THEN split_part(contact_name, ' ', 2) END AS contact_second,
+       if(contact_name IS NULL, NULL, split_part(contact_name, ' ', 1)) AS contact_first,
+       if(contact_name IS NULL, NULL, split_part(contact_name, ' ', 2)) AS contact_second,
        contact_title
 FROM trade_customers

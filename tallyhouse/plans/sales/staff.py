@@ -30,25 +30,30 @@ def job_titles(spark: SparkSession, folder: str) -> DataFrame:
     return titles.groupBy("title").agg(F.count("*").alias("occurrences"))
 
 
-def employee_territory_view(
-    spark: SparkSession, folder: str, view: str = TERRITORY_VIEW
-) -> DataFrame:
-    """Employees with their territories and regions, also offered to the session as a view."""
-    employees, lookups = read_tables(spark, folder, "employees", "lookups")
+def employee_territories(employees: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Return one row per entry in an employee's territories that leads to a known region."""
     territories = (
         lookups.where(is_kind("territory"))
         .select("territory_id", "region_id", F.col("name").alias("territory_description"))
         .join(code_table(lookups, "region"), "region_id")
     )
     assignments = employees.withColumn("territory_id", F.explode("territory_ids"))
-    assignments.join(territories, "territory_id").select(
+    return assignments.join(territories, "territory_id").select(
         "employee_id",
         full_name().alias("employee_full_name"),
         "title",
         "territory_id",
         "territory_description",
         F.col("region_name").alias("region_description"),
-    ).createOrReplaceTempView(view)
+    )
+
+
+def employee_territory_view(
+    spark: SparkSession, folder: str, view: str = TERRITORY_VIEW
+) -> DataFrame:
+    """Employees with their territories and regions, also offered to the session as a view."""
+    rows = employee_territories(*read_tables(spark, folder, "employees", "lookups"))
+    rows.createOrReplaceTempView(view)
     return spark.table(view)
 
 

@@ -7,8 +7,9 @@ from tallyhouse.functions.logic import first_label
 from tallyhouse.functions.numbers import percentage
 from tallyhouse.functions.text import fill_empty, letter_position, notice
 from tallyhouse.operators.groups import shares
+from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.ordering import sort_with_copies
-from tallyhouse.operators.shaping import key_table, named
+from tallyhouse.operators.shaping import named
 from tallyhouse.plans.study.criteria import (
     has_history,
     is_diagnosed,
@@ -98,20 +99,17 @@ def diagnosed_statuses(results: DataFrame, enrolment: DataFrame) -> DataFrame:
     )
 
 
-def look_up_status(
-    results: DataFrame, enrolment: DataFrame, requested: int | DataFrame
-) -> DataFrame:
-    """Return the status for one participant id or a table of ids; all null unless diagnosed."""
-    requests = key_table(results.sparkSession, requested, "requested_id")
-    statuses = diagnosed_statuses(results, enrolment)
-    return requests.join(statuses, F.col("requested_id") == F.col("participant_id"), "left")
+def look_up_gdm_status(spark: SparkSession, folder: str, requested: int | DataFrame) -> DataFrame:
+    """The status for one participant id or a table of ids; all null unless diagnosed."""
+    statuses = diagnosed_statuses(*read_tables(spark, folder, "study_results", "study_enrolment"))
+    return look_up(statuses, "participant_id", requested)
 
 
 def gdm_status_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The status of every participant known to the study, with nulls unless diagnosed."""
     results, enrolment = read_tables(spark, folder, "study_results", "study_enrolment")
     known = results.select("participant_id").union(enrolment.select("participant_id"))
-    return look_up_status(results, enrolment, known)
+    return look_up_gdm_status(spark, folder, known)
 
 
 def study_profile_by_ethnicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import SchemaMismatch
-from tallyhouse.sources.schemas import declared_schema
+from tallyhouse.sources.filesystem import list_names
+from tallyhouse.sources.schemas import COLUMNS, declared_schema
 
 
 def export_path(folder: str, table: str) -> str:
@@ -13,6 +14,12 @@ def export_path(folder: str, table: str) -> str:
     return f"{folder}/{table}.parquet"
 
 
+def exported_tables(spark: SparkSession, folder: str) -> list[str]:
+    """Return the declared tables that an export folder holds."""
+    names = list_names(spark, folder)
+    return [table for table in COLUMNS if f"{table}.parquet" in names]
+
+
 def read_export(spark: SparkSession, folder: str, table: str, verify: bool = True) -> DataFrame:
     """Read a table with its declared schema.
 

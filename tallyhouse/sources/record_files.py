@@ -1,5 +1,6 @@
 """Intake records in CSV, JSON or Parquet files, with every record field read as text."""
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,10 +65,20 @@ def _with_unreadable(fields: Sequence[StructField]) -> StructType:
 
 
 def _read_csv(spark: SparkSession, path: str, wanted: Sequence[StructField]) -> DataFrame:
-    """CSV schemas apply by position, so the schema is laid out to match the header."""
-    header = spark.read.options(**_CSV).csv(path).columns
+    """Read files that share one header and one kind of line ending."""
+    first_line = "".join(spark.read.text(path, lineSep="\n").first() or [])
+    header = next(csv.reader([first_line]))
     known = {field.name: field for field in wanted}
     require_columns(path, header, known)
+    # A CSV schema applies by position, so it is laid out like the header.
     layout = [known.get(name.lower(), StructField(name, StringType())) for name in header]
-    reader = spark.read.options(**_CSV).schema(_with_unreadable(layout))
-    return reader.csv(path, enforceSchema=False, columnNameOfCorruptRecord=UNREADABLE)
+    return spark.read.options(**_CSV).csv(
+        path,
+        _with_unreadable(layout),
+        enforceSchema=False,
+        columnNameOfCorruptRecord=UNREADABLE,
+        # Left to detect the line ending, Spark would rewrite the line breaks inside values.
+        lineSep="\r\n" if first_line.endswith("\r") else "\n",
+        # Any marker but the empty default keeps a quoted "" apart from a missing value.
+        nullValue="\0",
+    )

@@ -1,28 +1,27 @@
 """How reports read their input: by table name, from an export folder or a warehouse."""
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.exports import read_export
 from tallyhouse.sources.warehouse import Warehouse
 
 type TableReader = Callable[[str], DataFrame]
 
 
-def table_reader(spark: SparkSession, folder: str) -> TableReader:
-    """Return a function that reads tables by name. Those of a warehouse come from one commit."""
+def open_folder(spark: SparkSession, folder: str) -> Warehouse:
+    """Open a folder for reading. An export folder reads as a warehouse that is its own source."""
     warehouse = Warehouse(spark, folder)
+    if not warehouse.version:
+        warehouse.source = folder
+    return warehouse
 
-    @cache
-    def read(table: str) -> DataFrame:
-        if table in warehouse.tables:
-            return warehouse.read(table)
-        return read_export(spark, warehouse.source or folder, table, verify=False)
 
-    return read
+def table_reader(spark: SparkSession, folder: str) -> TableReader:
+    """Return a function that reads tables by name. Those of a warehouse come from one commit."""
+    return cache(partial(open_folder(spark, folder).read, verify=False))
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.errors import CommitConflict, SchemaMismatch, UnknownTable
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources import filesystem
-from tallyhouse.sources.exports import read_export
+from tallyhouse.sources.exports import exported_tables, read_export
 from tallyhouse.sources.schemas import COLUMNS
 from tallyhouse.sources.scratch import scratch_folder
 
@@ -53,7 +53,7 @@ class TableFiles:
 
     @property
     def parts(self) -> set[str]:
-        """The part names that occur, for files staged with a ``part``."""
+        """The part names that occur. Rows staged without a ``part`` have the empty name."""
         return {_part_of(folder) for folder in self.folders}
 
     def only(self, *parts: str) -> "TableFiles":
@@ -104,33 +104,39 @@ class Warehouse:
         self.source = source
         self.tables: dict[str, TableFiles] = {}
         self.marks: dict[str, Any] = {}
-        self.version = 0
-        self._load(self._newest_version() if version is None else version)
+        self.version = self._newest_version() if version is None else version
+        if self.version:
+            self._load_manifest()
 
     @classmethod
     def temporary(cls, spark: SparkSession, source: str | None = None) -> Self:
         """Open an empty warehouse that lasts as long as the application, for a trial run."""
         return cls(spark, scratch_folder(spark, "warehouse"), source)
 
-    def refresh(self) -> None:
-        """Move on to the newest version, taking in what others have committed."""
-        self._load(self._newest_version())
+    def newest(self) -> "Warehouse":
+        """Open the warehouse again, with whatever others have committed since."""
+        return Warehouse(self.spark, self.folder, self.source)
 
     def as_of(self, version: int) -> "Warehouse":
         """Open the warehouse as it was after an earlier commit; version 0 is the bare source."""
         return Warehouse(self.spark, self.folder, self.source, version)
 
-    def read(self, table: str) -> DataFrame:
-        """Return the current rows of a table."""
+    def table_names(self) -> list[str]:
+        """Return the names of the stored tables and of those that the source holds."""
+        exported = exported_tables(self.spark, self.source) if self.source else []
+        return sorted({*self.tables, *exported})
+
+    def read(self, table: str, verify: bool = True) -> DataFrame:
+        """Return the current rows of a table. ``verify`` is as for ``read_export``."""
         if table in self.tables:
             return self.tables[table].read(self.spark)
-        return self.read_source(table)
+        return self.read_source(table, verify)
 
-    def read_source(self, table: str) -> DataFrame:
+    def read_source(self, table: str, verify: bool = True) -> DataFrame:
         """Return a table as it was exported, whatever has been stored since."""
         if not self._is_in_source(table):
-            raise UnknownTable(f"{self.folder} has no source for the table {table!r}")
-        return read_export(self.spark, self.source, table)
+            raise UnknownTable(f"{self.folder} neither stores {table!r} nor has a source for it")
+        return read_export(self.spark, self.source, table, verify)
 
     def highest(self, table: str, column: str) -> Column:
         """The highest value of a serial column, as an expression; 0 if there is none yet."""
@@ -139,10 +145,16 @@ class Warehouse:
         return self.read(table).agg(F.coalesce(F.max(column), F.lit(0))).scalar()
 
     def unseen(self, rows: DataFrame, key: str, *tables: str) -> DataFrame:
-        """Return the rows whose key is in none of the tables, which need not exist yet."""
-        for table in tables:
-            if table in self.tables:
-                rows = rows.join(self.read(table), key, "left_anti")
+        """Return the rows whose key is in none of the tables, which need not exist yet.
+
+        Only the stored keys in the range of the new ones are compared. With ids that grow over
+        time, the scan skips all older row groups and the work follows the new rows.
+        """
+        stored = [table for table in tables if table in self.tables and self.tables[table].folders]
+        if stored:
+            in_range = F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
+            for table in stored:
+                rows = rows.join(self.read(table).where(in_range), key, "left_anti")
         return rows
 
     def stage(
@@ -208,16 +220,13 @@ class Warehouse:
         names = filesystem.list_names(self.spark, f"{self.folder}/_commits")
         return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
 
-    def _load(self, version: int) -> None:
-        if version == self.version:
-            return
-        manifest = json.loads(filesystem.read_text(self.spark, self._manifest_path(version)))
-        tables = {}
+    def _load_manifest(self) -> None:
+        manifest = json.loads(filesystem.read_text(self.spark, self._manifest_path(self.version)))
+        self.source = self.source or manifest["source"]
+        self.marks = manifest["marks"]
         for table, entry in manifest["tables"].items():
             folders = tuple(f"{self.folder}/{folder}" for folder in entry["folders"])
-            tables[table] = TableFiles(folders, StructType.fromJson(entry["schema"]))
-        self.source = self.source or manifest["source"]
-        self.version, self.tables, self.marks = version, tables, manifest["marks"]
+            self.tables[table] = TableFiles(folders, StructType.fromJson(entry["schema"]))
 
     def _publish(self, tables: dict[str, TableFiles], marks: dict[str, Any]) -> None:
         entries = {
@@ -235,4 +244,4 @@ class Warehouse:
 
 
 def _part_of(folder: str) -> str:
-    return folder.rpartition(f"/{_PART}=")[2]
+    return folder.rpartition("/")[2].partition(f"{_PART}=")[2]

@@ -28,7 +28,7 @@ def stream_freight_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     orders = stream_export(spark, folder, "trade_orders")
     start_freight_summary(warehouse, orders).awaitTermination()
-    return warehouse.read(QUARTERLY_FREIGHT)
+    return warehouse.newest().read(QUARTERLY_FREIGHT)
 
 
 def _replace_summary(_: Warehouse, quarters: DataFrame) -> BatchChanges:

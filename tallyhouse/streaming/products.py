@@ -80,7 +80,7 @@ def stream_product_upsert(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark, folder)
     updates = stream_export(spark, folder, "product_updates")
     start_product_upsert(warehouse, updates).awaitTermination()
-    products = warehouse.read(LIVE_PRODUCTS)
+    products = warehouse.newest().read(LIVE_PRODUCTS)
     return products.drop("staged_at").withColumnRenamed("update_id", "last_update_id")
 
 
@@ -88,7 +88,8 @@ def stream_price_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The price audit table after the staged rows have been streamed into it."""
     warehouse = Warehouse.temporary(spark, folder)
     start_price_audit(warehouse, stream_export(spark, folder, "product_updates")).awaitTermination()
-    return warehouse.read(LIVE_PRICE_AUDIT).withColumn("old_price", F.col("old_price").cast(MONEY))
+    audit = warehouse.newest().read(LIVE_PRICE_AUDIT)
+    return audit.withColumn("old_price", F.col("old_price").cast(MONEY))
 
 
 def _bucket(buckets: int) -> Column:

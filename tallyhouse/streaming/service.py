@@ -19,7 +19,9 @@ DAILY_INTAKE = "daily_intake"
 DAILY_INTAKE_COLUMNS = """
     received_day date, record_count bigint, accepted bigint, incomplete bigint, bad_email bigint"""
 
-STATUS_VERDICTS, WAITING_CALLS, EXPECTED_CODES = "status_verdicts", "waiting_calls", "expected_codes"
+STATUS_VERDICTS = "status_verdicts"
+WAITING_CALLS = "waiting_calls"
+EXPECTED_CODES = "expected_codes"
 _CALL_COLUMNS = "call_id bigint, record_id bigint, called_at timestamp_ntz, status int"
 STATUS_CHECK_TABLES = {
     STATUS_VERDICTS: f"{_CALL_COLUMNS}, expected_code int, status_ok boolean",
@@ -63,7 +65,7 @@ def stream_intake_validation(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     records = stream_export(spark, folder, "intake_records")
     start_intake_validation(warehouse, records).awaitTermination()
-    return warehouse.read(DAILY_INTAKE)
+    return warehouse.newest().read(DAILY_INTAKE)
 
 
 def stream_patient_status_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +73,7 @@ def stream_patient_status_check(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     calls, records = (stream_export(spark, folder, t) for t in ("api_calls", "intake_records"))
     start_patient_status_check(warehouse, calls, records).awaitTermination()
-    return warehouse.read(STATUS_VERDICTS)
+    return warehouse.newest().read(STATUS_VERDICTS)
 
 
 def _validate_batch(warehouse: Warehouse, batch: DataFrame) -> BatchChanges:

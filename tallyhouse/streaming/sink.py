@@ -34,19 +34,20 @@ def start_stream(
 
     Spark offers a batch again if it stopped before recording it. Such a batch is recognized by
     its number and not applied twice. The stream looks for new rows at the interval ``every``, such
-    as ``"1 minute"``; without one it takes what has arrived so far and then ends.
+    as ``"1 minute"``; without one it takes what has arrived so far and then ends. Its commits
+    show in ``warehouse.newest()``.
     """
     mark = f"stream/{name}"
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        warehouse.refresh()
-        if batch_id <= warehouse.marks.get(mark, -1):
+        current = warehouse.newest()
+        if batch_id <= current.marks.get(mark, -1):
             # A stateful stream saves its state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with scratch_scope(warehouse.spark):
-            changes = apply_batch(warehouse, batch)
-            warehouse.commit(changes.replace, changes.append, {**changes.marks, mark: batch_id})
+        with scratch_scope(current.spark):
+            changes = apply_batch(current, batch)
+            current.commit(changes.replace, changes.append, {**changes.marks, mark: batch_id})
 
     checkpoint = f"{warehouse.folder}/_streams/{name}"
     if mark in warehouse.marks and not filesystem.exists(warehouse.spark, checkpoint):
