@@ -8,8 +8,8 @@ Text nested about a thousand levels deep exceeds Spark's parser and counts as ma
 Select ``object_members(text)`` as a column once, then apply the accessors to that column.
 """
 
+import json
 from collections.abc import Mapping, Sequence
-from json import dumps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,15 +18,18 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
 }
 
-# Spark hands every member over as text, so scalars are tagged before it parses them: the string
-# "x" becomes "'x" and the number 1.50 becomes "1.50'", which also preserves its spelling.
+# Spark hands every member over as text, so values are tagged before it parses them: the string
+# "x" becomes "'x", and the number 1.50 becomes "1.50'", which also preserves its spelling.
 _TAG = "'"
-_STRING = r'"([^"\\]*(?:\\.[^"\\]*)*+)"?'
-_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)"
-_SCALAR = f"(?s){_STRING}|{_NUMBER}"
-_TAGGED_SCALAR = rf'(?<=[{{\[,:])(?:("){_TAG}|"([-\d][^{_TAG}]*){_TAG}")'
+_CHARACTERS = r'(?>[^"\\]*(?:\\.[^"\\]*)*+)'
+_NUMBER = r"(?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"
+_KEYS_AND_SYNTAX = rf'(?:[^"\d-]|"{_CHARACTERS}"\s*:)*+'
+_NEXT_VALUE = rf'\G({_KEYS_AND_SYNTAX})(?:"({_CHARACTERS})"|({_NUMBER})(?!\s*:))'
+_NEXT_TAGGED_VALUE = rf'\G({_KEYS_AND_SYNTAX})(?:("){_TAG}({_CHARACTERS}")|"({_NUMBER}){_TAG}")'
 
 
 def is_json(text: Column) -> Column:
@@ -34,21 +37,30 @@ def is_json(text: Column) -> Column:
     return _parse_sealed(text, _seal(text), "string").isNotNull()
 
 
+def object_keys(text: Column) -> Column:
+    """The top-level keys; null unless the text is a JSON object."""
+    return F.map_keys(_parse_sealed(text, _seal(text), "map<string,string>")[0])
+
+
 def object_members(text: Column) -> Column:
     """The top-level members, for the accessors below; null unless the text is a JSON object.
 
     This is a generator of exactly one row, which keeps the optimizer from copying the parse into
     every filter and projection that uses the column.
     """
-    tagged = F.regexp_replace(text, _SCALAR, f'"$2{_TAG}$1"')
+    tagged = F.regexp_replace(text, _NEXT_VALUE, f'$1"$3{_TAG}$2"')
     members = F.map_entries(_parse_sealed(tagged, _seal(text), "map<string,string>")[0])
     return F.explode(F.array(F.reverse(members)))
 
 
-def missing_members(members: Column, keys: Sequence[str]) -> Column:
-    """The keys that are absent, which is all of them without an object. A null value is present."""
-    present = F.transform(members["key"], lambda tagged: F.substr(tagged, F.lit(2)))
-    return F.array_except(F.lit(list(keys)), F.coalesce(present, F.array()))
+def member_keys(members: Column) -> Column:
+    """The keys of all members, those with a null value included."""
+    return members["key"]
+
+
+def missing_keys(keys: Column, required: Column) -> Column:
+    """The required keys that are absent, which is all of them where there is no object."""
+    return F.array_except(required, F.coalesce(keys, F.array()))
 
 
 def string_member(members: Column, key: str) -> Column:
@@ -77,7 +89,7 @@ def first_filled_member(members: Column, *keys: str) -> Column:
 
 def member_text(members: Column, key: str) -> Column:
     """A string member's content, or any other member's compact JSON; null for JSON null."""
-    untagged = F.regexp_replace(_tagged_member(members, key), _TAGGED_SCALAR, "$1$2")
+    untagged = F.regexp_replace(_tagged_member(members, key), _NEXT_TAGGED_VALUE, "$1$2$3$4")
     return F.coalesce(string_member(members, key), number_member(members, key), untagged)
 
 
@@ -94,12 +106,12 @@ def json_object(
     for key, text in (documents or {}).items():
         value = F.when(is_json(text), text).otherwise("null")
         opened = F.regexp_replace(result, r"\}\z", ",")
-        result = F.concat(opened, F.lit(f"{dumps(key)}:"), value, F.lit("}"))
+        result = F.concat(opened, F.lit(f"{json.dumps(key)}:"), value, F.lit("}"))
     return result
 
 
 def _tagged_member(members: Column, key: str) -> Column:
-    position = F.array_position(members["key"], _TAG + key).cast("int")
+    position = F.array_position(members["key"], key).cast("int")
     return F.get(members, position - 1)["value"]
 
 
@@ -113,8 +125,7 @@ def _parse_sealed(text: Column, seal: Column, value_type: str) -> Column:
     The text is parsed as the first of two list items. The second holds ``seal``, a hash of the
     text that the text cannot supply itself, so finding it there proves that nothing came between.
     """
-    last_item = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(","), last_item, F.lit("]}"))
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
     parsed = F.from_json(wrapped, f"items array<{value_type}>, malformed string", _STRICT)
 
     def is_sealed(result: Column) -> Column:

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import ConstraintViolation
 from tallyhouse.functions.logic import any_of, first_label
 from tallyhouse.functions.numbers import is_plain_number
-from tallyhouse.operators.groups import with_group_aggregates
-from tallyhouse.operators.joins import with_match_flag
+from tallyhouse.operators.groups import COPIES, count_copies, with_group_aggregates
+from tallyhouse.operators.joins import join_with_equal_nulls, with_match_flag
 from tallyhouse.sources.scratch import materialize
 
-REASON, COPIES = "reason", "copies"
+REASON = "reason"
 
 
 @dataclass(frozen=True)
@@ -109,15 +109,18 @@ def screen_rows(table: DataFrame, rules: TableRules) -> DataFrame:
 
     Of identical rows one can be loaded, and the rest are a ``repeated_row``. Differing rows with
     one key all have a ``conflicting_key``. Identical rows with the same fate are returned once,
-    with their number in ``copies``. Only rows with a repeated key are shuffled whole.
+    with their number in ``copies``. A table without repeats shuffles only its keys.
     """
     key = list(rules.key)
     repeated = materialize(table.groupBy(*key).agg(_copies()).where(F.col(COPIES) > 1).select(key))
-    single = {COPIES: F.lit(1).cast("bigint"), REASON: F.lit(None).cast("string")}
-    screened = table.withColumns(single)
-    if not repeated.isEmpty():
-        rivals = _settle_repeated_keys(table.join(repeated, key, "left_semi"), key)
-        screened = screened.join(repeated, key, "left_anti").unionByName(rivals)
+    alone = {COPIES: F.lit(1).cast("bigint"), REASON: F.lit(None).cast("string")}
+    if repeated.isEmpty():
+        screened = table.withColumns(alone)
+    else:
+        # With null-safe keys both joins read the same rows, so they can share one shuffle.
+        singles = join_with_equal_nulls(table, repeated, key, "left_anti")
+        rivals = join_with_equal_nulls(table, repeated, key, "left_semi")
+        screened = singles.withColumns(alone).unionByName(_settle_repeated_keys(rivals, key))
     reason = F.coalesce(rules.broken_by_row(), REASON)
     return screened.select(*table.columns, COPIES, reason.alias(REASON))
 
@@ -139,13 +142,13 @@ def _copies() -> Column:
 
 
 def _settle_repeated_keys(rivals: DataFrame, key: Sequence[str]) -> DataFrame:
-    versions = rivals.groupBy(*rivals.columns).agg(_copies())
-    counted = with_group_aggregates(versions, key, {"_versions": F.count("*")}, rivals.columns)
+    versions = count_copies(rivals)
+    counted = with_group_aggregates(versions, key, {"_key_rows": F.sum(COPIES)}, rivals.columns)
 
     def fate(copies: Column, reason: str | None) -> Column:
         return F.struct(copies.alias(COPIES), F.lit(reason).cast("string").alias(REASON))
 
     conflict = F.array(fate(F.col(COPIES), "conflicting_key"))
     one_loads = F.array(fate(F.lit(1), None), fate(F.col(COPIES) - 1, "repeated_row"))
-    fates = F.when(F.col("_versions") > 1, conflict).otherwise(one_loads)
+    fates = F.when(F.col("_key_rows") > F.col(COPIES), conflict).otherwise(one_loads)
     return counted.select(*rivals.columns, F.inline(fates))

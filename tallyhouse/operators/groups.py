@@ -9,9 +9,20 @@ from tallyhouse.functions.numbers import percentage
 from tallyhouse.operators.joins import join_with_equal_nulls
 from tallyhouse.operators.shaping import named
 
+COPIES = "copies"
 SALTS = 1024
 
 
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Return each distinct row with its number of ``copies``. Use it for ``distinct`` after a join.
+
+    Grouping by the columns themselves would reuse the join's partitions, and Spark does not split
+    a hot partition that a later step relies on. Grouping by the row as one value leaves it free to.
+    """
+    counted = rows.groupBy(F.struct(*rows.columns).alias("_row")).agg(F.count("*").alias(COPIES))
+    return counted.select("_row.*", COPIES)
+
+
 def with_group_aggregates(
     rows: DataFrame, by: Sequence[str], aggregates: Mapping[str, Column], spread: Sequence[str]
 ) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tallyhouse.operators.groups import COPIES, count_copies
 from tallyhouse.operators.joins import join_with_equal_nulls
 
 ROWS_PER_RANGE = 1_000_000
@@ -108,11 +109,10 @@ def sort_with_copies(rows: DataFrame, order: Order) -> DataFrame:
 
     Copies are counted, sorted as numbered bundles, and only then written out again.
     """
-    bundles = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(COPIES_PER_BUNDLE)))
-    size = F.least(F.col("_copies") - F.col("_bundle"), F.lit(COPIES_PER_BUNDLE))
+    bundles = F.explode(F.sequence(F.lit(0), F.col(COPIES) - 1, F.lit(COPIES_PER_BUNDLE)))
+    size = F.least(F.col(COPIES) - F.col("_bundle"), F.lit(COPIES_PER_BUNDLE))
     return (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
+        count_copies(rows)
         .withColumn("_bundle", bundles)
         .orderBy(*order, F.hash(*rows.columns), "_bundle")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), size)))

@@ -5,13 +5,8 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.constraints import (
-    COPIES,
-    REASON,
-    TableRules,
-    screen_rows,
-    with_broken_link,
-)
+from tallyhouse.operators.constraints import REASON, TableRules, screen_rows, with_broken_link
+from tallyhouse.operators.groups import COPIES
 from tallyhouse.operators.shaping import union_all, union_labelled
 from tallyhouse.plans.sales_rules import CODE_TABLES, TABLE_RULES, links_of, loaded_parent
 from tallyhouse.plans.steps import rejected, stage_screened

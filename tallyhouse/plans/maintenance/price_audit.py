@@ -24,7 +24,9 @@ def audit_entries(warehouse: Warehouse, changes: DataFrame, order: Order) -> Dat
 
     The time and the user default to the current ones.
     """
-    last_id = warehouse.highest(PRICE_AUDIT, "audit_id")
+    last_id = 0
+    if PRICE_AUDIT in warehouse.tables:
+        last_id = warehouse.read(PRICE_AUDIT).agg(F.max("audit_id")).first()[0] or 0
     numbered = with_row_number(changes, "audit_id", order, after=last_id)
     defaults = {"change_date": F.localtimestamp(), "user_name": F.current_user()}
     return conform(numbered, StructType.fromDDL(AUDIT_COLUMNS), defaults)

@@ -17,7 +17,7 @@ from tallyhouse.operators.changes import (
     was,
 )
 from tallyhouse.operators.constraints import REASON
-from tallyhouse.operators.groups import latest_per_key, with_group_aggregates
+from tallyhouse.operators.groups import COPIES, count_copies, latest_per_key, with_group_aggregates
 from tallyhouse.operators.views import session_table
 from tallyhouse.plans.steps import TRIAL, Step, rejected
 from tallyhouse.sources.warehouse import Warehouse
@@ -48,7 +48,7 @@ def stage_latest(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
     staging = session_table(latest, STAGING_TABLE)
 
     tied = keyed.join(staging.where("ambiguous"), ["product_id", "staged_at"], "left_semi")
-    refused = tied.distinct().withColumn(REASON, F.lit("ambiguous:product_id"))
+    refused = count_copies(tied).drop(COPIES).withColumn(REASON, F.lit("ambiguous:product_id"))
     chosen = staging.where("not ambiguous").select(updates.columns)
     return chosen, keyless_updates(updates).unionByName(refused)
 

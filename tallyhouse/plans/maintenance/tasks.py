@@ -25,12 +25,13 @@ def assign_tasks(
     ``assigned_date``, it is the run date or today. A run that has finished is not repeated.
     """
     step = Step(warehouse, f"assign_tasks/{run_id}")
-    total = warehouse.read(TASKS).count() if TASKS in warehouse.tables else 0
+    total = last_id = 0
+    if TASKS in warehouse.tables:
+        total, last_id = warehouse.read(TASKS).agg(F.count("*"), F.max("task_id")).first()
     if step.done:
         return total
     total += requests.count()
-    last_id = warehouse.highest(TASKS, "task_id")
-    numbered = with_row_number(requests, "task_id", ["request_id"], after=last_id)
+    numbered = with_row_number(requests, "task_id", ["request_id"], after=last_id or 0)
     defaults = {"assigned_date": F.lit(run_date) if run_date else F.current_date()}
     tasks = conform(numbered.drop("request_id"), StructType.fromDDL(TASK_COLUMNS), defaults)
     receipts = warehouse.stage(TASKS, tasks.withColumn("total_tasks", F.lit(total).cast("bigint")))

@@ -100,28 +100,31 @@ def category_revenue_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     lines, orders, products, lookups = read_tables(
         spark, folder, "order_details", "trade_orders", "products", "lookups"
     )
-    charged = F.col("unit_price") * F.col("quantity") * (1 - F.coalesce("discount", F.lit(0)))
     quarters = orders.where(F.col("order_date").isNotNull()).select(
-        "order_id",
-        F.year("order_date").alias("order_year"),
-        F.quarter("order_date").alias("order_quarter"),
+        "order_id", F.trunc("order_date", "quarter").alias("quarter")
     )
-    totals = (
+    # Discounts take few values, so they are applied to sums rather than to every line.
+    gross = (
         lines.join(products.select("product_id", "category_id"), "product_id")
         .join(quarters, "order_id")
-        .groupBy("order_year", "order_quarter", "category_id")
+        .groupBy("quarter", "category_id", "discount")
         .agg(
-            F.count("*").alias("line_count"),
-            F.coalesce(F.sum(charged), F.lit(0)).cast("decimal(38,4)").alias("revenue"),
+            F.count("*").alias("lines"),
+            F.sum(F.col("unit_price") * F.col("quantity")).alias("amount"),
         )
     )
+    net = F.sum(F.col("amount") * (1 - F.coalesce("discount", F.lit(0))))
+    totals = gross.groupBy("quarter", "category_id").agg(
+        F.sum("lines").alias("line_count"),
+        F.coalesce(net, F.lit(0)).cast("decimal(38,4)").alias("revenue"),
+    )
     # After the join below, a quarter has at most one row per category of the code table.
-    quarter = Window.partitionBy("order_year", "order_quarter")
+    quarter = Window.partitionBy("quarter")
     revenue = F.col("revenue")
     share = F.try_divide(revenue.cast("double"), F.sum(revenue).over(quarter).cast("double"))
     return totals.join(code_table(lookups, "category"), "category_id").select(
-        "order_year",
-        "order_quarter",
+        F.year("quarter").alias("order_year"),
+        F.quarter("quarter").alias("order_quarter"),
         "category_id",
         "category_name",
         "line_count",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import all_of, first_label, holds
 from tallyhouse.functions.numbers import leading_integer
-from tallyhouse.functions.strict_json import missing_members, nonzero_integer_member
+from tallyhouse.functions.strict_json import member_keys, missing_keys, nonzero_integer_member
 from tallyhouse.functions.text import is_blank
 from tallyhouse.operators.ordering import with_latest_before
 from tallyhouse.plans.service import protocol
@@ -19,6 +19,8 @@ from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Warehouse
 
 CHECKS = ("status_ok", "text_ok", "type_ok", "body_ok")
+# What the stored verdicts tell about a response besides its checks.
+DETAILS = ("status", "body_well_formed")
 SKIPPED = "skipped"
 
 
@@ -67,7 +69,8 @@ def judge_readbacks(calls: DataFrame) -> DataFrame:
         "wrong_id": ~F.col("returned_id").eqNullSafe(created_id),
     }
     outcome = first_label(faults, "passed").alias("outcome")
-    return paired.where(is_read).select("call_id", "record_id", created_id, "returned_id", outcome)
+    reads = paired.where(is_read)
+    return reads.select("call_id", "record_id", "status", created_id, "returned_id", outcome)
 
 
 def check_counts(verdicts: DataFrame) -> DataFrame:
@@ -90,17 +93,17 @@ def check_patient_creations(warehouse: Warehouse) -> DataFrame:
 
 def dietician_create_conformance(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each response to a dietician creation is what the submitted record calls for."""
-    return check_dietician_creations(Warehouse.temporary(spark, folder)).drop("body_well_formed")
+    return check_dietician_creations(Warehouse.temporary(spark, folder)).drop(*DETAILS)
 
 
 def patient_create_conformance(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each response to a patient creation has the status and message its record expects."""
-    return check_patient_creations(Warehouse.temporary(spark, folder)).drop("body_well_formed")
+    return check_patient_creations(Warehouse.temporary(spark, folder)).drop(*DETAILS)
 
 
 def dietician_readback_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each read of a dietician succeeded and returned the id that the creation gave."""
-    return judge_readbacks(read_table(spark, folder, "api_calls"))
+    return judge_readbacks(read_table(spark, folder, "api_calls")).drop("status")
 
 
 def _judge_creations(
@@ -111,6 +114,7 @@ def _judge_creations(
     Bodies are reduced to the few facts that the checks need before anything is shuffled.
     """
     members, expected = F.col("members"), F.col("expected_code")
+    absent = missing_keys(member_keys(members), F.lit(protocol.CREATED_KEYS[request]))
     responses = with_body_members(calls.where(is_request(request))).select(
         "call_id",
         "record_id",
@@ -118,7 +122,7 @@ def _judge_creations(
         "status_text",
         F.col("content_type").contains("application/json").alias("declares_json"),
         members.isNotNull().alias("body_well_formed"),
-        (F.size(missing_members(members, protocol.CREATED_KEYS[request])) == 0).alias("complete"),
+        (F.size(absent) == 0).alias("complete"),
         protocol.error_text(members).alias("error_text"),
     )
     checks = {
@@ -135,6 +139,7 @@ def _judge_creations(
         .select(
             "call_id",
             "record_id",
+            "status",
             expected,
             *CHECKS,
             all_of(map(F.col, CHECKS)).alias("passed"),

@@ -50,17 +50,18 @@ PATIENT_REQUIRED = (
 
 # The top-level keys that the response to a successful creation must have.
 CREATED_KEYS = {
-    "create_dietician": ("id",),
-    "create_patient": (
+    "create_dietician": ["id"],
+    "create_patient": [
         "patientId",
         *PATIENT_BODY,
         "DieticianId",
         "FileMorbidity",
         "FileMorbidityCondition",
-    ),
+    ],
 }
-# The keys under which an error response may carry its text, in order of precedence.
+# The keys under which a response may carry an error text or an address, in order of precedence.
 ERROR_KEYS = ("message", "error", "errorMessage")
+EMAIL_KEYS = ("Email", "email")
 # The measurements in a patient's report.
 VITALS_KEYS = ("Weight", "Height", "Temperature", "SP", "DP")
 

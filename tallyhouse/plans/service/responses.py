@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.logic import any_of
 from tallyhouse.functions.strict_json import (
     first_filled_member,
-    missing_members,
+    missing_keys,
     nonzero_integer_member,
+    object_keys,
     object_members,
 )
 from tallyhouse.functions.text import is_blank
 from tallyhouse.plans.service import protocol
-from tallyhouse.plans.service.protocol import CREATED, is_request
+from tallyhouse.plans.service.protocol import CREATED, EMAIL_KEYS, is_request
 from tallyhouse.sources.tables import read_table, read_tables
 
 
@@ -35,7 +36,7 @@ def created_dietician_extract(spark: SparkSession, folder: str) -> DataFrame:
             "call_id",
             "record_id",
             new_id.alias("created_id"),
-            first_filled_member(members, "Email", "email").alias("returned_email"),
+            first_filled_member(members, *EMAIL_KEYS).alias("returned_email"),
         )
         .where(F.col("created_id").isNotNull())
         .distinct()
@@ -54,17 +55,9 @@ def response_missing_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The required keys that are absent from each response to a successful creation."""
     calls = read_table(spark, folder, "api_calls")
     created = calls.where(any_of(is_request(name, CREATED) for name in protocol.CREATED_KEYS))
-    missing = F.coalesce(
-        *(
-            F.when(is_request(name), missing_members(F.col("members"), keys))
-            for name, keys in protocol.CREATED_KEYS.items()
-        )
-    )
-    return (
-        with_body_members(created)
-        .select("call_id", F.explode(missing).alias("missing_key"), "request_name")
-        .distinct()
-    )
+    lists = [F.when(is_request(name), F.lit(keys)) for name, keys in protocol.CREATED_KEYS.items()]
+    missing = F.explode(missing_keys(object_keys(F.col("body")), F.coalesce(*lists)))
+    return created.select("call_id", missing.alias("missing_key"), "request_name").distinct()
 
 
 def error_message_counts(spark: SparkSession, folder: str) -> DataFrame:

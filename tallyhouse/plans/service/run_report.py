@@ -50,7 +50,7 @@ def report_test_run(
     """Judge captured calls against the record files that drove them.
 
     Stores and returns the passed, failed and skipped calls per test. Also stores each failing
-    call, with its response and the tests that it failed.
+    call, with its record, its status and the tests that it failed.
     """
     fields = (*protocol.DIETICIAN_REQUIRED, "expected_status", "expected_message")
     records, unreadable = read_record_files(warehouse, path, file_format, fields)
@@ -66,8 +66,8 @@ def report_test_run(
         )
     )
     failed_tests = F.map_keys(F.map_filter("results", lambda _, value: value == FAILED))
-    failures = judged.select("call_id", failed_tests.alias("failed_tests"))
-    failing = calls.join(failures.where(F.size("failed_tests") > 0), "call_id").distinct()
+    marked = judged.withColumn("failed_tests", failed_tests).drop("results")
+    failing = marked.where(F.size("failed_tests") > 0)
     warehouse.commit(replace={TEST_COUNTS: counts, FAILING_CALLS: failing}, append=unreadable)
     return warehouse.read(TEST_COUNTS)
 
@@ -97,4 +97,4 @@ def _creation_tests(success_test: str, refusal_test: str) -> dict[str, Column]:
 
 def _results(verdicts: DataFrame, tests: Mapping[str, Column]) -> DataFrame:
     results = F.map_from_arrays(F.lit(list(tests)), F.array(*tests.values()))
-    return verdicts.select("call_id", results.alias("results"))
+    return verdicts.select("call_id", "record_id", "status", results.alias("results"))

@@ -11,7 +11,7 @@ from tallyhouse.operators.changes import DELETED, WRITES, table_columns, unchang
 from tallyhouse.operators.constraints import REASON
 from tallyhouse.operators.shaping import union_labelled
 from tallyhouse.session import map_concurrently
-from tallyhouse.sources.warehouse import Rows, TableFiles, Warehouse
+from tallyhouse.sources.warehouse import MATCHING, OTHERS, Rows, TableFiles, Warehouse
 
 # The run id of a job that runs once, in a temporary warehouse.
 TRIAL = "trial"
@@ -42,7 +42,7 @@ class Step:
 
     def stage(self, table: str, changed: Rows) -> TableFiles:
         """Write a changed table ahead of ``commit``, so that other changes can build on it."""
-        return self.warehouse.stage(table, changed, F.when(was(DELETED), DELETED).otherwise("live"))
+        return self.warehouse.stage(table, changed, was(DELETED))
 
     def commit(
         self, changes: Mapping[str, Rows] | None = None, append: Mapping[str, Rows] | None = None
@@ -57,7 +57,7 @@ class Step:
         replace = {}
         for table in changes:
             record = replace[self._record_name(table)] = written.pop(table)
-            replace[table] = record.without(DELETED).select(*table_columns(record.schema.names))
+            replace[table] = record.only(OTHERS).select(*table_columns(record.schema.names))
         self.warehouse.commit(replace, written, marks={self.name: {"tables": list(changes)}})
 
     def refuse(self, violation: ConstraintViolation, *tables: str) -> None:
@@ -76,7 +76,7 @@ class Step:
     def deleted(self, table: str) -> DataFrame:
         """Return the rows that the committed step deleted, without reading the others."""
         record = self.warehouse.tables[self._record_name(table)]
-        return record.only(DELETED).read(self.warehouse.spark)
+        return record.only(MATCHING).read(self.warehouse.spark)
 
     def counts(self) -> DataFrame:
         """Return ``rows_changed`` and ``rows_after`` for each table that the step was to change."""
@@ -100,6 +100,5 @@ def stage_screened(
     warehouse: Warehouse, table: str, screened: DataFrame
 ) -> tuple[TableFiles, TableFiles]:
     """Write rows in one pass, and return those without a ``reason`` and those with one."""
-    verdict = F.when(F.col(REASON).isNull(), "accepted").otherwise("rejected")
-    files = warehouse.stage(table, screened, verdict)
-    return files.only("accepted").drop(REASON), files.only("rejected")
+    files = warehouse.stage(table, screened, F.col(REASON).isNull())
+    return files.only(MATCHING).drop(REASON), files.only(OTHERS)

@@ -13,6 +13,10 @@ SETTINGS = {
     # Joins leave it to adaptive execution to broadcast small sides and to split hot partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Replaces a sort-merge join by a hash join where every partition of one side is small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Lets a task write accepted and rejected rows side by side instead of sorting them apart.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording a Python call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

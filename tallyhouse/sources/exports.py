@@ -36,7 +36,8 @@ def stream_export(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table as a stream that picks up each file added to it, with its declared schema."""
-    reader = spark.readStream.schema(declared_schema(table))
+    # By default Spark passes over a new file that was written a week before the newest one.
+    reader = spark.readStream.schema(declared_schema(table)).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.

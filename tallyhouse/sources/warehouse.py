@@ -26,6 +26,9 @@ from tallyhouse.sources.exports import exported_tables, read_export
 from tallyhouse.sources.schemas import COLUMNS
 from tallyhouse.sources.scratch import scratch_folder
 
+# The parts into which a condition files rows.
+MATCHING, OTHERS = "true", "false"
+
 _PART = "_part"
 
 
@@ -138,12 +141,6 @@ class Warehouse:
             raise UnknownTable(f"{self.folder} neither stores {table!r} nor has a source for it")
         return read_export(self.spark, self.source, table, verify)
 
-    def highest(self, table: str, column: str) -> Column:
-        """The highest value of a serial column, as an expression; 0 if there is none yet."""
-        if table not in self.tables:
-            return F.lit(0)
-        return self.read(table).agg(F.coalesce(F.max(column), F.lit(0))).scalar()
-
     def unseen(self, rows: DataFrame, key: str, *tables: str) -> DataFrame:
         """Return the rows whose key is in none of the tables, which need not exist yet.
 
@@ -162,9 +159,9 @@ class Warehouse:
     ) -> TableFiles:
         """Write rows where no reader sees them until they are committed.
 
-        ``part`` gives each row a plain word or number. Rows are filed by it in the same pass, so
-        that ``TableFiles.only`` can pick them out. With many parts, ``cluster`` shuffles the rows
-        into a few large files per part instead of one per part and task.
+        ``part`` gives each row a non-null truth value, number or plain word. Rows are filed by it
+        in the same pass, so that ``TableFiles.only`` can pick them out. With many parts,
+        ``cluster`` shuffles the rows into a few large files instead of one per part and task.
         """
         if isinstance(rows, TableFiles):
             return rows

@@ -12,7 +12,7 @@ from tallyhouse.plans.service.intake import BAD_EMAIL, INCOMPLETE, stage_new_die
 from tallyhouse.plans.service.protocol import DIETICIAN_REQUIRED, is_record, is_request
 from tallyhouse.sources.exports import stream_export
 from tallyhouse.sources.record_files import HEADER_COLUMNS
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import MATCHING, OTHERS, Warehouse
 from tallyhouse.streaming.sink import BatchChanges, start_stream
 
 DAILY_INTAKE = "daily_intake"
@@ -107,13 +107,9 @@ def _match_batch(warehouse: Warehouse, batch: DataFrame) -> BatchChanges:
     calls = waiting.unionByName(warehouse.unseen(new_calls, "call_id", STATUS_VERDICTS)).distinct()
     status_ok = holds(F.col("status") == F.col("expected_code"))
     judged = calls.join(codes, "record_id", "left").withColumn("status_ok", status_ok)
-    fate = F.when(F.col("matched"), STATUS_VERDICTS).otherwise(WAITING_CALLS)
-    files = warehouse.stage(STATUS_VERDICTS, judged, fate)
-    verdicts, unmatched = (
-        files.only(table).select(*warehouse.tables[table].schema.names)
-        for table in (STATUS_VERDICTS, WAITING_CALLS)
-    )
+    files = warehouse.stage(STATUS_VERDICTS, judged, F.col("matched").isNotNull())
+    verdicts = files.only(MATCHING).select(*waiting.columns, "expected_code", "status_ok")
     return BatchChanges(
-        replace={WAITING_CALLS: unmatched},
+        replace={WAITING_CALLS: files.only(OTHERS).select(*waiting.columns)},
         append={STATUS_VERDICTS: verdicts, EXPECTED_CODES: new_codes},
     )

@@ -25,6 +25,7 @@ DOCUMENTS = [
     '{"a": 123456789012345678901234567890123456789012345}',
     '{"a": [1.0, "x, \'y", {"z": [], "k": "a,"}, null, "\\"\'", ""], "b": false}',
     '{"b": {"a": "nested"}}',
+    '{"\\u0061" : "escaped key", "c\\":": ["\\":", 1]}',
     '[{"a": 1}]',
     '"a"',
     "null",
@@ -65,6 +66,7 @@ def expected_facts(text: str | None) -> tuple:
         bool(parse(text)),
         is_object,
         [key for key in "ab" if key not in members],
+        sorted(members) if is_object else None,
         value if type(value) is str else None,
         number,
         number if re.fullmatch("-?[1-9][0-9]*", number or "") else None,
@@ -80,7 +82,8 @@ def assert_agrees_with_python(texts: list[str | None]) -> None:
         text,
         strict_json.is_json(text),
         members.isNotNull(),
-        strict_json.missing_members(members, ["a", "b"]),
+        strict_json.missing_keys(strict_json.object_keys(text), F.lit(["a", "b"])),
+        F.array_sort(F.array_distinct(strict_json.member_keys(members))),
         strict_json.string_member(members, "a"),
         strict_json.number_member(members, "a"),
         strict_json.nonzero_integer_member(members, "a"),
@@ -123,8 +126,8 @@ def test_generated_objects(objects, ascii_only):
 
 
 def test_long_texts_are_read_whole():
-    long_text = json.dumps({"b": '\\"é' * 200_000, "c": list(range(50_000)), "a": "end"})
-    assert_agrees_with_python([long_text, long_text[:-1], long_text[:300_001]])
+    long_text = json.dumps({"b": '\\"é' * 200_000, "c": [1, *[None] * 50_000], "a": "end"})
+    assert_agrees_with_python([long_text, long_text[:-1], long_text[:300_001], "9" * 2000])
 
 
 @pytest.mark.parametrize(
@@ -134,6 +137,7 @@ def test_long_texts_are_read_whole():
         ('""', ""),
         ("1.50", "1.50"),
         ("true", "true"),
+        ('{"1\'": false}', '{"1\'":false}'),
         ("null", None),
         ('{ "z": [1e2, "a b"], "a": {} }', '{"z":[1e2,"a b"],"a":{}}'),
         ('["1\'", {"\'": "x,"}]', '["1\'",{"\'":"x,"}]'),

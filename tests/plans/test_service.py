@@ -122,6 +122,9 @@ def test_a_run_report_counts_each_test_and_lists_the_failing_calls(warehouse, tm
         ]
     )
     failing = warehouse.read(run_report.FAILING_CALLS)
-    assert bag(failing, "call_id", "failed_tests", "body") == bag(
-        [(3, ["returns_created_id"], CALLS[2]["body"]), (4, ["explains_error"], CALLS[3]["body"])]
+    assert bag(failing) == bag(
+        [
+            ("get_dietician", 3, 1, 200, ["returns_created_id"]),
+            ("create_dietician", 4, 2, 400, ["explains_error"]),
+        ]
     )

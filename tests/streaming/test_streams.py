@@ -1,6 +1,8 @@
 """Streams give the batch result however the rows arrive, and whenever they are stopped."""
 
+import os
 import random
+from decimal import Decimal
 from functools import partial
 from pathlib import Path
 
@@ -127,6 +129,16 @@ def test_a_late_price_corrects_its_successor_and_leaves_older_months_alone(deliv
     assert bag(later, "old_price", "new_price") == bag([(1, 2), (2, 3)])
 
 
+def test_a_file_is_read_however_old_it_is(spark, target, tmp_path):
+    for order_id in (1, 2):
+        add_file(tmp_path, "trade_orders", [{"order_id": order_id, "freight": Decimal(101)}])
+        if order_id == 2:
+            os.utime(tmp_path / "trade_orders.parquet" / "001.parquet", (1, 1))
+        orders = stream_export(spark, str(tmp_path), "trade_orders")
+        freight.start_freight_summary(target.newest(), orders).awaitTermination()
+    assert values(target.newest().read(freight.QUARTERLY_FREIGHT), "order_count") == [2]
+
+
 def test_a_stream_that_lost_its_checkpoint_refuses_to_start(spark, target):
     target.commit(marks={"stream/freight_summary": 4})
     assert not Path(target.folder, "_streams").exists()
