@@ -12,6 +12,7 @@ from datetime import date
 from decimal import Decimal
 from typing import Any, get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,7 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or start_session(options.master)
     try:
         _deliver(_run(spark, options.function, options), options)
-    except TallyhouseError as error:
+    except (TallyhouseError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

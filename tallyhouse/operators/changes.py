@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField
 from tallyhouse.errors import ConstraintViolation
 from tallyhouse.functions.logic import all_of
 from tallyhouse.operators.columns import as_field, assignable, conform, require_new_column
-from tallyhouse.operators.shaping import named
+from tallyhouse.operators.shaping import named, union_all
 from tallyhouse.sources.exports import require_columns
 
 ACTION = "action"
@@ -110,33 +110,39 @@ def merge(
 ) -> DataFrame:
     """Apply to each source row the first clause that fits it; if none does, nothing happens.
 
-    Target keys must be unique and non-null, so the join has no hot key. A null or repeated
-    source key fails the job: resolve and set aside such rows first.
+    Target keys must be unique and non-null, so no key is hot. A null or repeated source key fails
+    the job: set such rows aside first. Unlike a full join, the joins used here can broadcast the
+    source. If it is materialized and Spark finds it small, the target is not shuffled at all.
     """
+    require_new_column(target, ACTION)
     for clause in clauses:
         require_columns("the target", target.columns, clause.columns)
         require_columns("the source", source.columns, clause.columns)
-    old = target.withColumn("_in_target", F.lit(True)).alias("target")
-    joined = old.join(_one_row_per_key(source, key).alias("source"), list(key), "full")
-    in_target = F.col("_in_target").isNotNull()
+
+    key, old, new = list(key), F.col("target"), F.col("source")
+    incoming = _one_row_per_key(source, key)
+    pairs = target.select(*key, F.struct("*").alias("target")).join(incoming, key, "left")
+    if any(clause.action == INSERTED for clause in clauses):
+        matched = target.select(key).join(source, key, "left_semi")
+        pairs = union_all([pairs, incoming.join(matched, key, "left_anti")])
 
     def fits(clause: Clause) -> Column:
-        side = F.col("_in_source") & (~in_target if clause.action == INSERTED else in_target)
+        side = old.isNull() if clause.action == INSERTED else old.isNotNull() & new.isNotNull()
         return side if clause.condition is None else side & clause.condition
 
     def value(field: StructField) -> Column:
         name = field.name
-        if name in key:
-            return as_field(assignable(F.col(name), field), field)
         is_set = F.col("_clause").isin([n for n, clause in enumerate(clauses) if clause.sets(name)])
-        new = assignable(F.col(f"source.`{name}`"), field) if name in source.columns else None
-        return as_field(F.when(is_set, new).otherwise(F.col(f"target.`{name}`")), field)
+        given = assignable(new[name], field) if name in source.columns else None
+        return as_field(F.when(is_set, given).otherwise(old[name]), field)
 
-    require_new_column(target, ACTION)
     chosen = F.coalesce(*(F.when(fits(clause), n) for n, clause in enumerate(clauses)))
     action = F.coalesce(F.get(F.lit([c.action for c in clauses]), "_clause"), F.lit(KEPT))
-    decided = joined.withColumn("_clause", chosen).where(in_target | F.col("_clause").isNotNull())
-    return decided.select(*map(value, target.schema), action.alias(ACTION))
+    return (
+        pairs.withColumn("_clause", chosen)
+        .where(old.isNotNull() | F.col("_clause").isNotNull())
+        .select(*map(value, target.schema), action.alias(ACTION))
+    )
 
 
 def upsert(
@@ -147,15 +153,11 @@ def upsert(
 
 
 def _one_row_per_key(source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add ``_in_source``, which is true, or raises for a null or repeated key.
-
-    The grouping shares its shuffle with the join that follows.
-    """
-    values = {name: F.any_value(name) for name in source.columns if name not in key}
-    sound = F.count(F.when(all_of(F.col(name).isNotNull() for name in key), 1)) == 1
+    """Return each key with its row as ``source``, which raises for a null or repeated key."""
+    sound = F.count_if(all_of(F.col(name).isNotNull() for name in key)) == 1
     failure = F.raise_error("the source of a merge has a null or repeated key")
-    marker = F.when(sound, True).otherwise(failure)
-    return source.groupBy(*key).agg(marker.alias("_in_source"), *named(values))
+    row = F.when(sound, F.any_value(F.struct(*source.columns))).otherwise(failure)
+    return source.groupBy(*key).agg(row.alias("source"))
 
 
 def _with_action(table: DataFrame, action: Column) -> DataFrame:

@@ -92,7 +92,7 @@ def merge_catalog(warehouse: Warehouse, updates: DataFrame, run_id: str) -> Step
     uncategorized = active_orphans.join(products, "product_id", "left_anti")
     refused = warehouse.unseen(refused.unionByName(uncategorized), "update_id", REJECTED_UPDATES)
 
-    clauses = merge_clauses(may_insert=F.col(REASON).isNull())
+    clauses = merge_clauses(may_insert=F.col("source")[REASON].isNull())
     merged = step.stage("products", merge(products, source, ["product_id"], clauses))
     deletions = {"products": merged.read(warehouse.spark)}
     changes = cascade_deletes(deletions, warehouse.read, [LINE_PRODUCT])

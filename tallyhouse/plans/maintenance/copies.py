@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import UnknownTable
 from tallyhouse.operators.ordering import with_row_number
 from tallyhouse.session import map_concurrently
-from tallyhouse.sources.warehouse import TableFiles, Warehouse
+from tallyhouse.sources.table_files import TableFiles
+from tallyhouse.sources.warehouse import Warehouse
 
 BATCHES_PER_COMMIT = 10_000_000
 

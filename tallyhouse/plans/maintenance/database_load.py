@@ -1,17 +1,20 @@
 """Loading the exported sales tables into a database that obeys its declared rules."""
 
+from functools import reduce
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.logic import any_of
 from tallyhouse.operators.constraints import REASON, TableRules, screen_rows, with_broken_link
 from tallyhouse.operators.groups import COPIES
 from tallyhouse.operators.shaping import union_all, union_labelled
 from tallyhouse.plans.sales_rules import CODE_TABLES, TABLE_RULES, links_of, loaded_parent
 from tallyhouse.plans.steps import rejected, stage_screened
 from tallyhouse.session import map_concurrently
-from tallyhouse.sources.warehouse import TableFiles, Warehouse
+from tallyhouse.sources.table_files import TableFiles
+from tallyhouse.sources.warehouse import Warehouse
 
 
 def load_sales_database(warehouse: Warehouse) -> DataFrame:
@@ -41,7 +44,11 @@ def load_sales_database(warehouse: Warehouse) -> DataFrame:
         for table, (valid, refused) in map_concurrently(spark, stage, ready).items():
             stored[table], stored[rejected(table)] = valid.drop(COPIES), refused
             order.done(table)
-    warehouse.commit(replace=stored)
+
+    # Later jobs and reports find all code tables in ``lookups``, so that is stored as well.
+    lookups = reduce(TableFiles.followed_by, (stored[table] for table in CODE_TABLES))
+    unchecked = warehouse.read_source("lookups").where(~any_of(map(F.expr, CODE_TABLES.values())))
+    warehouse.commit(replace=stored | {"lookups": lookups}, append={"lookups": unchecked})
     return load_counts(warehouse)
 
 
@@ -69,5 +76,4 @@ def sales_database_load(spark: SparkSession, folder: str) -> DataFrame:
 def _exported_rows(warehouse: Warehouse, table: str) -> DataFrame:
     if table not in CODE_TABLES:
         return warehouse.read_source(table)
-    rows = warehouse.read_source("lookups").where(CODE_TABLES[table])
-    return rows.select("lookup_id", "kind", "name", "detail")
+    return warehouse.read_source("lookups").where(CODE_TABLES[table])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import add_column, drop_column, retype_column
 from tallyhouse.operators.constraints import TableRules, enforce
-from tallyhouse.sources.warehouse import TableFiles, Warehouse
+from tallyhouse.sources.warehouse import Warehouse
 
 PROFILE = "linkedin_profile"
 
@@ -40,7 +40,7 @@ def migrate(warehouse: Warehouse, table: str, migrations: Sequence[Migration]) -
             if migration.rewrite or table not in warehouse.tables:
                 files = warehouse.stage(table, changed)
             else:
-                files = TableFiles(warehouse.tables[table].folders, changed.schema)
+                files = warehouse.tables[table].with_schema(changed.schema)
             if migration.rules:
                 enforce(files.read(warehouse.spark), migration.rules)
             warehouse.commit(replace={table: files}, marks={mark: warehouse.version + 1})

@@ -9,16 +9,17 @@ from tallyhouse.functions.numbers import parse_decimal
 from tallyhouse.functions.text import fixed_width
 from tallyhouse.operators.changes import INSERTED
 from tallyhouse.operators.columns import conform
-from tallyhouse.operators.constraints import REASON, with_broken_link
+from tallyhouse.operators.constraints import with_broken_link
 from tallyhouse.operators.joins import with_match_flag
 from tallyhouse.operators.ordering import with_row_number
 from tallyhouse.operators.shaping import named, union_all
 from tallyhouse.plans.sales_rules import CUSTOMER_CODE_WIDTH, links_of
-from tallyhouse.plans.steps import rejected, stage_screened
+from tallyhouse.plans.steps import rejected
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.table_files import MATCHING, OTHERS
 from tallyhouse.sources.warehouse import Warehouse
 
-FEED_OUTCOMES, CODED_FEED, CODE_CHANGES = "order_feed_outcomes", "coded_order_feed", "code_changes"
+FEED_OUTCOMES, CODED_FEED = "order_feed_outcomes", "coded_order_feed"
 FIRST_ORDER_ID = 10248
 DATES = ("order_date", "required_date", "shipped_date")
 TYPED_COLUMNS = {**dict.fromkeys(DATES, parse_date), "freight": parse_decimal}
@@ -34,16 +35,14 @@ def insert_orders(warehouse: Warehouse, feed: DataFrame, target: str = "trade_or
     orders = warehouse.read(target)
     fresh = warehouse.unseen(feed.distinct(), "feed_id", FEED_OUTCOMES)
     checked = materialize(_with_outcome(warehouse, fresh))
-    outcomes = warehouse.stage(FEED_OUTCOMES, _with_order_ids(checked, orders))
+    outcomes = warehouse.stage(FEED_OUTCOMES, _with_order_ids(checked, orders), _is_inserted())
 
-    decided = outcomes.read(warehouse.spark)
-    accepted = decided.where(_is_inserted()).select(
-        "order_id", "customer_id", "employee_id", "ship_via", "typed.*"
-    )
+    inserted = outcomes.only(MATCHING).read(warehouse.spark)
+    new_orders = inserted.select("order_id", "customer_id", "employee_id", "ship_via", "typed.*")
     warehouse.commit(
         append={
-            target: conform(accepted, orders.schema),
-            rejected("order_feed"): decided.where(~_is_inserted()).drop("typed"),
+            target: conform(new_orders, orders.schema),
+            rejected("order_feed"): outcomes.only(OTHERS).drop("typed"),
             FEED_OUTCOMES: outcomes,
         }
     )
@@ -57,34 +56,31 @@ def order_feed_insert(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(FEED_OUTCOMES).select("feed_id", "outcome", "order_id", *named(stored))
 
 
-def retype_customer_codes(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Store the feed with customer codes of fixed width, setting aside those that are too long."""
-    old_code = F.col("customer_id")
-    new_code = fixed_width(old_code, CUSTOMER_CODE_WIDTH)
-    screened = feed.distinct().withColumns(
+def retype_customer_codes(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """Store the feed with customer codes of fixed width, setting aside those that are too long.
+
+    Returns each row's old and new code.
+    """
+    code, fits = F.col("customer_id"), F.col("fits")
+    padded = fixed_width(code, CUSTOMER_CODE_WIDTH)
+    converted = feed.distinct().withColumns(
         {
-            "customer_id": F.coalesce(new_code, old_code),
-            "old_code": old_code,
-            REASON: F.when(old_code.isNotNull() & new_code.isNull(), "too_long:customer_id"),
-        }
-    )
-    fitting, refused = stage_screened(warehouse, CODED_FEED, screened)
-    warehouse.commit(
-        replace={
-            CODED_FEED: fitting.drop("old_code"),
-            rejected(CODED_FEED): refused.drop("old_code"),
-            CODE_CHANGES: fitting.followed_by(refused),
+            "customer_id": F.coalesce(padded, code),
+            "old_code": code,
+            "fits": code.isNull() | padded.isNotNull(),
         }
     )
+    files = warehouse.stage(CODED_FEED, converted, fits)
+    rows = files.select(*feed.columns)
+    warehouse.commit({CODED_FEED: rows.only(MATCHING), rejected(CODED_FEED): rows.only(OTHERS)})
+    new_code = F.when(fits, code).alias("new_code")
+    return files.read(warehouse.spark).select("feed_id", "old_code", new_code, fits)
 
 
 def customer_code_retype(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer code of the order feed, before and after it is narrowed to five characters."""
     warehouse = Warehouse.temporary(spark, folder)
-    retype_customer_codes(warehouse, warehouse.read("order_feed"))
-    fits = F.col(REASON).isNull()
-    new_code = F.when(fits, F.col("customer_id")).alias("new_code")
-    return warehouse.read(CODE_CHANGES).select("feed_id", "old_code", new_code, fits.alias("fits"))
+    return retype_customer_codes(warehouse, warehouse.read("order_feed"))
 
 
 def _is_inserted() -> Column:

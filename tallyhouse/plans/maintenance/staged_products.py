@@ -20,6 +20,7 @@ from tallyhouse.operators.constraints import REASON
 from tallyhouse.operators.groups import COPIES, count_copies, latest_per_key, with_group_aggregates
 from tallyhouse.operators.views import session_table
 from tallyhouse.plans.steps import TRIAL, Step, rejected
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
 STAGING_TABLE = "staged_products"
@@ -74,7 +75,7 @@ def upsert_products(warehouse: Warehouse, updates: DataFrame, run_id: str) -> St
 
 
 def merge_products(warehouse: Warehouse, updates: DataFrame, run_id: str) -> Step:
-    """Merge each product's latest staged row by the rules of ``merge_clauses``."""
+    """Delete, reprice or insert each product, according to its latest staged row."""
     step = Step(warehouse, f"merge_products/{run_id}")
     if not step.done:
         source, refused = stage_latest(updates)
@@ -97,7 +98,8 @@ def replay_product_updates(warehouse: Warehouse, updates: DataFrame, run_id: str
             Clause(UPDATED, columns=MERGED_COLUMNS),
             Clause(INSERTED, present),
         ]
-        changed = merge(warehouse.read("products"), _net_effects(updates), ["product_id"], clauses)
+        source = materialize(_net_effects(updates))
+        changed = merge(warehouse.read("products"), source, ["product_id"], clauses)
         _commit(step, changed, keyless_updates(updates))
     return step
 

@@ -82,12 +82,18 @@ def check_counts(verdicts: DataFrame) -> DataFrame:
 
 
 def check_dietician_creations(warehouse: Warehouse) -> DataFrame:
-    """Store ``dietician_verdicts`` and ``dietician_check_counts``, and return the verdicts."""
+    """Judge the responses to dietician creations, and count passes and failures per check.
+
+    Stores ``dietician_verdicts``, which it returns, and ``dietician_check_counts``.
+    """
     return _store_verdicts(warehouse, "dietician", judge_dietician_creations)
 
 
 def check_patient_creations(warehouse: Warehouse) -> DataFrame:
-    """Store ``patient_verdicts`` and ``patient_check_counts``, and return the verdicts."""
+    """Judge the responses to patient creations, and count passes and failures per check.
+
+    Stores ``patient_verdicts``, which it returns, and ``patient_check_counts``.
+    """
     return _store_verdicts(warehouse, "patient", judge_patient_creations)
 
 

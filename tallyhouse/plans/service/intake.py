@@ -14,8 +14,9 @@ from tallyhouse.plans.steps import rejected, stage_screened
 from tallyhouse.sources.exports import export_path
 from tallyhouse.sources.record_files import HEADER_COLUMNS, UNREADABLE, read_records
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.table_files import TableFiles
 from tallyhouse.sources.tables import read_table
-from tallyhouse.sources.warehouse import TableFiles, Warehouse
+from tallyhouse.sources.warehouse import Warehouse
 
 DIETICIANS = "dieticians"
 PATIENT_REQUESTS, PATIENT_WARNINGS = "patient_requests", "patient_warnings"

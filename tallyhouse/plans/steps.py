@@ -11,7 +11,8 @@ from tallyhouse.operators.changes import DELETED, WRITES, table_columns, unchang
 from tallyhouse.operators.constraints import REASON
 from tallyhouse.operators.shaping import union_labelled
 from tallyhouse.session import map_concurrently
-from tallyhouse.sources.warehouse import MATCHING, OTHERS, Rows, TableFiles, Warehouse
+from tallyhouse.sources.table_files import MATCHING, OTHERS, TableFiles
+from tallyhouse.sources.warehouse import Rows, Warehouse
 
 # The run id of a job that runs once, in a temporary warehouse.
 TRIAL = "trial"

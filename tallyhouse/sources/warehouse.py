@@ -11,78 +11,19 @@ nothing. No file is ever overwritten or removed::
 import json
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass
-from functools import reduce
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.errors import CommitConflict, SchemaMismatch, UnknownTable
+from tallyhouse.errors import CommitConflict, UnknownTable
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources import filesystem
 from tallyhouse.sources.exports import exported_tables, read_export
 from tallyhouse.sources.schemas import COLUMNS
 from tallyhouse.sources.scratch import scratch_folder
-
-# The parts into which a condition files rows.
-MATCHING, OTHERS = "true", "false"
-
-_PART = "_part"
-
-
-@dataclass(frozen=True)
-class TableFiles:
-    """Written Parquet folders, and the columns to read from them.
-
-    Narrowing or combining these costs nothing, so one write can feed several tables.
-    """
-
-    folders: tuple[str, ...]
-    schema: StructType
-
-    @classmethod
-    def empty(cls, columns: StructType | str) -> Self:
-        """Return a table without rows, from a schema or a SQL column list."""
-        return cls((), StructType.fromDDL(columns) if isinstance(columns, str) else columns)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Return the rows. Columns that older folders lack are null."""
-        if not self.folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return spark.range(1).select(nulls).limit(0)
-        return spark.read.schema(self.schema).parquet(*self.folders, recursiveFileLookup=True)
-
-    @property
-    def parts(self) -> set[str]:
-        """The part names that occur. Rows staged without a ``part`` have the empty name."""
-        return {_part_of(folder) for folder in self.folders}
-
-    def only(self, *parts: str) -> "TableFiles":
-        """Keep the rows of the named parts."""
-        return TableFiles(tuple(f for f in self.folders if _part_of(f) in parts), self.schema)
-
-    def without(self, *parts: str) -> "TableFiles":
-        """Leave out the rows of the named parts."""
-        return self.only(*self.parts.difference(parts))
-
-    def select(self, *columns: str) -> "TableFiles":
-        """Keep the named columns, in that order."""
-        return TableFiles(self.folders, StructType([self.schema[name] for name in columns]))
-
-    def drop(self, *columns: str) -> "TableFiles":
-        """Leave out the named columns."""
-        return self.select(*(name for name in self.schema.names if name not in columns))
-
-    def followed_by(self, later: "TableFiles") -> "TableFiles":
-        """Add rows, which may bring new columns but must have the present ones."""
-        types = {field.name: field.dataType.simpleString() for field in later.schema}
-        for field in self.schema:
-            if types.get(field.name) != field.dataType.simpleString():
-                raise SchemaMismatch(f"appended rows have no column {field.simpleString()}")
-        return TableFiles(self.folders + later.folders, later.schema)
-
+from tallyhouse.sources.table_files import TableFiles
 
 type Rows = DataFrame | TableFiles
 
@@ -157,24 +98,13 @@ class Warehouse:
     def stage(
         self, table: str, rows: Rows, part: Column | None = None, cluster: bool = False
     ) -> TableFiles:
-        """Write rows where no reader sees them until they are committed.
+        """Write rows where no reader sees them until they are committed, unless already written.
 
-        ``part`` gives each row a non-null truth value, number or plain word. Rows are filed by it
-        in the same pass, so that ``TableFiles.only`` can pick them out. With many parts,
-        ``cluster`` shuffles the rows into a few large files instead of one per part and task.
+        ``part`` and ``cluster`` are as for ``TableFiles.write``.
         """
         if isinstance(rows, TableFiles):
             return rows
-        folder = f"{self.folder}/{table}/{uuid.uuid4().hex}"
-        if part is None:
-            rows.write.parquet(folder)
-            return TableFiles((folder,), rows.schema)
-        filed = rows.withColumn(_PART, part)
-        if cluster:
-            filed = filed.hint("rebalance", _PART)
-        filed.write.partitionBy(_PART).parquet(folder)
-        names = filesystem.list_names(self.spark, folder)
-        return TableFiles(tuple(f"{folder}/{n}" for n in names if n.startswith(_PART)), rows.schema)
+        return TableFiles.write(rows, f"{self.folder}/{table}/{uuid.uuid4().hex}", part, cluster)
 
     def create_missing(self, tables: Mapping[str, StructType | str]) -> None:
         """Create, without rows, those of the tables that are not stored yet."""
@@ -190,26 +120,26 @@ class Warehouse:
     ) -> None:
         """Replace tables, append to others and set marks, all at once.
 
-        Tables are created if absent. DataFrames are staged first, concurrently. Raises
-        ``CommitConflict``, and publishes nothing, if another writer has committed meanwhile.
+        A table that is appended to is first copied from the source, or else created. DataFrames
+        are staged concurrently. Raises ``CommitConflict``, and publishes nothing, if another
+        writer has committed meanwhile.
         """
-        pieces = {table: [rows] for table, rows in (replace or {}).items()}
-        for table, rows in (append or {}).items():
-            pieces[table] = [*(pieces.get(table) or self._current_pieces(table)), rows]
-        tables = self.tables | map_concurrently(self.spark, self._assemble, pieces)
+        append = append or {}
+        unstored = [t for t in append if t not in self.tables and self._is_in_source(t)]
+        replace = {table: self.read_source(table) for table in unstored} | dict(replace or {})
+        writes = {(table, False): rows for table, rows in replace.items()}
+        writes |= {(table, True): rows for table, rows in append.items()}
+
+        tables = dict(self.tables)
+        written = map_concurrently(self.spark, lambda key, rows: self.stage(key[0], rows), writes)
+        for (table, appends), files in written.items():
+            extends = appends and table in tables
+            tables[table] = tables[table].followed_by(files) if extends else files
         self._publish(tables, self.marks | dict(marks or {}))
 
     def _is_in_source(self, table: str) -> bool:
         return self.source is not None and table in COLUMNS
 
-    def _current_pieces(self, table: str) -> list[Rows]:
-        if table in self.tables:
-            return [self.tables[table]]
-        return [self.read(table)] if self._is_in_source(table) else []
-
-    def _assemble(self, table: str, pieces: list[Rows]) -> TableFiles:
-        return reduce(TableFiles.followed_by, (self.stage(table, piece) for piece in pieces))
-
     def _manifest_path(self, version: int) -> str:
         return f"{self.folder}/_commits/{version:08d}.json"
 
@@ -222,23 +152,12 @@ class Warehouse:
         self.source = self.source or manifest["source"]
         self.marks = manifest["marks"]
         for table, entry in manifest["tables"].items():
-            folders = tuple(f"{self.folder}/{folder}" for folder in entry["folders"])
-            self.tables[table] = TableFiles(folders, StructType.fromJson(entry["schema"]))
+            self.tables[table] = TableFiles.from_entry(entry, self.folder)
 
     def _publish(self, tables: dict[str, TableFiles], marks: dict[str, Any]) -> None:
-        entries = {
-            table: {
-                "folders": [folder.removeprefix(f"{self.folder}/") for folder in files.folders],
-                "schema": files.schema.jsonValue(),
-            }
-            for table, files in tables.items()
-        }
+        entries = {table: files.to_entry(self.folder) for table, files in tables.items()}
         source = self.source and filesystem.absolute(self.spark, self.source)
         manifest = json.dumps({"source": source, "marks": marks, "tables": entries})
         if not filesystem.publish_text(self.spark, self._manifest_path(self.version + 1), manifest):
             raise CommitConflict(f"{self.folder} has changed since version {self.version}")
         self.version, self.tables, self.marks = self.version + 1, tables, marks
-
-
-def _part_of(folder: str) -> str:
-    return folder.rpartition("/")[2].partition(f"{_PART}=")[2]

@@ -23,7 +23,9 @@ from tallyhouse.plans.maintenance.staged_products import (
     keyless_updates,
 )
 from tallyhouse.sources.exports import stream_export
-from tallyhouse.sources.warehouse import TableFiles, Warehouse
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.table_files import TableFiles
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.sink import BatchChanges, start_stream
 
 LIVE_PRODUCTS, LIVE_PRICE_AUDIT = "live_products", "live_price_audit"
@@ -98,7 +100,8 @@ def _bucket(buckets: int) -> Column:
 
 def _upsert_batch(warehouse: Warehouse, batch: DataFrame, buckets: int) -> BatchChanges:
     keyed = batch.where(F.col("product_id").isNotNull())
-    touched = keyed.agg(F.collect_set(_bucket(buckets).cast("string"))).first()[0]
+    latest = materialize(latest_per_key(keyed, "product_id", UPDATE_ORDER))
+    touched = latest.agg(F.collect_set(_bucket(buckets).cast("string"))).first()[0]
     stored = warehouse.tables[LIVE_PRODUCTS]
 
     def position(side: str) -> Column:
@@ -108,7 +111,6 @@ def _upsert_batch(warehouse: Warehouse, batch: DataFrame, buckets: int) -> Batch
         Clause(UPDATED, position("source") > position("target"), STAGED_COLUMNS + UPDATE_ORDER),
         Clause(INSERTED),
     ]
-    latest = latest_per_key(keyed, "product_id", UPDATE_ORDER)
     merged = merge(stored.only(*touched).read(warehouse.spark), latest, ["product_id"], clauses)
     rewritten = warehouse.stage(LIVE_PRODUCTS, surviving(merged), _bucket(buckets), cluster=True)
     refused = warehouse.unseen(keyless_updates(batch), "update_id", REJECTED_UPDATES)

@@ -12,7 +12,8 @@ from tallyhouse.plans.service.intake import BAD_EMAIL, INCOMPLETE, stage_new_die
 from tallyhouse.plans.service.protocol import DIETICIAN_REQUIRED, is_record, is_request
 from tallyhouse.sources.exports import stream_export
 from tallyhouse.sources.record_files import HEADER_COLUMNS
-from tallyhouse.sources.warehouse import MATCHING, OTHERS, Warehouse
+from tallyhouse.sources.table_files import MATCHING, OTHERS
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.sink import BatchChanges, start_stream
 
 DAILY_INTAKE = "daily_intake"

@@ -85,8 +85,7 @@ def test_retyping_changes_only_the_codes_that_fit(warehouse):
     retype_customer_codes(warehouse, input_frame("order_feed", rows * 2))
     fitting = [feed_row(1, customer_id="AB   "), rows[1]]
     assert bag(warehouse.read(CODED_FEED)) == bag(input_frame("order_feed", fitting))
-    refused = input_frame("order_feed", rows[2:]).select("*", F.lit("too_long:customer_id"))
-    assert bag(warehouse.read(rejected(CODED_FEED))) == bag(refused)
+    assert bag(warehouse.read(rejected(CODED_FEED))) == bag(input_frame("order_feed", rows[2:]))
 
 
 def test_task_ids_go_on_from_run_to_run_and_no_run_is_repeated(warehouse, stopped):

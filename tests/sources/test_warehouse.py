@@ -61,6 +61,13 @@ def test_one_write_can_feed_several_tables(warehouse):
     assert found == [[1, 3], [2], []]
 
 
+def test_a_dropped_column_cannot_come_back_with_its_old_values(warehouse):
+    noted = frame("id bigint, note string", [(1, "old")])
+    warehouse.commit({"a": warehouse.stage("a", noted).drop("note")})
+    with pytest.raises(SchemaMismatch, match="note"):
+        warehouse.newest().commit(append={"a": noted})
+
+
 def test_unseen_rows(warehouse):
     warehouse.commit({"a": numbers(1, 2), "b": numbers(5, 9)})
     assert values(warehouse.unseen(numbers(2, 3, 3, 5), "id", "a", "b", "absent"), "id") == [3, 3]

@@ -6,10 +6,12 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.changes import upsert
 from tallyhouse.operators.columns import conform
 from tallyhouse.registry import all_queries
 from tallyhouse.sources.schemas import declared_schema
-from tests.support import executed_plan
+from tallyhouse.sources.scratch import materialize
+from tests.support import executed_plan, frame
 
 QUERIES = all_queries()
 ROWS, KEYS = 60_000, 3_000
@@ -101,6 +103,14 @@ def test_filters_reach_the_scan(cluster, sample, name, pushed):
     assert pushed in executed_plan(QUERIES[name](cluster, sample))
 
 
+def test_a_small_merge_does_not_shuffle_the_target(spark):
+    target = spark.range(10**12).withColumn("price", F.col("id") % 7)
+    source = materialize(frame("id bigint, price bigint", [(1, 2)]))
+    plan = executed_plan(upsert(target, source, ["id"], ["price"]))
+    joins_of_target = re.findall(r"(\w+Join) .*, Left(?:Outer|Semi)", plan)
+    assert joins_of_target == ["BroadcastHashJoin"] * 2
+
+
 def test_scans_read_only_the_columns_in_use(cluster, sample):
     plan = executed_plan(QUERIES["orders_by_discount_absence"](cluster, sample))
     schemas = set(re.findall("ReadSchema: struct<(.*)>", plan))
