@@ -13,14 +13,21 @@ COPIES = "copies"
 SALTS = 1024
 
 
-def count_copies(rows: DataFrame) -> DataFrame:
-    """Return each distinct row with its number of ``copies``. Use it for ``distinct`` after a join.
+def aggregate_after_join(
+    joined: DataFrame, by: Sequence[str], aggregates: Mapping[str, Column]
+) -> DataFrame:
+    """Group the result of a join by columns that include the join key, which may be hot.
 
     Grouping by the columns themselves would reuse the join's partitions, and Spark does not split
-    a hot partition that a later step relies on. Grouping by the row as one value leaves it free to.
+    a hot partition that a later step relies on. Grouping by them as one value leaves it free to.
     """
-    counted = rows.groupBy(F.struct(*rows.columns).alias("_row")).agg(F.count("*").alias(COPIES))
-    return counted.select("_row.*", COPIES)
+    groups = joined.groupBy(F.struct(*by).alias("_group")).agg(*named(aggregates))
+    return groups.select("_group.*", *aggregates)
+
+
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Return each distinct row with its number of ``copies``. The rows may come from a join."""
+    return aggregate_after_join(rows, rows.columns, {COPIES: F.count("*")})
 
 
 def with_group_aggregates(
@@ -41,14 +48,14 @@ def with_group_aggregates(
     return join_with_equal_nulls(salted, per_salt, [*by, "_salt"]).drop("_salt")
 
 
-def latest_per_key(rows: DataFrame, key: str, order: Sequence[str], *extra: Column) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: str, order: Sequence[str], **extra: Column) -> DataFrame:
     """Return each key's last row in ``order``, with any ``extra`` aggregates over all its rows.
 
     This is an aggregate, so every task reduces a hot key to one row before the shuffle.
     """
     others = F.struct(*(name for name in rows.columns if name != key))
-    latest = rows.groupBy(key).agg(F.max_by(others, F.struct(*order)).alias("_row"), *extra)
-    return latest.select(key, "_row.*", *latest.columns[2:])
+    aggregates = {"_row": F.max_by(others, F.struct(*order)), **extra}
+    return aggregate_after_join(rows, [key], aggregates).select(key, "_row.*", *extra)
 
 
 def with_rank_by_count(groups: DataFrame, name: str, count: str) -> DataFrame:

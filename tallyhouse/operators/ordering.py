@@ -21,8 +21,10 @@ from pyspark.sql.types import ArrayType
 from tallyhouse.operators.groups import COPIES, count_copies
 from tallyhouse.operators.joins import join_with_equal_nulls
 
-ROWS_PER_RANGE = 1_000_000
-RANGES_PER_CORE = 4
+# Ranges are hashed to tasks, so it takes several per task to even them out. Their number grows
+# with the square root of the row count: a million rows get 100, and ten billion get 10,000.
+RANGES_PER_ROOT_OF_ROWS = 0.1
+MIN_RANGES_PER_CORE = 4
 SAMPLES_PER_RANGE = 20
 # Bounds the sample of keys, and the summaries that are broadcast (at most two per range).
 MAX_RANGES = 2**15
@@ -200,8 +202,8 @@ def _split_keys(keyed: DataFrame) -> list[str]:
     """
     count = keyed.count()
     cores = keyed.sparkSession.sparkContext.defaultParallelism
-    wanted = min(max(count / ROWS_PER_RANGE, cores * RANGES_PER_CORE), MAX_RANGES)
-    ranges = 2 ** math.ceil(math.log2(wanted))
+    wanted = max(math.sqrt(count) * RANGES_PER_ROOT_OF_ROWS, cores * MIN_RANGES_PER_CORE)
+    ranges = min(2 ** math.ceil(math.log2(wanted)), MAX_RANGES)
     size = ranges * SAMPLES_PER_RANGE
     sampled = keyed.select(_KEY).sample(min(1.0, size / max(count, 1)), seed=0)
     ascending = sampled.orderBy(_KEY).limit(2 * size).select(F.to_json(_KEY, _EXACT_TIMES))

@@ -76,7 +76,7 @@ def apply_staged_prices(warehouse: Warehouse, updates: DataFrame) -> None:
     skipped, so the job can be rerun on a backlog that has grown.
     """
     products = warehouse.read("products")
-    pending = warehouse.unseen(price_assignments(updates), "update_id", PRICE_AUDIT)
+    pending = warehouse.unseen(price_assignments(updates).distinct(), "update_id", PRICE_AUDIT)
     history = materialize(price_history(pending, products))
     warehouse.commit(
         replace={"products": with_final_prices(products, history)},

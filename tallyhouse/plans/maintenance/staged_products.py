@@ -45,7 +45,7 @@ def stage_latest(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
     latest_batch = F.max(F.struct("staged_at", F.bitwise_not("update_id").alias("inverted")))
     ambiguous = F.bitwise_not(latest_batch["inverted"]) != F.max(_position())["update_id"]
     keyed = updates.where(F.col("product_id").isNotNull())
-    latest = latest_per_key(keyed, "product_id", UPDATE_ORDER, ambiguous.alias("ambiguous"))
+    latest = latest_per_key(keyed, "product_id", UPDATE_ORDER, ambiguous=ambiguous)
     staging = session_table(latest, STAGING_TABLE)
 
     tied = keyed.join(staging.where("ambiguous"), ["product_id", "staged_at"], "left_semi")

@@ -11,6 +11,9 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Passes and micro-batches repeat the same stages, whose compiled code can then be reused.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",

@@ -127,12 +127,27 @@ def _audit_batch(warehouse: Warehouse, batch: DataFrame, pattern: str) -> BatchC
         return BatchChanges()
     stored = warehouse.tables[LIVE_PRICE_AUDIT]
     reopened = [part for part in stored.parts if part >= earliest]
-    closed = stored.without(*reopened)
-
-    products = warehouse.read("products")
-    if closed.folders:
-        products = with_final_prices(products, closed.read(warehouse.spark))
-    assignments = stored.only(*reopened).read(warehouse.spark).select(batch.columns).union(batch)
-    history = conform(price_history(assignments, products), stored.schema)
+    closed, products = stored.without(*reopened), warehouse.read("products")
+    if stored.folders:
+        older, recent = (files.read(warehouse.spark) for files in (closed, stored.only(*reopened)))
+        history = _revised_history(older, recent, batch, products)
+    else:
+        history = price_history(batch, products)
+    history = conform(history, stored.schema)
     rewritten = warehouse.stage(LIVE_PRICE_AUDIT, history, period, cluster=True)
     return BatchChanges(replace={LIVE_PRICE_AUDIT: closed.followed_by(rewritten)})
+
+
+def _revised_history(
+    older: DataFrame, recent: DataFrame, batch: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Work a batch into the recent audit rows, recomputing only the products that it names."""
+    touched = materialize(batch.select("product_id").distinct())
+
+    def of_touched(rows: DataFrame) -> DataFrame:
+        return rows.join(touched, "product_id", "left_semi")
+
+    opening = with_final_prices(of_touched(products), of_touched(older))
+    assignments = of_touched(recent).select(batch.columns).union(batch)
+    untouched = recent.join(touched, "product_id", "left_anti")
+    return untouched.unionByName(price_history(assignments, opening))

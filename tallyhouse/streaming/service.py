@@ -104,7 +104,9 @@ def _match_batch(warehouse: Warehouse, batch: DataFrame) -> BatchChanges:
         EXPECTED_CODES, warehouse.unseen(new_records, "record_id", EXPECTED_CODES)
     )
 
-    codes = known.unionByName(new_codes.read(warehouse.spark)).withColumn("matched", F.lit(True))
+    # A waiting call has no stored record, so only the new calls need looking up in all of them.
+    needed = known.join(new_calls.select("record_id").distinct(), "record_id", "left_semi")
+    codes = needed.unionByName(new_codes.read(warehouse.spark)).withColumn("matched", F.lit(True))
     calls = waiting.unionByName(warehouse.unseen(new_calls, "call_id", STATUS_VERDICTS)).distinct()
     status_ok = holds(F.col("status") == F.col("expected_code"))
     judged = calls.join(codes, "record_id", "left").withColumn("status_ok", status_ok)

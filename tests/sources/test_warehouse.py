@@ -1,4 +1,5 @@
 import shutil
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -110,6 +111,17 @@ def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
     assert values(lasting, "id") == [1]
 
 
+def test_a_local_session_without_a_shared_folder_is_given_one(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert Path(shared_folder(session)).parent == tmp_path
+    assert [None, shared_folder(session)] == chosen
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(NoSharedFolder):
