@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallyhouse.operators.groups import COPIES, count_copies
 from tallyhouse.operators.joins import join_with_equal_nulls
+from tallyhouse.sources.scratch import materialize
 
 # Ranges are hashed to tasks, so it takes several per task to even them out. Their number grows
 # with the square root of the row count: a million rows get 100, and ten billion get 10,000.
@@ -28,7 +28,6 @@ MIN_RANGES_PER_CORE = 4
 SAMPLES_PER_RANGE = 20
 # Bounds the sample of keys, and the summaries that are broadcast (at most two per range).
 MAX_RANGES = 2**15
-COPIES_PER_BUNDLE = 100_000
 
 type Order = Sequence[Column | str]
 
@@ -71,7 +70,7 @@ def with_latest_before(
     def latest(column: Column, window: WindowSpec) -> Column:
         return F.last(column, ignorenulls=True).over(_before(window))
 
-    last_in_range = F.max_by(value, F.when(value.isNotNull(), _as_one(order)))
+    last_in_range = F.max_by(value, F.when(value.isNotNull(), F.col(_KEY)))
     ranged = _over_ranges(rows, order, by, partial(latest, value), last_in_range, latest)
     return _finish(ranged, {name: F.coalesce(_INSIDE, _CARRY)})
 
@@ -109,17 +108,10 @@ def with_neighbours(
 def sort_with_copies(rows: DataFrame, order: Order) -> DataFrame:
     """Sort a table in which one row may be repeated too often for one task to hold its copies.
 
-    Copies are counted, sorted as numbered bundles, and only then written out again.
+    A stored serial number breaks the ties, so that the sort can cut a run of copies anywhere.
     """
-    bundles = F.explode(F.sequence(F.lit(0), F.col(COPIES) - 1, F.lit(COPIES_PER_BUNDLE)))
-    size = F.least(F.col(COPIES) - F.col("_bundle"), F.lit(COPIES_PER_BUNDLE))
-    return (
-        count_copies(rows)
-        .withColumn("_bundle", bundles)
-        .orderBy(*order, F.hash(*rows.columns), "_bundle")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), size)))
-        .select(*rows.columns)
-    )
+    numbered = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
+    return numbered.orderBy(*order, "_serial").drop("_serial")
 
 
 def pages(rows: DataFrame, key: str, first: int, last: int, size: int) -> DataFrame:

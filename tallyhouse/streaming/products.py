@@ -53,8 +53,7 @@ def start_product_upsert(
         products = warehouse.read("products")
         buckets = max(1, math.ceil(products.count() / products_per_bucket))
         stamps = {name: F.lit(None).cast(updates.schema[name].dataType) for name in UPDATE_ORDER}
-        unstamped = products.withColumns(stamps)
-        copy = warehouse.stage(LIVE_PRODUCTS, unstamped, _bucket(buckets), cluster=True)
+        copy = _stage_in_buckets(warehouse, products.withColumns(stamps), buckets)
         warehouse.commit(replace={LIVE_PRODUCTS: copy}, marks={mark: buckets})
     apply_batch = partial(_upsert_batch, buckets=warehouse.marks[mark])
     return start_stream(warehouse, "product_upsert", updates, apply_batch, every)
@@ -98,6 +97,10 @@ def _bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64("product_id"), F.lit(buckets))
 
 
+def _stage_in_buckets(warehouse: Warehouse, products: DataFrame, buckets: int) -> TableFiles:
+    return warehouse.stage(LIVE_PRODUCTS, products, _bucket(buckets), cluster=buckets > 1)
+
+
 def _upsert_batch(warehouse: Warehouse, batch: DataFrame, buckets: int) -> BatchChanges:
     keyed = batch.where(F.col("product_id").isNotNull())
     latest = materialize(latest_per_key(keyed, "product_id", UPDATE_ORDER))
@@ -112,7 +115,7 @@ def _upsert_batch(warehouse: Warehouse, batch: DataFrame, buckets: int) -> Batch
         Clause(INSERTED),
     ]
     merged = merge(stored.only(*touched).read(warehouse.spark), latest, ["product_id"], clauses)
-    rewritten = warehouse.stage(LIVE_PRODUCTS, surviving(merged), _bucket(buckets), cluster=True)
+    rewritten = _stage_in_buckets(warehouse, surviving(merged), buckets)
     refused = warehouse.unseen(keyless_updates(batch), "update_id", REJECTED_UPDATES)
     return BatchChanges(
         replace={LIVE_PRODUCTS: stored.without(*touched).followed_by(rewritten)},

@@ -67,6 +67,8 @@ def test_a_null_in_a_single_column_order_comes_first():
     assert bag(found, "previous_value", "value", "next_value") == bag(
         [(None, "a", "b"), ("a", "b", "c"), ("b", "c", None)]
     )
+    latest = ordering.with_latest_before(rows, "latest", F.col("value"), ["id"])
+    assert bag(latest) == bag(found.drop("next_value"))
 
 
 def test_nulls_last():
@@ -83,8 +85,7 @@ def test_pages_are_slices_of_the_sorted_keys(first, last, size):
     assert bag(found) == bag(expected[(first - 1) * size : last * size])
 
 
-def test_sort_with_copies_keeps_every_copy_in_order(monkeypatch):
-    monkeypatch.setattr(ordering, "COPIES_PER_BUNDLE", 10)
+def test_sort_with_copies_keeps_every_copy_in_order():
     rows = [(3, "x")] * 10 + [(2, None)] * 101 + [(1, "y"), (2, "z"), (None, "w")]
     found = ordering.sort_with_copies(frame("id int, note string", rows), ["id"]).collect()
     assert bag(found) == bag(rows)

@@ -45,7 +45,7 @@ def skewed(spark, tmp_path_factory) -> str:
         "order_details": {"order_id": key, "product_id": key, "quantity": F.hash(row)},
         "products": {"product_id": row, "category_id": key},
         "employees": {"employee_id": row, "reports_to": key},
-        "study_results": {"participant_id": key, "hb_change_percent": noise},
+        "study_results": {"participant_id": key, "diagnosed_gdm": F.lit(1)},
         "api_calls": {
             "call_id": row,
             "record_id": key,
@@ -75,6 +75,7 @@ def skewed(spark, tmp_path_factory) -> str:
         "employee_managers",
         "freight_neighbours",
         "freight_neighbours_by_customer",
+        "gdm_status_report",
         "hemoglobin_by_ethnicity",
         "order_lines_enriched",
         "orders_with_employee",
