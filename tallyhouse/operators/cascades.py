@@ -11,9 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintViolation
-from tallyhouse.operators.changes import ACTION, DELETED, UPDATED, delete, unchanged, update, was
+from tallyhouse.operators.changes import (
+    ACTION,
+    DELETED,
+    UPDATED,
+    delete,
+    surviving,
+    unchanged,
+    update,
+    was,
+)
 from tallyhouse.operators.constraints import ForeignKey
 from tallyhouse.operators.joins import with_match_flag
+from tallyhouse.operators.skew import join_many_to_one
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import TableReader
 
@@ -45,7 +55,7 @@ def cascade_deletes(
         child = changed[link.table] if link.table in changed else unchanged(read(link.table))
         if link.on_delete != "restrict":
             changed[link.table] = _follow_deletion(child, link, gone)
-        elif not child.where(~was(DELETED)).join(gone, link.column, "left_semi").isEmpty():
+        elif not join_many_to_one(surviving(child), gone, link.column, "left_semi").isEmpty():
             raise ConstraintViolation(f"{link.table}.{link.column} refers to a deleted row")
     return changed
 

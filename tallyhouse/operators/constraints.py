@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import ConstraintViolation
 from tallyhouse.functions.logic import any_of, first_label
 from tallyhouse.functions.numbers import is_plain_number
-from tallyhouse.operators.groups import COPIES, count_copies, with_group_aggregates
-from tallyhouse.operators.joins import join_with_equal_nulls, with_match_flag
+from tallyhouse.operators.groups import with_group_aggregates
+from tallyhouse.operators.joins import with_match_flag
 from tallyhouse.sources.scratch import materialize
 
-REASON = "reason"
+REASON, COPIES = "reason", "copies"
 
 
 @dataclass(frozen=True)
@@ -111,28 +111,36 @@ def screen_rows(table: DataFrame, rules: TableRules) -> DataFrame:
     one key all have a ``conflicting_key``. Identical rows with the same fate are returned once,
     with their number in ``copies``. A table without repeats shuffles only its keys.
     """
-    key = list(rules.key)
-    repeated = materialize(table.groupBy(*key).agg(_copies()).where(F.col(COPIES) > 1).select(key))
+    repeats = table.groupBy(*rules.key).agg(_copies()).where(F.col(COPIES) > 1)
+    repeated = materialize(repeats.select(F.struct(*rules.key).alias("_key")))
     alone = {COPIES: F.lit(1).cast("bigint"), REASON: F.lit(None).cast("string")}
     if repeated.isEmpty():
         screened = table.withColumns(alone)
     else:
-        # With null-safe keys both joins read the same rows, so they can share one shuffle.
-        singles = join_with_equal_nulls(table, repeated, key, "left_anti")
-        rivals = join_with_equal_nulls(table, repeated, key, "left_semi")
-        screened = singles.withColumns(alone).unionByName(_settle_repeated_keys(rivals, key))
+        keyed = table.withColumn("_key", F.struct(*rules.key))
+        flagged = with_match_flag(keyed, "_repeated", "_key", repeated)
+        singles = flagged.where("not _repeated").select(table.columns).withColumns(alone)
+        rivals = flagged.where("_repeated").select(table.columns)
+        screened = singles.unionByName(_settle_repeated_keys(rivals, rules.key))
     reason = F.coalesce(rules.broken_by_row(), REASON)
     return screened.select(*table.columns, COPIES, reason.alias(REASON))
 
 
 def with_broken_link(
-    table: DataFrame, name: str, parents: Mapping[ForeignKey, DataFrame]
+    table: DataFrame,
+    name: str,
+    parents: Mapping[ForeignKey, DataFrame],
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``unknown:<column>`` for a row's first link that names no parent row; else null."""
+    """Add ``unknown:<column>`` for a row's first link that names no parent row; else null.
+
+    ``keys_from`` is as for ``join_many_to_one``.
+    """
     orphaned, flagged = {}, table
+    sampled = table if keys_from is None else keys_from
     for link, parent in parents.items():
         flag = f"_has_{link.column}"
-        flagged = with_match_flag(flagged, flag, link.column, link.keys_of(parent))
+        flagged = with_match_flag(flagged, flag, link.column, link.keys_of(parent), sampled)
         orphaned[f"unknown:{link.column}"] = F.col(link.column).isNotNull() & ~F.col(flag)
     return flagged.select(*table.columns, first_label(orphaned).alias(name))
 
@@ -142,8 +150,8 @@ def _copies() -> Column:
 
 
 def _settle_repeated_keys(rivals: DataFrame, key: Sequence[str]) -> DataFrame:
-    versions = count_copies(rivals)
-    counted = with_group_aggregates(versions, key, {"_key_rows": F.sum(COPIES)}, rivals.columns)
+    versions = materialize(rivals.groupBy(*rivals.columns).agg(_copies()))
+    counted = with_group_aggregates(versions, key, {"_key_rows": F.sum(COPIES)})
 
     def fate(copies: Column, reason: str | None) -> Column:
         return F.struct(copies.alias(COPIES), F.lit(reason).cast("string").alias(REASON))

@@ -6,46 +6,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import percentage
-from tallyhouse.operators.joins import join_with_equal_nulls
 from tallyhouse.operators.shaping import named
-
-COPIES = "copies"
-SALTS = 1024
-
-
-def aggregate_after_join(
-    joined: DataFrame, by: Sequence[str], aggregates: Mapping[str, Column]
-) -> DataFrame:
-    """Group the result of a join by columns that include the join key, which may be hot.
-
-    Grouping by the columns themselves would reuse the join's partitions, and Spark does not split
-    a hot partition that a later step relies on. Grouping by them as one value leaves it free to.
-    """
-    groups = joined.groupBy(F.struct(*by).alias("_group")).agg(*named(aggregates))
-    return groups.select("_group.*", *aggregates)
-
-
-def count_copies(rows: DataFrame) -> DataFrame:
-    """Return each distinct row with its number of ``copies``. The rows may come from a join."""
-    return aggregate_after_join(rows, rows.columns, {COPIES: F.count("*")})
+from tallyhouse.operators.skew import join_many_to_one
+from tallyhouse.sources.scratch import materialize
 
 
 def with_group_aggregates(
-    rows: DataFrame, by: Sequence[str], aggregates: Mapping[str, Column], spread: Sequence[str]
+    rows: DataFrame, by: Sequence[str], aggregates: Mapping[str, Column]
 ) -> DataFrame:
     """Put its group's aggregates beside every row, like a window over the whole group.
 
-    The aggregates are joined back on the group and a salt hashed from the ``spread`` columns, so
-    a hot group is shared by up to ``SALTS`` tasks. They are repeated only for the salts that occur
-    in their group, which costs small groups next to nothing. Null is a group like any other.
+    The aggregates are written out first, so Spark knows whether it can broadcast them. If not,
+    hot groups are salted. Null is a group like any other.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread), F.lit(SALTS)))
-    per_salt = (
-        salted.groupBy(*by)
-        .agg(F.collect_set("_salt").alias("_salt"), *named(aggregates))
-        .withColumn("_salt", F.explode("_salt"))
-    )
-    return join_with_equal_nulls(salted, per_salt, [*by, "_salt"]).drop("_salt")
+    grouped = rows.withColumn("_group", F.struct(*by))
+    per_group = materialize(grouped.groupBy("_group").agg(*named(aggregates)))
+    return join_many_to_one(grouped, per_group, "_group").drop("_group")
 
 
 def latest_per_key(rows: DataFrame, key: str, order: Sequence[str], **extra: Column) -> DataFrame:
@@ -55,7 +31,7 @@ def latest_per_key(rows: DataFrame, key: str, order: Sequence[str], **extra: Col
     """
     others = F.struct(*(name for name in rows.columns if name != key))
     aggregates = {"_row": F.max_by(others, F.struct(*order)), **extra}
-    return aggregate_after_join(rows, [key], aggregates).select(key, "_row.*", *extra)
+    return rows.groupBy(key).agg(*named(aggregates)).select(key, "_row.*", *extra)
 
 
 def with_rank_by_count(groups: DataFrame, name: str, count: str) -> DataFrame:

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import with_match_flag
+from tallyhouse.operators.skew import join_many_to_one
 from tallyhouse.sources.scratch import materialize
 
 PATHS_PER_PASS = 4
@@ -77,9 +77,11 @@ def defects(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     broken = final.paths.where("broken").select("node", F.lit("missing_parent"), "next")
     endless = final.extended.where(_is_open())
     anchors = endless.select(F.col("node").alias("next"), F.col("lowest").alias("anchor"))
-    on_cycles = endless.select("next").distinct()
-    cyclic = with_match_flag(endless.join(anchors, "next"), "on_cycle", "node", on_cycles).select(
-        "node", F.when(F.col("on_cycle"), "in_cycle").otherwise("under_cycle"), "anchor"
+    on_cycles = endless.select(F.col("next").alias("node"), F.lit("in_cycle").alias("cause"))
+    cyclic = (
+        join_many_to_one(endless, anchors, "next")
+        .join(on_cycles.distinct(), "node", "left")
+        .select("node", F.coalesce("cause", F.lit("under_cycle")), "anchor")
     )
     return broken.union(cyclic).toDF(key, "cause", "anchor_id")
 
@@ -121,7 +123,11 @@ def _until_settled(passes: Iterator[_Pass]) -> list[_Pass]:
 
 
 def _chain(growing: DataFrame, paths: DataFrame) -> DataFrame:
-    """Append to each growing path the paths that follow it."""
+    """Append to each growing path the paths that follow it.
+
+    No two rows are alike and each join has its own shuffle, so adaptive execution can split the
+    partition of a node that very many paths lead to.
+    """
     following = paths.drop("stops").toDF("_node", "_length", "_lowest", "_next", "_broken")
     # A path that has ended looks up its own node, so that ended paths form no hot join key.
     wanted = F.when(_is_open(), F.col("next")).otherwise(F.col("node"))

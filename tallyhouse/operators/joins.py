@@ -1,16 +1,12 @@
-"""Join shapes that Spark would otherwise run with a whole hot key in one task.
-
-Adaptive execution splits a hot partition of an inner join, and of the left side of a left, semi
-or anti join. It cannot do that for a full join, for the optional side of an outer join, or when
-the other side comes straight from an aggregate on the join key.
-"""
+"""Outer joins, membership tests, lookups and pairings in forms that Spark can spread out."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import join_many_to_one
+
 MAX_OPTIONS_PER_BLOCK = 10_000
 
 
@@ -20,7 +16,9 @@ def pad_childless(
     """Add one child, null but for its key, for every parent that has none.
 
     An inner join of the result with the parents then keeps every parent, and a left join equals
-    the full join. Both can be broadcast or split. The parents' keys must be unique and non-null.
+    the full join. Unlike those outer joins, both can be broadcast or salted. The parents' keys must
+    be unique and non-null.
+
     ``child_keys`` may offer the children's keys from a table that is cheaper to read again.
     """
     used = (children if child_keys is None else child_keys).select(key).distinct()
@@ -28,10 +26,13 @@ def pad_childless(
     return children.unionByName(childless, allowMissingColumns=True)
 
 
-def with_match_flag(rows: DataFrame, name: str, column: str, keys: DataFrame) -> DataFrame:
+def with_match_flag(
+    rows: DataFrame, name: str, column: str, keys: DataFrame, keys_from: DataFrame | None = None
+) -> DataFrame:
     """Add whether ``column`` is among ``keys``, a table of one column with unique values."""
-    joined = rows.join(keys.toDF(name), F.col(column) == F.col(name), "left")
-    return joined.withColumn(name, F.col(name).isNotNull())
+    marked = keys.toDF(column).withColumn(name, F.lit(True))
+    joined = join_many_to_one(rows, marked, column, "left", keys_from)
+    return joined.select(*rows.columns, F.col(name).isNotNull().alias(name))
 
 
 def look_up(answers: DataFrame, key: str, requested: int | DataFrame) -> DataFrame:
@@ -48,15 +49,6 @@ def look_up(answers: DataFrame, key: str, requested: int | DataFrame) -> DataFra
     return ids.toDF("requested_id").join(answers, F.col("requested_id") == F.col(key), "left")
 
 
-def join_with_equal_nulls(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join on named columns, with null matching null. The left side's copy of them is kept."""
-    renamed = right.withColumnsRenamed({name: f"_right_{name}" for name in on})
-    matches = [F.col(name).eqNullSafe(F.col(f"_right_{name}")) for name in on]
-    return left.join(renamed, matches, how).drop(*(f"_right_{name}" for name in on))
-
-
 def with_each_option(
     rows: DataFrame, options: DataFrame, block_size: int = MAX_OPTIONS_PER_BLOCK
 ) -> DataFrame:

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallyhouse.operators.joins import join_with_equal_nulls
 from tallyhouse.sources.scratch import materialize
 
 # Ranges are hashed to tasks, so it takes several per task to even them out. Their number grows
@@ -181,9 +180,10 @@ def _over_ranges(
     piece = [_RANGE, *by]
     summaries = spanning.groupBy(*piece).agg(summary.alias(_CARRY))
     across = Window.partitionBy(*by).orderBy(_RANGE)
-    carries = summaries.withColumn(_CARRY, carry(F.col(_CARRY), across))
+    carries = summaries.select(F.struct(*piece), carry(F.col(_CARRY), across)).toDF("_of", _CARRY)
     windowed = ranged.withColumn(_INSIDE, inside(Window.partitionBy(*piece).orderBy(*order)))
-    return join_with_equal_nulls(windowed, F.broadcast(carries), piece, "left")
+    same_piece = [F.col(name).eqNullSafe(F.col("_of")[name]) for name in piece]
+    return windowed.join(F.broadcast(carries), same_piece, "left").drop("_of")
 
 
 def _split_keys(keyed: DataFrame) -> list[str]:

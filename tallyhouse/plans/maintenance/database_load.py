@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import any_of
-from tallyhouse.operators.constraints import REASON, TableRules, screen_rows, with_broken_link
-from tallyhouse.operators.groups import COPIES
+from tallyhouse.operators.constraints import COPIES, REASON, screen_rows, with_broken_link
 from tallyhouse.operators.shaping import union_all, union_labelled
 from tallyhouse.plans.sales_rules import CODE_TABLES, TABLE_RULES, links_of, loaded_parent
 from tallyhouse.plans.steps import rejected, stage_screened
@@ -25,18 +24,19 @@ def load_sales_database(warehouse: Warehouse) -> DataFrame:
     down and no orphan remains. All tables are published together. Returns ``load_counts``.
     """
     spark = warehouse.spark
+    exported = map_concurrently(spark, lambda table, _: _exported(warehouse, table), TABLE_RULES)
     stored: dict[str, TableFiles] = {}
 
-    def screen(table: str, rules: TableRules) -> DataFrame:
-        return screen_rows(_exported_rows(warehouse, table), rules)
+    def screen(table: str, rows: DataFrame) -> DataFrame:
+        return screen_rows(rows, TABLE_RULES[table])
 
     def stage(table: str, rows: DataFrame) -> tuple[TableFiles, TableFiles]:
         parents = {link: stored[loaded_parent(link)].read(spark) for link in links_of(table)}
-        reason = F.coalesce(REASON, "_link")
-        judged = with_broken_link(rows, "_link", parents).withColumn(REASON, reason).drop("_link")
+        linked = with_broken_link(rows, "_link", parents, keys_from=exported[table])
+        judged = linked.withColumn(REASON, F.coalesce(REASON, "_link")).drop("_link")
         return stage_screened(warehouse, table, judged)
 
-    screened = map_concurrently(spark, screen, TABLE_RULES)
+    screened = map_concurrently(spark, screen, exported)
     order = TopologicalSorter({table: map(loaded_parent, links_of(table)) for table in screened})
     order.prepare()
     while order.is_active():
@@ -73,7 +73,7 @@ def sales_database_load(spark: SparkSession, folder: str) -> DataFrame:
     return load_sales_database(Warehouse.temporary(spark, folder))
 
 
-def _exported_rows(warehouse: Warehouse, table: str) -> DataFrame:
+def _exported(warehouse: Warehouse, table: str) -> DataFrame:
     if table not in CODE_TABLES:
         return warehouse.read_source(table)
     return warehouse.read_source("lookups").where(CODE_TABLES[table])

@@ -10,7 +10,6 @@ from tallyhouse.functions.text import fixed_width
 from tallyhouse.operators.changes import INSERTED
 from tallyhouse.operators.columns import conform
 from tallyhouse.operators.constraints import with_broken_link
-from tallyhouse.operators.joins import with_match_flag
 from tallyhouse.operators.ordering import with_row_number
 from tallyhouse.operators.shaping import named, union_all
 from tallyhouse.plans.sales_rules import CUSTOMER_CODE_WIDTH, links_of
@@ -34,7 +33,8 @@ def insert_orders(warehouse: Warehouse, feed: DataFrame, target: str = "trade_or
     """
     orders = warehouse.read(target)
     fresh = warehouse.unseen(feed.distinct(), "feed_id", FEED_OUTCOMES)
-    checked = materialize(_with_outcome(warehouse, fresh))
+    parents = {link: warehouse.read(link.parent) for link in links_of("trade_orders")}
+    checked = materialize(_with_outcome(with_broken_link(fresh, "_link", parents, feed)))
     outcomes = warehouse.stage(FEED_OUTCOMES, _with_order_ids(checked, orders), _is_inserted())
 
     inserted = outcomes.only(MATCHING).read(warehouse.spark)
@@ -87,7 +87,7 @@ def _is_inserted() -> Column:
     return F.col("outcome") == INSERTED
 
 
-def _with_outcome(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+def _with_outcome(feed: DataFrame) -> DataFrame:
     """Add the ``typed`` values, and the ``outcome`` of every check except that of the key."""
     values = {name: parse(F.trim(name)) for name, parse in TYPED_COLUMNS.items()}
     typed = F.col("typed")
@@ -96,10 +96,8 @@ def _with_outcome(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
         "missing_date": any_of(typed[name].isNull() for name in DATES),
         "bad_reference": F.col("_link").isNotNull(),
     }
-    parents = {link: warehouse.read(link.parent) for link in links_of("trade_orders")}
     return (
-        with_broken_link(feed, "_link", parents)
-        .withColumn("typed", F.struct(*named(values)))
+        feed.withColumn("typed", F.struct(*named(values)))
         .withColumn("outcome", first_label(refusals, INSERTED))
         .drop("_link")
     )
@@ -110,13 +108,13 @@ def _with_order_ids(checked: DataFrame, orders: DataFrame) -> DataFrame:
     valid = checked.where(_is_inserted())
     claims = valid.where(F.col("order_id").isNotNull())
     first_claims = claims.groupBy("order_id").agg(F.min("feed_id").alias("feed_id"))
-    granted = first_claims.join(orders, "order_id", "left_anti").select("feed_id")
-    settled = with_match_flag(claims, "granted", "feed_id", granted).withColumn(
-        "outcome", F.when(F.col("granted"), INSERTED).otherwise("duplicate_key")
-    )
+    free = first_claims.join(orders, "order_id", "left_anti")
+    granted = free.select("feed_id", F.lit(INSERTED).alias("outcome"))
+    answered = claims.drop("outcome").join(granted, "feed_id", "left")
+    settled = answered.fillna("duplicate_key", "outcome")
 
     in_use = orders.select("order_id").union(claims.select("order_id"))
     highest = in_use.agg(F.greatest(F.max("order_id"), F.lit(FIRST_ORDER_ID - 1))).scalar()
     unnumbered = valid.where(F.col("order_id").isNull())
     numbered = with_row_number(unnumbered, "order_id", ["feed_id"], after=highest)
-    return union_all([checked.where(~_is_inserted()), settled.drop("granted"), numbered])
+    return union_all([checked.where(~_is_inserted()), settled, numbered])

@@ -9,6 +9,7 @@ from tallyhouse.operators.changes import UPDATED, Clause, merge, surviving
 from tallyhouse.operators.columns import conform
 from tallyhouse.operators.groups import latest_per_key
 from tallyhouse.operators.ordering import Order, with_latest_before, with_row_number
+from tallyhouse.operators.skew import join_many_to_one
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -50,7 +51,8 @@ def price_history(assignments: DataFrame, products: DataFrame) -> DataFrame:
     )
     is_first = F.col("earlier").isNull()
     old_price = F.when(is_first, F.col("unit_price")).otherwise(F.col("earlier.new_price"))
-    return chained.join(products, "product_id").select(
+    opening = products.select("product_id", "product_name", "unit_price")
+    return join_many_to_one(chained, opening, "product_id", keys_from=distinct).select(
         "update_id",
         "product_id",
         "product_name",

@@ -17,7 +17,8 @@ from tallyhouse.operators.changes import (
     was,
 )
 from tallyhouse.operators.constraints import REASON
-from tallyhouse.operators.groups import COPIES, count_copies, latest_per_key, with_group_aggregates
+from tallyhouse.operators.groups import latest_per_key, with_group_aggregates
+from tallyhouse.operators.skew import join_many_to_one
 from tallyhouse.operators.views import session_table
 from tallyhouse.plans.steps import TRIAL, Step, rejected
 from tallyhouse.sources.scratch import materialize
@@ -48,8 +49,9 @@ def stage_latest(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
     latest = latest_per_key(keyed, "product_id", UPDATE_ORDER, ambiguous=ambiguous)
     staging = session_table(latest, STAGING_TABLE)
 
-    tied = keyed.join(staging.where("ambiguous"), ["product_id", "staged_at"], "left_semi")
-    refused = count_copies(tied).drop(COPIES).withColumn(REASON, F.lit("ambiguous:product_id"))
+    ties = staging.where("ambiguous").select("product_id", "staged_at")
+    tied = join_many_to_one(keyed, ties, ties.columns, "left_semi").select(updates.columns)
+    refused = tied.distinct().withColumn(REASON, F.lit("ambiguous:product_id"))
     chosen = staging.where("not ambiguous").select(updates.columns)
     return chosen, keyless_updates(updates).unionByName(refused)
 
@@ -137,7 +139,7 @@ def _net_effects(updates: DataFrame) -> DataFrame:
     was_deleted = F.col("deleted_at").isNotNull()
     description = F.struct("product_name", "quantity_per_unit", "category_id")
     return (
-        with_group_aggregates(effective, ["product_id"], last_deletion, spread=["update_id"])
+        with_group_aggregates(effective, ["product_id"], last_deletion)
         .where(~was_deleted | (_position() >= F.col("deleted_at")))
         .groupBy("product_id")
         .agg(

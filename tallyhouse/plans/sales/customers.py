@@ -7,6 +7,7 @@ from tallyhouse.functions.text import word
 from tallyhouse.operators.joins import pad_childless
 from tallyhouse.operators.ordering import nulls_last, with_row_number
 from tallyhouse.operators.shaping import select_each
+from tallyhouse.operators.skew import join_many_to_one
 from tallyhouse.sources.tables import read_table, read_tables
 
 
@@ -39,6 +40,7 @@ def customers_without_shipper(spark: SparkSession, folder: str) -> DataFrame:
     """Customers' orders that have no shipper, and customers who never ordered."""
     customers, orders = read_tables(spark, folder, "trade_customers", "trade_orders")
     unassigned = pad_childless(orders, customers, "customer_id").where(F.col("ship_via").isNull())
-    return unassigned.join(customers, "customer_id").select(
+    contacts = customers.select("customer_id", "contact_name")
+    return join_many_to_one(unassigned, contacts, "customer_id", keys_from=orders).select(
         "customer_id", "order_id", "contact_name", "order_date"
     )

@@ -9,6 +9,7 @@ from tallyhouse.functions.text import display_name, full_name
 from tallyhouse.operators.joins import pad_childless
 from tallyhouse.operators.ordering import pages
 from tallyhouse.operators.shaping import explode_labels, select_each
+from tallyhouse.operators.skew import join_many_to_one
 from tallyhouse.sources.tables import code_table, read_table, read_tables
 
 
@@ -41,7 +42,7 @@ def orders_with_employee(spark: SparkSession, folder: str) -> DataFrame:
     """Orders with the full name of the employee who handled them."""
     orders, employees = read_tables(spark, folder, "trade_orders", "employees")
     names = employees.select("employee_id", full_name().alias("employee_fullname"))
-    return orders.join(names, "employee_id").select("order_id", "employee_fullname")
+    return join_many_to_one(orders, names, "employee_id").select("order_id", "employee_fullname")
 
 
 def order_lines_enriched(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,12 +50,12 @@ def order_lines_enriched(spark: SparkSession, folder: str) -> DataFrame:
     lines, orders, products, customers = read_tables(
         spark, folder, "order_details", "trade_orders", "products", "trade_customers"
     )
+    companies = customers.select("customer_id", F.col("company_name").alias("customer"))
     # Customers join the orders rather than the lines, which spares the largest table a shuffle.
-    headers = orders.join(customers, "customer_id").withColumnRenamed("company_name", "customer")
-    return (
-        lines.join(products, "product_id")
-        .join(headers, "order_id")
-        .select("order_id", "quantity", "order_date", "product_name", "customer")
+    headers = join_many_to_one(orders, companies, "customer_id")
+    items = join_many_to_one(lines, products.select("product_id", "product_name"), "product_id")
+    return join_many_to_one(items, headers, "order_id", keys_from=lines).select(
+        "order_id", "quantity", "order_date", "product_name", "customer"
     )
 
 
@@ -64,15 +65,17 @@ def order_overview(spark: SparkSession, folder: str) -> DataFrame:
     orders, lines, products, customers, employees, lookups = read_tables(
         spark, folder, *tables, "lookups"
     )
-    headers = (
-        orders.join(customers, "customer_id", "left")
-        .join(employees, "employee_id", "left")
-        .select("order_id", "ship_via", "contact_name", display_name().alias("employee_name"))
+    contacts = customers.select("customer_id", "contact_name")
+    staff = employees.select("employee_id", "first_name", "last_name")
+    with_contact = join_many_to_one(orders, contacts, "customer_id", "left")
+    headers = join_many_to_one(with_contact, staff, "employee_id", "left", keys_from=orders).select(
+        "order_id", "ship_via", "contact_name", display_name().alias("employee_name")
     )
-    items = lines.join(products.select("product_id", "product_name"), "product_id", "left")
+    goods = products.select("product_id", "product_name")
+    items = join_many_to_one(lines, goods, "product_id", "left")
+    padded = pad_childless(items, orders, "order_id", child_keys=lines)
     return (
-        pad_childless(items, orders, "order_id", child_keys=lines)
-        .join(headers, "order_id")
+        join_many_to_one(padded, headers, "order_id", keys_from=lines)
         .join(code_table(lookups, "shipper"), F.col("ship_via") == F.col("shipper_id"), "left")
         .select(
             "order_id", "product_name", "shipper_name", "contact_name", "employee_name", "quantity"
@@ -103,10 +106,10 @@ def category_revenue_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     quarters = orders.where(F.col("order_date").isNotNull()).select(
         "order_id", F.trunc("order_date", "quarter").alias("quarter")
     )
+    items = join_many_to_one(lines, products.select("product_id", "category_id"), "product_id")
     # Discounts take few values, so they are applied to sums rather than to every line.
     gross = (
-        lines.join(products.select("product_id", "category_id"), "product_id")
-        .join(quarters, "order_id")
+        join_many_to_one(items, quarters, "order_id", keys_from=lines)
         .groupBy("quarter", "category_id", "discount")
         .agg(
             F.count("*").alias("lines"),

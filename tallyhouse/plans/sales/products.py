@@ -9,6 +9,7 @@ from tallyhouse.functions.logic import first_label
 from tallyhouse.functions.numbers import ratio_in_hundredths
 from tallyhouse.operators.joins import look_up, pad_childless, with_each_option
 from tallyhouse.operators.shaping import explode_labels, select_each
+from tallyhouse.operators.skew import join_many_to_one
 from tallyhouse.sources.tables import code_table, read_table, read_tables
 
 logger = logging.getLogger(__name__)
@@ -139,10 +140,10 @@ def categories_stocked_and_discontinued(spark: SparkSession, folder: str) -> Dat
 def products_with_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every product with its order lines; a product that was never ordered appears once."""
     products, lines = read_tables(spark, folder, "products", "order_details")
-    return (
-        pad_childless(lines, products, "product_id")
-        .join(products, "product_id")
-        .select("order_id", "product_id", "quantity", "product_name")
+    padded = pad_childless(lines, products, "product_id")
+    names = products.select("product_id", "product_name")
+    return join_many_to_one(padded, names, "product_id", keys_from=lines).select(
+        "order_id", "product_id", "quantity", "product_name"
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import display_name, full_name
 from tallyhouse.operators import hierarchy
 from tallyhouse.operators.groups import rows_of_largest_group, with_rank_by_count
+from tallyhouse.operators.skew import join_many_to_one
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import code_table, is_kind, read_table, read_tables
 
@@ -87,7 +88,8 @@ def employee_managers(spark: SparkSession, folder: str) -> DataFrame:
         "employee_id", full_name().alias("employee_name"), F.col("reports_to").alias("manager_id")
     )
     managers = employees.select("employee_id", full_name()).toDF("manager_id", "manager_name")
-    return reports.join(managers, "manager_id").select(*reports.columns, "manager_name")
+    managed = join_many_to_one(reports, managers, "manager_id")
+    return managed.select(*reports.columns, "manager_name")
 
 
 def employee_hierarchy(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from tallyhouse.functions.numbers import leading_integer
 from tallyhouse.functions.strict_json import member_keys, missing_keys, nonzero_integer_member
 from tallyhouse.functions.text import is_blank
 from tallyhouse.operators.ordering import with_latest_before
+from tallyhouse.operators.skew import join_many_to_one
 from tallyhouse.plans.service import protocol
 from tallyhouse.plans.service.intake import judge_dieticians
 from tallyhouse.plans.service.protocol import CALL_ORDER, CREATED, is_request
@@ -139,8 +140,7 @@ def _judge_creations(
     }
     known = expectations.distinct().withColumn("has_record", F.lit(True))
     return (
-        responses.distinct()
-        .join(known, "record_id", "left")
+        join_many_to_one(responses.distinct(), known, "record_id", "left", keys_from=calls)
         .withColumns({name: holds(check) for name, check in checks.items()})
         .select(
             "call_id",

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.strict_json import number_member, object_members
-from tallyhouse.operators.groups import aggregate_after_join
 from tallyhouse.operators.shaping import named
+from tallyhouse.operators.skew import join_many_to_one
 from tallyhouse.plans.service.protocol import CALL_ORDER, CREATED, OK, VITALS_KEYS, is_request
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
@@ -27,9 +27,12 @@ def patient_register(calls: DataFrame, records: DataFrame) -> DataFrame:
         .agg(F.max(position).alias("created"), F.max_by(creates, position).alias("exists"))
         .where("exists")
     )
-    current = _reports(calls).join(entries, "record_id").where(position > F.col("created"))
-    summary = {"report_count": F.count("*"), "latest": F.max_by("vitals", position)}
-    reports = aggregate_after_join(current, ["record_id"], summary)
+    reports = (
+        join_many_to_one(_reports(calls), entries, "record_id", keys_from=calls)
+        .where(position > F.col("created"))
+        .groupBy("record_id")
+        .agg(F.count("*").alias("report_count"), F.max_by("vitals", position).alias("latest"))
+    )
     names = records.select("record_id", "first_name", "last_name").distinct()
     return (
         entries.join(reports, "record_id", "left")

@@ -12,6 +12,7 @@ from tallyhouse.functions.strict_json import (
     object_members,
 )
 from tallyhouse.functions.text import is_blank
+from tallyhouse.operators.skew import join_many_to_one
 from tallyhouse.plans.service import protocol
 from tallyhouse.plans.service.protocol import CREATED, EMAIL_KEYS, is_request
 from tallyhouse.sources.tables import read_table, read_tables
@@ -42,7 +43,7 @@ def created_dietician_extract(spark: SparkSession, folder: str) -> DataFrame:
         .distinct()
     )
     submitted = records.select("record_id", "email").distinct()
-    return created.join(submitted, "record_id", "left").select(
+    return join_many_to_one(created, submitted, "record_id", "left", keys_from=calls).select(
         "call_id",
         "record_id",
         "created_id",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import mean
 from tallyhouse.operators.groups import with_group_aggregates
+from tallyhouse.operators.skew import join_many_to_one
 from tallyhouse.plans.study.criteria import vitamin_d_halved
 from tallyhouse.sources.tables import read_table, read_tables
 
@@ -12,11 +13,11 @@ from tallyhouse.sources.tables import read_table, read_tables
 def hemoglobin_by_ethnicity(spark: SparkSession, folder: str) -> DataFrame:
     """Each participant's change in hemoglobin beside the mean change of their ethnicity."""
     results, enrolment = read_tables(spark, folder, "study_results", "study_enrolment")
-    changes = results.join(enrolment, "participant_id").select(
+    changes = join_many_to_one(results, enrolment, "participant_id").select(
         "participant_id", "ethnicity", "hb_change_percent"
     )
     group_mean = {"avg_hb_change": mean("hb_change_percent")}
-    return with_group_aggregates(changes, ["ethnicity"], group_mean, spread=changes.columns)
+    return with_group_aggregates(changes, ["ethnicity"], group_mean)
 
 
 def vitamin_d_drop(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from tallyhouse.operators.groups import shares
 from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.ordering import sort_with_copies
 from tallyhouse.operators.shaping import named
+from tallyhouse.operators.skew import join_many_to_one
 from tallyhouse.plans.study.criteria import (
     has_history,
     is_diagnosed,
@@ -43,7 +44,7 @@ def gdm_counts(spark: SparkSession, folder: str) -> DataFrame:
 def gdm_history_share(spark: SparkSession, folder: str) -> DataFrame:
     """The share of diagnosed participants with an own or family history."""
     results, enrolment = read_tables(spark, folder, "study_results", "study_enrolment")
-    diagnosed = results.where(is_diagnosed()).join(enrolment, "participant_id", "left")
+    diagnosed = join_many_to_one(results.where(is_diagnosed()), enrolment, "participant_id", "left")
     total, with_history = F.count("*"), F.count_if(has_history())
     return diagnosed.agg(
         total.alias("total_diagnosed"),
@@ -83,7 +84,7 @@ def medication_letter_position(spark: SparkSession, folder: str) -> DataFrame:
 def gdm_status_report(spark: SparkSession, folder: str) -> DataFrame:
     """Birth outcome and current and previous diabetes of the diagnosed, in participant order."""
     results, enrolment = read_tables(spark, folder, "study_results", "study_enrolment")
-    diagnosed = results.where(is_diagnosed()).join(enrolment, "participant_id")
+    diagnosed = join_many_to_one(results.where(is_diagnosed()), enrolment, "participant_id")
     statuses = sort_with_copies(diagnosed.select(*STATUS_COLUMNS), ["participant_id"])
     return statuses.withColumn("notice", notice(STATUS_NOTICE, *STATUS_COLUMNS))
 

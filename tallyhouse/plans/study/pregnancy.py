@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_name, in_year, is_weekend
 from tallyhouse.operators.groups import crosstab
+from tallyhouse.operators.skew import join_many_to_one
 from tallyhouse.sources.tables import read_table, read_tables
 
 
@@ -33,17 +34,16 @@ def due_year_cohort(
     spark: SparkSession, folder: str, year: int = 2015, ethnicity: str = "White"
 ) -> DataFrame:
     """The participants of one ethnicity who are due in one year."""
-    return (
-        _enrolled_results(spark, folder)
-        .where(in_year(F.col("edd_v1"), year) & (F.col("ethnicity") == ethnicity))
-        .select(
-            "participant_id",
-            "edd_v1",
-            "edd_consistent_with_lmp",
-            "still_birth",
-            "ethnicity",
-            "family_history",
-        )
+    results, enrolment = read_tables(spark, folder, "study_results", "study_enrolment")
+    due = results.where(in_year(F.col("edd_v1"), year))
+    members = enrolment.where(F.col("ethnicity") == ethnicity)
+    return join_many_to_one(due, members, "participant_id").select(
+        "participant_id",
+        "edd_v1",
+        "edd_consistent_with_lmp",
+        "still_birth",
+        "ethnicity",
+        "family_history",
     )
 
 
@@ -56,4 +56,4 @@ def preeclampsia_crosstab(spark: SparkSession, folder: str) -> DataFrame:
 
 def _enrolled_results(spark: SparkSession, folder: str) -> DataFrame:
     results, enrolment = read_tables(spark, folder, "study_results", "study_enrolment")
-    return results.join(enrolment, "participant_id")
+    return join_many_to_one(results, enrolment, "participant_id")

@@ -11,6 +11,7 @@ from tallyhouse.functions.numbers import MONEY, WIDE_MONEY
 from tallyhouse.operators.changes import INSERTED, UPDATED, Clause, merge, surviving
 from tallyhouse.operators.columns import conform
 from tallyhouse.operators.groups import latest_per_key
+from tallyhouse.operators.skew import join_many_to_one
 from tallyhouse.plans.maintenance.price_audit import (
     price_assignments,
     price_history,
@@ -148,9 +149,9 @@ def _revised_history(
     touched = materialize(batch.select("product_id").distinct())
 
     def of_touched(rows: DataFrame) -> DataFrame:
-        return rows.join(touched, "product_id", "left_semi")
+        return join_many_to_one(rows, touched, "product_id", "left_semi")
 
     opening = with_final_prices(of_touched(products), of_touched(older))
     assignments = of_touched(recent).select(batch.columns).union(batch)
-    untouched = recent.join(touched, "product_id", "left_anti")
+    untouched = join_many_to_one(recent, touched, "product_id", "left_anti")
     return untouched.unionByName(price_history(assignments, opening))

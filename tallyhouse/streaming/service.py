@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.logic import holds
 from tallyhouse.operators.constraints import REASON
 from tallyhouse.operators.shaping import union_all, union_labelled
+from tallyhouse.operators.skew import join_many_to_one
 from tallyhouse.plans.service.conformance import patient_expectations
 from tallyhouse.plans.service.intake import BAD_EMAIL, INCOMPLETE, stage_new_dieticians
 from tallyhouse.plans.service.protocol import DIETICIAN_REQUIRED, is_record, is_request
@@ -109,7 +110,7 @@ def _match_batch(warehouse: Warehouse, batch: DataFrame) -> BatchChanges:
     codes = needed.unionByName(new_codes.read(warehouse.spark)).withColumn("matched", F.lit(True))
     calls = waiting.unionByName(warehouse.unseen(new_calls, "call_id", STATUS_VERDICTS)).distinct()
     status_ok = holds(F.col("status") == F.col("expected_code"))
-    judged = calls.join(codes, "record_id", "left").withColumn("status_ok", status_ok)
+    judged = join_many_to_one(calls, codes, "record_id", "left").withColumn("status_ok", status_ok)
     files = warehouse.stage(STATUS_VERDICTS, judged, F.col("matched").isNotNull())
     verdicts = files.only(MATCHING).select(*waiting.columns, "expected_code", "status_ok")
     return BatchChanges(

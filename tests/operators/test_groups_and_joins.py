@@ -34,7 +34,7 @@ def test_quantifiers_follow_three_valued_logic(others):
 
 def test_group_aggregates_equal_a_window():
     rows = frame("id int, team string", [(n % 70, [None, "a", str(n)][n % 3]) for n in range(300)])
-    found = with_group_aggregates(rows, ["team"], {"total": F.sum("id")}, spread=["id"])
+    found = with_group_aggregates(rows, ["team"], {"total": F.sum("id")})
     assert bag(found) == bag(rows.select("*", F.sum("id").over(Window.partitionBy("team"))))
 
 

@@ -6,12 +6,13 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import skew
 from tallyhouse.operators.changes import upsert
 from tallyhouse.operators.columns import conform
 from tallyhouse.registry import all_queries
 from tallyhouse.sources.schemas import declared_schema
 from tallyhouse.sources.scratch import materialize
-from tests.support import executed_plan, frame
+from tests.support import bag, executed_plan, frame
 
 QUERIES = all_queries()
 ROWS, KEYS = 60_000, 3_000
@@ -27,6 +28,12 @@ CLUSTER_LIKE = {
 }
 
 
+@pytest.fixture(autouse=True)
+def small_hot_keys(monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 500)
+    monkeypatch.setattr(skew, "SAMPLED_SHARE", 0.1)
+
+
 @pytest.fixture(scope="module")
 def cluster(spark):
     session = spark.newSession()
@@ -37,12 +44,12 @@ def cluster(spark):
 
 @pytest.fixture(scope="module")
 def skewed(spark, tmp_path_factory) -> str:
-    """Tables in which key 0 holds half of every foreign key column."""
+    """Key 0 holds half of every foreign key column; in lines and results, as copies of one row."""
     row, key = F.col("id"), F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % KEYS)
     noise = F.pmod(F.hash(row), F.lit(9000))
     facts = {
         "trade_orders": {"order_id": row, "customer_id": key, "employee_id": key, "freight": noise},
-        "order_details": {"order_id": key, "product_id": key, "quantity": F.hash(row)},
+        "order_details": {"order_id": key, "product_id": key},
         "products": {"product_id": row, "category_id": key},
         "employees": {"employee_id": row, "reports_to": key},
         "study_results": {"participant_id": key, "diagnosed_gdm": F.lit(1)},
@@ -78,6 +85,7 @@ def skewed(spark, tmp_path_factory) -> str:
         "gdm_status_report",
         "hemoglobin_by_ethnicity",
         "order_lines_enriched",
+        "order_overview",
         "orders_with_employee",
         "products_and_categories",
         "products_with_order_lines",
@@ -89,6 +97,18 @@ def test_no_task_gets_the_whole_hot_key(cluster, skewed, name):
     assert max(sizes) < sum(sizes) / 4
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_does_not_change_a_join(cluster, how):
+    row = F.col("id")
+    matched_hot, unmatched_hot, null_hot = (row % 4 == n for n in range(3))
+    key = F.when(matched_hot, 2).when(unmatched_hot, 1).when(~null_hot, row)
+    many = cluster.range(8000, numPartitions=7).select(key.alias("key"), F.lit("a").alias("kind"))
+    one = cluster.range(2, 4000, 3).withColumns({"key": row.cast("int"), "kind": F.lit("a")})
+    salted = skew.join_many_to_one(many, one, ["key", "kind"], how)
+    assert "_salt" in executed_plan(salted)
+    assert bag(salted) == bag(many.join(one, ["key", "kind"], how))
+
+
 @pytest.mark.parametrize(
     "name, pushed",
     [
