@@ -54,7 +54,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     for function in (*JOBS, *STREAMS):
         command = _add_command(commands, function)
-        command.add_argument("--input", help="export folder with the tables not stored yet")
+        command.add_argument(
+            "--input", required=function in STREAMS, help="export folder for tables not stored yet"
+        )
         command.add_argument("--output", required=True, help="warehouse folder, made if absent")
     return parser
 
@@ -135,3 +137,5 @@ def _deliver(result: object, options: argparse.Namespace) -> None:
             result.show(SHOWN_ROWS, truncate=False)
         case int() | dict():
             print(result)
+        case None:
+            print(f"done: {options.output} is up to date")

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructField
 from tallyhouse.errors import ConstraintViolation
 from tallyhouse.functions.logic import all_of
 from tallyhouse.operators.columns import as_field, assignable, conform, require_new_column
+from tallyhouse.operators.joins import absent_from
 from tallyhouse.operators.shaping import named, union_all
 from tallyhouse.sources.exports import require_columns
 
@@ -123,8 +124,7 @@ def merge(
     incoming = _one_row_per_key(source, key)
     pairs = target.select(*key, F.struct("*").alias("target")).join(incoming, key, "left")
     if any(clause.action == INSERTED for clause in clauses):
-        matched = target.select(key).join(source, key, "left_semi")
-        pairs = union_all([pairs, incoming.join(matched, key, "left_anti")])
+        pairs = union_all([pairs, absent_from(incoming, target, key)])
 
     def fits(clause: Clause) -> Column:
         side = old.isNull() if clause.action == INSERTED else old.isNotNull() & new.isNotNull()

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintViolation
-from tallyhouse.functions.logic import any_of, first_label
+from tallyhouse.functions.logic import all_of, any_of, first_label
 from tallyhouse.functions.numbers import is_plain_number
-from tallyhouse.operators.groups import with_group_aggregates
 from tallyhouse.operators.joins import with_match_flag
+from tallyhouse.operators.skew import join_many_to_one
 from tallyhouse.sources.scratch import materialize
 
 REASON, COPIES = "reason", "copies"
@@ -111,17 +111,12 @@ def screen_rows(table: DataFrame, rules: TableRules) -> DataFrame:
     one key all have a ``conflicting_key``. Identical rows with the same fate are returned once,
     with their number in ``copies``. A table without repeats shuffles only its keys.
     """
-    repeats = table.groupBy(*rules.key).agg(_copies()).where(F.col(COPIES) > 1)
-    repeated = materialize(repeats.select(F.struct(*rules.key).alias("_key")))
-    alone = {COPIES: F.lit(1).cast("bigint"), REASON: F.lit(None).cast("string")}
+    sizes = table.groupBy(*rules.key).agg(F.count("*").alias("_key_rows"))
+    repeated = materialize(sizes.where("_key_rows > 1"))
     if repeated.isEmpty():
-        screened = table.withColumns(alone)
+        screened = _as_single(table)
     else:
-        keyed = table.withColumn("_key", F.struct(*rules.key))
-        flagged = with_match_flag(keyed, "_repeated", "_key", repeated)
-        singles = flagged.where("not _repeated").select(table.columns).withColumns(alone)
-        rivals = flagged.where("_repeated").select(table.columns)
-        screened = singles.unionByName(_settle_repeated_keys(rivals, rules.key))
+        screened = _settle_repeated_keys(table, rules.key, repeated)
     reason = F.coalesce(rules.broken_by_row(), REASON)
     return screened.select(*table.columns, COPIES, reason.alias(REASON))
 
@@ -149,14 +144,22 @@ def _copies() -> Column:
     return F.count("*").alias(COPIES)
 
 
-def _settle_repeated_keys(rivals: DataFrame, key: Sequence[str]) -> DataFrame:
-    versions = materialize(rivals.groupBy(*rivals.columns).agg(_copies()))
-    counted = with_group_aggregates(versions, key, {"_key_rows": F.sum(COPIES)})
+def _as_single(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({COPIES: F.lit(1).cast("bigint"), REASON: F.lit(None).cast("string")})
+
+
+def _settle_repeated_keys(table: DataFrame, key: Sequence[str], repeated: DataFrame) -> DataFrame:
+    # With null keys out of the way, both uses of the join read the same rows and share a shuffle.
+    keyless = table.where(any_of(F.col(name).isNull() for name in key))
+    keyed = table.where(all_of(F.col(name).isNotNull() for name in key))
+    sized = join_many_to_one(keyed, repeated, key, "left")
+    singles = sized.where("_key_rows is null").select(table.columns).union(keyless)
+    versions = sized.where("_key_rows is not null").groupBy(*sized.columns).agg(_copies())
 
     def fate(copies: Column, reason: str | None) -> Column:
         return F.struct(copies.alias(COPIES), F.lit(reason).cast("string").alias(REASON))
 
     conflict = F.array(fate(F.col(COPIES), "conflicting_key"))
     one_loads = F.array(fate(F.lit(1), None), fate(F.col(COPIES) - 1, "repeated_row"))
-    fates = F.when(F.col("_key_rows") > F.col(COPIES), conflict).otherwise(one_loads)
-    return counted.select(*rivals.columns, F.inline(fates))
+    fates = F.when(F.col(COPIES) < F.col("_key_rows"), conflict).otherwise(one_loads)
+    return _as_single(singles).unionByName(versions.select(*table.columns, F.inline(fates)))

@@ -1,11 +1,13 @@
 """Outer joins, membership tests, lookups and pairings in forms that Spark can spread out."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import join_many_to_one
+from tallyhouse.sources.scratch import materialize
 
 MAX_OPTIONS_PER_BLOCK = 10_000
 
@@ -35,6 +37,15 @@ def with_match_flag(
     return joined.select(*rows.columns, F.col(name).isNotNull().alias(name))
 
 
+def absent_from(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Return the rows whose key is not in a table that may be far larger. Keys must be unique.
+
+    A plain anti join cannot broadcast the rows, so it would shuffle all keys of the table.
+    """
+    present = table.select(*key).join(rows, list(key), "left_semi")
+    return rows.join(present, list(key), "left_anti")
+
+
 def look_up(answers: DataFrame, key: str, requested: int | DataFrame) -> DataFrame:
     """Return each ``requested_id`` beside its row of ``answers``, or beside nulls if it has none.
 
@@ -64,6 +75,6 @@ def with_each_option(
     else:
         block = F.pmod(F.hash(*options.columns), F.lit(blocks)).alias("_block")
         every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-        lists = options.groupBy(block).agg(packed).hint("rebalance")
-        listed = rows.withColumn("_block", every_block).join(lists, "_block")
+        lists = materialize(options.groupBy(block).agg(packed))
+        listed = join_many_to_one(rows.withColumn("_block", every_block), lists, "_block")
     return listed.select(*rows.columns, F.inline("_options"))

@@ -12,6 +12,7 @@ from tallyhouse.operators.cascades import (
 )
 from tallyhouse.operators.changes import ACTION, UPDATED, delete, merge, update, was
 from tallyhouse.operators.constraints import REASON, with_broken_link
+from tallyhouse.operators.joins import absent_from
 from tallyhouse.operators.shaping import union_labelled
 from tallyhouse.plans.maintenance.staged_products import (
     REJECTED_UPDATES,
@@ -89,7 +90,7 @@ def merge_catalog(warehouse: Warehouse, updates: DataFrame, run_id: str) -> Step
     source, refused = stage_latest(updates)
     source = with_broken_link(source, REASON, {PRODUCT_CATEGORY: warehouse.read("lookups")})
     active_orphans = source.where(F.col(REASON).isNotNull() & (F.col("discontinued") == 0))
-    uncategorized = active_orphans.join(products, "product_id", "left_anti")
+    uncategorized = absent_from(active_orphans, products, ["product_id"])
     refused = warehouse.unseen(refused.unionByName(uncategorized), "update_id", REJECTED_UPDATES)
 
     clauses = merge_clauses(may_insert=F.col("source")[REASON].isNull())

@@ -10,6 +10,7 @@ from tallyhouse.functions.text import fixed_width
 from tallyhouse.operators.changes import INSERTED
 from tallyhouse.operators.columns import conform
 from tallyhouse.operators.constraints import with_broken_link
+from tallyhouse.operators.joins import absent_from
 from tallyhouse.operators.ordering import with_row_number
 from tallyhouse.operators.shaping import named, union_all
 from tallyhouse.plans.sales_rules import CUSTOMER_CODE_WIDTH, links_of
@@ -34,7 +35,8 @@ def insert_orders(warehouse: Warehouse, feed: DataFrame, target: str = "trade_or
     orders = warehouse.read(target)
     fresh = warehouse.unseen(feed.distinct(), "feed_id", FEED_OUTCOMES)
     parents = {link: warehouse.read(link.parent) for link in links_of("trade_orders")}
-    checked = materialize(_with_outcome(with_broken_link(fresh, "_link", parents, feed)))
+    linked = with_broken_link(fresh, "_link", parents, keys_from=feed)
+    checked = materialize(_with_outcome(linked, F.col("_link").isNotNull()).drop("_link"))
     outcomes = warehouse.stage(FEED_OUTCOMES, _with_order_ids(checked, orders), _is_inserted())
 
     inserted = outcomes.only(MATCHING).read(warehouse.spark)
@@ -87,20 +89,17 @@ def _is_inserted() -> Column:
     return F.col("outcome") == INSERTED
 
 
-def _with_outcome(feed: DataFrame) -> DataFrame:
+def _with_outcome(feed: DataFrame, dangling: Column) -> DataFrame:
     """Add the ``typed`` values, and the ``outcome`` of every check except that of the key."""
     values = {name: parse(F.trim(name)) for name, parse in TYPED_COLUMNS.items()}
     typed = F.col("typed")
     refusals = {
         "bad_type": any_of((F.trim(name) != "") & typed[name].isNull() for name in values),
         "missing_date": any_of(typed[name].isNull() for name in DATES),
-        "bad_reference": F.col("_link").isNotNull(),
+        "bad_reference": dangling,
     }
-    return (
-        feed.withColumn("typed", F.struct(*named(values)))
-        .withColumn("outcome", first_label(refusals, INSERTED))
-        .drop("_link")
-    )
+    converted = feed.withColumn("typed", F.struct(*named(values)))
+    return converted.withColumn("outcome", first_label(refusals, INSERTED))
 
 
 def _with_order_ids(checked: DataFrame, orders: DataFrame) -> DataFrame:
@@ -108,7 +107,7 @@ def _with_order_ids(checked: DataFrame, orders: DataFrame) -> DataFrame:
     valid = checked.where(_is_inserted())
     claims = valid.where(F.col("order_id").isNotNull())
     first_claims = claims.groupBy("order_id").agg(F.min("feed_id").alias("feed_id"))
-    free = first_claims.join(orders, "order_id", "left_anti")
+    free = absent_from(first_claims, orders, ["order_id"])
     granted = free.select("feed_id", F.lit(INSERTED).alias("outcome"))
     answered = claims.drop("outcome").join(granted, "feed_id", "left")
     settled = answered.fillna("duplicate_key", "outcome")

@@ -9,7 +9,7 @@ from tallyhouse.plans.service import conformance, intake, protocol, responses, r
 from tallyhouse.plans.steps import rejected
 from tallyhouse.registry import equivalent_sql
 from tallyhouse.sources.record_files import write_records
-from tests.support import assert_matches_sql, bag, input_frame, values
+from tests.support import assert_matches_sql, bag, duckdb_rows, input_frame, values
 
 VALID = dict.fromkeys(protocol.DIETICIAN_REQUIRED, "a@b.example")
 RECORDS = [
@@ -104,6 +104,34 @@ def test_ids_beyond_64_bits_are_extracted_but_cannot_be_read_back(spark, export)
     )
 
 
+def test_a_run_report_agrees_with_the_sql_of_the_single_checks(spark, awkward):
+    report = {row[:2]: row[2:4] for row in run_report.api_run_report(spark, awkward).collect()}
+
+    def tally(query, passes: str, applies: str = "true") -> tuple[int, int]:
+        counts = f"count(*) FILTER ({passes}), count(*) FILTER (({passes}) IS NOT TRUE)"
+        sql = f"SELECT {counts} FROM ({equivalent_sql(query)}) WHERE {applies}"
+        return duckdb_rows(sql, awkward)[0]
+
+    reads, created = conformance.dietician_readback_check, "outcome <> 'skipped'"
+    expected = {
+        ("get_dietician", "status_code"): tally(reads, "outcome <> 'bad_status'", created),
+        ("get_dietician", "returns_created_id"): tally(reads, "returned_id = created_id", created),
+    }
+    for subject, success_test, refusal_test in [
+        ("dietician", "returns_id", "explains_error"),
+        ("patient", "returns_patient", "expected_error"),
+    ]:
+        query, request = getattr(conformance, f"{subject}_create_conformance"), f"create_{subject}"
+        expected |= {
+            (request, "status_code"): tally(query, "status_ok"),
+            (request, "status_text"): tally(query, "text_ok"),
+            (request, "content_type"): tally(query, "type_ok"),
+            (request, success_test): tally(query, "body_ok", "expected_code = 201"),
+            (request, refusal_test): tally(query, "body_ok", "expected_code IS DISTINCT FROM 201"),
+        }
+    assert report == expected
+
+
 def test_a_run_report_counts_each_test_and_lists_the_failing_calls(warehouse, tmp_path):
     path = str(tmp_path / "records")
     write_records(input_frame("intake_records", RECORDS * 2), path, "csv")
