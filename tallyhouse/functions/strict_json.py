@@ -23,7 +23,8 @@ _STRICT = {
 }
 
 # Spark hands every member over as text, so values are tagged before it parses them: the string
-# "x" becomes "'x", and the number 1.50 becomes "1.50'", which also preserves its spelling.
+# "x" becomes "'x", and the number 1.50 becomes "1.50'", which also preserves its spelling. Each
+# match starts where the last one ended, so nothing inside a string is taken for a value.
 _TAG = "'"
 _CHARACTERS = r'(?>[^"\\]*(?:\\.[^"\\]*)*+)'
 _NUMBER = r"(?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"

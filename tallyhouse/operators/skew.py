@@ -40,7 +40,7 @@ def join_many_to_one(
     if _is_small(one) or _is_small(sampled):
         return many.join(one, key, how)
     # Both sides must agree on which keys are hot, even where their key types differ.
-    key_hash = F.xxhash64(*(F.col(f.name).try_cast(f.dataType) for f in many.select(key).schema))
+    key_hash = F.xxhash64(*(F.col(name).try_cast(many.schema[name].dataType) for name in key))
     hot = _hot_keys(sampled, key_hash)
     if not hot:
         return many.join(one, key, how)
@@ -63,4 +63,4 @@ def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, float]:
     """Return the hashes of the hot keys, each with its estimated number of rows."""
     counts = rows.sample(SAMPLED_SHARE, seed=0).groupBy(key_hash).count()
     hot = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLED_SHARE).orderBy(F.desc("count"))
-    return {key_hash: count / SAMPLED_SHARE for key_hash, count in hot.take(MAX_HOT_KEYS)}
+    return {hashed: count / SAMPLED_SHARE for hashed, count in hot.take(MAX_HOT_KEYS)}

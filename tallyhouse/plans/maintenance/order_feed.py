@@ -20,6 +20,7 @@ from tallyhouse.sources.table_files import MATCHING, OTHERS
 from tallyhouse.sources.warehouse import Warehouse
 
 FEED_OUTCOMES, CODED_FEED = "order_feed_outcomes", "coded_order_feed"
+# Where the sequence of order ids starts.
 FIRST_ORDER_ID = 10248
 DATES = ("order_date", "required_date", "shipped_date")
 TYPED_COLUMNS = {**dict.fromkeys(DATES, parse_date), "freight": parse_decimal}

@@ -19,6 +19,7 @@ from tallyhouse.plans.steps import TRIAL, Step
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources.warehouse import Warehouse
 
+# The factors of a price rise and a price cut, and the stock under which a product is scarce.
 RAISE, MARKDOWN = Decimal("1.1"), Decimal("0.95")
 SCARCE_BELOW = 10
 # The line reported for each repriced product: its name, old price and new price.

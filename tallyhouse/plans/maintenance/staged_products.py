@@ -27,6 +27,7 @@ from tallyhouse.sources.warehouse import Warehouse
 STAGING_TABLE = "staged_products"
 REJECTED_UPDATES = rejected("product_updates")
 UPDATE_ORDER = ("staged_at", "update_id")
+# The columns of an existing product that an upsert overwrites, and those that a merge does.
 STAGED_COLUMNS = ("product_name", "quantity_per_unit", "unit_price", "discontinued", "category_id")
 MERGED_COLUMNS = ("unit_price", "discontinued")
 
@@ -43,8 +44,9 @@ def stage_latest(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
     A product whose latest batch holds several rows for it is ambiguous, and these are refused.
     The choice is kept in the session's table ``staged_products``.
     """
-    latest_batch = F.max(F.struct("staged_at", F.bitwise_not("update_id").alias("inverted")))
-    ambiguous = F.bitwise_not(latest_batch["inverted"]) != F.max(_position())["update_id"]
+    # Inverting the id picks the latest batch's first row, which must also be its last.
+    first_of_latest = F.max_by("update_id", F.struct("staged_at", F.bitwise_not("update_id")))
+    ambiguous = first_of_latest != F.max_by("update_id", _position())
     keyed = updates.where(F.col("product_id").isNotNull())
     latest = latest_per_key(keyed, "product_id", UPDATE_ORDER, ambiguous=ambiguous)
     staging = session_table(latest, STAGING_TABLE)

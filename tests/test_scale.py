@@ -109,6 +109,15 @@ def test_salting_does_not_change_a_join(cluster, how):
     assert bag(salted) == bag(many.join(one, ["key", "kind"], how))
 
 
+@pytest.mark.parametrize("name", ["freight_neighbours_by_customer", "order_lines_enriched"])
+def test_lost_shuffle_output_is_recomputed_to_the_same_rows(cluster, skewed, name):
+    result = QUERIES[name](cluster, skewed)
+    before = bag(result.collect())
+    environment = cluster.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert bag(result.collect()) == before
+
+
 @pytest.mark.parametrize(
     "name, pushed",
     [
