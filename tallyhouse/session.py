@@ -1,7 +1,8 @@
 """Starting a Spark session, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -42,6 +43,17 @@ def start_session(
     return spark
 
 
+@contextmanager
+def using_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change one session setting until the block ends."""
+    previous = spark.conf.get(name)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)
+
+
 def map_concurrently[K, V, R](
     spark: SparkSession, action: Callable[[K, V], R], inputs: Mapping[K, V]
 ) -> dict[K, R]:

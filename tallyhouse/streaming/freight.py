@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.plans.sales.freight import quarterly_freight
+from tallyhouse.session import using_setting
 from tallyhouse.sources.exports import stream_export
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.sink import BatchChanges, start_stream
 
 QUARTERLY_FREIGHT = "quarterly_freight"
+# Each task sends on one row per quarter, so more state stores would only be empty ones to commit.
+STATE_PARTITIONS = 4
 
 
 def start_freight_summary(
@@ -20,7 +23,9 @@ def start_freight_summary(
     """
     summary = quarterly_freight(orders)
     warehouse.create_missing({QUARTERLY_FREIGHT: summary.schema})
-    return start_stream(warehouse, "freight_summary", summary, _replace_summary, every, "complete")
+    # A stream copies the session's settings when it starts.
+    with using_setting(orders.sparkSession, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
+        return start_stream(warehouse, "freight_summary", summary, _replace, every, "complete")
 
 
 def stream_freight_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,5 +36,5 @@ def stream_freight_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.newest().read(QUARTERLY_FREIGHT)
 
 
-def _replace_summary(_: Warehouse, quarters: DataFrame) -> BatchChanges:
+def _replace(_: Warehouse, quarters: DataFrame) -> BatchChanges:
     return BatchChanges(replace={QUARTERLY_FREIGHT: quarters})

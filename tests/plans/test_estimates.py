@@ -57,7 +57,7 @@ def test_the_risk_model_is_calibrated_and_beats_history_on_held_out_rows(spark,
     assert abs(sum(row.risk - row.label for row in train)) < 0.01 * len(train)
     learned = roc_auc([(row.risk, row.label) for row in test])
     assert learned > roc_auc([(1 in (r.previous_gdm, r.family_history), r.label) for r in test])
-    reported = warehouse.read(risk_model.RISK_QUALITY).where("split = 'test'").first()
+    reported = risk_model.gdm_risk_quality(spark, sample).where("split = 'test'").first()
     brier_score = sum((row.risk - row.label) ** 2 for row in test) / len(test)
     assert reported.participants == len(test)
     assert reported.brier_score == pytest.approx(brier_score)

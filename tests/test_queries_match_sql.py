@@ -9,6 +9,14 @@ from tests.support import assert_matches_sql, executed_plan
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
+TESTED_ELSEWHERE = {
+    "api_run_report",
+    "approx_freight_percentiles",
+    "approx_key_profile",
+    "gdm_risk_model",
+    "gdm_risk_quality",
+    "price_audit_trail",
+}
 UNWANTED_IN_PLANS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
 
 
@@ -21,6 +29,10 @@ def test_query_matches_its_sql(spark, request, name, tables):
     assert_matches_sql(result, equivalent_sql(QUERIES[name]), folder)
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITH_SQL - {"approx_key_profile"}))
+def test_only_estimates_and_open_results_lack_sql():
+    assert QUERIES.keys() - WITH_SQL == TESTED_ELSEWHERE
+
+
+@pytest.mark.parametrize("name", sorted(TESTED_ELSEWHERE - {"approx_key_profile"}))
 def test_query_without_sql_finds_nothing_in_empty_tables(spark, empty, name):
     assert QUERIES[name](spark, empty).collect() == []
