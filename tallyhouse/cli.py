@@ -135,6 +135,8 @@ def _deliver(result: object, options: argparse.Namespace) -> None:
             write_records(result, options.save, options.format)
         case DataFrame():
             result.show(SHOWN_ROWS, truncate=False)
+        case list():
+            print(*result, sep="\n")
         case int() | dict():
             print(result)
         case None:

@@ -1,14 +1,11 @@
-"""Copying tables: at once, into fewer files, or in batches that can be resumed."""
+"""Copying tables: at once, or in batches that can be resumed."""
 
 import math
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import UnknownTable
 from tallyhouse.operators.ordering import with_row_number
-from tallyhouse.session import map_concurrently
 from tallyhouse.sources.table_files import TableFiles
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -30,23 +27,6 @@ def copy_table(warehouse: Warehouse, source: DataFrame, target: str, empty: bool
     warehouse.commit(replace={target: TableFiles.empty(source.schema) if empty else source})
 
 
-def compact_table(warehouse: Warehouse, table: str) -> None:
-    """Rewrite a stored table that many appends have left in small files."""
-    if table not in warehouse.tables:
-        raise UnknownTable(f"{warehouse.folder} stores no table {table!r}")
-    files = warehouse.tables[table]
-
-    def rewrite(part: str, pieces: TableFiles) -> TableFiles:
-        if len(pieces.folders) == 1:
-            return pieces
-        rows = pieces.read(warehouse.spark).hint("rebalance")
-        return warehouse.stage(table, rows, F.lit(part) if part else None)
-
-    parts = map_concurrently(warehouse.spark, rewrite, {p: files.only(p) for p in files.parts})
-    compacted = reduce(TableFiles.followed_by, parts.values(), TableFiles.empty(files.schema))
-    warehouse.commit(replace={table: compacted})
-
-
 def copy_in_batches(
     warehouse: Warehouse,
     source: DataFrame,

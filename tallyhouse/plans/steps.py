@@ -30,6 +30,8 @@ class Step:
     def __init__(self, warehouse: Warehouse, name: str):
         self.warehouse = warehouse
         self.name = name
+        if self.done:
+            logger.warning("%s has already run, and is skipped", name)
 
     @property
     def done(self) -> bool:

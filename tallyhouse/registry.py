@@ -15,6 +15,7 @@ from tallyhouse.plans.maintenance import (
     catalog,
     copies,
     database_load,
+    housekeeping,
     migrations,
     order_feed,
     price_audit,
@@ -58,7 +59,8 @@ JOBS = (
     tasks.assign_tasks,
     copies.copy_table,
     copies.copy_in_batches,
-    copies.compact_table,
+    housekeeping.compact_table,
+    housekeeping.list_obsolete_folders,
     migrations.migrate_employee_profiles,
     infants.insert_infants,
     risk_model.score_participants,

@@ -10,7 +10,9 @@ nothing. No file is ever overwritten or removed::
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping
+from itertools import count
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -144,8 +146,13 @@ class Warehouse:
         return f"{self.folder}/_commits/{version:08d}.json"
 
     def _newest_version(self) -> int:
-        names = filesystem.list_names(self.spark, f"{self.folder}/_commits")
-        return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
+        """Versions have no gaps, so a search spares listing the many commits of a stream."""
+
+        def is_absent(version: int) -> bool:
+            return not filesystem.exists(self.spark, self._manifest_path(version))
+
+        limit = next(2**n for n in count() if is_absent(2**n))
+        return bisect_left(range(1, limit), True, key=is_absent)
 
     def _load_manifest(self) -> None:
         manifest = json.loads(filesystem.read_text(self.spark, self._manifest_path(self.version)))

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +18,6 @@ class BatchChanges:
 
     replace: Mapping[str, Rows] = field(default_factory=dict)
     append: Mapping[str, Rows] = field(default_factory=dict)
-    marks: Mapping[str, Any] = field(default_factory=dict)
 
 
 def start_stream(
@@ -47,7 +45,7 @@ def start_stream(
             return
         with scratch_scope(current.spark):
             changes = apply_batch(current, batch)
-            current.commit(changes.replace, changes.append, {**changes.marks, mark: batch_id})
+            current.commit(changes.replace, changes.append, marks={mark: batch_id})
 
     checkpoint = f"{warehouse.folder}/_streams/{name}"
     if mark in warehouse.marks and not filesystem.exists(warehouse.spark, checkpoint):

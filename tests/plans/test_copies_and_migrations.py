@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintViolation
 from tallyhouse.operators.constraints import TableRules
-from tallyhouse.plans.maintenance import copies
+from tallyhouse.plans.maintenance import copies, housekeeping
 from tallyhouse.plans.maintenance.migrations import (
     PROFILE,
     Migration,
@@ -47,12 +47,21 @@ def test_compaction_keeps_the_rows_and_their_parts(spark, warehouse, source):
     for part in (None, None, F.lit("x"), F.lit("x"), F.lit("y")):
         warehouse.commit(append={"copy": warehouse.stage("copy", source, part)})
     before = bag(warehouse.read("copy"))
-    copies.compact_table(warehouse, "copy")
+    housekeeping.compact_table(warehouse, "copy")
     assert bag(warehouse.read("copy")) == before
     assert len(warehouse.tables["copy"].folders) == 3
     assert warehouse.tables["copy"].only("x").read(spark).count() == 2 * len(KEYS)
 
 
+def test_obsolete_folders_are_those_that_no_current_table_uses(warehouse, source):
+    replaced, abandoned = (warehouse.stage("copy", source) for _ in range(2))
+    shared = warehouse.stage("copy", source, F.col("id") % 2)
+    warehouse.commit({"copy": replaced, "odd_ids": shared.only("1")})
+    warehouse.commit({"copy": source})
+    obsolete = housekeeping.list_obsolete_folders(warehouse)
+    assert obsolete == sorted(replaced.folders + abandoned.folders)
+
+
 def test_the_profile_migration_ends_where_it_began(warehouse, stopped):
     with stopped(after_commits=3):
         migrate_employee_profiles(warehouse)

@@ -28,6 +28,12 @@ def test_tables_and_marks_are_published_together(warehouse):
     assert values(warehouse.as_of(1).read("a"), "id") == [1]
 
 
+def test_the_newest_version_is_found_among_many(warehouse):
+    for version in range(20):
+        assert warehouse.newest().version == version
+        warehouse.commit()
+
+
 def test_one_failed_write_publishes_nothing(spark, warehouse):
     warehouse.commit(replace={"a": numbers(1)})
     failing = spark.range(1).select(F.raise_error("no space").cast("bigint").alias("id"))

@@ -33,8 +33,8 @@ def consume(spark, target, tmp_path, stopped, monkeypatch):
     """Feeds tables to a stream in three shuffled deliveries, stopping it twice on the way."""
     commit = Warehouse.commit
 
-    def commit_then_stop(*arguments):
-        commit(*arguments)
+    def commit_then_stop(*arguments, **options):
+        commit(*arguments, **options)
         raise Stopped("stopped on purpose")
 
     def feed(start, *tables: str) -> Warehouse:
