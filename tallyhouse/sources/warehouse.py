@@ -12,6 +12,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Mapping
+from functools import cached_property
 from itertools import count
 from typing import Any, Self
 
@@ -33,9 +34,9 @@ type Rows = DataFrame | TableFiles
 class Warehouse:
     """The tables in ``folder`` at its newest or a given version, plus this object's own commits.
 
-    ``source`` is an export folder to start from: a table is read from there until a job first
-    changes it, and the export itself is never touched. ``marks`` holds small values, such as
-    finished steps and high-water marks, that are published together with the tables.
+    ``source`` is an export folder or another warehouse to start from: an input table is read from
+    there until a job first changes it, and the source itself is never touched. ``marks`` holds
+    small values, such as finished steps and high-water marks, that are published with the tables.
     """
 
     def __init__(
@@ -69,8 +70,11 @@ class Warehouse:
 
     def table_names(self) -> list[str]:
         """Return the names of the stored tables and of those that the source holds."""
-        exported = exported_tables(self.spark, self.source) if self.source else []
-        return sorted({*self.tables, *exported})
+        if self._source_warehouse:
+            inherited = COLUMNS.keys() & self._source_warehouse.table_names()
+        else:
+            inherited = exported_tables(self.spark, self.source) if self.source else []
+        return sorted({*self.tables, *inherited})
 
     def read(self, table: str, verify: bool = True) -> DataFrame:
         """Return the current rows of a table. ``verify`` is as for ``read_export``."""
@@ -79,9 +83,11 @@ class Warehouse:
         return self.read_source(table, verify)
 
     def read_source(self, table: str, verify: bool = True) -> DataFrame:
-        """Return a table as it was exported, whatever has been stored since."""
+        """Return a table as the source has it, whatever has been stored since."""
         if not self._is_in_source(table):
             raise UnknownTable(f"{self.folder} neither stores {table!r} nor has a source for it")
+        if self._source_warehouse:
+            return self._source_warehouse.read(table, verify)
         return read_export(self.spark, self.source, table, verify)
 
     def unseen(self, rows: DataFrame, key: str, *tables: str) -> DataFrame:
@@ -139,6 +145,15 @@ class Warehouse:
             tables[table] = tables[table].followed_by(files) if extends else files
         self._publish(tables, self.marks | dict(marks or {}))
 
+    @cached_property
+    def _source_warehouse(self) -> "Warehouse | None":
+        """The source, if it is another warehouse rather than an export."""
+        opened = Warehouse(self.spark, self.source) if self.source else None
+        if opened is None or not opened.version:
+            return None
+        places = {filesystem.absolute(self.spark, folder) for folder in (self.folder, self.source)}
+        return opened if len(places) > 1 else None
+
     def _is_in_source(self, table: str) -> bool:
         return self.source is not None and table in COLUMNS
 

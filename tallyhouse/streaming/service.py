@@ -1,5 +1,7 @@
 """Validating the dietician service's records and responses as they arrive."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,8 +11,9 @@ from tallyhouse.operators.constraints import REASON
 from tallyhouse.operators.shaping import union_all, union_labelled
 from tallyhouse.operators.skew import join_many_to_one
 from tallyhouse.plans.service.conformance import patient_expectations
-from tallyhouse.plans.service.intake import BAD_EMAIL, INCOMPLETE, stage_new_dieticians
+from tallyhouse.plans.service.intake import BAD_EMAIL, DIETICIANS, INCOMPLETE, stage_new_dieticians
 from tallyhouse.plans.service.protocol import DIETICIAN_REQUIRED, is_record, is_request
+from tallyhouse.plans.steps import rejected
 from tallyhouse.sources.exports import stream_export
 from tallyhouse.sources.record_files import HEADER_COLUMNS
 from tallyhouse.sources.table_files import MATCHING, OTHERS
@@ -37,8 +40,12 @@ def start_intake_validation(
 ) -> StreamingQuery:
     """Route each new dietician record to the accepted or the rejected ones, and count them by day.
 
-    The stored records themselves tell which are new, however late a copy arrives.
+    The stored records themselves tell which are new, however late a copy arrives. They are counted
+    again at each start, which takes in any that were loaded from files in the meantime.
     """
+    if DIETICIANS in warehouse.tables:
+        stored = map(warehouse.read, (DIETICIANS, rejected(DIETICIANS)))
+        warehouse.commit(replace={DAILY_INTAKE: _daily_counts(stored)})
     warehouse.create_missing({DAILY_INTAKE: DAILY_INTAKE_COLUMNS})
     dieticians = records.where(is_record("dietician")).select(*HEADER_COLUMNS, *DIETICIAN_REQUIRED)
     return start_stream(warehouse, "intake_validation", dieticians, _validate_batch, every)
@@ -78,9 +85,7 @@ def stream_patient_status_check(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.newest().read(STATUS_VERDICTS)
 
 
-def _validate_batch(warehouse: Warehouse, batch: DataFrame) -> BatchChanges:
-    staged = stage_new_dieticians(warehouse, batch)
-    judged = union_all(files.read(warehouse.spark) for files in staged.values())
+def _daily_counts(judged: Iterable[DataFrame], *earlier_counts: DataFrame) -> DataFrame:
     reason = F.col(REASON)
     counted = {
         "record_count": F.lit(True),
@@ -88,12 +93,18 @@ def _validate_batch(warehouse: Warehouse, batch: DataFrame) -> BatchChanges:
         INCOMPLETE: reason.eqNullSafe(INCOMPLETE),
         BAD_EMAIL: reason.eqNullSafe(BAD_EMAIL),
     }
-    increments = judged.select(
+    increments = union_all(judged).select(
         F.col("received_at").cast("date").alias("received_day"),
         *(counts.cast("bigint").alias(name) for name, counts in counted.items()),
     )
-    days = warehouse.read(DAILY_INTAKE).unionByName(increments).groupBy("received_day")
-    totals = days.agg(*(F.sum(name).alias(name) for name in counted))
+    days = union_all([increments, *earlier_counts]).groupBy("received_day")
+    return days.agg(*(F.sum(name).alias(name) for name in counted))
+
+
+def _validate_batch(warehouse: Warehouse, batch: DataFrame) -> BatchChanges:
+    staged = stage_new_dieticians(warehouse, batch)
+    judged = (files.read(warehouse.spark) for files in staged.values())
+    totals = _daily_counts(judged, warehouse.read(DAILY_INTAKE))
     return BatchChanges(replace={DAILY_INTAKE: totals}, append=staged)
 
 

@@ -12,7 +12,7 @@ from tallyhouse.sources.exports import read_export
 from tallyhouse.sources.scratch import materialize, scratch_scope, shared_folder
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import bag, frame, values
+from tests.support import bag, frame, input_frame, values
 
 
 def numbers(*ids):
@@ -90,6 +90,22 @@ def test_reports_read_changed_tables_and_fall_back_to_the_source(spark, warehous
         read_table(spark, warehouse.folder, "absent")
 
 
+def test_a_trial_can_start_from_a_warehouse_without_changing_it(spark, warehouse):
+    warehouse.commit({"products": warehouse.read("products").where("product_id = 2")})
+    trial = Warehouse.temporary(spark, warehouse.folder)
+    trial.commit(append={"products": input_frame("products", [{"product_id": 3}])})
+    assert values(trial.newest().read("products"), "product_id") == [2, 3]
+    assert bag(trial.read("lookups")) == bag(warehouse.read("lookups"))
+    assert trial.table_names() == warehouse.table_names()
+    assert values(warehouse.newest().read("products"), "product_id") == [2]
+
+
+def test_a_warehouse_may_lie_in_its_own_export_folder(spark, export):
+    folder = export(products=[{"product_id": 1}])
+    Warehouse(spark, folder, folder).commit({"a": numbers(1)})
+    assert values(read_table(spark, folder, "products"), "product_id") == [1]
+
+
 def test_a_copy_of_the_folder_stands_alone(spark, warehouse, tmp_path):
     warehouse.commit({"a": numbers(1)})
     copy = shutil.copytree(warehouse.folder, tmp_path / "copy")

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.errors import CommitConflict
 from tallyhouse.plans.maintenance.staged_products import REJECTED_UPDATES
-from tallyhouse.plans.service.intake import DIETICIANS
+from tallyhouse.plans.service.intake import DIETICIANS, load_dieticians
 from tallyhouse.plans.steps import rejected
 from tallyhouse.registry import equivalent_sql
 from tallyhouse.sources.exports import stream_export
@@ -85,6 +85,14 @@ def test_intake_validation(consume):
     assert values(stored, "record_id") == sorted(records)
 
 
+def test_daily_counts_include_records_that_were_loaded_from_files(spark, target):
+    load_dieticians(target, f"{target.source}/intake_records.parquet", "parquet")
+    records = stream_export(spark, target.source, "intake_records")
+    service.start_intake_validation(target, records).awaitTermination()
+    counts = target.newest().read(service.DAILY_INTAKE)
+    assert bag(counts) == expected(service.stream_intake_validation, target)
+
+
 def test_patient_status_check(consume):
     done = consume(service.start_patient_status_check, "api_calls", "intake_records")
     verdicts, waiting = done.read(service.STATUS_VERDICTS), done.read(service.WAITING_CALLS)
