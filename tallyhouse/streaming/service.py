@@ -40,13 +40,12 @@ def start_intake_validation(
 ) -> StreamingQuery:
     """Route each new dietician record to the accepted or the rejected ones, and count them by day.
 
-    The stored records themselves tell which are new, however late a copy arrives. They are counted
-    again at each start, which takes in any that were loaded from files in the meantime.
+    The stored records themselves tell which are new, however late a copy arrives. Records that were
+    loaded from files while the stream was not running are counted when it starts.
     """
-    if DIETICIANS in warehouse.tables:
-        stored = map(warehouse.read, (DIETICIANS, rejected(DIETICIANS)))
-        warehouse.commit(replace={DAILY_INTAKE: _daily_counts(stored)})
     warehouse.create_missing({DAILY_INTAKE: DAILY_INTAKE_COLUMNS})
+    if DIETICIANS in warehouse.tables:
+        _catch_up_counts(warehouse)
     dieticians = records.where(is_record("dietician")).select(*HEADER_COLUMNS, *DIETICIAN_REQUIRED)
     return start_stream(warehouse, "intake_validation", dieticians, _validate_batch, every)
 
@@ -101,6 +100,13 @@ def _daily_counts(judged: Iterable[DataFrame], *earlier_counts: DataFrame) -> Da
     return days.agg(*(F.sum(name).alias(name) for name in counted))
 
 
+def _catch_up_counts(warehouse: Warehouse) -> None:
+    stored = [warehouse.read(table) for table in (DIETICIANS, rejected(DIETICIANS))]
+    counted = warehouse.read(DAILY_INTAKE).agg(F.sum("record_count")).first()[0] or 0
+    if union_all(stored).count() != counted:
+        warehouse.commit(replace={DAILY_INTAKE: _daily_counts(stored)})
+
+
 def _validate_batch(warehouse: Warehouse, batch: DataFrame) -> BatchChanges:
     staged = stage_new_dieticians(warehouse, batch)
     judged = (files.read(warehouse.spark) for files in staged.values())
