@@ -59,12 +59,14 @@ def enforce(table: DataFrame, rules: TableRules) -> None:
 
 
 def duplicate_keys(table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Return the repeated non-null keys, with ``row_count`` and the number of ``distinct_rows``."""
-    versions = table.dropna(subset=list(key)).groupBy(*table.columns).agg(_copies())
-    return (
-        versions.groupBy(*key)
-        .agg(F.sum(COPIES).alias("row_count"), F.count("*").alias("distinct_rows"))
-        .where(F.col("row_count") > 1)
+    """Return the repeated non-null keys, with ``row_count`` and the number of ``distinct_rows``.
+
+    Whole rows are compared only for these keys, so a clean table shuffles nothing but its keys.
+    """
+    rivals = join_many_to_one(table, _repeated_keys(table, key), key, "left_semi")
+    versions = rivals.groupBy(*table.columns).agg(_copies())
+    return versions.groupBy(*key).agg(
+        F.sum(COPIES).alias("row_count"), F.count("*").alias("distinct_rows")
     )
 
 
@@ -111,8 +113,7 @@ def screen_rows(table: DataFrame, rules: TableRules) -> DataFrame:
     one key all have a ``conflicting_key``. Identical rows with the same fate are returned once,
     with their number in ``copies``. A table without repeats shuffles only its keys.
     """
-    sizes = table.groupBy(*rules.key).agg(F.count("*").alias("_key_rows"))
-    repeated = materialize(sizes.where("_key_rows > 1"))
+    repeated = _repeated_keys(table, rules.key)
     if repeated.isEmpty():
         screened = _as_single(table)
     else:
@@ -144,6 +145,11 @@ def _copies() -> Column:
     return F.count("*").alias(COPIES)
 
 
+def _repeated_keys(table: DataFrame, key: Sequence[str]) -> DataFrame:
+    sizes = table.groupBy(*key).agg(F.count("*").alias("_key_rows"))
+    return materialize(sizes.where("_key_rows > 1"))
+
+
 def _as_single(rows: DataFrame) -> DataFrame:
     return rows.withColumns({COPIES: F.lit(1).cast("bigint"), REASON: F.lit(None).cast("string")})
 

@@ -1,5 +1,7 @@
 """Required values, unique keys, foreign keys and column domains."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from tallyhouse.operators.constraints import duplicate_keys, missing_parents, va
 from tallyhouse.operators.profiling import approx_distinct, null_rows, profile_columns
 from tallyhouse.operators.shaping import union_all, union_labelled
 from tallyhouse.plans.sales_rules import LINKS, STAGED_PRODUCT_LENGTHS, TABLE_RULES, links_of
+from tallyhouse.session import map_concurrently
 from tallyhouse.sources.tables import table_reader
 
 # The keys that should identify a row, in the tables whose export does not guarantee it.
@@ -32,13 +35,12 @@ def required_value_check(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """The repeated keys of each table. One distinct row means that they are plain copies."""
     read = table_reader(spark, folder)
-    repeats = {
-        table: duplicate_keys(read(table), key).select(
-            F.concat_ws(",", *key).alias("key_value"), "row_count", "distinct_rows"
-        )
-        for table, key in EXPECTED_KEYS.items()
-    }
-    return union_labelled("table_name", repeats)
+
+    def repeats(table: str, key: Sequence[str]) -> DataFrame:
+        key_value = F.concat_ws(",", *key).alias("key_value")
+        return duplicate_keys(read(table), key).select(key_value, "row_count", "distinct_rows")
+
+    return union_labelled("table_name", map_concurrently(spark, repeats, EXPECTED_KEYS))
 
 
 def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
