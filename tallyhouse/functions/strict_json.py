@@ -1,15 +1,15 @@
 """Strict JSON in text columns.
 
 Spark's JSON functions are lenient: they accept single quotes, ignore whatever follows the first
-value, and do not tell ``7`` from ``"7"``. The expressions here accept exactly one RFC 8259 value
-and keep each member's type. Keys are case-sensitive, and of repeated keys the last one counts.
-Text nested about a thousand levels deep exceeds Spark's parser and counts as malformed.
+value, and do not tell ``7`` from ``"7"``. The expressions here accept exactly one RFC 8259 value,
+of any depth and length, and keep each member as it was written. Keys are case-sensitive, and of
+repeated keys the last one counts.
 
 Select ``object_members(text)`` as a column once, then apply the accessors to that column.
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,29 +18,38 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
-    "maxNumLen": str(2**31 - 1),
-    "maxStringLen": str(2**31 - 1),
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
 }
+# Spark's parser refuses longer keys, and has no option to allow them.
+_LONGEST_KEY_BYTES = 50_000
 
-# Spark hands every member over as text, so values are tagged before it parses them: the string
-# "x" becomes "'x", and the number 1.50 becomes "1.50'", which also preserves its spelling. Each
-# match starts where the last one ended, so nothing inside a string is taken for a value.
-_TAG = "'"
-_CHARACTERS = r'(?>[^"\\]*(?:\\.[^"\\]*)*+)'
-_NUMBER = r"(?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"
-_KEYS_AND_SYNTAX = rf'(?:[^"\d-]|"{_CHARACTERS}"\s*:)*+'
-_NEXT_VALUE = rf'\G({_KEYS_AND_SYNTAX})(?:"({_CHARACTERS})"|({_NUMBER})(?!\s*:))'
-_NEXT_TAGGED_VALUE = rf'\G({_KEYS_AND_SYNTAX})(?:("){_TAG}({_CHARACTERS}")|"({_NUMBER}){_TAG}")'
+_SPACE = " \t\r\n"
+_STRING = r'"(?>[^"\\]*(?:\\.[^"\\]*)*+)"'
+# Each match starts where the last one ended, so nothing inside a string is taken for a key.
+_NEXT_KEY = rf'\G((?:[^"]++|{_STRING}(?!\s*:))*+)({_STRING})'
+_UP_TO_COMMA = rf'(?:[^",]++|{_STRING})++'
+_HAS_NESTING = rf'\A(?:[^"\[{{]++|{_STRING})*+[\[{{]'
 
 
 def is_json(text: Column) -> Column:
-    """True if the text is exactly one JSON value of any type; never null."""
-    return _parse_sealed(text, _seal(text), "string").isNotNull()
+    """True if the text is exactly one JSON value of any type; never null.
+
+    Only a single value is valid both as the content of a list and as a member's value, so the text
+    is parsed in both places. After each comes a seal: a hash of the text, which the text cannot
+    supply itself. Finding both proves that it has not broken out of either place.
+    """
+    keys_as_values = F.regexp_replace(text, _NEXT_KEY, '$1"":$2,""')
+    value = F.when(F.octet_length(text) > _LONGEST_KEY_BYTES, keys_as_values).otherwise(text)
+    seal = F.xxhash64(text)
+    parts = ('{"a":[', value, '],"first":', seal, ',"b":{"c":', value, '},"second":', seal, "}")
+    document = F.concat(*(F.lit(part).cast("string") for part in parts))
+    parsed = F.from_json(document, "first long, second long, malformed string", _STRICT)
+    return parsed.eqNullSafe(F.struct(seal, seal, F.lit(None).cast("string")))
 
 
 def object_keys(text: Column) -> Column:
     """The top-level keys; null unless the text is a JSON object."""
-    return F.map_keys(_parse_sealed(text, _seal(text), "map<string,string>")[0])
+    return member_keys(_members(text))
 
 
 def object_members(text: Column) -> Column:
@@ -49,9 +58,7 @@ def object_members(text: Column) -> Column:
     This is a generator of exactly one row, which keeps the optimizer from copying the parse into
     every filter and projection that uses the column.
     """
-    tagged = F.regexp_replace(text, _NEXT_VALUE, f'$1"$3{_TAG}$2"')
-    members = F.map_entries(_parse_sealed(tagged, _seal(text), "map<string,string>")[0])
-    return F.explode(F.array(F.reverse(members)))
+    return F.explode(F.array(F.reverse(_members(text))))
 
 
 def member_keys(members: Column) -> Column:
@@ -66,32 +73,36 @@ def missing_keys(keys: Column, required: Column) -> Column:
 
 def string_member(members: Column, key: str) -> Column:
     """The member with its escapes resolved, if it is a string."""
-    value = _tagged_member(members, key)
-    return F.when(value.startswith(_TAG), F.substr(value, F.lit(2)))
+    return _once(_spelling(members, key), lambda v: F.when(v.startswith('"'), _unquoted(v)))
 
 
 def number_member(members: Column, key: str) -> Column:
     """The member as it was written, if it is a number."""
-    value = _tagged_member(members, key)
-    return F.when(value.endswith(_TAG) & ~value.startswith(_TAG), F.rtrim(value, F.lit(_TAG)))
+    return _once(_spelling(members, key), lambda v: F.when(v.rlike(r"\A[-0-9]"), v))
 
 
 def nonzero_integer_member(members: Column, key: str) -> Column:
     """The member's digits, if it is a number other than 0 written without point or exponent."""
-    number = number_member(members, key)
-    return F.when(number.rlike(r"\A-?[1-9][0-9]*\z"), number)
+    return _once(_spelling(members, key), lambda v: F.when(v.rlike(r"\A-?[1-9][0-9]*\z"), v))
 
 
 def first_filled_member(members: Column, *keys: str) -> Column:
     """The first of the members that is a non-empty string."""
-    strings = [string_member(members, key) for key in keys]
-    return F.coalesce(*(F.when(string != "", string) for string in strings))
+
+    def filled(value: Column) -> Column:
+        return F.when(value.startswith('"') & (value != '""'), _unquoted(value))
+
+    return F.coalesce(*(_once(_spelling(members, key), filled) for key in keys))
 
 
 def member_text(members: Column, key: str) -> Column:
     """A string member's content, or any other member's compact JSON; null for JSON null."""
-    untagged = F.regexp_replace(_tagged_member(members, key), _NEXT_TAGGED_VALUE, "$1$2$3$4")
-    return F.coalesce(string_member(members, key), number_member(members, key), untagged)
+
+    def as_text(value: Column) -> Column:
+        compact = F.regexp_replace(value, rf"({_STRING})|\s+", "$1")
+        return F.when(value.startswith('"'), _unquoted(value)).when(value != "null", compact)
+
+    return _once(_spelling(members, key), as_text)
 
 
 def json_object(
@@ -111,28 +122,61 @@ def json_object(
     return result
 
 
-def _tagged_member(members: Column, key: str) -> Column:
-    position = F.array_position(members["key"], key).cast("int")
-    return F.get(members, position - 1)["value"]
+def _members(text: Column) -> Column:
+    """Each member's ``key`` and whole ``text``, cut from a valid object at its own commas."""
 
+    def member(whole: Column) -> Column:
+        key = _once(F.regexp_extract(whole, _STRING, 0), _unquoted)
+        return F.struct(key.alias("key"), whole.alias("text"))
 
-def _seal(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
+    def cut(inside: Column) -> Column:
+        pieces = F.regexp_extract_all(inside, F.lit(_UP_TO_COMMA), 0)
+        return F.when(inside.rlike(_HAS_NESTING), _once(pieces, _rejoin_nested)).otherwise(pieces)
 
+    trimmed = F.trim(text, F.lit(_SPACE))
+    members = F.transform(_once(F.trim(_inner(trimmed), F.lit(_SPACE)), cut), member)
+    return F.when(trimmed.startswith("{") & is_json(text), members)
 
-def _parse_sealed(text: Column, seal: Column, value_type: str) -> Column:
-    """A list that starts with the one value of the text; null if the text holds anything else.
 
-    The text is parsed as the first of two list items. The second holds ``seal``, a hash of the
-    text that the text cannot supply itself, so finding it there proves that nothing came between.
-    """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
-    parsed = F.from_json(wrapped, f"items array<{value_type}>, malformed string", _STRICT)
+def _rejoin_nested(pieces: Column) -> Column:
+    """Undo the cuts that were made at a comma inside brackets."""
+
+    def advance(state: Column, piece: Column) -> Column:
+        brackets = F.regexp_replace(piece, rf'{_STRING}|[^"\[\]{{}}]+', "")
+        change = _once(brackets, lambda b: 2 * F.length(F.translate(b, "]}", "")) - F.length(b))
+        depth, count, ends = state["depth"] + change, state["count"] + 1, state["ends"]
+        return progress(
+            depth, count, F.when(depth == 0, F.array_append(ends, count)).otherwise(ends)
+        )
+
+    def progress(depth: Column, count: Column, ends: Column) -> Column:
+        return F.struct(depth.alias("depth"), count.alias("count"), ends.alias("ends"))
+
+    def joined(state: Column) -> Column:
+        ends = state["ends"]
+        return F.transform(
+            F.slice(ends, 2, F.size(ends)),
+            lambda end, n: F.array_join(F.slice(pieces, ends[n] + 1, end - ends[n]), ","),
+        )
+
+    return F.aggregate(pieces, progress(F.lit(0), F.lit(0), F.lit([0])), advance, joined)
+
+
+def _spelling(members: Column, key: str) -> Column:
+    """The member's value as it was written; null if there is no such member."""
+    whole = F.get(members, F.array_position(members["key"], key).cast("int") - 1)["text"]
+    return F.trim(F.regexp_extract(whole, rf"(?s){_STRING}\s*:(.*)", 1), F.lit(_SPACE))
+
+
+def _unquoted(string: Column) -> Column:
+    resolved = F.from_json(F.concat(F.lit("["), string, F.lit("]")), "array<string>", _STRICT)[0]
+    return F.when(string.contains("\\"), resolved).otherwise(_inner(string))
+
+
+def _inner(text: Column) -> Column:
+    return F.substr(text, F.lit(2), F.length(text) - 2)
 
-    def is_sealed(result: Column) -> Column:
-        items = result["items"]
-        complete = result["malformed"].isNull() & (F.size(items) == 2)
-        return F.when(complete, items[1].cast("string").contains(seal))
 
-    # Testing the result as the item of an array makes Spark parse the text only once.
-    return F.get(F.filter(F.array(parsed), is_sealed), 0)["items"]
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]

@@ -31,12 +31,15 @@ DOCUMENTS = [
     "null",
     "-0.5e1",
     "{}",
+    "{ }",
+    '{"b": [[], {"a": "]}"}], "c": "[{,", "a": {}, "d": [1, 2]}',
 ]
 NEAR_MISSES = [
     *("", " ", "nul", "NaN", "Infinity", "01", "1 2", "1,2", "[1,]", '"open', "\ufeff{}", "{}\x0b"),
     *("{'a': 1}", "{a: 1}", "{1: 2}", '{"a": 1,}', '{"a": NaN}', '{"a": +1}', '{"a": 1.}'),
     *('{"a": "\t"}', '{"a": "\\x"}', '{"b": "\\\'"}', '{"b": ["\\u12"]}', '{"a": 1 /* c */}'),
     *('{"a": 1} x', '{"a": 1}{}', '{"a": 1}]}', '{"a": 1},{"seal":"0"}]}', '{"a": 1}],"x":[{}'),
+    *('1],"items":[2', '{}],"items":[{"id":5}', '1,"c":2', '1},"b":{"c":2', "1],[2", '"', '{"a":"'),
 ]
 
 
@@ -115,7 +118,7 @@ def test_randomly_damaged_documents():
 
 
 SCALARS = st.none() | st.booleans() | st.integers() | st.floats() | st.text()
-KEYS = st.sampled_from(["a", "b", "seal", "items", "malformed"]) | st.text(max_size=2)
+KEYS = st.sampled_from(["a", "b", "first", "second", "malformed"]) | st.text(max_size=2)
 VALUES = st.recursive(SCALARS, lambda inner: st.lists(inner) | st.dictionaries(KEYS, inner))
 
 
@@ -130,6 +133,14 @@ def test_long_texts_are_read_whole():
     assert_agrees_with_python([long_text, long_text[:-1], long_text[:300_001], "9" * 2000])
 
 
+def test_no_depth_or_length_of_keys_is_too_great():
+    deep, key = '[0,{"a":' * 1100 + "1" + "}]" * 1100, '\\"é' * 30_000
+    texts = [deep, f'{{"b":{deep},"a":7}}', f'{{"a":{deep}}}', f'{{"{key}":{{"{key}":1}},"a":"x"}}']
+    broken = [text[:-2] + text[-1] for text in texts] + [f'{{"{key}\\x":1}}', f'["{key}":1]']
+    assert all(map(parse, texts)) and not any(map(parse, broken))
+    assert_agrees_with_python(texts + broken)
+
+
 @pytest.mark.parametrize(
     "value, expected",
     [
@@ -139,6 +150,7 @@ def test_long_texts_are_read_whole():
         ("true", "true"),
         ('{"1\'": false}', '{"1\'":false}'),
         ("null", None),
+        pytest.param("[ " * 5000 + "]" * 5000, "[" * 5000 + "]" * 5000, id="deep"),
         ('{ "z": [1e2, "a b"], "a": {} }', '{"z":[1e2,"a b"],"a":{}}'),
         ('["1\'", {"\'": "x,"}]', '["1\'",{"\'":"x,"}]'),
     ],
