@@ -11,7 +11,7 @@ from tallyhouse.errors import ConstraintViolation
 from tallyhouse.functions.logic import all_of, any_of, first_label
 from tallyhouse.functions.numbers import is_plain_number
 from tallyhouse.operators.joins import with_match_flag
-from tallyhouse.operators.skew import join_many_to_one
+from tallyhouse.operators.skew import KeySample, join_many_to_one
 from tallyhouse.sources.scratch import materialize
 
 REASON, COPIES = "reason", "copies"
@@ -130,10 +130,10 @@ def with_broken_link(
 ) -> DataFrame:
     """Add ``unknown:<column>`` for a row's first link that names no parent row; else null.
 
-    ``keys_from`` is as for ``join_many_to_one``.
+    ``keys_from`` is as for ``join_many_to_one``. One sample of it serves all links.
     """
     orphaned, flagged = {}, table
-    sampled = table if keys_from is None else keys_from
+    sampled = KeySample(table if keys_from is None else keys_from, [k.column for k in parents])
     for link, parent in parents.items():
         flag = f"_has_{link.column}"
         flagged = with_match_flag(flagged, flag, link.column, link.keys_of(parent), sampled)

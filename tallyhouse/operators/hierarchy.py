@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import join_many_to_one
+from tallyhouse.operators.skew import is_small, join_many_to_one
 from tallyhouse.sources.scratch import materialize
 
 PATHS_PER_PASS = 4
@@ -125,10 +125,11 @@ def _until_settled(passes: Iterator[_Pass]) -> list[_Pass]:
 def _chain(growing: DataFrame, paths: DataFrame) -> DataFrame:
     """Append to each growing path the paths that follow it.
 
-    No two rows are alike and each join has its own shuffle, so adaptive execution can split the
-    partition of a node that very many paths lead to.
+    Very many paths lead to the top nodes, and each step moves them on to other ones. So unless the
+    paths are few enough to broadcast, every step is stored and sampled anew for the keys to salt.
     """
     following = paths.drop("stops").toDF("_node", "_length", "_lowest", "_next", "_broken")
+    following = following.withColumn("_wanted", F.col("_node"))
     # A path that has ended looks up its own node, so that ended paths form no hot join key.
     wanted = F.when(_is_open(), F.col("next")).otherwise(F.col("node"))
     found = _is_open() & F.col("_node").isNotNull()
@@ -141,8 +142,12 @@ def _chain(growing: DataFrame, paths: DataFrame) -> DataFrame:
         F.concat("stops", F.array(F.when(found, F.col("_node")))).alias("stops"),
     ]
     growing = growing.withColumn("stops", F.array("node"))
-    for _ in range(PATHS_PER_PASS - 1):
-        growing = growing.join(following, wanted == F.col("_node"), "left").select(longer)
+    is_large = not is_small(following)
+    for step in range(PATHS_PER_PASS - 1):
+        asking = (materialize(growing) if step and is_large else growing).withColumn(
+            "_wanted", wanted
+        )
+        growing = join_many_to_one(asking, following, "_wanted", "left").select(longer)
     return growing
 
 

@@ -1,4 +1,4 @@
-"""Row numbers, neighbours and as-of values that never sort a table or a group in one task.
+"""Row numbers, running totals, neighbours and as-of values that sort no group in one task.
 
 A plain window puts each of its partitions into one task, which fails for a global order and for
 a hot group. Here rows are cut into ranges of the sort key, and the window runs inside each range.
@@ -11,7 +11,7 @@ any other. The input is read several times, so materialize one that is costly to
 
 import json
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -58,6 +58,26 @@ def with_row_number(
     return _finish(ranged, {name: F.coalesce(_CARRY, F.lit(0)) + F.col(_INSIDE) + after})
 
 
+def with_running_totals(
+    rows: DataFrame, totals: Mapping[str, Column], order: Order, by: Sequence[str] = ()
+) -> DataFrame:
+    """Add the sum of each non-null value over the group's rows up to and including this one."""
+
+    def sums(values: Mapping[str, Column], window: WindowSpec) -> Column:
+        return F.struct(*(F.sum(values[name]).over(window).alias(name) for name in totals))
+
+    ranged = _over_ranges(
+        rows,
+        order,
+        by,
+        inside=lambda window: sums(totals, window.rowsBetween(Window.unboundedPreceding, 0)),
+        summary=F.struct(*(F.sum(value).alias(name) for name, value in totals.items())),
+        carry=lambda subtotals, ranges: sums({n: subtotals[n] for n in totals}, _before(ranges)),
+    )
+    near, far = F.col(_INSIDE), F.col(_CARRY)
+    return _finish(ranged, {name: near[name] + F.coalesce(far[name], F.lit(0)) for name in totals})
+
+
 def with_latest_before(
     rows: DataFrame, name: str, value: Column, order: Order, by: Sequence[str] = ()
 ) -> DataFrame:

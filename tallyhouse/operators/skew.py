@@ -7,10 +7,13 @@ after it is partitioned by the same key.
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.scratch import materialize
+
 # A key is hot from this many rows, and gets about one salt per this many rows.
 HOT_KEY_ROWS = 50_000
 SAMPLED_SHARE = 0.01
@@ -19,12 +22,24 @@ MAX_HOT_KEYS = 100
 MAX_SALTS = 2**16
 
 
+class KeySample:
+    """One sample of a table's key columns for several joins, taken when the first needs it."""
+
+    def __init__(self, table: DataFrame, columns: Sequence[str]):
+        self.table = table.select(*columns)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The sampled keys."""
+        return materialize(self.table.sample(SAMPLED_SHARE, seed=0))
+
+
 def join_many_to_one(
     many: DataFrame,
     one: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    keys_from: DataFrame | None = None,
+    keys_from: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """Return ``many.join(one, on, how)``, for an inner, left, semi or anti join.
 
@@ -36,12 +51,13 @@ def join_many_to_one(
     Filter ``many`` beforehand, as later filters cannot be pushed past the salt.
     """
     key = [on] if isinstance(on, str) else list(on)
-    sampled = many if keys_from is None else keys_from
-    if _is_small(one) or _is_small(sampled):
+    keys = many if keys_from is None else keys_from
+    is_sample = isinstance(keys, KeySample)
+    if is_small(one) or is_small(keys.table if is_sample else keys):
         return many.join(one, key, how)
     # Both sides must agree on which keys are hot, even where their key types differ.
     key_hash = F.xxhash64(*(F.col(name).try_cast(many.schema[name].dataType) for name in key))
-    hot = _hot_keys(sampled, key_hash)
+    hot = _hot_keys(keys.rows if is_sample else keys.sample(SAMPLED_SHARE, seed=0), key_hash)
     if not hot:
         return many.join(one, key, how)
 
@@ -53,14 +69,14 @@ def join_many_to_one(
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
-def _is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
     """Tell, without running a job, whether Spark's estimate is within its broadcast limit."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, float]:
+def _hot_keys(sample: DataFrame, key_hash: Column) -> dict[int, float]:
     """Return the hashes of the hot keys, each with its estimated number of rows."""
-    counts = rows.sample(SAMPLED_SHARE, seed=0).groupBy(key_hash).count()
+    counts = sample.groupBy(key_hash).count()
     hot = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLED_SHARE).orderBy(F.desc("count"))
     return {hashed: count / SAMPLED_SHARE for hashed, count in hot.take(MAX_HOT_KEYS)}

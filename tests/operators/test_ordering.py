@@ -41,6 +41,15 @@ def test_row_numbers_equal_a_plain_window(events, sequence):
     assert bag(ordering.with_row_number(events, "n", order, by, after=10)) == bag(expected)
 
 
+def test_running_totals_equal_a_plain_window(events, sequence):
+    order, by, window = sequence
+    totals = {"rows": F.lit(1), "sum": F.zeroifnull("value")}
+    expected = events.withColumns(
+        {name: F.sum(value).over(window) for name, value in totals.items()}
+    )
+    assert bag(ordering.with_running_totals(events, totals, order, by)) == bag(expected)
+
+
 def test_neighbours_equal_lag_and_lead(events, sequence):
     order, by, window = sequence
     expected = events.select("*", F.lag("value").over(window), F.lead("value").over(window))
