@@ -1,15 +1,13 @@
 """Outer joins, membership tests, lookups and pairings in forms that Spark can spread out."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import join_many_to_one
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.skew import KeySample, join_many_to_one
 
-MAX_OPTIONS_PER_BLOCK = 10_000
+MAX_BROADCAST_BYTES = 16 * 2**20
 
 
 def pad_childless(
@@ -29,7 +27,7 @@ def pad_childless(
 
 
 def with_match_flag(
-    rows: DataFrame, name: str, column: str, keys: DataFrame, keys_from: DataFrame | None = None
+    rows: DataFrame, name: str, column: str, keys: DataFrame, keys_from: KeySample | None = None
 ) -> DataFrame:
     """Add whether ``column`` is among ``keys``, a table of one column with unique values."""
     marked = keys.toDF(column).withColumn(name, F.lit(True))
@@ -60,21 +58,10 @@ def look_up(answers: DataFrame, key: str, requested: int | DataFrame) -> DataFra
     return ids.toDF("requested_id").join(answers, F.col("requested_id") == F.col(key), "left")
 
 
-def with_each_option(
-    rows: DataFrame, options: DataFrame, block_size: int = MAX_OPTIONS_PER_BLOCK
-) -> DataFrame:
-    """Repeat every row once per row of a code table, with that row's columns added.
+def with_each_option(rows: DataFrame, options: DataFrame) -> DataFrame:
+    """Return the cross join of a table with a code table.
 
-    The options are counted first. Up to ``block_size`` of them travel to the tasks as one list,
-    and nothing is shuffled. More are packed into several lists, which the rows fetch by number.
+    The code table is measured first. If it is small, it is broadcast and nothing is shuffled.
     """
-    packed = F.collect_list(F.struct(*options.columns)).alias("_options")
-    blocks = math.ceil(options.count() / block_size)
-    if blocks <= 1:
-        listed = rows.withColumn("_options", options.agg(packed).scalar())
-    else:
-        block = F.pmod(F.hash(*options.columns), F.lit(blocks)).alias("_block")
-        every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-        lists = materialize(options.groupBy(block).agg(packed))
-        listed = join_many_to_one(rows.withColumn("_block", every_block), lists, "_block")
-    return listed.select(*rows.columns, F.inline("_options"))
+    size = options.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return rows.crossJoin(F.broadcast(options) if size <= MAX_BROADCAST_BYTES else options)

@@ -45,10 +45,11 @@ def test_largest_group_breaks_ties_by_key_and_never_matches_null(keys, expected)
     assert values(rows_of_largest_group(frame("key int", zip(keys)), "key"), "key") == expected
 
 
-@pytest.mark.parametrize("block_size", [100, 2])
-def test_every_row_gets_every_option_however_many_there_are(block_size):
+@pytest.mark.parametrize("broadcast_bytes", [100, 2])
+def test_every_row_gets_every_option_however_many_there_are(monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("tallyhouse.operators.joins.MAX_BROADCAST_BYTES", broadcast_bytes)
     ids, colours = [1, 1, None], ["red", "red", None, "blue", "green"]
-    found = with_each_option(frame("id int", zip(ids)), frame("c string", zip(colours)), block_size)
+    found = with_each_option(frame("id int", zip(ids)), frame("c string", zip(colours)))
     assert bag(found) == bag(product(ids, colours))
 
 

@@ -18,6 +18,7 @@ TESTED_ELSEWHERE = {
     "price_audit_trail",
 }
 UNWANTED_IN_PLANS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
+CROSS_JOINS = {"product_category_grid": ["NestedLoopJoin"]}
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
@@ -25,7 +26,7 @@ UNWANTED_IN_PLANS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPan
 def test_query_matches_its_sql(spark, request, name, tables):
     folder = request.getfixturevalue(tables)
     result = QUERIES[name](spark, folder)
-    assert not UNWANTED_IN_PLANS.search(executed_plan(result))
+    assert UNWANTED_IN_PLANS.findall(executed_plan(result)) == CROSS_JOINS.get(name, [])
     assert_matches_sql(result, equivalent_sql(QUERIES[name]), folder)
 
 
