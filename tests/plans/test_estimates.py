@@ -61,11 +61,11 @@ def test_the_risk_model_is_calibrated_and_beats_history_on_held_out_rows(spark,
     brier_score = sum((row.risk - row.label) ** 2 for row in test) / len(test)
     assert reported.participants == len(test)
     assert reported.brier_score == pytest.approx(brier_score)
-    assert reported.roc_auc == pytest.approx(learned, abs=1e-3)
+    assert reported.roc_auc == pytest.approx(learned, abs=1e-9)
 
-    stored = risk_model.RiskModel(**warehouse.newest().marks[risk_model.RISK_MODEL])
+    stored = risk_model.RiskModel.stored_in(warehouse.newest())
     examples = risk_model.participant_examples(enrolment, warehouse.read("study_results"))
-    rescored = examples.select("participant_id", stored.risk())
+    rescored = stored.with_risk(examples).select("participant_id", "risk")
     assert bag(rescored) == bag((row.participant_id, row.risk) for row in rows)
 
 
@@ -93,3 +93,18 @@ def test_a_single_label_gives_everyone_the_same_risk(spark, export):
     results = [{"participant_id": n, "diagnosed_gdm": 0} for n in (1, 2, 3)]
     folder = export(study_enrolment=enrolled, study_results=results)
     assert values(risk_model.gdm_risk_model(spark, folder), "risk") == pytest.approx([0.2] * 4)
+
+
+def test_the_rarest_of_a_hundred_ethnicities_has_its_own_risk(spark, export):
+    groups = [group for group in range(100) for _ in range(20 + group)]
+    enrolled = [{"participant_id": n, "ethnicity": f"group {g}"} for n, g in enumerate(groups)]
+    results = [
+        {"participant_id": n, "diagnosed_gdm": int(g == 0 or n % 7 == 0)}
+        for n, g in enumerate(groups)
+    ]
+    folder = export(study_enrolment=enrolled, study_results=results)
+    risks = {
+        groups[row.participant_id]: row.risk
+        for row in risk_model.gdm_risk_model(spark, folder).collect()
+    }
+    assert risks.pop(0) > 2 * max(risks.values())
