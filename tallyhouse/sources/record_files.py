@@ -2,6 +2,7 @@
 
 import csv
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,25 +33,26 @@ def read_records(
     ``json`` has one record per line and ``json-array`` one list per file. Columns are matched by
     name, and a CSV or Parquet file that lacks one raises ``SchemaMismatch``. A row that cannot be
     parsed, or has no id, does not fail the job: its text is in the column ``unreadable``, which is
-    null for every other row. Only ``json`` and ``parquet`` files are split between tasks, so
-    deliver large inputs in the other formats as many files.
+    null for every other row. A time that is no timestamp is null. Only ``json`` and ``parquet``
+    files are split between tasks, so deliver large inputs in the other formats as many files.
     """
     declared = declared_schema("intake_records")
-    wanted = [declared[name] for name in (*HEADER_COLUMNS, *fields)]
-    names = [field.name for field in wanted]
+    names = [*HEADER_COLUMNS, *fields]
     if file_format == "parquet":
         require_columns(path, spark.read.parquet(path).columns, names)
-        rows = spark.read.schema(_with_unreadable(wanted)).parquet(path)
+        schema = StructType([declared[name] for name in names]).add(UNREADABLE, StringType())
+        rows = spark.read.schema(schema).parquet(path)
     elif file_format == "csv":
-        rows = _read_csv(spark, path, wanted)
+        rows = _read_csv(spark, path, names)
     elif file_format in ("json", "json-array"):
-        reader = spark.read.schema(_with_unreadable(wanted))
+        reader = spark.read.schema(_as_text(names))
         whole_files = file_format == "json-array"
         rows = reader.json(path, multiLine=whole_files, columnNameOfCorruptRecord=UNREADABLE)
     else:
         raise ValueError(f"the format must be one of {', '.join(RECORD_FORMATS)}")
-    anonymous = F.when(F.col("record_id").isNull(), F.to_json(F.struct(*names)))
-    return rows.select(*names, F.coalesce(UNREADABLE, anonymous).alias(UNREADABLE))
+    typed = {name: F.col(name).try_cast(declared[name].dataType).alias(name) for name in names}
+    anonymous = F.when(typed["record_id"].isNull(), F.to_json(F.struct(*names)))
+    return rows.select(*typed.values(), F.coalesce(UNREADABLE, anonymous).alias(UNREADABLE))
 
 
 def write_records(records: DataFrame, path: str, file_format: str) -> None:
@@ -60,25 +62,45 @@ def write_records(records: DataFrame, path: str, file_format: str) -> None:
     writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").save(path)
 
 
-def _with_unreadable(fields: Sequence[StructField]) -> StructType:
-    return StructType([*fields, StructField(UNREADABLE, StringType())])
-
-
-def _read_csv(spark: SparkSession, path: str, wanted: Sequence[StructField]) -> DataFrame:
-    """Read files that share one header and one kind of line ending."""
-    first_line = "".join(spark.read.text(path, lineSep="\n").first() or [])
-    header = next(csv.reader([first_line]))
-    known = {field.name: field for field in wanted}
-    require_columns(path, header, known)
-    # A CSV schema applies by position, so it is laid out like the header.
-    layout = [known.get(name.lower(), StructField(name, StringType())) for name in header]
-    return spark.read.options(**_CSV).csv(
-        path,
-        _with_unreadable(layout),
-        enforceSchema=False,
-        columnNameOfCorruptRecord=UNREADABLE,
-        # Left to detect the line ending, Spark would rewrite the line breaks inside values.
-        lineSep="\r\n" if first_line.endswith("\r") else "\n",
-        # Any marker but the empty default keeps a quoted "" apart from a missing value.
-        nullValue="\0",
+def _as_text(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in (*names, UNREADABLE)])
+
+
+def _read_csv(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """Read files whose columns may be in any order, and whose lines end in LF or CRLF."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        "value",
+    )
+    files = lines.groupBy("file").agg(
+        F.min_by("value", "place").alias("first_line"),
+        F.bool_or(F.col("value").rlike(r'\r"\r?\z')).alias("quotes_returns"),
     )
+    layouts = files.groupBy("first_line", "quotes_returns").agg(F.collect_list("file")).collect()
+    if not layouts:
+        require_columns(path, [], names)
+
+    def read(first_line: str, quotes_returns: bool, members: list[str]) -> DataFrame:
+        header = [name.lower() for name in next(csv.reader([first_line]))]
+        require_columns(members[0], header, names)
+        # A CSV schema applies by position, so it is laid out like the header.
+        layout = [name if name in names else f"other_{n}" for n, name in enumerate(header)]
+        rows = spark.read.options(**_CSV).csv(
+            path,
+            _as_text(layout),
+            columnNameOfCorruptRecord=UNREADABLE,
+            # Left to detect the line ending, Spark would rewrite the line breaks inside values.
+            lineSep="\r\n" if quotes_returns and first_line.endswith("\r") else "\n",
+            # Any marker but the empty default keeps a quoted "" apart from a missing value.
+            nullValue="\0",
+        )
+        if len(layouts) > 1:
+            rows = rows.where(F.col("_metadata.file_path").isin(members))
+        if not quotes_returns:
+            # No last value ends in a carriage return of its own, so any is half a line ending.
+            last = F.col(layout[-1])
+            rows = rows.withColumn(layout[-1], F.when(last != "\r", F.rtrim(last, F.lit("\r"))))
+        return rows.select(*names, UNREADABLE)
+
+    return reduce(DataFrame.union, (read(*layout) for layout in layouts))

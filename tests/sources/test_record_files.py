@@ -57,3 +57,30 @@ def test_broken_rows_are_reported_rather_than_fatal(spark, tmp_path):
     assert read_names(spark, tmp_path, "json") == bag(
         [(1, None, None), (None, None, '{"record_'), (None, "x", '{"first_name":"x"}')]
     )
+
+
+def test_line_endings_may_differ_between_and_inside_csv_files(spark, tmp_path):
+    header = "record_id,received_at,record_type,first_name"
+    files = {
+        "lf": f'{header}\n1,,patient,"a\r\nb"\n',
+        "crlf": f"{header}\r\n2,,patient,c\r\n3,,patient,\r\n",
+        "mixed": f'{header}\r\n4,,patient,d\n5,,patient,"e\nf"\r\n6,,patient,""\r\n7,,patient,g',
+        "return": f'{header}\r\n8,,patient,"h\r"\r\n9,,patient,i\r\n',
+        "other order": "first_name,record_type,received_at,record_id\r\nj,patient,,10\r\n",
+    }
+    for name, text in files.items():
+        (tmp_path / f"{name}.csv").write_bytes(text.encode())
+    names = ["a\r\nb", "c", None, "d", "e\nf", "", "g", "h\r", "i", "j"]
+    assert read_names(spark, tmp_path, "csv") == bag((n, v, None) for n, v in enumerate(names, 1))
+
+
+@pytest.mark.parametrize(
+    "file_format, text",
+    [
+        ("csv", "record_id,received_at,record_type,first_name\n1,07/01/2016,patient,Ada\n"),
+        ("json", '{"record_id": 1, "received_at": "07/01/2016", "first_name": "Ada"}'),
+    ],
+)
+def test_an_odd_time_loses_no_record(spark, tmp_path, file_format, text):
+    (tmp_path / "records").write_text(text)
+    assert read_names(spark, tmp_path, file_format) == bag([(1, "Ada", None)])
