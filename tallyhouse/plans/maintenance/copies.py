@@ -1,8 +1,6 @@
 """Copying tables: at once, or in batches that can be resumed."""
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordering import with_row_number
@@ -39,33 +37,30 @@ def copy_in_batches(
 ) -> None:
     """Copy the rows whose unique, whole-number key is above ``after``, in numbered batches.
 
-    Batches are written in parallel, many to a commit, and each commit stores the high-water mark.
-    A later run resumes above that mark. A first or ``fresh`` run starts from an empty target.
+    The rows are numbered and written once, filed by commit. The commits are then published in
+    order, each with its part of the log of high-water marks. A later run resumes above the last
+    mark. A first or ``fresh`` run starts from an empty target.
     """
     mark = f"copy_in_batches/{target}"
     if fresh or mark not in warehouse.marks:
         rows = source.withColumn("batch_no", F.lit(0).cast("bigint"))
         tables = {target: source, batched_rows(target): rows, batch_log(target): _log(rows, key)}
         empty = {table: TableFiles.empty(like.schema) for table, like in tables.items()}
-        warehouse.commit(replace=empty, marks={mark: {"key": after, "batches": 0}})
-
-    remaining = source.where(F.col(key) > warehouse.marks[mark]["key"])
-    for last_key, count in _commit_points(remaining, key, batch_size * batches_per_commit):
-        done = warehouse.marks[mark]
-        chunk = source.where((F.col(key) > done["key"]) & (F.col(key) <= last_key))
-        full_batches = F.call_function("div", F.col("batch_no") - 1, F.lit(batch_size))
-        numbered = with_row_number(chunk, "batch_no", [key])
-        rows = numbered.withColumn("batch_no", done["batches"] + full_batches + 1)
-        files = warehouse.stage(target, rows)
-        reached = {"key": last_key, "batches": done["batches"] + math.ceil(count / batch_size)}
-        warehouse.commit(
-            append={
-                target: files.drop("batch_no"),
-                batched_rows(target): files,
-                batch_log(target): _log(files.read(warehouse.spark), key),
-            },
-            marks={mark: reached},
-        )
+        warehouse.commit(replace=empty, marks={mark: after})
+
+    done, reached = 0, warehouse.marks[mark]
+    if warehouse.tables[batch_log(target)].folders:
+        log = warehouse.read(batch_log(target))
+        done, reached = log.agg(F.max("batch_no"), F.max("batch_last_id")).first()
+    number = F.col("batch_no")
+    numbered = with_row_number(source.where(F.col(key) > reached), "batch_no", [key])
+    rows = numbered.withColumn("batch_no", done + _whole(number - 1, batch_size) + 1)
+    commit_no = _whole(number - done - 1, batches_per_commit)
+    files = warehouse.stage(target, rows, commit_no)
+    logs = warehouse.stage(batch_log(target), _log(files.read(warehouse.spark), key), commit_no)
+    tables = {target: files.drop("batch_no"), batched_rows(target): files, batch_log(target): logs}
+    for part in sorted(files.parts, key=int):
+        warehouse.commit(append={table: written.only(part) for table, written in tables.items()})
 
 
 def batched_copy(spark: SparkSession, folder: str, batch_size: int = 100) -> DataFrame:
@@ -83,12 +78,5 @@ def _log(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _commit_points(rows: DataFrame, key: str, rows_per_commit: int) -> list[tuple[int, int]]:
-    """Return the last key and the row count of each commit, reading only the key column."""
-    count, highest = rows.agg(F.count("*"), F.max(key)).first()
-    if count <= rows_per_commit:
-        return [(highest, count)] if count else []
-    position = F.col("position")
-    numbered = with_row_number(rows.select(key), "position", [key])
-    ends = numbered.where((position % rows_per_commit == 0) | (position == count)).collect()
-    return sorted((end[key], (end.position - 1) % rows_per_commit + 1) for end in ends)
+def _whole(count: Column, size: int) -> Column:
+    return F.call_function("div", count, F.lit(size))

@@ -34,6 +34,20 @@ def test_a_stopped_copy_resumes_above_its_mark(warehouse, source, stopped):
     assert bag(warehouse.read(copies.batch_log("copy"))) == bag([*full_batches, (7, 1, 75)])
 
 
+def test_more_commits_take_no_more_spark_jobs(spark, warehouse, source):
+    def jobs(target: str, batches_per_commit: int) -> int:
+        spark.sparkContext.setJobGroup(target, "counts the jobs of one copy")
+        copies.copy_in_batches(
+            warehouse, source, target, "id", 2, batches_per_commit=batches_per_commit
+        )
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert bag(warehouse.read(target)) == bag(source.where("id > 0"))
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(target))
+
+    assert jobs("thirteen_commits", 1) == jobs("one_commit", 100)
+    assert warehouse.version == (1 + 13) + (1 + 1)
+
+
 def test_a_fresh_copy_starts_from_an_empty_table_with_the_sources_columns(warehouse, source):
     copies.copy_in_batches(warehouse, source.drop("note"), "copy", "id", after=-1)
     assert values(warehouse.read("copy"), "id") == KEYS[1:]
