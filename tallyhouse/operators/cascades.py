@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintViolation
+from tallyhouse.functions.logic import first_label
 from tallyhouse.operators.changes import (
     ACTION,
     DELETED,
+    KEPT,
     UPDATED,
     delete,
     surviving,
@@ -21,7 +23,8 @@ from tallyhouse.operators.changes import (
     update,
     was,
 )
-from tallyhouse.operators.constraints import ForeignKey
+from tallyhouse.operators.constraints import REASON, ForeignKey
+from tallyhouse.operators.groups import with_group_aggregates
 from tallyhouse.operators.joins import with_match_flag
 from tallyhouse.operators.skew import join_many_to_one
 from tallyhouse.sources.scratch import materialize
@@ -37,7 +40,8 @@ def cascade_deletes(
     """Return the changed tables together with every table that their deletions reach.
 
     Parents go first, with one join per link. The deleted keys are written out beforehand, so Spark
-    knows when they are few enough to broadcast and spare the child table a shuffle.
+    knows when they are few enough to broadcast and spare the child table a shuffle. Where no key
+    is gone, the child table is neither read nor returned.
 
     A ``restrict`` link with referring rows raises ``ConstraintViolation``, and links that form a
     cycle raise ``graphlib.CycleError``.
@@ -52,6 +56,8 @@ def cascade_deletes(
         if link.parent not in changed:
             continue
         gone = materialize(link.keys_of(changed[link.parent].where(was(DELETED))))
+        if gone.isEmpty():
+            continue
         child = changed[link.table] if link.table in changed else unchanged(read(link.table))
         if link.on_delete != "restrict":
             changed[link.table] = _follow_deletion(child, link, gone)
@@ -80,24 +86,69 @@ def rekey(
 ) -> dict[str, DataFrame]:
     """Change one key of the parent that all ``links`` share, and let the children follow.
 
-    Nothing changes if no parent has the old key. Raises ``ConstraintViolation`` if any row of the
-    parent table has the new one. No table is joined or shuffled.
+    No table is returned if no parent has the old key. Raises ``ConstraintViolation`` if any row of
+    the parent table has the new one. No table is joined or shuffled.
     """
     [(table, key, eligible)] = {(k.parent, k.parent_key, k.parent_filter) for k in links}
     parent = read(table)
     is_old = (F.col(key) == old) & F.expr(eligible)
     candidates = parent.where(F.col(key).isin(old, new))
     present, taken = candidates.agg(F.count_if(is_old), F.count_if(F.col(key) == new)).first()
-    if present and taken:
+    if not present:
+        return {}
+    if taken:
         raise ConstraintViolation(f"{table}.{key} {new} is already taken")
     changed = {table: update(parent, {key: F.lit(new)}, is_old)}
     for link in links:
         child = changed[link.table] if link.table in changed else unchanged(read(link.table))
-        follows = (F.col(link.column) == old) & F.lit(present > 0)
-        changed[link.table] = _set_where(child, follows, link.column, new)
+        changed[link.table] = _set_where(child, F.col(link.column) == old, link.column, new)
     return changed
 
 
+def screen_mapping(mapping: DataFrame, keys: DataFrame, max_length: int | None = None) -> DataFrame:
+    """Return the distinct pairs of ``old_key`` and ``new_key``, with any ``reason`` to refuse them.
+
+    ``keys`` has one column, with the parent's unique keys. The first reason that applies counts:
+    ``missing_key``, ``unknown_key``, ``ambiguous`` (several new keys for one old one),
+    ``too_long``, ``taken`` (held before, even by a row that gives it up) and ``contested`` (several
+    parents ask for it). A sound pair that asks for its own key changes nothing, and is left out.
+    """
+    old, new = F.col("old_key"), F.col("new_key")
+    pairs = materialize(mapping.select(old, new).distinct())
+    pairs = with_match_flag(pairs, "known", "old_key", keys)
+    pairs = materialize(with_match_flag(pairs, "held", "new_key", keys))
+    counted = with_group_aggregates(pairs, ["old_key"], {"wishes": F.count(new)})
+    counted = with_group_aggregates(counted, ["new_key"], {"rivals": F.count_if("known")})
+    reasons = {
+        "missing_key": old.isNull() | new.isNull(),
+        "unknown_key": ~F.col("known"),
+        "ambiguous": F.col("wishes") > 1,
+        KEPT: old == new,
+        "too_long": F.length(new) > F.lit(max_length),
+        "taken": F.col("held"),
+        "contested": F.col("rivals") > 1,
+    }
+    screened = counted.select(old, new, first_label(reasons).alias(REASON))
+    return screened.where(~F.col(REASON).eqNullSafe(KEPT))
+
+
+def rekey_by_mapping(
+    read: TableReader, link: ForeignKey, mapping: DataFrame
+) -> dict[str, DataFrame]:
+    """Change the parent's keys by the pairs that ``screen_mapping`` accepts; the children follow.
+
+    Both changed tables also hold each row's former key, as ``old_key``.
+    """
+
+    def mapped(table: DataFrame, column: str) -> DataFrame:
+        rows, new = unchanged(table).withColumn("old_key", F.col(column)), F.col("new_key")
+        paired = join_many_to_one(rows, mapping.select("old_key", new), "old_key", "left")
+        return _set_where(paired, new.isNotNull(), column, new).select(rows.columns)
+
+    columns = {link.parent: link.parent_key, link.table: link.column}
+    return {table: mapped(read(table), column) for table, column in columns.items()}
+
+
 def _follow_deletion(child: DataFrame, link: ForeignKey, gone: DataFrame) -> DataFrame:
     flagged, hit = with_match_flag(child, "_hit", link.column, gone), F.col("_hit")
     if link.on_delete == "set_null":

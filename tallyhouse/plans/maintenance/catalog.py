@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import ConstraintViolation
 from tallyhouse.operators.cascades import (
     REFERRING_ROWS,
     cascade_deletes,
     delete_unless_referred_to,
     rekey,
+    rekey_by_mapping,
+    screen_mapping,
 )
 from tallyhouse.operators.changes import ACTION, UPDATED, delete, merge, update, was
 from tallyhouse.operators.constraints import REASON, with_broken_link
@@ -19,11 +20,18 @@ from tallyhouse.plans.maintenance.staged_products import (
     merge_clauses,
     stage_latest,
 )
-from tallyhouse.plans.sales_rules import LINE_PRODUCT, ORDER_CUSTOMER, PRODUCT_CATEGORY
-from tallyhouse.plans.steps import TRIAL, Step
+from tallyhouse.plans.sales_rules import (
+    CUSTOMER_CODE_WIDTH,
+    LINE_PRODUCT,
+    ORDER_CUSTOMER,
+    PRODUCT_CATEGORY,
+)
+from tallyhouse.plans.steps import TRIAL, Step, rejected, stage_screened
 from tallyhouse.sources.tables import is_kind
 from tallyhouse.sources.warehouse import Warehouse
 
+REJECTED_KEYS = rejected("customer_keys")
+
 
 def rename_category(warehouse: Warehouse, old_name: str, new_name: str, run_id: str) -> Step:
     """Rename every category that has exactly the old name."""
@@ -42,10 +50,26 @@ def rekey_category(warehouse: Warehouse, old_id: int, new_id: int, run_id: str)
     """
     step = Step(warehouse, f"rekey_category/{old_id}/{run_id}")
     if not step.done:
-        try:
-            step.commit(rekey(warehouse.read, [PRODUCT_CATEGORY], old_id, new_id))
-        except ConstraintViolation as violation:
-            step.refuse(violation, "lookups", "products")
+        reach = ("lookups", "products")
+        with step.refusing(*reach):
+            step.commit(rekey(warehouse.read, [PRODUCT_CATEGORY], old_id, new_id), reach=reach)
+    return step
+
+
+def rekey_customers(warehouse: Warehouse, mapping: DataFrame, run_id: str) -> Step:
+    """Change customer keys by a table of ``old_key`` and ``new_key``, and let the orders follow.
+
+    Pairs that cannot be applied go to ``customer_keys_rejected`` with their reason and the run id,
+    and stop no other change.
+    """
+    step = Step(warehouse, f"rekey_customers/{run_id}")
+    if not step.done:
+        keys = ORDER_CUSTOMER.keys_of(warehouse.read("trade_customers"))
+        screened = screen_mapping(mapping, keys, CUSTOMER_CODE_WIDTH)
+        screened = screened.withColumn("run_id", F.lit(run_id))
+        accepted, refused = stage_screened(warehouse, REJECTED_KEYS, screened)
+        changes = rekey_by_mapping(warehouse.read, ORDER_CUSTOMER, accepted.read(warehouse.spark))
+        step.commit(changes, append={REJECTED_KEYS: refused})
     return step
 
 
@@ -55,7 +79,8 @@ def delete_category(warehouse: Warehouse, category_id: int, run_id: str) -> Step
     if not step.done:
         matches = is_kind("category") & (F.col("lookup_id") == category_id)
         deletion = {"lookups": delete(warehouse.read("lookups"), matches)}
-        step.commit(cascade_deletes(deletion, warehouse.read, [PRODUCT_CATEGORY, LINE_PRODUCT]))
+        changes = cascade_deletes(deletion, warehouse.read, [PRODUCT_CATEGORY, LINE_PRODUCT])
+        step.commit(changes, reach=("lookups", "products", "order_details"))
     return step
 
 
@@ -64,7 +89,8 @@ def delete_customers(warehouse: Warehouse, where: Column, run_id: str) -> Step:
     step = Step(warehouse, f"delete_customers/{run_id}")
     if not step.done:
         deletion = {"trade_customers": delete(warehouse.read("trade_customers"), where)}
-        step.commit(cascade_deletes(deletion, warehouse.read, [ORDER_CUSTOMER]))
+        changes = cascade_deletes(deletion, warehouse.read, [ORDER_CUSTOMER])
+        step.commit(changes, reach=("trade_customers", "trade_orders"))
     return step
 
 
@@ -97,7 +123,8 @@ def merge_catalog(warehouse: Warehouse, updates: DataFrame, run_id: str) -> Step
     merged = step.stage("products", merge(products, source, ["product_id"], clauses))
     deletions = {"products": merged.read(warehouse.spark)}
     changes = cascade_deletes(deletions, warehouse.read, [LINE_PRODUCT])
-    step.commit(changes | {"products": merged}, append={REJECTED_UPDATES: refused})
+    reach = ("products", "order_details")
+    step.commit(changes | {"products": merged}, {REJECTED_UPDATES: refused}, reach)
     return step
 
 

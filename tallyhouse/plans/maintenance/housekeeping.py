@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import UnknownTable
+from tallyhouse.plans.steps import RECORD_SUFFIX
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources.filesystem import list_names
 from tallyhouse.sources.table_files import TableFiles
@@ -31,12 +32,14 @@ def compact_table(warehouse: Warehouse, table: str) -> None:
 def list_obsolete_folders(warehouse: Warehouse) -> list[str]:
     """List the folders that only earlier versions or unfinished runs use. Nothing is removed.
 
-    While no job or reader is running they can be deleted, at the price of those versions.
+    While no job or reader is running they can be deleted, at the price of those versions and of
+    their steps' row-by-row records.
     """
     root, spark = warehouse.folder, warehouse.spark
     in_use = {
         folder.removeprefix(f"{root}/").split("/")[1]
-        for files in warehouse.tables.values()
+        for table, files in warehouse.tables.items()
+        if not table.endswith(RECORD_SUFFIX)
         for folder in files.folders
     }
     return [

@@ -1,21 +1,25 @@
 """Storing a job's changes as named steps, each published whole and applied only once."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintViolation
 from tallyhouse.operators.changes import DELETED, WRITES, table_columns, unchanged, was
 from tallyhouse.operators.constraints import REASON
 from tallyhouse.operators.shaping import union_labelled
+from tallyhouse.plans.sales_rules import CODE_TABLES
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources.table_files import MATCHING, OTHERS, TableFiles
 from tallyhouse.sources.warehouse import Rows, Warehouse
 
 # The run id of a job that runs once, in a temporary warehouse.
 TRIAL = "trial"
+# Ends the name of the record of what the latest step did to a table.
+RECORD_SUFFIX = "@step"
 
 logger = logging.getLogger(__name__)
 
@@ -23,13 +27,15 @@ logger = logging.getLogger(__name__)
 class Step:
     """One change to a warehouse. A job skips a step that is ``done``, so it can be run again.
 
-    What the step did to each row stays readable under its name. That record shares its files
-    with the tables themselves, so it costs no second write.
+    The step's mark keeps its counts and its version. What it did to each row is read from that
+    version, for as long as the version's folders are kept. That record shares its files with the
+    tables themselves, so it costs no second write.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
         self.warehouse = warehouse
         self.name = name
+        self._counts: dict[str, list[int]] = {}
         if self.done:
             logger.warning("%s has already run, and is skipped", name)
 
@@ -43,55 +49,88 @@ class Step:
         """Why the finished step changed nothing, if it was refused."""
         return self.warehouse.marks[self.name].get("refusal")
 
-    def stage(self, table: str, changed: Rows) -> TableFiles:
-        """Write a changed table ahead of ``commit``, so that other changes can build on it."""
-        return self.warehouse.stage(table, changed, was(DELETED))
+    def stage(self, table: str, changed: DataFrame) -> TableFiles:
+        """Write and count a changed table ahead of ``commit``, for other changes to build on."""
+        counted = Observation()
+        observed = changed.observe(
+            counted,
+            F.count_if(was(*WRITES)).alias("changed"),
+            F.count_if(~was(DELETED)).alias("left"),
+        )
+        files = self.warehouse.stage(table, observed, was(DELETED))
+        self._counts[table] = [counted.get[name] for name in ("changed", "left")]
+        return files
 
     def commit(
-        self, changes: Mapping[str, Rows] | None = None, append: Mapping[str, Rows] | None = None
+        self,
+        changes: Mapping[str, Rows] | None = None,
+        append: Mapping[str, Rows] | None = None,
+        reach: Sequence[str] = (),
     ) -> None:
-        """Publish changed tables, rows appended to other tables, and that the step is done."""
+        """Publish changed tables, rows appended to other tables, and that the step is done.
+
+        ``reach`` names the tables that the step might have changed, so that it reports on them.
+        Stored code tables are published anew whenever ``lookups`` changes.
+        """
         changes, append = changes or {}, append or {}
 
         def write(table: str, rows: Rows) -> TableFiles:
-            return (self if table in changes else self.warehouse).stage(table, rows)
+            is_unwritten_change = table in changes and isinstance(rows, DataFrame)
+            return (self if is_unwritten_change else self.warehouse).stage(table, rows)
 
         written = map_concurrently(self.warehouse.spark, write, {**changes, **append})
         replace = {}
         for table in changes:
-            record = replace[self._record_name(table)] = written.pop(table)
+            record = replace[table + RECORD_SUFFIX] = written.pop(table)
             replace[table] = record.only(OTHERS).select(*table_columns(record.schema.names))
-        self.warehouse.commit(replace, written, marks={self.name: {"tables": list(changes)}})
-
-    def refuse(self, violation: ConstraintViolation, *tables: str) -> None:
-        """Finish the step without touching the tables that it was to change, and record why."""
-        logger.warning("%s was refused: %s", self.name, violation)
-        outcome = {"tables": tables, "refusal": str(violation), "version": self.warehouse.version}
-        self.warehouse.commit(marks={self.name: outcome})
+        if "lookups" in changes:
+            for table in CODE_TABLES.keys() & self.warehouse.tables.keys():
+                replace[table] = replace["lookups"].read(self.warehouse.spark).where(
+                    CODE_TABLES[table]
+                )
+        self.warehouse.commit(replace, written, self._mark([*reach, *changes]))
+
+    @contextmanager
+    def refusing(self, *tables: str) -> Iterator[None]:
+        """If the block breaks a constraint, finish without touching the tables, and record why."""
+        try:
+            yield
+        except ConstraintViolation as violation:
+            logger.warning("%s was refused: %s", self.name, violation)
+            self._counts.clear()
+            self.warehouse.commit(marks=self._mark(tables, refusal=str(violation)))
 
     def changed(self, table: str) -> DataFrame:
         """Return the changed table as the step left it, with each row's ``action``."""
-        if self.refusal:
-            version = self.warehouse.marks[self.name]["version"]
-            return unchanged(self.warehouse.as_of(version).read(table))
-        return self.warehouse.read(self._record_name(table))
+        return self._record(table, MATCHING, OTHERS)
 
     def deleted(self, table: str) -> DataFrame:
-        """Return the rows that the committed step deleted, without reading the others."""
-        record = self.warehouse.tables[self._record_name(table)]
-        return record.only(MATCHING).read(self.warehouse.spark)
+        """Return the rows that the step deleted, without reading the others."""
+        return self._record(table, MATCHING).where(was(DELETED))
 
     def counts(self) -> DataFrame:
         """Return ``rows_changed`` and ``rows_after`` for each table that the step was to change."""
-        counts = [
-            F.count_if(was(*WRITES)).alias("rows_changed"),
-            F.count_if(~was(DELETED)).alias("rows_after"),
-        ]
-        tables = self.warehouse.marks[self.name]["tables"]
-        return union_labelled("table_name", {t: self.changed(t).agg(*counts) for t in tables})
-
-    def _record_name(self, table: str) -> str:
-        return f"{table}@{self.name}"
+        mark = self.warehouse.marks[self.name]
+
+        def of(table: str) -> DataFrame:
+            if table not in mark["counts"]:
+                return self.changed(table).agg(F.lit(0).cast("bigint"), F.count("*"))
+            counts = (F.lit(count).cast("bigint") for count in mark["counts"][table])
+            return self.warehouse.spark.range(0, 1, numPartitions=1).select(*counts)
+
+        tables = {table: of(table).toDF("rows_changed", "rows_after") for table in mark["tables"]}
+        return union_labelled("table_name", tables)
+
+    def _mark(self, tables: Sequence[str], **outcome: str) -> dict[str, dict]:
+        facts = {"tables": list(dict.fromkeys(tables)), "version": self.warehouse.version + 1}
+        return {self.name: {**facts, "counts": self._counts, **outcome}}
+
+    def _record(self, table: str, *parts: str) -> DataFrame:
+        mark = self.warehouse.marks[self.name]
+        then = self.warehouse.as_of(mark["version"])
+        if table not in mark["counts"]:
+            return unchanged(then.read(table))
+        return then.tables[table + RECORD_SUFFIX].only(*parts).read(then.spark)
 
 
 def rejected(table: str) -> str:

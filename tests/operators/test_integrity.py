@@ -58,8 +58,7 @@ def test_rekeying_there_and_back_restores_the_tables(library):
 
 
 def test_rekeying_needs_the_old_key_and_a_free_new_one(library):
-    for changed in rekey(library.get, [BOOK_SHELF], 3, 7).values():
-        assert set(values(changed, "action")) == {KEPT}
+    assert rekey(library.get, [BOOK_SHELF], 3, 7) == {}
     with pytest.raises(ConstraintViolation, match="taken"):
         rekey(library.get, [BOOK_SHELF], 1, 3)
 

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintViolation
 from tallyhouse.operators.constraints import missing_parents
-from tallyhouse.plans.maintenance import catalog, shippers, staged_products
+from tallyhouse.plans.maintenance import catalog, shippers, staged_products, versions
+from tallyhouse.plans.maintenance.database_load import load_sales_database
 from tallyhouse.plans.maintenance.staged_products import REJECTED_UPDATES, STAGING_TABLE
-from tallyhouse.plans.sales_rules import LINE_PRODUCT, PRODUCT_CATEGORY
+from tallyhouse.plans.sales_rules import CODE_TABLES, LINE_PRODUCT, PRODUCT_CATEGORY
 from tallyhouse.registry import equivalent_sql
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_matches_sql, bag, input_frame, staged, values
+from tests.support import assert_matches_sql, bag, frame, input_frame, staged, values
 
 STAGED_JOBS = [
     staged_products.upsert_products,
@@ -152,3 +153,75 @@ def test_a_shipper_can_be_added_and_deleted_again(warehouse):
         shippers.add_shipper(warehouse, 9, "Day Post", "other run")
     shippers.delete_unused_shippers(warehouse, "run", shipper_id=9)
     assert bag(warehouse.read("lookups")) == original
+
+
+def test_deleting_an_absent_category_rewrites_no_child_table(warehouse):
+    counts = catalog.delete_category(warehouse, 404, "run").counts()
+    assert not {"products", "order_details"} & warehouse.tables.keys()
+    assert values(counts, "rows_changed") == [0, 0, 0]
+
+
+def test_the_loaded_code_tables_follow_every_change(spark, sample, warehouse):
+    warehouse.source = sample
+    load_sales_database(warehouse)
+    catalog.maintain_catalog(warehouse, "run")
+    shippers.add_shipper(warehouse, 9999, "Night Post", "run")
+    for table, condition in CODE_TABLES.items():
+        assert bag(warehouse.read(table)) == bag(warehouse.read("lookups").where(condition))
+    categories = warehouse.read("categories")
+    assert {1, 3, 1001} & set(values(categories, "lookup_id")) == {1001}
+    assert missing_parents(warehouse.read("products"), PRODUCT_CATEGORY, categories).isEmpty()
+
+
+def test_customer_keys_change_once_and_unusable_pairs_are_set_aside(warehouse_of, stopped):
+    warehouse = warehouse_of(
+        trade_customers=[{"customer_id": key, "city": key} for key in "ABCDEFGH"],
+        trade_orders=[{"order_id": n, "customer_id": key} for n, key in enumerate([*"AABZ", None])],
+    )
+    refused = [
+        ("B", "A", "taken"),
+        ("C", "c", "ambiguous"),
+        ("C", "cc", "ambiguous"),
+        ("D", "x", "contested"),
+        ("E", "x", "contested"),
+        ("F", "longer", "too_long"),
+        ("G", None, "missing_key"),
+        (None, "n", "missing_key"),
+        ("Z", "a", "unknown_key"),
+    ]
+    pairs = [("A", "a"), ("A", "a"), ("H", "H"), *(row[:2] for row in refused)]
+    mapping = frame("old_key string, new_key string", pairs)
+    with stopped():
+        catalog.rekey_customers(warehouse, mapping, "run")
+    for _ in range(2):
+        catalog.rekey_customers(warehouse, mapping, "run")
+    assert bag(warehouse.read(catalog.REJECTED_KEYS).drop("run_id")) == bag(refused)
+    assert bag(warehouse.read("trade_customers"), "customer_id", "city") == bag(
+        zip("aBCDEFGH", "ABCDEFGH", strict=True)
+    )
+    assert bag(warehouse.read("trade_orders"), "order_id", "customer_id") == bag(
+        enumerate([*"aaBZ", None])
+    )
+    assert warehouse.read("trade_orders").dtypes == warehouse.read_source("trade_orders").dtypes
+
+
+def test_two_versions_are_compared_by_a_composite_key(warehouse):
+    old = [(1, 1, None, "x"), (1, 2, None, "x"), (2, 1, 5, "x"), (3, 1, 5, "x")]
+    new = [
+        (1, 1, None, "x", None),
+        (1, 2, 0, "X", None),
+        (3, 1, 5, "x", 9),
+        (4, 1, None, None, None),
+    ]
+    warehouse.commit({"t": frame("a int, b int, n int, s string", old)})
+    warehouse.commit({"t": frame("a int, b int, n int, s string, more int", new)})
+    found = versions.compare_versions(warehouse, "t", ("a", "b"), 1, 2)
+    assert bag(found) == bag(
+        [
+            (1, 2, "changed", "n,s", old[1], new[1]),
+            (2, 1, "deleted", "", old[2], None),
+            (3, 1, "changed", "more", old[3], new[2]),
+            (4, 1, "inserted", "", None, new[3]),
+        ]
+    )
+    assert versions.compare_versions(warehouse, "t", ("a", "b"), 2, 3).isEmpty()
