@@ -6,13 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(10,2)"
-# Leaves room for a raise of the largest MONEY value.
-WIDE_MONEY = "decimal(12,2)"
 
 
 def scaled_price(price: Column, factor: Column | Decimal) -> Column:
-    """The price times a decimal factor, to the cent."""
-    return (price * factor).cast(WIDE_MONEY)
+    """The price times a decimal factor, to the cent; null if that does not fit ``MONEY``."""
+    return (price * factor).try_cast(MONEY)
 
 
 def ratio_in_hundredths(total: Column, count: Column) -> Column:

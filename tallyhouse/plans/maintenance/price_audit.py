@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.numbers import MONEY, WIDE_MONEY
+from tallyhouse.functions.logic import holds
+from tallyhouse.functions.numbers import MONEY
 from tallyhouse.operators.changes import UPDATED, Clause, merge, surviving
 from tallyhouse.operators.columns import conform
 from tallyhouse.operators.groups import latest_per_key
 from tallyhouse.operators.ordering import Order, with_latest_before, with_row_number
+from tallyhouse.operators.shaping import union_all
 from tallyhouse.operators.skew import join_many_to_one
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
@@ -16,7 +18,7 @@ from tallyhouse.sources.warehouse import Warehouse
 PRICE_AUDIT = "price_audit"
 AUDIT_COLUMNS = f"""
     audit_id bigint, update_id bigint, product_id bigint, product_name string,
-    old_price {WIDE_MONEY}, new_price {WIDE_MONEY}, change_date timestamp_ntz, user_name string"""
+    old_price {MONEY}, new_price {MONEY}, change_date timestamp_ntz, user_name string"""
 ASSIGNMENT_ORDER = ("change_date", "update_id")
 
 
@@ -75,14 +77,22 @@ def apply_staged_prices(warehouse: Warehouse, updates: DataFrame) -> None:
     """Assign staged prices in the order of their staging, and audit every assignment.
 
     Prices and audit rows are published together, and a staged row that has been audited is
-    skipped, so the job can be rerun on a backlog that has grown.
+    skipped, so the job can be rerun on a backlog that has grown. A row that arrives after a newer
+    one of its product is audited with the price that preceded it, and leaves the product alone.
     """
     products = warehouse.read("products")
     pending = warehouse.unseen(price_assignments(updates).distinct(), "update_id", PRICE_AUDIT)
+    late = []
+    if PRICE_AUDIT in warehouse.tables:
+        pending, *late = _set_late_apart(
+            materialize(pending), warehouse.read(PRICE_AUDIT), products
+        )
     history = materialize(price_history(pending, products))
     warehouse.commit(
         replace={"products": with_final_prices(products, history)},
-        append={PRICE_AUDIT: audit_entries(warehouse, history, ASSIGNMENT_ORDER)},
+        append={
+            PRICE_AUDIT: audit_entries(warehouse, union_all([history, *late]), ASSIGNMENT_ORDER)
+        },
     )
 
 
@@ -90,5 +100,24 @@ def price_audit_trail(spark: SparkSession, folder: str) -> DataFrame:
     """The audit table after all staged prices have been applied to the products."""
     warehouse = Warehouse.temporary(spark, folder)
     apply_staged_prices(warehouse, warehouse.read("product_updates"))
-    prices = {name: F.col(name).cast(MONEY) for name in ("old_price", "new_price")}
-    return warehouse.read(PRICE_AUDIT).withColumns(prices)
+    return warehouse.read(PRICE_AUDIT)
+
+
+def _set_late_apart(
+    pending: DataFrame, audit: DataFrame, products: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Return the assignments that follow all audited ones, and the history of the others."""
+    position, named = F.struct(*ASSIGNMENT_ORDER), pending.select("product_id").distinct()
+    staged = audit.where(F.col("update_id").isNotNull())
+    audited = materialize(join_many_to_one(staged, named, "product_id", "left_semi"))
+    bounds = audited.groupBy("product_id").agg(
+        F.max(position).alias("latest"), F.min_by("old_price", "audit_id").alias("unit_price")
+    )
+    placed = join_many_to_one(pending, bounds, "product_id", "left")
+    placed = materialize(
+        placed.select(*pending.columns, holds(position < F.col("latest")).alias("late"))
+    )
+    late = placed.where("late").drop("late")
+    opening = bounds.join(products.select("product_id", "product_name"), "product_id")
+    history = price_history(late.union(audited.select(late.columns)), opening)
+    return placed.where("not late").drop("late"), history.join(late, "update_id", "left_semi")

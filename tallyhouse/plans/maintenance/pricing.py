@@ -1,6 +1,6 @@
 """Price changes: through a view, under a cap, by stock level and from staged rows.
 
-A raise can outgrow ``decimal(10,2)``, so the jobs that compute prices store ``decimal(12,2)``.
+Prices are stored as ``decimal(10,2)``. A change that makes any price outgrow this is refused whole.
 """
 
 from decimal import Decimal
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintViolation
-from tallyhouse.functions.numbers import MONEY, WIDE_MONEY, scaled_price
+from tallyhouse.functions.numbers import MONEY, scaled_price
 from tallyhouse.functions.text import notice
 from tallyhouse.operators.changes import UPDATED, update, was
 from tallyhouse.operators.shaping import union_labelled
@@ -36,8 +36,10 @@ def raise_scarce_prices(warehouse: Warehouse, run_id: str, factor: Decimal = RAI
     """Raise the price of scarce products through the session's view ``active_products``."""
     step = Step(warehouse, f"raise_scarce_prices/{run_id}")
     if not step.done:
-        changed = ACTIVE_PRODUCTS.update(_products(warehouse), _price_times(factor), _is_scarce())
-        step.commit({"products": changed})
+        with step.refusing("products"):
+            products = warehouse.read("products")
+            assignment = _price_times(products, factor, _is_scarce() & _is_active())
+            step.commit({"products": ACTIVE_PRODUCTS.update(products, assignment, _is_scarce())})
     ACTIVE_PRODUCTS.register(warehouse.read("products"))
     return step
 
@@ -52,17 +54,15 @@ def raise_category_prices(
     """Raise all prices of a category, or none if one of them would then exceed the cap."""
     step = Step(warehouse, f"raise_category_prices/{category_id}/{run_id}")
     if not step.done:
-        try:
+        with step.refusing("products"):
+            products, where = warehouse.read("products"), F.col("category_id") == category_id
             changed = update(
-                _products(warehouse),
-                _price_times(factor),
-                where=F.col("category_id") == category_id,
+                products,
+                _price_times(products, factor, where),
+                where,
                 check=None if price_cap is None else F.col("unit_price") <= price_cap,
                 remember=["unit_price"],
             )
-        except ConstraintViolation as violation:
-            step.refuse(violation, "products")
-        else:
             step.commit({"products": changed})
     return step
 
@@ -71,20 +71,21 @@ def reprice_products(warehouse: Warehouse, factor: Column, where: Column, run_id
     """Multiply the price of the matching products, and record each of them in the audit table."""
     step = Step(warehouse, f"reprice_products/{run_id}")
     if not step.done:
-        products, assignment = _products(warehouse), _price_times(factor)
-        repriced = update(products, assignment, where, remember=["unit_price"])
-        changed = step.stage("products", repriced)
-        changes = _price_changes(changed.read(warehouse.spark))
-        entries = audit_entries(warehouse, changes, order=["product_id"])
-        step.commit({"products": changed}, append={PRICE_AUDIT: entries})
+        with step.refusing("products"):
+            products = warehouse.read("products")
+            assignment = _price_times(products, factor, where)
+            repriced = update(products, assignment, where, remember=["unit_price"])
+            changed = step.stage("products", repriced)
+            changes = _old_and_new_prices(changed.read(warehouse.spark).where(was(UPDATED)))
+            entries = audit_entries(warehouse, changes, order=["product_id"])
+            step.commit({"products": changed}, append={PRICE_AUDIT: entries})
     return step
 
 
 def reprice_active_products(warehouse: Warehouse, run_id: str) -> Step:
     """Raise the price of active products that are scarce, and mark down all other active ones."""
     factor = F.when(_is_scarce(), RAISE).otherwise(MARKDOWN)
-    active = F.expr(ACTIVE_PRODUCTS.condition)
-    return reprice_products(warehouse, factor, active, f"by_stock/{run_id}")
+    return reprice_products(warehouse, factor, _is_active(), f"by_stock/{run_id}")
 
 
 def reprice_through_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,17 +101,12 @@ def guarded_price_raise(
 
     def attempt(cap: int, warehouse: Warehouse) -> DataFrame:
         step = raise_category_prices(warehouse, category_id, TRIAL, price_cap=Decimal(cap))
-        committed = step.refusal is None
-        old_price = F.col("old_unit_price" if committed else "unit_price")
-        return (
-            step.changed("products")
-            .where(F.col("category_id") == category_id)
-            .select(
-                "product_id",
-                old_price.cast(MONEY).alias("old_price"),
-                F.col("unit_price").cast(WIDE_MONEY).alias("final_price"),
-                F.lit(committed).alias("committed"),
-            )
+        products = step.changed("products").where(F.col("category_id") == category_id)
+        return _old_and_new_prices(products).select(
+            "product_id",
+            "old_price",
+            F.col("new_price").alias("final_price"),
+            F.lit(step.refusal is None).alias("committed"),
         )
 
     trials = {cap: Warehouse.temporary(spark, folder) for cap in caps}
@@ -120,30 +116,30 @@ def guarded_price_raise(
 def reprice_by_stock(spark: SparkSession, folder: str) -> DataFrame:
     """The old and new price of every active product after repricing by stock level."""
     step = reprice_active_products(Warehouse.temporary(spark, folder), TRIAL)
-    return _price_changes(step.changed("products")).withColumns(
-        {
-            "old_price": F.col("old_price").cast(MONEY),
-            "notice": notice(REPRICE_NOTICE, "product_name", "old_price", "new_price"),
-        }
-    )
-
-
-def _products(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read("products").withColumn("unit_price", F.col("unit_price").cast(WIDE_MONEY))
+    prices = _old_and_new_prices(step.changed("products").where(_is_active()))
+    message = notice(REPRICE_NOTICE, "product_name", "old_price", "new_price")
+    return prices.withColumn("notice", F.when(F.lit(step.refusal is None), message))
 
 
 def _is_scarce() -> Column:
     return F.col("units_in_stock") < SCARCE_BELOW
 
 
-def _price_times(factor: Column | Decimal) -> dict[str, Column]:
-    return {"unit_price": scaled_price(F.col("unit_price"), factor)}
+def _is_active() -> Column:
+    return F.expr(ACTIVE_PRODUCTS.condition)
+
+
+def _price_times(products: DataFrame, factor: Column | Decimal, where: Column) -> dict[str, Column]:
+    """Return the assignment of the new prices, or raise ``ConstraintViolation`` if one misfits."""
+    price = F.col("unit_price")
+    scaled = scaled_price(price, factor)
+    if not products.where(where & (price * factor).isNotNull() & scaled.isNull()).isEmpty():
+        raise ConstraintViolation(f"a new unit_price does not fit {MONEY}")
+    return {"unit_price": scaled}
 
 
-def _price_changes(changed: DataFrame) -> DataFrame:
-    return changed.where(was(UPDATED)).select(
-        "product_id",
-        "product_name",
-        F.col("old_unit_price").alias("old_price"),
-        F.col("unit_price").alias("new_price"),
-    )
+def _old_and_new_prices(changed: DataFrame) -> DataFrame:
+    """After a refusal no former price is recorded, as it is still the current one."""
+    former = "old_unit_price" if "old_unit_price" in changed.columns else "unit_price"
+    prices = changed.select("product_id", "product_name", former, "unit_price")
+    return prices.toDF("product_id", "product_name", "old_price", "new_price")

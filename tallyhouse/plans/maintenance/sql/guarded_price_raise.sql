@@ -8,5 +8,5 @@ checked AS (
     FROM attempts
 )
 SELECT price_cap, product_id, old_price,
-       CAST(if("committed", raised, old_price) AS DECIMAL(12, 2)) AS final_price, "committed"
+       CAST(if("committed", raised, old_price) AS DECIMAL(10, 2)) AS final_price, "committed"
 FROM checked
