@@ -1,21 +1,18 @@
 """Keeping the product table and its price history current from a stream of staged rows."""
 
-import math
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.numbers import MONEY, WIDE_MONEY
-from tallyhouse.operators.changes import INSERTED, UPDATED, Clause, merge, surviving
+from tallyhouse.functions.numbers import MONEY
 from tallyhouse.operators.columns import conform
-from tallyhouse.operators.groups import latest_per_key
 from tallyhouse.operators.skew import join_many_to_one
 from tallyhouse.plans.maintenance.price_audit import (
+    ASSIGNMENT_ORDER,
     price_assignments,
     price_history,
-    with_final_prices,
 )
 from tallyhouse.plans.maintenance.staged_products import (
     REJECTED_UPDATES,
@@ -27,54 +24,61 @@ from tallyhouse.sources.exports import stream_export
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.table_files import TableFiles
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.journal import Journal
 from tallyhouse.streaming.sink import BatchChanges, start_stream
 
-LIVE_PRODUCTS, LIVE_PRICE_AUDIT = "live_products", "live_price_audit"
+LIVE_PRICE_AUDIT = "live_price_audit"
 LIVE_PRICE_AUDIT_COLUMNS = f"""
-    update_id bigint, product_id bigint, product_name string, old_price {WIDE_MONEY},
+    update_id bigint, product_id bigint, product_name string, old_price {MONEY},
     new_price {MONEY}, change_date timestamp_ntz"""
-PRODUCTS_PER_BUCKET = 2_000_000
-MONTHLY = "yyyyMM"
+DAILY = "yyyyMMdd"
+
+LIVE_PRODUCTS = Journal("live_products", "product_id", UPDATE_ORDER, STAGED_COLUMNS)
+LATEST_PRICES = Journal("latest_prices", "product_id", ASSIGNMENT_ORDER, ("new_price",))
 
 
 def start_product_upsert(
-    warehouse: Warehouse,
-    updates: DataFrame,
-    every: str | None = None,
-    products_per_bucket: int = PRODUCTS_PER_BUCKET,
+    warehouse: Warehouse, updates: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``live_products``, a copy of the products, at each product's latest staged row.
+    """Keep a copy of the products, which ``live_products`` reads, at their latest staged rows.
 
     Every product carries the ``staged_at`` and ``update_id`` it was last set from, so a late or
-    repeated row cannot undo a newer one. The table is stored in buckets by product, and a batch
-    rewrites only those that it touches.
+    repeated row cannot undo a newer one. A batch appends its winners, and the copy is rewritten
+    only once enough of them have gathered.
     """
-    mark = f"{LIVE_PRODUCTS}/buckets"
-    if mark not in warehouse.marks:
-        products = warehouse.read("products")
-        buckets = max(1, math.ceil(products.count() / products_per_bucket))
+    if LIVE_PRODUCTS.settled not in warehouse.tables:
         stamps = {name: F.lit(None).cast(updates.schema[name].dataType) for name in UPDATE_ORDER}
-        copy = _stage_in_buckets(warehouse, products.withColumns(stamps), buckets)
-        warehouse.commit(replace={LIVE_PRODUCTS: copy}, marks={mark: buckets})
-    apply_batch = partial(_upsert_batch, buckets=warehouse.marks[mark])
-    return start_stream(warehouse, "product_upsert", updates, apply_batch, every)
+        copy, nothing = warehouse.read("products").withColumns(stamps), TableFiles.empty(
+            updates.schema
+        )
+        warehouse.commit(replace={LIVE_PRODUCTS.settled: copy, LIVE_PRODUCTS.recent: nothing})
+    return start_stream(warehouse, "product_upsert", updates, _upsert_batch, every)
+
+
+def live_products(warehouse: Warehouse) -> DataFrame:
+    """The products as the upsert stream has left them after its latest batch."""
+    products = LIVE_PRODUCTS.read(warehouse)
+    return products.drop("staged_at").withColumnRenamed("update_id", "last_update_id")
 
 
 def start_price_audit(
-    warehouse: Warehouse, updates: DataFrame, every: str | None = None, period: str = MONTHLY
+    warehouse: Warehouse, updates: DataFrame, every: str | None = None, period: str = DAILY
 ) -> StreamingQuery:
     """Keep ``live_price_audit`` at one row per price assignment, with the price it replaces.
 
     A late assignment takes its place in the order of staging, and its successor is corrected.
-    The table is stored by ``period``, a sortable date pattern that is fixed by the first run, and
-    a batch rewrites only the periods from its earliest assignment on.
+    The table is stored by ``period``, a sortable date pattern that is fixed by the first run. A
+    batch reads and rewrites only the periods from its earliest assignment on, because each
+    product's latest price is kept beside the table.
     """
-    mark = f"{LIVE_PRICE_AUDIT}/period"
+    mark, assignments = f"{LIVE_PRICE_AUDIT}/period", price_assignments(updates)
     if mark not in warehouse.marks:
-        empty = TableFiles.empty(LIVE_PRICE_AUDIT_COLUMNS)
-        warehouse.commit(replace={LIVE_PRICE_AUDIT: empty}, marks={mark: period})
+        prices = dict.fromkeys((LATEST_PRICES.settled, LATEST_PRICES.recent), assignments.schema)
+        tables = {LIVE_PRICE_AUDIT: LIVE_PRICE_AUDIT_COLUMNS, **prices}
+        empty = {table: TableFiles.empty(columns) for table, columns in tables.items()}
+        warehouse.commit(replace=empty, marks={mark: period})
     apply_batch = partial(_audit_batch, pattern=warehouse.marks[mark])
-    return start_stream(warehouse, "price_audit", price_assignments(updates), apply_batch, every)
+    return start_stream(warehouse, "price_audit", assignments, apply_batch, every)
 
 
 def stream_product_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,46 +86,20 @@ def stream_product_upsert(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark, folder)
     updates = stream_export(spark, folder, "product_updates")
     start_product_upsert(warehouse, updates).awaitTermination()
-    products = warehouse.newest().read(LIVE_PRODUCTS)
-    return products.drop("staged_at").withColumnRenamed("update_id", "last_update_id")
+    return live_products(warehouse.newest())
 
 
 def stream_price_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The price audit table after the staged rows have been streamed into it."""
     warehouse = Warehouse.temporary(spark, folder)
     start_price_audit(warehouse, stream_export(spark, folder, "product_updates")).awaitTermination()
-    audit = warehouse.newest().read(LIVE_PRICE_AUDIT)
-    return audit.withColumn("old_price", F.col("old_price").cast(MONEY))
-
+    return warehouse.newest().read(LIVE_PRICE_AUDIT)
 
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("product_id"), F.lit(buckets))
 
-
-def _stage_in_buckets(warehouse: Warehouse, products: DataFrame, buckets: int) -> TableFiles:
-    return warehouse.stage(LIVE_PRODUCTS, products, _bucket(buckets), cluster=buckets > 1)
-
-
-def _upsert_batch(warehouse: Warehouse, batch: DataFrame, buckets: int) -> BatchChanges:
+def _upsert_batch(warehouse: Warehouse, batch: DataFrame) -> BatchChanges:
     keyed = batch.where(F.col("product_id").isNotNull())
-    latest = materialize(latest_per_key(keyed, "product_id", UPDATE_ORDER))
-    touched = latest.agg(F.collect_set(_bucket(buckets).cast("string"))).first()[0]
-    stored = warehouse.tables[LIVE_PRODUCTS]
-
-    def position(side: str) -> Column:
-        return F.struct(*(f"{side}.{name}" for name in UPDATE_ORDER))
-
-    clauses = [
-        Clause(UPDATED, position("source") > position("target"), STAGED_COLUMNS + UPDATE_ORDER),
-        Clause(INSERTED),
-    ]
-    merged = merge(stored.only(*touched).read(warehouse.spark), latest, ["product_id"], clauses)
-    rewritten = _stage_in_buckets(warehouse, surviving(merged), buckets)
     refused = warehouse.unseen(keyless_updates(batch), "update_id", REJECTED_UPDATES)
-    return BatchChanges(
-        replace={LIVE_PRODUCTS: stored.without(*touched).followed_by(rewritten)},
-        append={REJECTED_UPDATES: refused},
-    )
+    return BatchChanges(LIVE_PRODUCTS.extended(warehouse, keyed), {REJECTED_UPDATES: refused})
 
 
 def _audit_batch(warehouse: Warehouse, batch: DataFrame, pattern: str) -> BatchChanges:
@@ -131,27 +109,39 @@ def _audit_batch(warehouse: Warehouse, batch: DataFrame, pattern: str) -> BatchC
         return BatchChanges()
     stored = warehouse.tables[LIVE_PRICE_AUDIT]
     reopened = [part for part in stored.parts if part >= earliest]
-    closed, products = stored.without(*reopened), warehouse.read("products")
     if stored.folders:
-        older, recent = (files.read(warehouse.spark) for files in (closed, stored.only(*reopened)))
-        history = _revised_history(older, recent, batch, products)
+        history = _revised_history(warehouse, stored.only(*reopened).read(warehouse.spark), batch)
     else:
-        history = price_history(batch, products)
+        history = price_history(batch, warehouse.read("products"))
     history = conform(history, stored.schema)
     rewritten = warehouse.stage(LIVE_PRICE_AUDIT, history, period, cluster=True)
-    return BatchChanges(replace={LIVE_PRICE_AUDIT: closed.followed_by(rewritten)})
+    audit = stored.without(*reopened).followed_by(rewritten)
+    return BatchChanges({LIVE_PRICE_AUDIT: audit, **LATEST_PRICES.extended(warehouse, batch)})
 
 
-def _revised_history(
-    older: DataFrame, recent: DataFrame, batch: DataFrame, products: DataFrame
-) -> DataFrame:
-    """Work a batch into the recent audit rows, recomputing only the products that it names."""
+def _revised_history(warehouse: Warehouse, reopened: DataFrame, batch: DataFrame) -> DataFrame:
+    """Work a batch into the reopened audit rows, recomputing only the products that it names.
+
+    A product enters these periods at the old price of its first row in them. Without such a row it
+    does so at its latest price, or else at that in the product table.
+    """
     touched = materialize(batch.select("product_id").distinct())
 
     def of_touched(rows: DataFrame) -> DataFrame:
         return join_many_to_one(rows, touched, "product_id", "left_semi")
 
-    opening = with_final_prices(of_touched(products), of_touched(older))
-    assignments = of_touched(recent).select(batch.columns).union(batch)
-    untouched = join_many_to_one(recent, touched, "product_id", "left_anti")
+    def known(price: str) -> Column:
+        return F.struct(F.col(price).alias("price"))
+
+    audited = materialize(of_touched(reopened))
+    entering = F.min_by(known("old_price"), F.struct(*ASSIGNMENT_ORDER)).alias("entering")
+    latest = of_touched(LATEST_PRICES.read(warehouse)).withColumn("latest", known("new_price"))
+    opening = (
+        of_touched(warehouse.read("products"))
+        .join(audited.groupBy("product_id").agg(entering), "product_id", "left")
+        .join(latest, "product_id", "left")
+        .withColumn("unit_price", F.coalesce("entering", "latest", known("unit_price"))["price"])
+    )
+    untouched = join_many_to_one(reopened, touched, "product_id", "left_anti")
+    assignments = audited.select(batch.columns).union(batch)
     return untouched.unionByName(price_history(assignments, opening))

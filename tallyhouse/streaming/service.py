@@ -1,6 +1,7 @@
 """Validating the dietician service's records and responses as they arrive."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tallyhouse.plans.service.protocol import DIETICIAN_REQUIRED, is_record, is_
 from tallyhouse.plans.steps import rejected
 from tallyhouse.sources.exports import stream_export
 from tallyhouse.sources.record_files import HEADER_COLUMNS
-from tallyhouse.sources.table_files import MATCHING, OTHERS
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.sink import BatchChanges, start_stream
 
@@ -33,6 +34,9 @@ STATUS_CHECK_TABLES = {
     WAITING_CALLS: _CALL_COLUMNS,
     EXPECTED_CODES: "record_id bigint, expected_code int",
 }
+RECORDS_PER_RANGE = 1_000_000
+# Ranges that lie this many apart share a folder, which bounds the folders that one batch writes.
+MAX_RANGES = 4096
 
 
 def start_intake_validation(
@@ -51,21 +55,31 @@ def start_intake_validation(
 
 
 def start_patient_status_check(
-    warehouse: Warehouse, calls: DataFrame, records: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    calls: DataFrame,
+    records: DataFrame,
+    every: str | None = None,
+    records_per_range: int = RECORDS_PER_RANGE,
 ) -> StreamingQuery:
     """Append a verdict on each patient creation once both the call and its record have arrived.
 
     Calls wait in a stored table for as long as their record takes. Unlike the state of a
-    stream-to-stream join, a table puts no record's calls onto a single executor.
+    stream-to-stream join, a table puts no record's calls onto a single executor. Records and
+    waiting calls are stored by ranges of record ids, whose size is fixed by the first run. A batch
+    reads only the ranges that it names, and rewrites waiting calls only where it brings a record.
     """
+    mark = f"{EXPECTED_CODES}/records_per_range"
     warehouse.create_missing(STATUS_CHECK_TABLES)
+    if mark not in warehouse.marks:
+        warehouse.commit(marks={mark: records_per_range})
     columns = {table: warehouse.tables[table].schema.names for table in STATUS_CHECK_TABLES}
     sides = {
         "call": calls.where(is_request("create_patient")).select(columns[WAITING_CALLS]),
         "record": patient_expectations(records).select(columns[EXPECTED_CODES]),
     }
     arrivals = union_labelled("side", sides)
-    return start_stream(warehouse, "patient_status_check", arrivals, _match_batch, every)
+    apply_batch = partial(_match_batch, range_size=warehouse.marks[mark])
+    return start_stream(warehouse, "patient_status_check", arrivals, apply_batch, every)
 
 
 def stream_intake_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,23 +128,35 @@ def _validate_batch(warehouse: Warehouse, batch: DataFrame) -> BatchChanges:
     return BatchChanges(replace={DAILY_INTAKE: totals}, append=staged)
 
 
-def _match_batch(warehouse: Warehouse, batch: DataFrame) -> BatchChanges:
-    waiting, known = warehouse.read(WAITING_CALLS), warehouse.read(EXPECTED_CODES)
-    new_calls = batch.where(F.col("side") == "call").select(waiting.columns)
-    new_records = batch.where(F.col("side") == "record").select(known.columns).distinct()
-    new_codes = warehouse.stage(
-        EXPECTED_CODES, warehouse.unseen(new_records, "record_id", EXPECTED_CODES)
-    )
+def _match_batch(warehouse: Warehouse, batch: DataFrame, range_size: int) -> BatchChanges:
+    spark, is_call = warehouse.spark, F.col("side") == "call"
+    waiting, codes = warehouse.tables[WAITING_CALLS], warehouse.tables[EXPECTED_CODES]
+    id_range = F.expr(f"cast(pmod(record_id div {range_size}, {MAX_RANGES}) as string)")
+    named, supplied = batch.agg(
+        F.collect_set(id_range), F.collect_set(F.when(~is_call, id_range))
+    ).first()
+
+    known = codes.only(*named).read(spark)
+    records = batch.where(~is_call).select(known.columns).distinct()
+    fresh = records.join(known, "record_id", "left_anti")
+    new_codes = warehouse.stage(EXPECTED_CODES, fresh, id_range, cluster=len(supplied) > 1)
+    expected = known.unionByName(new_codes.read(spark)).withColumn("matched", F.lit(True))
 
-    # A waiting call has no stored record, so only the new calls need looking up in all of them.
-    needed = known.join(new_calls.select("record_id").distinct(), "record_id", "left_semi")
-    codes = needed.unionByName(new_codes.read(warehouse.spark)).withColumn("matched", F.lit(True))
-    calls = waiting.unionByName(warehouse.unseen(new_calls, "call_id", STATUS_VERDICTS)).distinct()
+    woken = waiting.only(*supplied).read(spark)
+    new_calls = warehouse.unseen(
+        batch.where(is_call).select(woken.columns), "call_id", STATUS_VERDICTS
+    )
+    calls = woken.unionByName(new_calls).distinct()
     status_ok = holds(F.col("status") == F.col("expected_code"))
-    judged = join_many_to_one(calls, codes, "record_id", "left").withColumn("status_ok", status_ok)
-    files = warehouse.stage(STATUS_VERDICTS, judged, F.col("matched").isNotNull())
-    verdicts = files.only(MATCHING).select(*waiting.columns, "expected_code", "status_ok")
+    judged = materialize(join_many_to_one(calls, expected, "record_id", "left"))
+    verdicts = judged.where("matched").select(
+        *woken.columns, "expected_code", status_ok.alias("status_ok")
+    )
+    asleep = waiting.without(*supplied)
+    unmatched = judged.where("matched is null").select(woken.columns)
+    unmatched = unmatched.join(asleep.only(*named).read(spark), "call_id", "left_anti")
+    still_waiting = warehouse.stage(WAITING_CALLS, unmatched, id_range, cluster=len(named) > 1)
     return BatchChanges(
-        replace={WAITING_CALLS: files.only(OTHERS).select(*waiting.columns)},
+        replace={WAITING_CALLS: asleep.followed_by(still_waiting)},
         append={STATUS_VERDICTS: verdicts, EXPECTED_CODES: new_codes},
     )

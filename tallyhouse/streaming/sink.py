@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.errors import CommitConflict
@@ -45,7 +46,9 @@ def start_stream(
             return
         with scratch_scope(current.spark):
             changes = apply_batch(current, batch)
-            current.commit(changes.replace, changes.append, marks={mark: batch_id})
+            # Rows that are filed under a part leave no folder if there are none.
+            added = {t: current.stage(t, rows, F.lit("new")) for t, rows in changes.append.items()}
+            current.commit(changes.replace, added, marks={mark: batch_id})
 
     checkpoint = f"{warehouse.folder}/_streams/{name}"
     if mark in warehouse.marks and not filesystem.exists(warehouse.spark, checkpoint):

@@ -15,10 +15,11 @@ from tallyhouse.plans.service.intake import DIETICIANS, load_dieticians
 from tallyhouse.plans.steps import rejected
 from tallyhouse.registry import equivalent_sql
 from tallyhouse.sources.exports import stream_export
+from tallyhouse.sources.table_files import TableFiles
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming import freight, products, service
+from tallyhouse.streaming import freight, journal, products, service
 from tests.awkward_tables import awkward_tables
-from tests.support import Stopped, add_file, bag, duckdb_rows, staged, values
+from tests.support import Stopped, add_file, bag, duckdb_rows, input_frame, staged, values
 
 TABLES = awkward_tables(seed=6)
 
@@ -63,11 +64,12 @@ def expected(query, warehouse):
     return bag(duckdb_rows(equivalent_sql(query), warehouse.source))
 
 
-def test_product_upsert(consume):
-    start = partial(products.start_product_upsert, products_per_bucket=15)
-    done = consume(start, "product_updates")
-    table = done.read(products.LIVE_PRODUCTS).drop("staged_at")
-    assert bag(table) == expected(products.stream_product_upsert, done)
+@pytest.mark.parametrize("fold_share", [0, 1, 99], ids=["always", "sometimes", "never"])
+def test_product_upsert(consume, monkeypatch, fold_share):
+    monkeypatch.setattr(journal, "FOLD_SHARE", fold_share)
+    monkeypatch.setattr(journal, "MAX_RECENT_FOLDERS", 2)
+    done = consume(products.start_product_upsert, "product_updates")
+    assert bag(products.live_products(done)) == expected(products.stream_product_upsert, done)
     keyless = {row["update_id"] for row in TABLES["product_updates"] if row["product_id"] is None}
     assert keyless and values(done.read(REJECTED_UPDATES), "update_id") == sorted(keyless)
 
@@ -94,7 +96,8 @@ def test_daily_counts_include_records_that_were_loaded_from_files(spark, target)
 
 
 def test_patient_status_check(consume):
-    done = consume(service.start_patient_status_check, "api_calls", "intake_records")
+    start = partial(service.start_patient_status_check, records_per_range=3)
+    done = consume(start, "api_calls", "intake_records")
     verdicts, waiting = done.read(service.STATUS_VERDICTS), done.read(service.WAITING_CALLS)
     assert bag(verdicts) == expected(service.stream_patient_status_check, done)
     calls = {r["call_id"] for r in TABLES["api_calls"] if r["request_name"] == "create_patient"}
@@ -120,14 +123,61 @@ def deliver(spark, target, tmp_path):
     return run
 
 
-def test_an_upsert_rewrites_only_the_buckets_that_it_touches(deliver):
-    start = partial(products.start_product_upsert, products_per_bucket=10)
-    before = deliver(start, products.LIVE_PRODUCTS, [staged(1, None)])
-    after = deliver(start, products.LIVE_PRODUCTS, [staged(2, 7)])
-    assert (len(before), len(before & after)) == (5, 4)
-
-
-def test_a_late_price_corrects_its_successor_and_leaves_older_months_alone(deliver, target):
+@pytest.fixture
+def opened(monkeypatch) -> set[str]:
+    """Gathers the folders of every stored table that is read."""
+    folders, read = set(), TableFiles.read
+    monkeypatch.setattr(
+        TableFiles, "read", lambda files, s: folders.update(files.folders) or read(files, s)
+    )
+    return folders
+
+
+def test_an_ordinary_upsert_appends_and_only_many_rewrite_the_table(deliver, target):
+    target.commit({"products": input_frame("products", [{"product_id": n} for n in range(1000)])})
+    upsert = partial(deliver, products.start_product_upsert, products.LIVE_PRODUCTS.settled)
+    first, second, third = (upsert([staged(n, n) for n in range(k, 1000, 10)]) for k in range(3))
+    assert first == second != third
+    done = target.newest()
+    assert done.tables[products.LIVE_PRODUCTS.recent].folders == ()
+    assert done.tables[REJECTED_UPDATES].folders == ()
+    assert products.live_products(done).where("last_update_id = product_id").count() == 300
+
+
+def test_an_ordinary_audit_batch_neither_reads_nor_rewrites_earlier_days(deliver, target, opened):
+    ids = sorted(row["product_id"] for row in TABLES["products"])
+    audit = partial(deliver, products.start_price_audit, products.LIVE_PRICE_AUDIT)
+    rows = [
+        [staged(100 * day + n, key, hour=24 * day) for n, key in enumerate(ids)] for day in range(4)
+    ]
+    history = audit(rows[0] + rows[1] + rows[2])
+    opened.clear()
+    assert len(history) == 3 and history < audit(rows[3]) and not history & opened
+    newest = target.newest().read(products.LIVE_PRICE_AUDIT).where("update_id >= 300")
+    assert newest.where("old_price = new_price - 100").count() == len(ids)
+
+
+def test_a_status_batch_touches_only_the_ranges_that_it_names(spark, target, tmp_path, opened):
+    def arrive(ids: range) -> set[str]:
+        calls = [{"call_id": n, "record_id": n, "request_name": "create_patient"} for n in ids]
+        add_file(tmp_path, "api_calls", calls)
+        add_file(
+            tmp_path,
+            "intake_records",
+            [{"record_id": n, "record_type": "patient"} for n in ids[::2]],
+        )
+        streams = (stream_export(spark, str(tmp_path), t) for t in ("api_calls", "intake_records"))
+        service.start_patient_status_check(target.newest(), *streams, None, 100).awaitTermination()
+        tables = target.newest().tables
+        return {*tables[service.WAITING_CALLS].folders, *tables[service.EXPECTED_CODES].folders}
+
+    earlier = arrive(range(300))
+    opened.clear()
+    assert len(earlier) == 6 and earlier < arrive(range(300, 400)) and not earlier & opened
+    assert target.newest().read(service.STATUS_VERDICTS).count() == 200
+
+
+def test_a_late_price_corrects_its_successor_and_leaves_older_days_alone(deliver, target):
     month = 31 * 24
     audit = partial(deliver, products.start_price_audit, products.LIVE_PRICE_AUDIT)
     before = audit([staged(1, 7, hour=0), staged(3, 7, hour=2 * month)])
