@@ -18,7 +18,9 @@ PASSAGES = MatchRule()
 BLOCK_CHARS = 2_000_000
 
 
-def with_contamination(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = PASSAGES) -> DataFrame:
+def with_contamination(
+    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = PASSAGES
+) -> DataFrame:
     """Add ``contaminated``, the ascending ``item_ids`` found, and the ``fewest_edits`` of a match.
 
     Case, punctuation and white space do not matter. Null texts, in either table, match nothing.
@@ -36,15 +38,22 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, rule: MatchRule =
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = PASSAGES) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = PASSAGES
+) -> DataFrame:
     """Keep the rows that ``with_contamination`` finds clean."""
     found = find_matches(docs, benchmark, rule).select("id", "tag").distinct()
-    return unpacked(packed(docs, *identity()).join(found.hint("shuffle_hash"), ["id", "tag"], "anti"))
+    return unpacked(
+        packed(docs, *identity()).join(found.hint("shuffle_hash"), ["id", "tag"], "anti")
+    )
 
 
 @settled
 def find_matches(
-    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = PASSAGES, block_chars: int = BLOCK_CHARS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: MatchRule = PASSAGES,
+    block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """Return the identity of a document, an ``item_id`` that it holds, and the fewest ``edits``.
 
@@ -59,7 +68,9 @@ def find_matches(
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         ids, item_texts = (column.combine_chunks() for column in rows.columns)
         index = broadcast(docs.sparkSession, (ids, ItemIndex(item_texts, rule)))
-        matches = texts.mapInArrow(partial(_search, index), "id long, tag int, item_id long, edits long")
+        matches = texts.mapInArrow(
+            partial(_search, index), "id long, tag int, item_id long, edits long"
+        )
         found.append(materialize(matches))
         index.destroy()
     return reduce(lambda some, more: some.union(more), found)

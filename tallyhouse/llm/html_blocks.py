@@ -15,7 +15,9 @@ LAYOUT_TAGS = frozenset(
     "article aside body center dialog div fieldset footer form header html main menu nav section "
     "td th".split()
 )
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 # Elements whose content is not markup, and others whose content is not text for the reader.
 _RAW_TAGS = frozenset("iframe noembed noframes noscript script style textarea title".split())
 _SILENT_TAGS = frozenset("audio button canvas label object select svg template video".split())

@@ -50,10 +50,10 @@ _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add the ``text`` of the article in each row's ``html``, and ``n_chars``, its code points.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are left
-    out. Character references are decoded, white space inside a block becomes one space, and blocks
-    are joined by an empty line. A null page, or one without an article, gives an empty text. Each
-    row is handled by itself, and the new columns replace any of the same name.
+    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are
+    left out. Character references are decoded, white space inside a block becomes one space, and
+    blocks are joined by an empty line. A null page, or one without an article, gives an empty text.
+    Each row is handled by itself, and the new columns replace any of the same name.
     """
 
     @F.arrow_udf("string")
@@ -174,7 +174,9 @@ def _tag_paths(page: Page) -> dict[Element, _Path]:
         if (above, step) not in known:
             names = _chrome_names(element)
             is_page = tag == "body" or "main" in landmarks[element]
-            is_page |= bool(landmarks[element]) and blocks[element] > 2 and size[element] > size[root] / 2
+            is_page |= bool(
+                landmarks[element]
+            ) and blocks[element] > 2 and size[element] > size[root] / 2
             in_main = above.in_main or "main" in (tag, element.attributes.get("role"))
             is_title = names == _HEADER_WORDS and (above.in_article or in_main)
             path = known[above, step] = _Path(

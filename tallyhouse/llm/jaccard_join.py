@@ -109,7 +109,9 @@ def _profile(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(shared.groupBy("id", "size", "tag", "hub").agg(F.count("*").alias("tokens")))
 
 
-def _common_tokens(texts: DataFrame, similarity: Similarity) -> tuple[arrays.HashLookup, np.ndarray]:
+def _common_tokens(
+    texts: DataFrame, similarity: Similarity
+) -> tuple[arrays.HashLookup, np.ndarray]:
     """Return the common tokens, rarest first, and their hubs, which thus need no shuffle."""
 
     def list_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +175,9 @@ def _candidate_sets(
             }
             yield pa.record_batch({n: rows[n] for n in ("digest", "id", "hubs")} | described)
 
-    first = suspects.groupBy("digest").agg(F.min_by(F.struct("id", "hubs", "text"), "id").alias("of"))
+    first = suspects.groupBy("digest").agg(
+        F.min_by(F.struct("id", "hubs", "text"), "id").alias("of")
+    )
     sets = first.select("digest", "of.*").mapInArrow(
         describe,
         "digest binary, id long, hubs array<long>, size long, tokens binary, "
@@ -228,7 +232,7 @@ def _block_pairs(members: DataFrame) -> DataFrame:
 
 
 def _traverse(tiles: DataFrame, similarity: Similarity, likeliest_only: bool = False) -> DataFrame:
-    """Return the pairs, ``id`` and a smaller ``other``, that the signature trees cannot rule out."""
+    """Return the pairs, ``id`` and a smaller ``other``, that the trees cannot rule out."""
 
     def join_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "tile", "signature"):

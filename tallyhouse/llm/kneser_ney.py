@@ -94,7 +94,8 @@ def train_models(labelled: DataFrame) -> ClassModels:
         words = materialize(bigrams.groupBy("word").agg(*kinds))
         stems = words.groupBy(F.shiftright("word", 32).alias("stem"))
         tokens, continuations = (
-            np.array([total or 0 for total in table.agg(*sums).first()]) for table in (bigrams, words)
+            np.array([total or 0 for total in table.agg(*sums).first()])
+            for table in (bigrams, words)
         )
         return _estimate(
             _frequent(bigrams, tokens),
@@ -187,5 +188,7 @@ def _divide(counts: np.ndarray, surroundings: np.ndarray, inherited: np.ndarray)
     lift = own / inherited
     independent = np.choose(lift.argmax(axis=0), surroundings / np.maximum(counts, 1))
     evidence = independent * (counts * np.log(np.maximum(observed / inherited, 1e-12))).sum(axis=0)
-    is_telling = (evidence >= MIN_EVIDENCE) & (lift.max(axis=0) >= MIN_ODDS_RATIO * lift.min(axis=0))
+    is_telling = (evidence >= MIN_EVIDENCE) & (
+        lift.max(axis=0) >= MIN_ODDS_RATIO * lift.min(axis=0)
+    )
     return np.where(is_telling, own, inherited)

@@ -24,7 +24,7 @@ def usable_labels(labels: DataFrame, column: str) -> DataFrame:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Return ``text`` and ``label`` of all labelled documents. Few labels spare the text a shuffle."""
+    """Return ``text`` and ``label`` of the labelled documents. Few labels are broadcast."""
     if labels.count() <= MAX_BROADCAST_LABELS:
         labels = F.broadcast(labels)
     return docs.select("doc_id", "text").join(labels, "doc_id").drop("doc_id")

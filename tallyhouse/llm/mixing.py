@@ -77,7 +77,7 @@ def _measures(recipe: Recipe) -> list[Column]:
 
 
 def _allot(rows: DataFrame, sizes: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add the words ``taken`` to rows that have the measures. ``sizes`` is a stored copy of these."""
+    """Add the words ``taken`` to rows with the measures. ``sizes`` is a stored copy of these."""
     sources = materialize(_targets(sizes, recipe))
 
     def in_ranges(measured: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def _allot(rows: DataFrame, sizes: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
-    """Return each source's ``target`` and whole ``budget``, resharing until none is over its cap."""
+    """Return each source's ``target`` and whole ``budget``, resharing until all fit their cap."""
     sources = sizes.groupBy("of").agg(
         F.count("*").alias("documents"), F.sum("size").alias("source_size")
     )

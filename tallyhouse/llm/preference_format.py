@@ -37,9 +37,11 @@ def format_preferences(
 
     Returns per ``conv_id`` and ``part``:
 
-    - ``prompt``, ``chosen`` and ``rejected``: the rendered turns, and ``<name>_turns`` their number.
-    - ``chosen_mask`` and ``rejected_mask``: the characters of the completion to compute the loss on,
-      from ``start`` up to ``stop``. They cover the text and end marker of the trained role's turns.
+    - ``prompt``, ``chosen`` and ``rejected``: the rendered turns, and ``<name>_turns`` their
+      number.
+    - ``chosen_mask`` and ``rejected_mask``: the characters of the completion to compute the loss
+      on, from ``start`` up to ``stop``. They cover the text and end marker of the trained role's
+      turns.
     - ``trainable``: whether both completions of the pair have such a turn.
 
     A pair has one part, numbered 0, for every ``part_turns`` turns, so that no row grows without
@@ -53,7 +55,12 @@ def format_preferences(
     turns = _numbered_turns(chosen, rejected, template)
     placed = join_many_to_one(turns, materialize(_forks(turns)), "pair")
     in_prompt = F.col("position") < F.col("fork")
-    turn = F.struct("position", F.when(in_prompt, "prompt").otherwise(F.col("side")).alias("section"), "role", "text")
+    turn = F.struct(
+        "position",
+        F.when(in_prompt, "prompt").otherwise(F.col("side")).alias("section"),
+        "role",
+        "text",
+    )
     part = F.floor((F.col("position") - 1) / part_turns).alias("part")
     parts = (
         placed.where(~in_prompt | (F.col("side") == "chosen"))

@@ -1,8 +1,8 @@
 """Approximate search for passages of some items, by q-gram filtering and banded alignment.
 
 By the q-gram lemma, a passage of n characters shares at least ``n + 1 - q * (k + 1)`` q-grams with
-any text within k edits of it, and these lie on ``k + 1`` adjacent diagonals. Bands of diagonals that
-overlap by k therefore miss no match (Rasmussen, Stoye and Myers, 2006).
+any text within k edits of it, and these lie on ``k + 1`` adjacent diagonals. Bands of diagonals
+that overlap by k therefore miss no match (Rasmussen, Stoye and Myers, 2006).
 """
 
 import sys
@@ -141,7 +141,9 @@ class ItemIndex:
         slack = self._items.lengths[item] - self._passage[item]
         passages = -(-slack // rule.stride) + 1
         band, item, slack = (np.repeat(column, passages) for column in (band, item, slack))
-        start = self._items.starts[item] + np.minimum(arrays.expand(0, passages) * rule.stride, slack)
+        start = self._items.starts[item] + np.minimum(
+            arrays.expand(0, passages) * rule.stride, slack
+        )
         first = band << shift | start
         stop = np.searchsorted(hits, first + self._passage[item] - rule.q, side="right")
         is_dense = stop - np.searchsorted(hits, first) >= self._needed[item]
@@ -154,7 +156,9 @@ class ItemIndex:
         rule, length = self.rule, self._passage[item]
         width, corner = rule.band_step + rule.max_edits, start + band * rule.band_step
         passage = self._items.points.take(start + np.arange(rule.passage_chars)[:, None])
-        text = texts.points.take(corner + np.arange(rule.passage_chars + width)[:, None], mode="clip")
+        text = texts.points.take(
+            corner + np.arange(rule.passage_chars + width)[:, None], mode="clip"
+        )
         costs, edits = np.zeros((width, len(item)), np.int16), np.zeros(len(item), np.int64)
         across = np.arange(width, dtype=np.int16)[:, None]
         for row in range(length.max()):

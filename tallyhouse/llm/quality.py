@@ -178,4 +178,6 @@ def _quantile(docs: DataFrame, ranker: QualityRanker, share: float | None) -> fl
     below = np.searchsorted(np.cumsum(counts), rejected, side="right")
     if 0 < below < len(counts):
         return float(upper[below - 1] + lower[below]) / 2
-    return float(upper.max(initial=ranker.boundary) if below else lower.min(initial=ranker.boundary))
+    return float(
+        upper.max(initial=ranker.boundary) if below else lower.min(initial=ranker.boundary)
+    )

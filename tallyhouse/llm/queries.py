@@ -58,7 +58,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds a passage of the benchmark, and of which items."""
     docs, items = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
-    return with_contamination(docs, items).select("doc_id", "contaminated", "item_ids", "fewest_edits")
+    return with_contamination(docs, items).select(
+        "doc_id", "contaminated", "item_ids", "fewest_edits"
+    )
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

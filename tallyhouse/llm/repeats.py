@@ -205,7 +205,7 @@ class _Windows:
 
 
 def _sight_cores(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the different pieces per core in each chunk, and lengthen the cores that have several."""
+    """Count the different pieces per core in each chunk, and lengthen cores that have several."""
     for chunk in text_chunks(batches, search.chunk_bytes):
         windows, sightings = _Windows(search.units(chunk["text"]), search.width), []
         windows.pieces(partial(_has_variants, windows, sightings))

@@ -24,8 +24,9 @@ def dedup_substrings(docs: DataFrame, min_words: int = 20) -> DataFrame:
     - ``n_words``, ``n_removed``: the number of words before the removal, and of those removed.
     - ``removed_spans``: the maximal removed runs, as word numbers from ``start`` up to ``stop``.
 
-    A null text counts as empty, and a null ``doc_id`` as the largest. Rows with the same id and text
-    are one document and get the same result. Different texts under one id are ordered by their hash.
+    A null text counts as empty, and a null ``doc_id`` as the largest. Rows with the same id and
+    text are one document and get the same result. Different texts under one id are ordered by their
+    hash.
     """
     search = Search(Words, min_words, repeated_windows, 4 * CHUNK_BYTES)
     return remove_repeats(docs, search, "words", "string")

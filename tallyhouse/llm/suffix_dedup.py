@@ -21,8 +21,9 @@ def dedup_by_suffix_array(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     - ``n_bytes``, ``n_removed``: the number of bytes before the removal, and of those removed.
     - ``removed_spans``: the maximal removed runs, as byte offsets from ``start`` up to ``stop``.
 
-    A null text counts as empty, and a null ``doc_id`` as the largest. Rows with the same id and text
-    are one document and get the same result. Different texts under one id are ordered by their hash.
+    A null text counts as empty, and a null ``doc_id`` as the largest. Rows with the same id and
+    text are one document and get the same result. Different texts under one id are ordered by their
+    hash.
     """
     search = Search(Bytes, min_bytes, repeated_windows, CHUNK_BYTES)
     return remove_repeats(docs, search, "bytes", "binary")

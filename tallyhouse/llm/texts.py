@@ -65,7 +65,7 @@ def eight_bytes(data: np.ndarray, byte_order: str = "<") -> np.ndarray:
 
 
 class Bytes:
-    """Texts laid end to end as UTF-8. Text ``i`` has the units from ``bounds[i]``; null has none."""
+    """Texts laid end to end as UTF-8. Text ``i`` starts at unit ``bounds[i]``; null is empty."""
 
     def __init__(self, texts: pa.Array) -> None:
         values = texts.cast(pa.large_binary()).fill_null(b"")
@@ -94,7 +94,9 @@ class Bytes:
     def cut(self, firsts: np.ndarray, stops: np.ndarray) -> pa.Array:
         """Return the bytes of non-empty spans of units."""
         starts, ends = self.byte_spans(firsts, stops)
-        return binary_array(self.data.take(expand(starts, ends - starts)), offsets_of(ends - starts))
+        return binary_array(
+            self.data.take(expand(starts, ends - starts)), offsets_of(ends - starts)
+        )
 
 
 class Words(Bytes):

@@ -21,7 +21,7 @@ RIDGE = 0.1
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two language models, and the log-odds of toxicity as a line in their likelihood ratios."""
+    """The two language models, and the log-odds of toxicity as a line in their ratios."""
 
     language_models: Broadcast
     intercept: float

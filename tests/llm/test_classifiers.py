@@ -42,7 +42,9 @@ def toxicity(docs, known):
         (queries.toxicity_scores, "toxic", queries.TOXICITY_FOLD, 0.93),
     ],
 )
-def test_held_out_rows_are_predicted_without_their_labels(spark, sample, tmp_path, query, column, fold, least):
+def test_held_out_rows_are_predicted_without_their_labels(
+    spark, sample, tmp_path, query, column, fold, least
+):
     known = read_corpus_table(spark, sample, "labels")
     scored = query(spark, sample)
     is_right = (F.col("predicted") == F.col(column)).cast("int")
@@ -50,7 +52,9 @@ def test_held_out_rows_are_predicted_without_their_labels(spark, sample, tmp_pat
 
     flipped = F.when(in_fold(*fold), 1 - F.col(column)).otherwise(F.col(column))
     known.withColumn(column, flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    read_corpus_table(spark, sample, "documents").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    read_corpus_table(spark, sample, "documents").repartition(3).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
     assert bag(query(spark, str(tmp_path))) == bag(scored)
 
 
@@ -62,7 +66,9 @@ def test_odd_texts_get_scores_that_depend_on_the_text_alone(classify, classes):
     scored = classify(documents(docs).withColumn("score", F.lit("old")), known)
     rows = scored.collect()
     assert len(rows) == len(docs) and all(0 <= row.score <= 1 for row in rows)
-    assert len({(row.text or "", row.score) for row in rows}) == len({text or "" for _, text in docs})
+    assert len({(row.text or "", row.score) for row in rows}) == len(
+        {text or "" for _, text in docs}
+    )
     assert_extras_survive(scored)
 
 
@@ -78,7 +84,9 @@ def test_unusable_labels_are_left_out():
 
 def test_the_quantile_follows_the_corpus_or_the_given_share():
     training = [(n, junk(n) if n < 30 else prose(n, n)) for n in range(100)]
-    ranker = fit_ranker(documents(training), labels("quality", [(n, int(n >= 30)) for n in range(100)]))
+    ranker = fit_ranker(
+        documents(training), labels("quality", [(n, int(n >= 30)) for n in range(100)])
+    )
     clean = [(n, prose(n, n - 160)) for n in range(200, 240)]
     dirty = documents([*clean, (1, None), (2, " "), *((n, junk(n)) for n in range(300, 400))])
     assert values(drop_low_quality(dirty, ranker), "doc_id") == list(range(200, 240))
@@ -91,14 +99,22 @@ def test_insults_are_found_as_words_as_phrases_and_deep_in_long_texts():
     training = documents([(n, insulting(n, insults[n % 8])) for n in range(800)])
     model = fit_toxicity(training, labels("toxic", [(n, int(n % 8 < 3)) for n in range(800)]))
     fresh = [insulting(1000 + n, insult) for n, insult in enumerate(insults)]
-    fresh += [insulting(2000, "GRUBNIKS"), "grubnik", insulting(2001, "grubnik " * 5, 9000), prose(2002, 9000), ""]
+    fresh += [
+        insulting(2000, "GRUBNIKS"),
+        "grubnik",
+        insulting(2001, "grubnik " * 5, 9000),
+        prose(2002, 9000),
+        "",
+    ]
     found = score_toxicity(documents(list(enumerate(fresh))), model).where("score >= 0.7")
     assert values(found, "doc_id") == [0, 1, 2, 8, 9, 10]
 
 
 def test_both_language_models_are_distributions():
     texts = [insulting(n, "grubnik" if n % 4 == 0 else "fine") for n in range(200)]
-    models = train_models(frame("text string, label int", [(t, int(n % 4 == 0)) for n, t in enumerate(texts)]))
+    models = train_models(
+        frame("text string, label int", [(t, int(n % 4 == 0)) for n, t in enumerate(texts)])
+    )
     tokens = Tokens(pa.array([*texts, "neverseen"]))
     vocabulary = np.unique(tokens.words)
     for context in np.unique(tokens.contexts)[::40]:

@@ -38,7 +38,9 @@ def test_the_filter_loses_no_match(monkeypatch, hits_at_once):
         return "".join(dice.choices("abcdé", k=count))
 
     monkeypatch.setattr(qgram_filter, "_HITS_AT_ONCE", hits_at_once)
-    dice, rule = random.Random(0), MatchRule(passage_chars=24, max_edits=4, stride=5, min_chars=10, q=4)
+    dice, rule = random.Random(0), MatchRule(
+        passage_chars=24, max_edits=4, stride=5, min_chars=10, q=4
+    )
     items = [letters(12), letters(24), letters(37), "ab" * 15]
     texts = [
         letters(dice.randrange(30)) + misspelled(dice.choice(items), dice, n % 9) + letters(n % 3)
@@ -57,7 +59,9 @@ def test_the_filter_loses_no_match(monkeypatch, hits_at_once):
 
 def test_whole_partial_and_disguised_items_are_found_and_clean_rows_stay():
     item, other, filler = prose(1, 50), prose(2, 8), prose(3, 200_000)
-    items = benchmark([(1, item), (1, item), (2, other), (3, None), (4, ""), (5, "ka"), (None, prose(4, 30))])
+    items = benchmark(
+        [(1, item), (1, item), (2, other), (3, None), (4, ""), (5, "ka"), (None, prose(4, 30))]
+    )
     leaks = {
         1: (f"{filler} {item}", (1,)),
         2: (item.upper().replace(" ", ",\n "), (1,)),
@@ -65,11 +69,21 @@ def test_whole_partial_and_disguised_items_are_found_and_clean_rows_stay():
         4: (f"{prose(5, 40)} {item[100:190]}", (1,)),
         None: (prose(4, 30), ()),
     }
-    clean = [(6, None), (7, ""), (8, "?!"), (9, filler), (10, item[:45]), (11, item[45:90]), (7, "")]
+    clean = [
+        (6, None),
+        (7, ""),
+        (8, "?!"),
+        (9, filler),
+        (10, item[:45]),
+        (11, item[45:90]),
+        (7, ""),
+    ]
     docs = documents([(doc_id, text) for doc_id, (text, _) in leaks.items()] + clean, partitions=1)
     expected = [(doc_id, True, ids) for doc_id, (_, ids) in leaks.items()]
     expected += [(doc_id, False, ()) for doc_id, _ in clean]
-    assert bag(with_contamination(docs, items), "doc_id", "contaminated", "item_ids") == bag(expected)
+    assert bag(
+        with_contamination(docs, items), "doc_id", "contaminated", "item_ids"
+    ) == bag(expected)
     kept = drop_contaminated(docs, items)
     assert values(kept, "doc_id") == sorted(doc_id for doc_id, _ in clean)
     assert_extras_survive(kept)
@@ -89,7 +103,8 @@ def test_either_table_may_be_empty():
 
 def test_every_quoted_item_of_a_realistic_corpus_is_found(spark, sample):
     quoted = duckdb_rows(
-        "SELECT doc_id, item_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)", sample
+        "SELECT doc_id, item_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)",
+        sample,
     )
     rows = queries.benchmark_leaks(spark, sample).collect()
     found = {(row.doc_id, item_id) for row in rows for item_id in row.item_ids}

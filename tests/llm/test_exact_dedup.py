@@ -36,9 +36,13 @@ def test_one_row_of_each_group_stays(filter_bytes):
 
 
 def test_few_single_rows_are_shuffled(spark):
-    rows = spark.range(40_000).select(F.sha2((F.col("id") % 39_000).cast("string"), 256).alias("digest"))
+    rows = spark.range(40_000).select(
+        F.sha2((F.col("id") % 39_000).cast("string"), 256).alias("digest")
+    )
     assert 2000 <= rows.where(exact_dedup._may_repeat(rows, MAX_FILTER_BYTES)).count() < 2400
 
 
 def test_an_empty_table_gives_no_rows():
-    assert exact_copy_groups(documents([])).collect() == drop_exact_copies(documents([])).collect() == []
+    assert exact_copy_groups(documents([])).collect() == drop_exact_copies(
+        documents([])
+    ).collect() == []

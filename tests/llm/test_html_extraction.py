@@ -20,24 +20,30 @@ LINKS = "<ul>" + "<li><a href='/x'>Another story, with a rather long title.</a>"
 REMARKS = "<div><p>Ann</p><p>Nice piece, thanks. I liked it, and I will come back.</p></div>" * 3
 
 LAYOUTS = {
-    "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header><h1>The mill</h1>"
-    f"<p>By Bo</p></header>{BODY}<aside>{FIRST}</aside><article>{SECOND}</article></article>"
-    f"<section>{REMARKS}</section></main><form><p>Sign up, please.</p></form><footer>{FIRST}</footer>",
-    "named": f"<body class='page sidebar-left'><div id=cookieNotice>{FIRST}</div><div class='post'>"
-    f"<h1>The mill</h1><div class='ad-slot'>Buy now!</div><div class='entry'>{BODY}</div>"
-    f"<div id='comments'>{REMARKS * 9}</div></div><div class='sidebar'>{BODY}</div>",
-    "nameless": f"<div>{LINKS}</div><div>We use cookies.</div><div><div><h1>The mill</h1>{BODY}</div>"
-    f"<div><h3>About</h3><p>A site about mills, mostly.</p></div></div><div>{REMARKS}</div><div>© Us</div>",
-    "table": f"<table><tr><td>{LINKS}<td><h1>The mill</h1>{BODY}<tr><td>All rights reserved.</table>",
-    "heading apart": f"<div class=a><div class=t><h1>The mill</h1><p>May 1</p></div><div class=b>{BODY}</div></div>",
-    "all in a form": f"<form><div class=menu>{LINKS}</div><div class=x><h1>The mill</h1>{BODY}</div></form>",
+    "semantic": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav>
+        <main><article><header><h1>The mill</h1><p>By Bo</p></header>{BODY}<aside>{FIRST}</aside>
+        <article>{SECOND}</article></article><section>{REMARKS}</section></main>
+        <form><p>Sign up, please.</p></form><footer>{FIRST}</footer>""",
+    "named": f"""<body class="page sidebar-left"><div id=cookieNotice>{FIRST}</div>
+        <div class="post"><h1>The mill</h1><div class="ad-slot">Buy now!</div>
+        <div class="entry">{BODY}</div><div id="comments">{REMARKS * 9}</div></div>
+        <div class="sidebar">{BODY}</div>""",
+    "nameless": f"""<div>{LINKS}</div><div>We use cookies.</div>
+        <div><div><h1>The mill</h1>{BODY}</div><div><h3>About</h3><p>Mills, mostly.</p></div></div>
+        <div>{REMARKS}</div><div>© Us</div>""",
+    "table": f"<table><tr><td>{LINKS}<td><h1>The mill</h1>{BODY}<tr><td>All rights kept.</table>",
+    "heading apart": f"""<div class=a><div class=t><h1>The mill</h1><p>May 1</p></div>
+        <div class=b>{BODY}</div></div>""",
+    "all in a form": f"<form><div class=menu>{LINKS}</div><div><h1>The mill</h1>{BODY}</form>",
     "bare": f"<h1>The mill</h1>{BODY}",
 }
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_any_layout(layout):
-    assert main_text(f"<!DOCTYPE html><head><title>Mills</title></head>{LAYOUTS[layout]}") == ARTICLE
+    assert main_text(
+        f"<!DOCTYPE html><head><title>Mills</title></head>{LAYOUTS[layout]}"
+    ) == ARTICLE
 
 
 @pytest.mark.parametrize(
@@ -45,8 +51,14 @@ def test_the_article_is_found_in_any_layout(layout):
     [
         ("<p>a&amp;amp;b &lt;i&gt; &#233;&#xE9;&eacute;\n\t c&nbsp;d", "a&amp;b <i> ééé c d"),
         ("<p><b>un</b>closed<br>line<p>next<br> <br>block", "unclosed line\n\nnext\n\nblock"),
-        ('<script>var t = "</p>x";</SCRIPT ><style>p{}</style><!-- <p>no --><p title="a>b">1 < 2', "1 < 2"),
-        ("<p>seen<span hidden>a</span><i style='display: none'>b</i><span class=ad>c</span></u>", "seen"),
+        (
+            '<script>t = "</p>x"</SCRIPT ><style>p{}</style><!-- <p>no --><p title="a>b">1 < 2',
+            "1 < 2",
+        ),
+        (
+            "<p>seen<span hidden>a</span><i style='display: none'>b</i><span class=ad>c</span></u>",
+            "seen",
+        ),
         ("<nav>menu</nav><footer>end</footer>", ""),
         ("<p>cut off<a href='", "cut off"),
     ],
@@ -60,9 +72,13 @@ def test_pathological_pages_take_linear_time(unit):
     assert main_text("<p>start &#" + unit * 100_000).startswith("start")
 
 
-@given(st.lists(st.sampled_from(re.findall(r"<[^>]*>|[^<]+", "".join(LAYOUTS.values()))), max_size=40))
+@given(
+    st.lists(st.sampled_from(re.findall(r"<[^>]*>|[^<]+", "".join(LAYOUTS.values()))), max_size=40)
+)
 def test_any_tag_soup_gives_clean_blocks(parts):
-    assert all(block == " ".join(block.split()) for block in main_text("".join(parts)).split("\n\n"))
+    assert all(
+        block == " ".join(block.split()) for block in main_text("".join(parts)).split("\n\n")
+    )
 
 
 def test_every_row_gets_its_own_result():
@@ -78,6 +94,8 @@ def test_realistic_pages_give_exactly_their_article(spark, sample):
     expected = []
     for page_id, url, markup in duckdb_rows("SELECT page_id, url, html FROM pages", sample):
         pieces = re.split("<[^>]*>", re.search("<article>(.*)</article>", markup, re.DOTALL)[1])
-        text = "\n\n".join(filter(None, (" ".join(html.unescape(piece).split()) for piece in pieces)))
+        text = "\n\n".join(
+            filter(None, (" ".join(html.unescape(piece).split()) for piece in pieces))
+        )
         expected.append((page_id, url, text, len(text)))
     assert bag(queries.page_texts(spark, sample)) == bag(expected)

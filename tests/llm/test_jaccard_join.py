@@ -80,14 +80,19 @@ def test_the_join_lists_every_link_between_different_texts(crowded, percent):
     docs = borderline_docs()
     first = {text: doc_id for doc_id, text in sorted(docs, reverse=True)}
     sets = {doc_id: shingles(text) for text, doc_id in first.items()}
-    links = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]), False) for a, b in all_links(sets, percent)]
+    links = [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]), False)
+        for a, b in all_links(sets, percent)
+    ]
     copies = [(doc_id, first[text], 1.0, True) for doc_id, text in docs if doc_id not in sets]
     assert bag(similar_pairs(documents(docs), Similarity(5, percent))) == bag(links + copies)
 
 
 def test_rows_that_share_an_id_are_one_document_and_those_without_one_stay():
     text = prose(1, 50)
-    docs = documents([(None, text), (1, text), (1, text), (2, text), (2, prose(2, 9)), (3, prose(2, 9))])
+    docs = documents(
+        [(None, text), (1, text), (1, text), (2, text), (2, prose(2, 9)), (3, prose(2, 9))]
+    )
     expected = [(None, 46, None), (1, 46, 1), (1, 46, 1), (2, 46, 1), (2, 5, 1), (3, 5, 1)]
     assert bag(near_duplicate_groups(docs)) == bag(expected)
     kept = drop_near_duplicates(docs)
@@ -101,13 +106,18 @@ def test_an_empty_table_gives_no_rows():
 
 def test_the_trees_keep_every_similar_pair_and_few_others():
     dice = random.Random(0)
-    sets = {n: set(dice.sample(range(n % 9 * 99, n % 9 * 99 + 24), dice.randint(17, 24))) for n in range(150)}
+    sets = {
+        n: set(dice.sample(range(n % 9 * 99, n % 9 * 99 + 24), dice.randint(17, 24)))
+        for n in range(150)
+    }
     bits = np.zeros((len(sets), 128), bool)
     for n, tokens in sets.items():
         bits[n, [random.Random(token).randrange(128) for token in tokens]] = True
     sizes = np.array([len(tokens) for tokens in sets.values()])
     tree = SignatureTree(np.packbits(bits, axis=1).view(np.uint64), sizes, np.arange(len(sets)))
-    found = [(max(a, b), min(a, b)) for a, b, _ in zip(*candidate_pairs(tree, tree, 75), strict=True)]
+    found = [
+        (max(a, b), min(a, b)) for a, b, _ in zip(*candidate_pairs(tree, tree, 75), strict=True)
+    ]
     assert all_links(sets) <= set(found)
     assert len(found) == len(set(found)) < 2 * len(all_links(sets))
 
@@ -115,6 +125,9 @@ def test_the_trees_keep_every_similar_pair_and_few_others():
 def test_components_of_a_long_chain_and_a_random_graph():
     dice = random.Random(0)
     chain = dice.sample(range(100), 100)
-    links = [*zip(chain, chain[1:], strict=False), *(tuple(dice.choices(range(100, 300), k=2)) for _ in range(120))]
+    links = [
+        *zip(chain, chain[1:], strict=False),
+        *(tuple(dice.choices(range(100, 300), k=2)) for _ in range(120)),
+    ]
     expected = [pair for pair in roots(range(300), links).items() if pair[0] != pair[1]]
     assert bag(connected_components(frame("a long, b long", links))) == bag(expected)

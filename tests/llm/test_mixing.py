@@ -27,7 +27,9 @@ def sourced_docs():
 
 def corpus(docs, partitions=3):
     rows = frame("doc_id long, text string, source string", docs).repartition(partitions)
-    return rows.withColumns({"n_chars": F.length("text")} | {name: F.lit(name) for name in CLASHING_NAMES})
+    return rows.withColumns(
+        {"n_chars": F.length("text")} | {name: F.lit(name) for name in CLASHING_NAMES}
+    )
 
 
 def test_each_source_gives_exactly_its_capped_target():

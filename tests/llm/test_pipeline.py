@@ -12,7 +12,9 @@ from tests.llm.corpora import assert_extras_survive, documents, odd_docs
 from tests.support import assert_matches_sql, bag, duckdb_rows
 
 
-@pytest.mark.parametrize("query", [queries.repeated_words, queries.near_duplicates, queries.exact_copies])
+@pytest.mark.parametrize(
+    "query", [queries.repeated_words, queries.near_duplicates, queries.exact_copies]
+)
 def test_report_matches_its_sql(spark, sample, query):
     assert_matches_sql(query(spark, sample), equivalent_sql(query), sample)
 
@@ -25,11 +27,17 @@ def test_the_mix_has_no_junk_copies_or_leaks_and_most_clean_documents(spark, sam
         "SELECT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)",
         sample,
     )
-    group_of = {row[0]: row[2] for row in duckdb_rows(equivalent_sql(queries.near_duplicates), sample)}
+    group_of = {
+        row[0]: row[2] for row in duckdb_rows(equivalent_sql(queries.near_duplicates), sample)
+    }
     assert not ids & {doc_id for (doc_id,) in unwanted}
     assert len({group_of[doc_id] for doc_id in ids}) == len(ids) > 0.6 * len(group_of)
     assert max(bag(mixed, "doc_id", "epoch").values()) == 1
-    assert mixed.columns == [*read_corpus_table(spark, sample, "documents").columns, "epoch", "n_words"]
+    assert mixed.columns == [
+        *read_corpus_table(spark, sample, "documents").columns,
+        "epoch",
+        "n_words",
+    ]
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))

@@ -17,20 +17,46 @@ def turns(rows):
 
 def test_the_common_turns_become_the_prompt_and_answers_are_unmasked():
     shared = [(1, 0, "system", "Be brief."), (1, 1, "user", "Größe?")]
-    chosen = [*shared, (1, 2, "assistant", "Ten."), (1, 3, "user", "Sure?"), (1, 4, "assistant", "Yes.")]
+    chosen = [
+        *shared,
+        (1, 2, "assistant", "Ten."),
+        (1, 3, "user", "Sure?"),
+        (1, 4, "assistant", "Yes."),
+    ]
     result = format_preferences(turns(chosen), turns([*shared, (1, 2, "assistant", "No.")]))
     (pair,) = result.collect()
-    assert pair.prompt == "<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>user\nGröße?<|im_end|>\n"
+    assert pair.prompt == (
+        "<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>user\nGröße?<|im_end|>\n"
+    )
     assert pair.rejected == "<|im_start|>assistant\nNo.<|im_end|>\n"
-    assert [pair.chosen[a:b] for a, b in pair.chosen_mask] == ["Ten.<|im_end|>\n", "Yes.<|im_end|>\n"]
-    assert (pair.prompt_turns, pair.chosen_turns, pair.rejected_turns, pair.trainable) == (2, 3, 1, True)
+    assert [pair.chosen[a:b] for a, b in pair.chosen_mask] == [
+        "Ten.<|im_end|>\n",
+        "Yes.<|im_end|>\n",
+    ]
+    assert (pair.prompt_turns, pair.chosen_turns, pair.rejected_turns, pair.trainable) == (
+        2,
+        3,
+        1,
+        True,
+    )
     assert "Python" not in executed_plan(result)
 
 
 def test_odd_pairs_have_defined_results():
     long = "x" * 2_000_000
-    chosen = [(1, 0, "u", "same"), (2, 0, "a", "only"), (None, None, "a", long), (None, 5, None, None)]
-    chosen += [(3, 0, "u", "q"), (3, 0, "u", "q"), (3, 1, "a", "more"), (4, 0, "u", "b"), (4, 0, "a", "c")]
+    chosen = [
+        (1, 0, "u", "same"),
+        (2, 0, "a", "only"),
+        (None, None, "a", long),
+        (None, 5, None, None),
+    ]
+    chosen += [
+        (3, 0, "u", "q"),
+        (3, 0, "u", "q"),
+        (3, 1, "a", "more"),
+        (4, 0, "u", "b"),
+        (4, 0, "a", "c"),
+    ]
     rejected = [(1, 7, "u", "same"), (None, 0, None, ""), (None, 1, "a", "no"), (3, 0, "u", "q")]
     rejected += [(4, 0, "a", "d"), (4, 1, "u", "b")]
     result = format_preferences(turns(chosen), turns(rejected), BRIEF)
@@ -49,7 +75,9 @@ def test_a_huge_conversation_comes_in_parts_that_join_up():
     chosen = [(1, n, "ua"[n % 2], f"t{n}") for n in range(3000)]
     rejected = [(1, n, role, text + "!" * (n == 1751)) for _, n, role, text in chosen[:2500]]
     shuffled = random.Random(0).sample(chosen, len(chosen))
-    parts = format_preferences(turns(shuffled), turns(rejected), BRIEF, 100).orderBy("part").collect()
+    parts = format_preferences(
+        turns(shuffled), turns(rejected), BRIEF, 100
+    ).orderBy("part").collect()
     expected = {"prompt": chosen[:1751], "chosen": chosen[1751:], "rejected": rejected[1751:]}
     assert len(parts) == 30
     for name, rows in expected.items():

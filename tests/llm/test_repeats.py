@@ -17,7 +17,9 @@ from tests.llm.corpora import assert_extras_survive, documents, edited, odd_docs
 from tests.support import bag, duckdb_rows
 
 BY_WORDS, BY_BYTES = (dedup_substrings, bytes.split), (dedup_by_suffix_array, bytes)
-EITHER = pytest.mark.parametrize("method, width", [(BY_WORDS, 20), (BY_BYTES, 100)], ids=["words", "bytes"])
+EITHER = pytest.mark.parametrize(
+    "method, width", [(BY_WORDS, 20), (BY_BYTES, 100)], ids=["words", "bytes"]
+)
 
 
 def brute_force(docs, split, width):
@@ -73,7 +75,10 @@ def test_lengthened_and_salted_cores_change_nothing(monkeypatch, method, width):
     monkeypatch.setattr(repeats, "HOT_SIGHTINGS", 4)
     monkeypatch.setattr(repeats, "_hot_cores", recording)
     base, line = prose(1, 90), prose(2, 13)
-    texts = [[base, edited(base, n, 2), f"{prose(n, 25)} {line} {n % 3} {prose(n + 999, 25)}"] for n in range(70)]
+    texts = [
+        [base, edited(base, n, 2), f"{prose(n, 25)} {line} {n % 3} {prose(n + 999, 25)}"]
+        for n in range(70)
+    ]
     assert_like_brute_force(method, list(enumerate(sum(texts, []))), width, partitions=8)
     assert min(salts) == 0 and max(salts) > 1
 
@@ -107,26 +112,38 @@ def test_the_byte_report_on_a_realistic_corpus(spark, sample):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 20]), max_size=30), st.integers(1, 60))
+@given(
+    st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 20]), max_size=30), st.integers(1, 60)
+)
 def test_deep_shallow_sorting_is_a_stable_lexicographic_sort(parts, length):
     text = b"".join(parts)
     cut = [text[start : start + length] for start in range(len(text) - length + 1)]
-    array = SuffixArray(np.frombuffer(text, np.uint8), np.arange(len(cut)), np.full(len(cut), length))
+    array = SuffixArray(
+        np.frombuffer(text, np.uint8), np.arange(len(cut)), np.full(len(cut), length)
+    )
     assert array.order.tolist() == sorted(range(len(cut)), key=cut.__getitem__)
     assert array.is_repeat().tolist() == [suffix in cut[:n] for n, suffix in enumerate(cut)]
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(0, 3), max_size=90), st.lists(st.integers(1, 3), min_size=1), st.integers(1, 7))
+@given(
+    st.lists(st.integers(0, 3), max_size=90),
+    st.lists(st.integers(1, 3), min_size=1),
+    st.integers(1, 7),
+)
 def test_matching_statistics_of_any_stream(text, stream, depth):
     def occurrences(pattern):
         return [n for n in range(len(text)) if text[n : n + len(pattern)] == pattern]
 
     text = [*text, 3, SEPARATOR]
     index = FmIndex(np.array(text, np.int32), depth)
-    lengths, rows = index.matching_statistics(np.array(stream), np.array([0]), np.array([len(stream)]))
+    lengths, rows = index.matching_statistics(
+        np.array(stream), np.array([0]), np.array([len(stream)])
+    )
     for start, length in enumerate(lengths):
         sizes = range(min(depth, len(stream) - start) + 1)
         assert length == max(n for n in sizes if len(occurrences(stream[start : start + n])) > 1)
         if length == depth:
-            assert index.first_occurrence(rows[start]) == occurrences(stream[start : start + depth])[0]
+            assert index.first_occurrence(rows[start]) == occurrences(
+                stream[start : start + depth]
+            )[0]
