@@ -116,7 +116,7 @@ def _run(spark: SparkSession, function: Callable, options: argparse.Namespace) -
         if parameter.name in supplied:
             return supplied[parameter.name]
         value, accepted = getattr(options, parameter.name), _accepted_types(parameter)
-        if DataFrame in accepted:
+        if DataFrame in accepted and value is not None:
             return int(value) if int in accepted and value.lstrip("-").isdigit() else table(value)
         return F.expr(value) if Column in accepted else value
 

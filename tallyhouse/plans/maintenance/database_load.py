@@ -6,9 +6,10 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.logic import any_of
+from tallyhouse.functions.logic import any_of, first_label
 from tallyhouse.operators.constraints import COPIES, REASON, screen_rows, with_broken_link
 from tallyhouse.operators.shaping import union_all, union_labelled
+from tallyhouse.operators.skew import join_many_to_one
 from tallyhouse.plans.sales_rules import CODE_TABLES, TABLE_RULES, links_of, loaded_parent
 from tallyhouse.plans.steps import rejected, stage_screened
 from tallyhouse.session import map_concurrently
@@ -68,6 +69,43 @@ def load_counts(warehouse: Warehouse) -> DataFrame:
     return union_labelled("table_name", {table: counts(table) for table in TABLE_RULES})
 
 
+def rejection_counts(warehouse: Warehouse) -> DataFrame:
+    """Count the stored load's rejected rows per table, each under the first reason that applies.
+
+    These are ``missing_value``, ``too_long``, ``unknown_parent`` (not even in the input),
+    ``rejected_parent``, ``conflicting_key`` and ``repeated_row``.
+    """
+
+    def with_reasons(table: str) -> DataFrame:
+        rows = refused = warehouse.read(rejected(table))
+        unknown = passed_down = F.lit(False)
+        for link in links_of(table):
+            parent, flag = loaded_parent(link), f"_loaded_{link.column}"
+            fates = {True: warehouse.read(parent), False: warehouse.read(rejected(parent))}
+            keys = union_labelled(flag, {fate: link.keys_of(of) for fate, of in fates.items()})
+            keys = keys.groupBy(link.column).agg(F.max(flag).alias(flag))
+            rows = join_many_to_one(rows, keys, link.column, "left", keys_from=refused)
+            unknown |= F.col(link.column).isNotNull() & F.col(flag).isNull()
+            passed_down |= ~F.col(flag)
+        reasons = {
+            "missing_value": F.col(REASON).startswith("missing:"),
+            "too_long": F.col(REASON).startswith("too_long:"),
+            "unknown_parent": unknown,
+            "rejected_parent": passed_down,
+        }
+        return rows.select(F.coalesce(first_label(reasons), REASON).alias(REASON), COPIES)
+
+    rows = union_labelled("table_name", {table: with_reasons(table) for table in TABLE_RULES})
+    return rows.groupBy("table_name", REASON).agg(F.sum(COPIES).alias("rows_rejected"))
+
+
+def load_rejection_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that a load of the exported sales tables rejects, per table and reason."""
+    warehouse = Warehouse.temporary(spark, folder)
+    load_sales_database(warehouse)
+    return rejection_counts(warehouse)
+
+
 def sales_database_load(spark: SparkSession, folder: str) -> DataFrame:
     """The rows read, loaded and rejected per table by a load of the exported sales tables."""
     return load_sales_database(Warehouse.temporary(spark, folder))

@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.text import notice
 from tallyhouse.operators.columns import conform
+from tallyhouse.operators.constraints import REASON
 from tallyhouse.operators.ordering import with_row_number
-from tallyhouse.plans.steps import Step
+from tallyhouse.operators.shaping import union_all
+from tallyhouse.plans.steps import Step, rejected, stage_screened
 from tallyhouse.sources.warehouse import Warehouse
 
 TASKS, TASK_RECEIPTS = "employee_tasks", "employee_task_receipts"
-TASK_COLUMNS = "task_id bigint, employee_id bigint, task_name string, assigned_date date"
+REJECTED_REQUESTS = rejected("task_requests")
+REQUEST_COLUMNS = "request_id bigint, employee_id bigint, task_name string, assigned_date date"
+TASK_COLUMNS = ("task_id", "employee_id", "task_name", "assigned_date")
+MAX_NAME_LENGTH = 50
+# The line reported for each accepted request: the task's name, its employee and the table's size.
+ASSIGNMENT_NOTICE = 'ask "%s" assigned to employee %s. Total tasks: %s'
 
 
 def assign_tasks(
@@ -22,24 +30,59 @@ def assign_tasks(
 
     A request has a unique ``request_id``, which orders it, an ``employee_id`` and a ``task_name``.
     Task ids go on from the stored table, which is created if absent. Unless the requests give an
-    ``assigned_date``, it is the run date or today. A run that has finished is not repeated.
+    ``assigned_date``, it is the run date or today. A name is cut to 50 characters if that loses
+    only spaces; otherwise the request is set aside. A run that has finished is not repeated.
     """
     step = Step(warehouse, f"assign_tasks/{run_id}")
-    total = last_id = 0
+    before = last_id = 0
     if TASKS in warehouse.tables:
-        total, last_id = warehouse.read(TASKS).agg(F.count("*"), F.max("task_id")).first()
+        before, last_id = warehouse.read(TASKS).agg(F.count("*"), F.max("task_id")).first()
     if step.done:
-        return total
-    total += requests.count()
-    numbered = with_row_number(requests, "task_id", ["request_id"], after=last_id or 0)
-    defaults = {"assigned_date": F.lit(run_date) if run_date else F.current_date()}
-    tasks = conform(numbered.drop("request_id"), StructType.fromDDL(TASK_COLUMNS), defaults)
-    receipts = warehouse.stage(TASKS, tasks.withColumn("total_tasks", F.lit(total).cast("bigint")))
-    step.commit(append={TASKS: receipts.drop("total_tasks"), TASK_RECEIPTS: receipts})
+        return before
+    too_long = F.when(F.length(F.rtrim("task_name")) > MAX_NAME_LENGTH, "too_long:task_name")
+    screened = conform(requests, StructType.fromDDL(REQUEST_COLUMNS))
+    screened = screened.withColumns({"run_id": F.lit(run_id), REASON: too_long})
+    valid, refused = stage_screened(warehouse, REJECTED_REQUESTS, screened)
+    accepted = valid.read(warehouse.spark)
+    total = before + accepted.count()
+    values = {
+        "task_id": F.col("table_rows") - before + (last_id or 0),
+        "task_name": F.substring("task_name", 1, MAX_NAME_LENGTH),
+        "total_tasks": F.lit(total).cast("bigint"),
+    }
+    if "assigned_date" not in map(str.lower, requests.columns):
+        values["assigned_date"] = F.lit(run_date) if run_date else F.current_date()
+    numbered = with_row_number(accepted, "table_rows", ["request_id"], after=before)
+    receipts = warehouse.stage(TASKS, numbered.withColumns(values))
+    tasks = receipts.select(*TASK_COLUMNS)
+    step.commit(append={TASKS: tasks, TASK_RECEIPTS: receipts, REJECTED_REQUESTS: refused})
     return total
 
 
+def take_task_requests(
+    warehouse: Warehouse, requests: DataFrame, run_id: str, run_date: date | None = None
+) -> DataFrame:
+    """Assign tasks, and return whether each request was accepted, with its assignment notice.
+
+    ``total_tasks`` is the size of the task table right after the request.
+    """
+    assign_tasks(warehouse, requests, run_id, run_date)
+    accepted, refused = (
+        warehouse.read(table).where(F.col("run_id") == run_id)
+        for table in (TASK_RECEIPTS, REJECTED_REQUESTS)
+    )
+    message = notice(ASSIGNMENT_NOTICE, "task_name", "employee_id", "table_rows")
+    return union_all([accepted.withColumn("notice", message), refused]).select(
+        "request_id",
+        "employee_id",
+        "task_name",
+        F.col(REASON).isNull().alias("accepted"),
+        F.col("table_rows").alias("total_tasks"),
+        "notice",
+    )
+
+
 def task_counts(warehouse: Warehouse) -> DataFrame:
     """Return every task with the table's size after its run, and its employee's count so far."""
-    receipts = warehouse.read(TASK_RECEIPTS)
+    receipts = warehouse.read(TASK_RECEIPTS).select(*TASK_COLUMNS, "total_tasks")
     return with_row_number(receipts, "employee_tasks", ["task_id"], by=["employee_id"])

@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import SchemaMismatch
 from tallyhouse.functions.dates import in_year
 from tallyhouse.functions.logic import holds
 from tallyhouse.functions.text import display_name, full_name
 from tallyhouse.operators.joins import pad_childless
 from tallyhouse.operators.ordering import pages
-from tallyhouse.operators.shaping import explode_labels, select_each
+from tallyhouse.operators.shaping import explode_labels, select_each, union_labelled
 from tallyhouse.operators.skew import join_many_to_one
-from tallyhouse.sources.tables import code_table, read_table, read_tables
+from tallyhouse.sources.tables import code_table, open_folder, read_table, read_tables
+from tallyhouse.sources.warehouse import Warehouse
+
+LOOKUP_KEYS = ("order_id", "customer_id")
 
 
 def order_selections(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,6 +42,35 @@ def order_pages(
     return pages(read_table(spark, folder, "trade_orders"), "order_id", first, last, size)
 
 
+def look_up_orders(
+    warehouse: Warehouse,
+    order_id: int | None = None,
+    customer_id: str | None = None,
+    requests: DataFrame | None = None,
+) -> DataFrame:
+    """The orders for one order id, one customer, or a table with a column of either or both.
+
+    Each distinct request gives its orders, or one row that is not ``found``. A single key is pushed
+    down to the scan.
+    """
+    orders, answers = warehouse.read("trade_orders", verify=False), {}
+    for key, single in zip(LOOKUP_KEYS, (order_id, customer_id), strict=True):
+        if single is not None:
+            wanted = warehouse.spark.range(1).select(F.lit(single).alias(key))
+            answers[key] = _answer(orders.where(F.col(key) == single), wanted, key)
+        elif requests is not None and key in requests.columns:
+            answers[key] = _answer(orders, requests.select(key).dropna().distinct(), key)
+    if not answers:
+        raise SchemaMismatch(f"a lookup needs a value or a column of {' or '.join(LOOKUP_KEYS)}")
+    return union_labelled("lookup_by", answers)
+
+
+def order_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored orders for every order id and customer code that the order feed names."""
+    warehouse = open_folder(spark, folder)
+    return look_up_orders(warehouse, requests=warehouse.read("order_feed", verify=False))
+
+
 def orders_with_employee(spark: SparkSession, folder: str) -> DataFrame:
     """Orders with the full name of the employee who handled them."""
     orders, employees = read_tables(spark, folder, "trade_orders", "employees")
@@ -135,3 +168,11 @@ def category_revenue_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
         F.rank().over(quarter.orderBy(revenue.desc())).alias("revenue_rank"),
         share.alias("revenue_share"),
     )
+
+
+def _answer(orders: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    found = join_many_to_one(orders, wanted, key)
+    missing = wanted.join(found.select(key).distinct(), key, "left_anti")
+    requested = F.col(key).cast("string").alias("requested_key")
+    answers = {True: found.select(requested, *orders.columns), False: missing.select(requested)}
+    return union_labelled("found", answers).select("requested_key", "found", *orders.columns)

@@ -23,18 +23,27 @@ from tallyhouse.plans.maintenance import (
     shippers,
     staged_products,
     tasks,
+    versions,
 )
+from tallyhouse.plans.sales.orders import look_up_orders
 from tallyhouse.plans.sales.products import look_up_stock_value
-from tallyhouse.plans.service import conformance, intake, register, run_report
-from tallyhouse.plans.study import infants, risk_model
+from tallyhouse.plans.sales.statements import issue_statements
+from tallyhouse.plans.service import caseload, conformance, intake, register, run_report
+from tallyhouse.plans.study import dataset, infants, risk_model
 from tallyhouse.plans.study.diagnosis import look_up_gdm_status
 from tallyhouse.streaming.freight import start_freight_summary
-from tallyhouse.streaming.products import start_price_audit, start_product_upsert
+from tallyhouse.streaming.products import live_products, start_price_audit, start_product_upsert
 from tallyhouse.streaming.service import start_intake_validation, start_patient_status_check
 
 type Query = Callable[[SparkSession, str], DataFrame]
 
-LOOKUPS = (look_up_stock_value, look_up_gdm_status, adhoc_sql.run_sql)
+LOOKUPS = (
+    look_up_orders,
+    look_up_stock_value,
+    look_up_gdm_status,
+    live_products,
+    adhoc_sql.run_sql,
+)
 JOBS = (
     database_load.load_sales_database,
     order_feed.insert_orders,
@@ -45,6 +54,7 @@ JOBS = (
     catalog.maintain_catalog,
     catalog.rename_category,
     catalog.rekey_category,
+    catalog.rekey_customers,
     catalog.delete_category,
     catalog.delete_customers,
     catalog.delete_unsold_products,
@@ -57,11 +67,15 @@ JOBS = (
     pricing.reprice_active_products,
     price_audit.apply_staged_prices,
     tasks.assign_tasks,
+    tasks.take_task_requests,
+    versions.compare_versions,
+    issue_statements,
     copies.copy_table,
     copies.copy_in_batches,
     housekeeping.compact_table,
     housekeeping.list_obsolete_folders,
     migrations.migrate_employee_profiles,
+    dataset.build_study_dataset,
     infants.insert_infants,
     risk_model.score_participants,
     intake.load_dieticians,
@@ -70,6 +84,7 @@ JOBS = (
     conformance.check_patient_creations,
     run_report.report_test_run,
     register.rebuild_patient_register,
+    caseload.count_caseloads,
 )
 STREAMS = (
     start_product_upsert,
@@ -94,7 +109,7 @@ def all_queries() -> dict[str, Query]:
 
 def equivalent_sql(query: Query) -> str | None:
     """Return DuckDB SQL over the input tables with the query's result, if SQL can state it."""
-    package = sys.modules[query.__module__].__package__
+    package = sys.modules[query.__module__].__package__ or query.__module__
     file = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
 

@@ -6,12 +6,16 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import skew
+from tallyhouse.operators import hierarchy, skew
+from tallyhouse.operators.cascades import rekey_by_mapping
 from tallyhouse.operators.changes import upsert
 from tallyhouse.operators.columns import conform
+from tallyhouse.plans.sales_rules import ORDER_CUSTOMER
 from tallyhouse.registry import all_queries
 from tallyhouse.sources.schemas import declared_schema
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.table_files import TableFiles
+from tallyhouse.sources.tables import table_reader
 from tests.support import bag, executed_plan, frame
 
 QUERIES = all_queries()
@@ -63,6 +67,7 @@ def skewed(spark, tmp_path_factory) -> str:
     dimensions = {
         "trade_customers": {"customer_id": row, "company_name": key},
         "lookups": {"lookup_id": row, "kind": F.lit("category")},
+        "order_feed": {"feed_id": row, "customer_id": key},
         "study_enrolment": {"participant_id": row, "ethnicity": key},
     }
     folder = tmp_path_factory.mktemp("skewed")
@@ -73,6 +78,12 @@ def skewed(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+def assert_spread(rows) -> None:
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()
+    sizes = tasks["task"].value_counts().field("counts").to_pylist()
+    assert max(sizes) < sum(sizes) / 4
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -85,6 +96,7 @@ def skewed(spark, tmp_path_factory) -> str:
         "gdm_status_report",
         "hemoglobin_by_ethnicity",
         "order_lines_enriched",
+        "order_lookup",
         "order_overview",
         "orders_with_employee",
         "products_and_categories",
@@ -92,9 +104,38 @@ def skewed(spark, tmp_path_factory) -> str:
     ],
 )
 def test_no_task_gets_the_whole_hot_key(cluster, skewed, name):
-    tasks = QUERIES[name](cluster, skewed).withColumn("task", F.spark_partition_id()).toArrow()
-    sizes = tasks["task"].value_counts().field("counts").to_pylist()
-    assert max(sizes) < sum(sizes) / 4
+    assert_spread(QUERIES[name](cluster, skewed))
+
+
+@pytest.mark.parametrize("name", ["employee_hierarchy", "hierarchy_defects", "team_order_rollup"])
+def test_no_task_gets_everyone_under_the_top_manager(cluster, skewed, monkeypatch, name):
+    checked = []
+
+    def checking(paths):
+        if not checked:
+            assert "_salt" in executed_plan(paths)
+        if len(checked) < hierarchy.PATHS_PER_PASS - 1:
+            checked.append(assert_spread(paths))
+        return materialize(paths)
+
+    monkeypatch.setattr(hierarchy, "materialize", checking)
+    QUERIES[name](cluster, skewed)
+    assert checked
+
+
+def test_no_task_rekeys_all_orders_of_the_hot_customer(cluster, skewed):
+    mapping = cluster.range(KEYS).selectExpr("string(id) AS old_key", "concat('n', id) AS new_key")
+    assert_spread(
+        rekey_by_mapping(table_reader(cluster, skewed), ORDER_CUSTOMER, mapping)["trade_orders"]
+    )
+
+
+def test_no_task_totals_the_whole_statement_of_the_hot_customer(cluster, skewed, monkeypatch):
+    write = TableFiles.write
+    monkeypatch.setattr(
+        TableFiles, "write", lambda rows, *how: assert_spread(rows) or write(rows, *how)
+    )
+    assert QUERIES["customer_statements"](cluster, skewed).count() == ROWS
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -149,4 +190,5 @@ def test_scans_read_only_the_columns_in_use(cluster, sample):
 
 @pytest.mark.parametrize("name", ["created_dietician_extract", "infant_json_name_search"])
 def test_json_is_parsed_once(cluster, sample, name):
-    assert executed_plan(QUERIES[name](cluster, sample)).count("from_json") == 1
+    plan = executed_plan(QUERIES[name](cluster, sample))
+    assert plan.count("from_json(StructField") == plan.count("regexp_extract_all") == 1
