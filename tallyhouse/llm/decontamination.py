@@ -1,16 +1,15 @@
 """Benchmark decontamination: find the documents that hold a passage of a benchmark item."""
 
-from collections.abc import Iterator
-from functools import partial, reduce
-
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import broadcast, identity, packed, settled, unpacked
+from tallyhouse.llm.corpus import broadcast, identity, packed, unpacked
 from tallyhouse.llm.qgram_filter import ItemIndex, MatchRule
-from tallyhouse.llm.texts import text_chunks
+from tallyhouse.llm.texts import text_slices
+from tallyhouse.operators.shaping import union_all
 from tallyhouse.sources.scratch import materialize
 
 PASSAGES = MatchRule()
@@ -27,14 +26,11 @@ def with_contamination(
     An item without an id contaminates, but is not listed. Every row is judged by its own text, and
     the new columns replace any of the same name.
     """
-    found = find_matches(docs, benchmark, rule).groupBy("id", "tag").agg(
-        F.sort_array(F.collect_set("item_id")).alias("items"), F.min("edits").alias("edits")
-    )
     return unpacked(
-        packed(docs, *identity()).join(found.hint("shuffle_hash"), ["id", "tag"], "left"),
-        contaminated=F.col("edits").isNotNull(),
-        item_ids=F.coalesce("items", F.array()),
-        fewest_edits="edits",
+        _with_matches(docs, benchmark, rule),
+        contaminated=F.size("matches") > 0,
+        item_ids=F.sort_array(F.array_distinct(F.array_compact("matches.item_id"))),
+        fewest_edits=F.array_min("matches.edits"),
     )
 
 
@@ -42,43 +38,45 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule = PASSAGES
 ) -> DataFrame:
     """Keep the rows that ``with_contamination`` finds clean."""
-    found = find_matches(docs, benchmark, rule).select("id", "tag").distinct()
-    return unpacked(
-        packed(docs, *identity()).join(found.hint("shuffle_hash"), ["id", "tag"], "anti")
-    )
+    return unpacked(_with_matches(docs, benchmark, rule).where(F.size("matches") == 0))
 
 
-@settled
-def find_matches(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    rule: MatchRule = PASSAGES,
-    block_chars: int = BLOCK_CHARS,
-) -> DataFrame:
-    """Return the identity of a document, an ``item_id`` that it holds, and the fewest ``edits``.
+def _with_matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
+    """Return the packed rows with their ``matches``, scanning them once per block of items.
 
-    The benchmark is indexed in blocks of about ``block_chars``. The documents are scanned once per
-    block, where they lie.
+    The last block is searched as the rows pass by, so a benchmark of one block shuffles nothing.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text != ''").distinct()
-    padding = rule.passage_chars + 2 * rule.band_step
-    blocks = (items.agg(F.sum(F.length("text") + padding)).first()[0] or 0) // block_chars + 1
-    texts, found = docs.select(*identity(), "text"), []
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        ids, item_texts = (column.combine_chunks() for column in rows.columns)
-        index = broadcast(docs.sparkSession, (ids, ItemIndex(item_texts, rule)))
-        matches = texts.mapInArrow(
-            partial(_search, index), "id long, tag int, item_id long, edits long"
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text != ''")
+    blocks = (items.agg(F.sum(F.length("text") + rule.gap)).first()[0] or 0) // BLOCK_CHARS + 1
+
+    def index(block: int) -> Broadcast:
+        in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block
+        ids, texts = (
+            c.combine_chunks() for c in items.where(in_block).distinct().toArrow().columns
         )
-        found.append(materialize(matches))
-        index.destroy()
-    return reduce(lambda some, more: some.union(more), found)
+        return broadcast(docs.sparkSession, (ids, ItemIndex(texts, rule)))
+
+    earlier = []
+    for shared in map(index, range(blocks - 1)):
+        found = docs.select(*identity(), F.explode(_matches(shared)).alias("match"))
+        earlier.append(materialize(found))
+        shared.destroy()
+    rows = packed(docs, *identity(), _matches(index(blocks - 1)).alias("matches"))
+    if not earlier:
+        return rows
+    more = union_all(earlier).groupBy("id", "tag").agg(F.collect_set("match").alias("more"))
+    everything = F.concat("matches", F.coalesce("more", F.array()))
+    return rows.join(more, ["id", "tag"], "left").withColumn("matches", everything)
 
 
-def _search(block: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    item_ids, index = block.value
-    for docs in text_chunks(batches):
-        doc, item, edits = index.search(docs["text"])
-        matches = docs.select(["id", "tag"]).take(doc)
-        yield matches.append_column("item_id", item_ids.take(item)).append_column("edits", edits)
+def _matches(block: Broadcast) -> Column:
+    @F.arrow_udf("array<struct<item_id: long, edits: long>>")
+    def matches(texts: pa.Array) -> pa.Array:
+        item_ids, index = block.value
+        text, item, edits = np.hstack(
+            [index.search(texts[part]) + [[part.start], [0], [0]] for part in text_slices(texts)]
+        )
+        found = pa.StructArray.from_arrays([item_ids.take(item), edits], ["item_id", "edits"])
+        return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)), found)
+
+    return matches("text")

@@ -45,6 +45,11 @@ class MatchRule:
         """The distance between bands, each of which reaches ``max_edits`` into the next."""
         return 4 * (self.max_edits + 1)
 
+    @property
+    def gap(self) -> int:
+        """A distance that no alignment can span."""
+        return self.passage_chars + 2 * self.band_step
+
     def edit_budget(self, lengths: np.ndarray) -> np.ndarray:
         """The edits that passages of these lengths may have."""
         return np.minimum(lengths * self.max_edits // self.passage_chars, lengths // self.q - 1)
@@ -69,9 +74,8 @@ class Folded:
         bounds = arrays.offsets_of(np.array([len(text) for text in strings], np.int64))
         points, bounds = np.delete(points, dropped), bounds - np.searchsorted(dropped, bounds)
 
-        gap = rule.passage_chars + 2 * rule.band_step
         self.lengths = np.maximum(np.diff(bounds) - 1, 0)
-        self.starts = arrays.offsets_of(self.lengths + gap) + gap
+        self.starts = arrays.offsets_of(self.lengths + rule.gap) + rule.gap
         self.points = np.zeros(self.starts[-1], np.uint32)
         for start, source, length in zip(self.starts, bounds, self.lengths, strict=False):
             self.points[start : start + length] = points[source : source + length]

@@ -223,7 +223,10 @@ def _has_variants(windows: _Windows, sightings: list, pieces: Pieces) -> np.ndar
 def _route_pieces(
     search: Search, hot: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Report what each chunk repeats within itself, and name the shard of its other pieces."""
+    """Report what each chunk repeats within itself, and name the shard of its other pieces.
+
+    What is already known to be repeated needs no partner, so it is spread by its document.
+    """
     lookup, salts = hot.value
     for chunk in text_chunks(batches, search.chunk_bytes):
         docs = _distinct_in_order(chunk, _IN_ORDER[:2])
@@ -239,7 +242,7 @@ def _route_pieces(
             yield pa.record_batch(
                 {
                     **places,
-                    "core": places["id"] if repeated else found.core,
+                    "core": places["id"] ^ places["tag"] if repeated else found.core,
                     "salt": (np.zeros_like(found.first) if repeated else salt).astype(np.int32),
                     "repeated": np.full(len(found.first), repeated),
                 }

@@ -5,8 +5,8 @@ import random
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import qgram_filter, queries
-from tallyhouse.llm.decontamination import drop_contaminated, find_matches, with_contamination
+from tallyhouse.llm import decontamination, qgram_filter, queries
+from tallyhouse.llm.decontamination import drop_contaminated, with_contamination
 from tallyhouse.llm.qgram_filter import ItemIndex, MatchRule
 from tests.llm.corpora import assert_extras_survive, documents, edited, prose
 from tests.support import bag, duckdb_rows, frame, values
@@ -89,10 +89,13 @@ def test_whole_partial_and_disguised_items_are_found_and_clean_rows_stay():
     assert_extras_survive(kept)
 
 
-def test_a_large_benchmark_is_searched_in_blocks():
+def test_a_large_benchmark_is_searched_in_blocks(monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 900)
     items = [(n, prose(n, 20)) for n in range(9)]
-    found = find_matches(documents(items), benchmark(items), block_chars=900)
-    assert bag(found, "id", "item_id", "edits") == bag((n, n, 0) for n in range(9))
+    docs = documents([*items, (9, " ".join(text for _, text in items))])
+    expected = [*((n, [n], 0) for n in range(9)), (9, list(range(9)), 0)]
+    found = with_contamination(docs, benchmark(items))
+    assert bag(found, "doc_id", "item_ids", "fewest_edits") == bag(expected)
 
 
 def test_either_table_may_be_empty():
