@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -70,7 +71,7 @@ class Page:
     that of the inline elements for which ``is_unwanted`` holds. Two line breaks end a block.
     """
 
-    def __init__(self, markup: str, is_unwanted) -> None:
+    def __init__(self, markup: str, is_unwanted: Callable[[Element], bool]) -> None:
         root = Element("html", {}, None)
         root.block = root
         self.elements, self.blocks = [root], []

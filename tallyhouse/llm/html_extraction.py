@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.html_blocks import HEADINGS, LAYOUT_TAGS, Block, Element, Page
 
-# The weight of the other paths of a section; its square is that of the section around it.
+# The weight of the other paths of a section, and of a longer section in whose text it stands.
 SMOOTHING = 0.8
 # A path is content from this share of the best score.
 THRESHOLD = 0.5
@@ -40,7 +40,8 @@ _CHROME_WORDS = frozenset(
     "notice pager pagination popup promo recommended related replies reply respond share sharing "
     "side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-_HEADER_WORDS = frozenset(["header"])
+# These mark a header as that of the article, so that its headings count.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 # A class such as "has-sidebar" or "tag-social" describes the element's content, not its purpose.
 _DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -98,14 +99,24 @@ class _Path:
     figures: _Figures = field(default_factory=_Figures)
 
     def score(self) -> float:
-        smoothed = _Figures()
+        smoothed, around = _Figures(), self.section.around
         smoothed.add(self.figures, 1 - SMOOTHING)
         smoothed.add(self.section.figures, SMOOTHING)
-        weight = self.section.weight
-        if (around := self.section.around) and around.figures.length > smoothed.length:
-            smoothed.add(around.figures, SMOOTHING**2)
-            weight = max(weight, around.weight)
-        return weight * smoothed.fused()
+        if around and around.figures.length > smoothed.length:
+            smoothed.add(around.figures, SMOOTHING)
+        return self.section.weight * smoothed.fused()
+
+
+@dataclass
+class _Outline:
+    """What lies below an element: unlinked characters, blocks, and kinds of children."""
+
+    size: int = 0
+    blocks: int = 0
+    boxes: int = 0
+    has_title: bool = False
+    landmarks: frozenset[str] = frozenset()
+    steps: Counter = field(default_factory=Counter)
 
 
 def main_text(markup: str) -> str:
@@ -139,68 +150,94 @@ def _may_be_content(block: Block, path: _Path) -> bool:
     return not path.is_chrome and (not path.in_header or block.element.tag in HEADINGS)
 
 
+def _names(element: Element) -> frozenset[str]:
+    """Return the words of an element's classes and id."""
+    label = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}"
+    return frozenset(map(str.lower, _NAME_PART.findall(_DESCRIBING_CLASS.sub("", label))))
+
+
 def _chrome_names(element: Element) -> frozenset[str]:
     """Return the names by which an element says that it is not part of an article."""
-    attributes, names = element.attributes, _CHROME_TAGS & {element.tag}
-    if attributes:
-        label = f"{attributes.get('class', '')} {attributes.get('id', '')}"
-        words = {word.lower() for word in _NAME_PART.findall(_DESCRIBING_CLASS.sub("", label))}
-        names |= _CHROME_WORDS & words | _CHROME_ROLES & {attributes.get("role")}
-    return names
+    roles = _CHROME_ROLES & {element.attributes.get("role")}
+    return _CHROME_TAGS & {element.tag} | roles | _CHROME_WORDS & _names(element)
 
 
 def _tag_paths(page: Page) -> dict[Element, _Path]:
     """Return the path of each element that begins a block."""
-    size, blocks, titled = Counter(), Counter(), set()
+    outlines, steps = defaultdict(_Outline), {}
     for block in page.blocks:
-        size[block.element] += len(block.text) - block.linked
-        blocks[block.element] += 1
+        outlines[block.element].size += len(block.text) - block.linked
+        outlines[block.element].blocks += 1
     root, *elements = (element for element in page.elements if element.block is element)
-    steps, siblings, landmarks = {}, Counter(), defaultdict(set)
     for element in reversed(elements):
-        parent, steps[element] = element.parent.block, _step(element, blocks[element])
-        size[parent] += size[element]
-        blocks[parent] += blocks[element]
-        siblings[parent, steps[element]] += 1
-        landmarks[element] |= {"h1", "main"} & {element.tag, element.attributes.get("role")}
-        landmarks[parent] |= landmarks[element]
-        if "h1" in landmarks[element] and blocks[element] == 1 and size[element]:
-            titled.add(parent)
+        own, outer = outlines[element], outlines[element.parent.block]
+        own.landmarks |= {"h1", "h2", "main"} & {element.tag, element.attributes.get("role")}
+        steps[element] = _step(element, own)
+        outer.size, outer.blocks = outer.size + own.size, outer.blocks + own.blocks
+        outer.boxes += _is_box(element, own)
+        outer.has_title |= "h1" in own.landmarks and own.blocks == 1 and own.size > 0
+        outer.landmarks |= own.landmarks
+        outer.steps[steps[element]] += 1
 
     paths, known = {root: _Path(_Section(None))}, {}
     for element in elements:
-        parent, tag = element.parent.block, element.tag
-        above, step = paths[parent], steps[element]
-        if (above, step) not in known:
-            names = _chrome_names(element)
-            is_page = tag == "body" or "main" in landmarks[element]
-            is_page |= bool(
-                landmarks[element]
-            ) and blocks[element] > 2 and size[element] > size[root] / 2
-            in_main = above.in_main or "main" in (tag, element.attributes.get("role"))
-            is_title = names == _HEADER_WORDS and (above.in_article or in_main)
-            path = known[above, step] = _Path(
-                above.section,
-                above.is_chrome or (bool(names) and not (is_page or is_title)),
-                above.in_article or tag == "article",
-                in_main,
-                above.in_header or (is_title and not is_page),
-            )
-            # An article inside an article is a comment on it.
-            path.is_chrome |= tag == "article" and above.in_article and not landmarks[element]
-            is_part = siblings[parent, step] > 1 or (parent in titled and parent.tag != "body")
-            is_apart = tag in LAYOUT_TAGS and blocks[element] > 1 and not is_part
-            if not above.in_article and (is_apart or tag in ("article", "main")):
-                is_titled = element in titled or (tag == "article" and "h1" in landmarks[element])
-                signs = (is_titled and tag != "body") + path.in_article + in_main
-                path.section = _Section(above.section, LANDMARK_WEIGHT**signs)
-        paths[element] = known[above, step]
+        key = paths[element.parent.block], steps[element]
+        if key not in known:
+            known[key] = _extend(key[0], element, outlines[element], outlines[root].size)
+            known[key].section = _section(key[0], element, outlines, paths[root].section)
+        paths[element] = known[key]
     return paths
 
 
-def _step(element: Element, blocks: int) -> object:
+def _is_box(element: Element, outline: _Outline) -> bool:
+    return element.tag in LAYOUT_TAGS and outline.blocks > 1
+
+
+def _step(element: Element, outline: _Outline) -> object:
     """Return an element's part of a path. Articles and nameless layout boxes each get their own."""
-    label = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}"
-    names = tuple(_NAME_PART.findall(label))
-    is_box = element.tag in ("div", "td") and not names and blocks > 1
-    return element if is_box or element.tag == "article" else (element.tag, names)
+    classes, role = (element.attributes.get(name, "") for name in ("class", "role"))
+    is_nameless = element.tag != "section" and not (classes or _names(element))
+    if element.tag == "article" or (is_nameless and _is_box(element, outline)):
+        return element
+    return element.tag, classes, role, _names(element), "h1" in outline.landmarks
+
+
+def _extend(above: _Path, element: Element, outline: _Outline, page_size: int) -> _Path:
+    """Return the path that leads through an element, as far as the element's names tell."""
+    names, has_heading = _chrome_names(element), "h1" in outline.landmarks
+    wraps_page = element.tag == "body" or "main" in outline.landmarks
+    wraps_page |= has_heading and outline.blocks > 2 and outline.size > page_size / 2
+    in_main = above.in_main or "main" in (element.tag, element.attributes.get("role"))
+    is_inner = above.in_article or in_main or bool(_ARTICLE_WORDS & _names(element))
+    is_title = names == {"header"} and is_inner
+    # An article inside an article is a comment on it.
+    is_comment = element.tag == "article" and above.in_article and not has_heading
+    return _Path(
+        above.section,
+        above.is_chrome or is_comment or (bool(names) and not (wraps_page or is_title)),
+        above.in_article or element.tag == "article",
+        in_main,
+        above.in_header or (is_title and not wraps_page),
+    )
+
+
+def _section(
+    above: _Path, element: Element, outlines: dict[Element, _Outline], page: _Section
+) -> _Section:
+    """Return the section that an element opens, or else the one in which it stands."""
+    own, outer = outlines[element], outlines[element.parent.block]
+    around, tag = above.section, element.tag
+    is_repeated = outer.steps[_step(element, own)] > 1
+    if tag == "div" and not own.steps and not is_repeated and outer.size > 2 * own.size:
+        # Loose text in a box of its own, amid other text, has to reach the threshold by itself.
+        return _Section(None, around.weight)
+    if above.in_article or tag == "body":
+        return around
+    is_main = "main" in (tag, element.attributes.get("role"))
+    has_title = own.has_title or (tag == "article" and "h1" in own.landmarks)
+    if signs := is_main + has_title + (tag == "article"):
+        return _Section(None, min(around.weight * LANDMARK_WEIGHT**signs, LANDMARK_WEIGHT**3))
+    is_chapter = outer.has_title and "h2" in own.landmarks and not own.boxes
+    if not _is_box(element, own) or (around is not page and (is_repeated or is_chapter)):
+        return around
+    return _Section(None if own.boxes or around is page else around, around.weight)

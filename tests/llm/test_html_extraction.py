@@ -35,6 +35,13 @@ LAYOUTS = {
     "heading apart": f"""<div class=a><div class=t><h1>The mill</h1><p>May 1</p></div>
         <div class=b>{BODY}</div></div>""",
     "all in a form": f"<form><div class=menu>{LINKS}</div><div><h1>The mill</h1>{BODY}</form>",
+    "meaningless names": f"""<div class=c1>{LINKS}</div><div class=c2><h1>The mill</h1>
+        <div class=c3>Buy flour, now!</div>{BODY}<div class=c4><h2>Say</h2>{REMARKS * 3}</div></div>
+        <div class=c5><p>{FIRST}</p><p>{SECOND}</p></div><div role=alert>{FIRST}</div>""",
+    "chapters": f"""<div><div class=post-header><h1>The mill</h1></div><p>{FIRST}</p>
+        <div><h2>Later</h2><ul><li>flour<li>bran</ul><p>{SECOND}</p></div></div><div>© Us</div>""",
+    "boxed paragraphs": f"""<div class=x><h1>The mill</h1><div class=p>{FIRST}</div><h2>Later</h2>
+        <div><ul><li>flour<li>bran</ul></div><div class=p>{SECOND}</div></div>{REMARKS}""",
     "bare": f"<h1>The mill</h1>{BODY}",
 }
 
