@@ -131,7 +131,8 @@ def _members(text: Column) -> Column:
 
     def cut(inside: Column) -> Column:
         pieces = F.regexp_extract_all(inside, F.lit(_UP_TO_COMMA), 0)
-        return F.when(inside.rlike(_HAS_NESTING), _once(pieces, _rejoin_nested)).otherwise(pieces)
+        is_flat = ~inside.rlike(_HAS_NESTING)
+        return _once(pieces, lambda found: F.when(is_flat, found).otherwise(_rejoin_nested(found)))
 
     trimmed = F.trim(text, F.lit(_SPACE))
     members = F.transform(_once(F.trim(_inner(trimmed), F.lit(_SPACE)), cut), member)
