@@ -142,8 +142,9 @@ def _list_prefixes(
         doc, is_rare = arrays.owners(lengths), ranks[prefix] < 0
         ids, sizes = docs["id"].to_numpy(), sizes.astype(np.int32)
         names = ["token", "id", "size", "tag", "hub"]
-        yield pa.record_batch([ids, ids, sizes, docs["tag"], pa.nulls(len(ids), pa.int64())], names)
-        token = np.where(is_rare, tokens[prefix], ids[doc])
+        own, no_hub = ids ^ docs["tag"].to_numpy(), pa.nulls(len(ids), pa.int64())
+        yield pa.record_batch([own, ids, sizes, docs["tag"], no_hub], names)
+        token = np.where(is_rare, tokens[prefix], own[doc])
         hub = pa.array(hubs[ranks[prefix]], mask=is_rare)
         no_tag = pa.nulls(len(doc), pa.int32())
         yield pa.record_batch([token, ids[doc], sizes[doc], no_tag, hub], names)
