@@ -1,4 +1,4 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by connecting, shortcutting and altering edges (Liu and Tarjan, 2019)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,34 +10,35 @@ from tallyhouse.sources.scratch import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """Given two columns of ids, return each ``id`` with the smaller ``root`` of its component.
 
-    A root, the smallest id of its component, has no row. Each step is a minimum that tasks reduce
-    before the shuffle and a join that salts hot keys, so no node's neighbours meet in one task.
+    A root, the smallest id of its component, has no row. Each pass is a minimum that tasks reduce
+    before the shuffle and two joins that salt hot keys, so no node's neighbours meet in one task.
+    The edges never grow in number, and a chain's length is halved in each pass.
     """
-    ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("id"), F.least(*ends).alias("root"))
-    edges = materialize(edges.where("id != root"))
-    while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges
+    edges = materialize(_downwards(links))
+    while not (parents := materialize(_unsettled_parents(edges))).isEmpty():
+        edges = materialize(_downwards(_moved_up(edges, parents)))
+    return materialize(edges.distinct())
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Tell whether every node that points to a root has no other edge."""
-    ends = edges.select(F.posexplode(F.array("root", "id")).alias("points", "node"))
-    nodes = ends.groupBy("node").agg(F.max("points").alias("points"), F.count("*").alias("edges"))
-    return nodes.where("points = 1 AND edges > 1").count() == 0
+def _downwards(links: DataFrame) -> DataFrame:
+    ends = links.columns
+    edges = links.select(F.greatest(*ends).alias("id"), F.least(*ends).alias("root"))
+    return edges.where("id != root")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Connect each node's larger neighbours to its smallest one."""
-    least = edges.groupBy("id").agg(F.min("root")).toDF("root", "least")
-    moved = join_many_to_one(edges, least, "root", "left")
-    return moved.select("id", F.coalesce("least", "root").alias("root"))
+def _unsettled_parents(edges: DataFrame) -> DataFrame:
+    """Return the smallest neighbour of each node that has a smaller one and any other besides."""
+    ends = F.array(
+        F.struct("id", "root"), F.struct(F.col("root").alias("id"), F.col("id").alias("root"))
+    )
+    nodes = edges.select(F.inline(ends)).groupBy("id").agg(F.min("root"), F.max("root"))
+    nodes = nodes.toDF("node", "parent", "largest")
+    return nodes.where("parent < node AND parent < largest").drop("largest")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Connect each node and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("id").agg(F.min("root").alias("least"))
-    moving = F.when(F.col("root") == F.col("least"), F.col("id")).otherwise(F.col("root"))
-    moved = join_many_to_one(edges, least, "id")
-    return moved.select(moving.alias("id"), F.col("least").alias("root")).distinct()
+def _moved_up(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    """Lead the edge to a parent on to the grandparent, and move others to their ends' parents."""
+    rows = join_many_to_one(edges, parents.toDF("id", "above_id"), "id", "left")
+    rows = join_many_to_one(rows, parents.toDF("root", "above_root"), "root", "left", edges)
+    start = F.when(F.col("above_id") != F.col("root"), F.col("above_id")).otherwise(F.col("id"))
+    return rows.select(start.alias("start"), F.coalesce("above_root", "root").alias("end"))
