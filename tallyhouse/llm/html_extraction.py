@@ -152,6 +152,8 @@ def _may_be_content(block: Block, path: _Path) -> bool:
 
 def _names(element: Element) -> frozenset[str]:
     """Return the words of an element's classes and id."""
+    if not element.attributes:
+        return frozenset()
     label = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}"
     return frozenset(map(str.lower, _NAME_PART.findall(_DESCRIBING_CLASS.sub("", label))))
 
