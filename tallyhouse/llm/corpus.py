@@ -1,7 +1,8 @@
 """What the operators share on the Spark side: words, row identity and intermediate results."""
 
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import wraps
 
 from pyspark import Broadcast, cloudpickle
@@ -57,18 +58,24 @@ def broadcast(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(WithCode())
 
 
+@contextmanager
+def working_space(spark: SparkSession) -> Iterator[None]:
+    """Drop the block's shuffle files after each job, and its intermediate tables when it ends."""
+    with scratch_scope(spark), using_setting(spark, _DROP_SHUFFLE_FILES, True):
+        yield
+
+
 def settled[**P](step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     """Make a step, whose first argument is a DataFrame, store its result in the shared folder.
 
-    Its shuffle files go after each of its jobs, and its intermediate tables when it ends, so that
-    the disk holds one step's working data at a time.
+    It runs in a working space of its own, so the disk holds one step's working data at a time.
     """
 
     @wraps(step)
     def run(*arguments: P.args, **options: P.kwargs) -> DataFrame:
         spark = arguments[0].sparkSession
         folder = scratch_folder(spark, "result")
-        with scratch_scope(spark), using_setting(spark, _DROP_SHUFFLE_FILES, True):
+        with working_space(spark):
             result = step(*arguments, **options)
             result.write.mode("append").parquet(folder)
         return spark.read.schema(result.schema).parquet(folder)

@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
+from tallyhouse.llm.corpus import working_space
 from tallyhouse.llm.texts import CHUNK_BYTES, Bytes, Words, binary_array, text_chunks
-from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse.sources.scratch import materialize
 
 DISCOUNT = 0.75
 # An expression is rare below this share of both classes, so a table has a million others at most.
@@ -88,7 +89,7 @@ def train_models(labelled: DataFrame) -> ClassModels:
     counted = labelled.mapInArrow(
         _count_bigrams, "context int, word long, ordinary long, marked long, surroundings long"
     )
-    with scratch_scope(labelled.sparkSession):
+    with working_space(labelled.sparkSession):
         surroundings = F.bit_or("surroundings").alias("surroundings")
         bigrams = materialize(counted.groupBy("context", "word").agg(*sums, surroundings))
         words = materialize(bigrams.groupBy("word").agg(*kinds))
