@@ -17,6 +17,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 _LAST_ID = 2**63 - 1
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -60,8 +61,15 @@ def broadcast(spark: SparkSession, value: object) -> Broadcast:
 
 @contextmanager
 def working_space(spark: SparkSession) -> Iterator[None]:
-    """Drop the block's shuffle files after each job, and its intermediate tables when it ends."""
-    with scratch_scope(spark), using_setting(spark, _DROP_SHUFFLE_FILES, True):
+    """Drop the block's shuffle files after each job, and its intermediate tables when it ends.
+
+    Arrow batches are kept small, as every task holds several copies of one outside the heap.
+    """
+    with (
+        scratch_scope(spark),
+        using_setting(spark, _DROP_SHUFFLE_FILES, True),
+        using_setting(spark, _ARROW_BATCH_SIZE, "16m"),
+    ):
         yield
 
 
