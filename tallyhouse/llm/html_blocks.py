@@ -125,7 +125,7 @@ class Page:
             or tag in _SILENT_TAGS
             or "hidden" in attributes
             or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-            or (not is_block and self._is_unwanted(element))
+            or (not is_block and parent.block.tag != "pre" and self._is_unwanted(element))
         )
         self.elements.append(element)
         self._open[self._scope(element)] += 1

@@ -114,6 +114,7 @@ class _Outline:
     size: int = 0
     blocks: int = 0
     boxes: int = 0
+    loose_size: int = 0
     has_title: bool = False
     landmarks: frozenset[str] = frozenset()
     steps: Counter = field(default_factory=Counter)
@@ -173,10 +174,13 @@ def _tag_paths(page: Page) -> dict[Element, _Path]:
     root, *elements = (element for element in page.elements if element.block is element)
     for element in reversed(elements):
         own, outer = outlines[element], outlines[element.parent.block]
-        own.landmarks |= {"h1", "h2", "main"} & {element.tag, element.attributes.get("role")}
+        own.landmarks |= {"h1", "h2", "p", "main"} & {element.tag, element.attributes.get("role")}
+        if element.tag == "article" and "h1" in own.landmarks:
+            own.landmarks |= {"article"}
         steps[element] = _step(element, own)
         outer.size, outer.blocks = outer.size + own.size, outer.blocks + own.blocks
         outer.boxes += _is_box(element, own)
+        outer.loose_size += own.size * _is_loose_text(element, own)
         outer.has_title |= "h1" in own.landmarks and own.blocks == 1 and own.size > 0
         outer.landmarks |= own.landmarks
         outer.steps[steps[element]] += 1
@@ -195,6 +199,10 @@ def _is_box(element: Element, outline: _Outline) -> bool:
     return element.tag in LAYOUT_TAGS and outline.blocks > 1
 
 
+def _is_loose_text(element: Element, outline: _Outline) -> bool:
+    return element.tag == "div" and not outline.steps
+
+
 def _step(element: Element, outline: _Outline) -> object:
     """Return an element's part of a path. Articles and nameless layout boxes each get their own."""
     classes, role = (element.attributes.get(name, "") for name in ("class", "role"))
@@ -208,6 +216,7 @@ def _extend(above: _Path, element: Element, outline: _Outline, page_size: int) -
     """Return the path that leads through an element, as far as the element's names tell."""
     names, has_heading = _chrome_names(element), "h1" in outline.landmarks
     wraps_page = element.tag == "body" or "main" in outline.landmarks
+    wraps_page |= "article" in outline.landmarks and element.tag in ("article", "div", "form")
     wraps_page |= has_heading and outline.blocks > 2 and outline.size > page_size / 2
     in_main = above.in_main or "main" in (element.tag, element.attributes.get("role"))
     is_inner = above.in_article or in_main or bool(_ARTICLE_WORDS & _names(element))
@@ -229,9 +238,9 @@ def _section(
     """Return the section that an element opens, or else the one in which it stands."""
     own, outer = outlines[element], outlines[element.parent.block]
     around, tag = above.section, element.tag
-    is_repeated = outer.steps[_step(element, own)] > 1
-    if tag == "div" and not own.steps and not is_repeated and outer.size > 2 * own.size:
-        # Loose text in a box of its own, amid other text, has to reach the threshold by itself.
+    has_paragraphs = "p" in outer.landmarks and outer.size > 2 * outer.loose_size
+    if has_paragraphs and _is_loose_text(element, own):
+        # Amid proper paragraphs, loose text has to reach the threshold by itself.
         return _Section(None, around.weight)
     if above.in_article or tag == "body":
         return around
@@ -239,6 +248,7 @@ def _section(
     has_title = own.has_title or (tag == "article" and "h1" in own.landmarks)
     if signs := is_main + has_title + (tag == "article"):
         return _Section(None, min(around.weight * LANDMARK_WEIGHT**signs, LANDMARK_WEIGHT**3))
+    is_repeated = outer.steps[_step(element, own)] > 1
     is_chapter = outer.has_title and "h2" in own.landmarks and not own.boxes
     if not _is_box(element, own) or (around is not page and (is_repeated or is_chapter)):
         return around

@@ -42,6 +42,10 @@ LAYOUTS = {
         <div><h2>Later</h2><ul><li>flour<li>bran</ul><p>{SECOND}</p></div></div><div>© Us</div>""",
     "boxed paragraphs": f"""<div class=x><h1>The mill</h1><div class=p>{FIRST}</div><h2>Later</h2>
         <div><ul><li>flour<li>bran</ul></div><div class=p>{SECOND}</div></div>{REMARKS}""",
+    "a class per paragraph": f"""<article><h1>The mill</h1><div class=k1>{FIRST}</div><h2>Later</h2>
+        <div class=k2>flour</div><div class=k3>bran</div><div class=k4>{SECOND}</div></article>""",
+    "misleading wrapper": f"""<div class=sidebar-right><article class=comments-open>
+        <h1>The mill</h1>{BODY}</article></div><div>{REMARKS * 9}</div>""",
     "bare": f"<h1>The mill</h1>{BODY}",
 }
 
@@ -66,6 +70,7 @@ def test_the_article_is_found_in_any_layout(layout):
             "<p>seen<span hidden>a</span><i style='display: none'>b</i><span class=ad>c</span></u>",
             "seen",
         ),
+        ("<pre>x <span class=comment># why</span></pre>", "x # why"),
         ("<nav>menu</nav><footer>end</footer>", ""),
         ("<p>cut off<a href='", "cut off"),
     ],
