@@ -84,15 +84,12 @@ def apply_staged_prices(warehouse: Warehouse, updates: DataFrame) -> None:
     pending = warehouse.unseen(price_assignments(updates).distinct(), "update_id", PRICE_AUDIT)
     late = []
     if PRICE_AUDIT in warehouse.tables:
-        pending, *late = _set_late_apart(
-            materialize(pending), warehouse.read(PRICE_AUDIT), products
-        )
+        audit = warehouse.read(PRICE_AUDIT)
+        pending, *late = _set_late_apart(materialize(pending), audit, products)
     history = materialize(price_history(pending, products))
+    entries = audit_entries(warehouse, union_all([history, *late]), ASSIGNMENT_ORDER)
     warehouse.commit(
-        replace={"products": with_final_prices(products, history)},
-        append={
-            PRICE_AUDIT: audit_entries(warehouse, union_all([history, *late]), ASSIGNMENT_ORDER)
-        },
+        replace={"products": with_final_prices(products, history)}, append={PRICE_AUDIT: entries}
     )
 
 

@@ -85,9 +85,8 @@ class Step:
             replace[table] = record.only(OTHERS).select(*table_columns(record.schema.names))
         if "lookups" in changes:
             for table in CODE_TABLES.keys() & self.warehouse.tables.keys():
-                replace[table] = replace["lookups"].read(self.warehouse.spark).where(
-                    CODE_TABLES[table]
-                )
+                lookups = replace["lookups"].read(self.warehouse.spark)
+                replace[table] = lookups.where(CODE_TABLES[table])
         self.warehouse.commit(replace, written, self._mark([*reach, *changes]))
 
     @contextmanager
