@@ -10,7 +10,8 @@ from tallyhouse.operators import hierarchy, skew
 from tallyhouse.operators.cascades import rekey_by_mapping
 from tallyhouse.operators.changes import upsert
 from tallyhouse.operators.columns import conform
-from tallyhouse.plans.sales_rules import ORDER_CUSTOMER
+from tallyhouse.operators.constraints import with_broken_link
+from tallyhouse.plans.sales_rules import ORDER_CUSTOMER, ORDER_EMPLOYEE
 from tallyhouse.registry import all_queries
 from tallyhouse.sources.schemas import declared_schema
 from tallyhouse.sources.scratch import materialize
@@ -138,6 +139,15 @@ def test_no_task_totals_the_whole_statement_of_the_hot_customer(cluster, skewed,
     assert QUERIES["customer_statements"](cluster, skewed).count() == ROWS
 
 
+def test_one_sample_finds_the_hot_keys_of_all_links(cluster, skewed, monkeypatch):
+    samples, read = [], table_reader(cluster, skewed)
+    monkeypatch.setattr(skew, "materialize", lambda rows: samples.append(rows) or materialize(rows))
+    parents = {link: read(link.parent) for link in (ORDER_CUSTOMER, ORDER_EMPLOYEE)}
+    linked = with_broken_link(read("trade_orders"), "problem", parents)
+    assert len(samples) == 1 and "_salt" in executed_plan(linked)
+    assert linked.where("problem is null").count() == ROWS
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(cluster, how):
     row = F.col("id")
