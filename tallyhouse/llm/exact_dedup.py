@@ -42,7 +42,8 @@ def exact_copy_groups(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
     groups = suspects.groupBy("digest").agg(
         F.min(F.struct("rank", "serial", "doc_id")).alias("best"), F.count("*").alias("size")
     )
-    grouped = join_many_to_one(suspects, groups, "digest").select(
+    # Stored groups can be broadcast, and do not tie the join to the aggregate's partitions.
+    grouped = join_many_to_one(suspects, materialize(groups), "digest").select(
         "doc_id", "best.doc_id", "size", F.col("serial") == F.col("best.serial"), "digest"
     )
     single = rows.where(~suspect).select("doc_id", "doc_id", F.lit(1), F.lit(True), "digest")
