@@ -1,8 +1,8 @@
 """Two interpolated Kneser-Ney bigram models, one per class, that share the counts of rare text.
 
-In each class a bigram backs off to its word's continuation count, and a word to its stem. Models
-that were estimated apart would differ on every expression by chance, which drowns a few telling
-words in a long text. So they share counts in two ways:
+In each class a bigram backs off to its word's continuation count, and a word to ever shorter stems.
+Models that were estimated apart would differ on every expression by chance, which drowns a few
+telling words in a long text. So they share counts in two ways:
 
 - Rare expressions are discounted wholly, and their pooled count is backoff mass of both models.
 - Any other expression is divided between the classes like the one it backs off to, unless its own
@@ -28,16 +28,17 @@ from tallyhouse.sources.scratch import materialize
 DISCOUNT = 0.75
 # An expression is rare below this share of both classes, so a table has a million others at most.
 RARE_SHARE = 2e-6
-STEM_BYTES = 6
+STEM_BYTES = (4, 5, 6)
 # What an expression needs for its own division: this factor in odds, and this log-likelihood ratio.
 MIN_ODDS_RATIO = 5.0
 MIN_EVIDENCE = 8.0
 
 
 class Tokens:
-    """The lower-cased words of some texts without ASCII punctuation, as hashes.
+    """The lower-cased words of some texts without ASCII punctuation, as numbers.
 
-    A word's upper half is the hash of its stem. Its lower half is the ``context`` of the next word.
+    A number starts with the bytes of the word's longest stem, and ends in a hash of the whole word.
+    A longer hash is the ``context`` of the next word.
     """
 
     def __init__(self, texts: pa.Array) -> None:
@@ -45,9 +46,9 @@ class Tokens:
         spaced = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
         words = Words(binary_array(spaced.take(lowered.data), lowered.bounds))
         self.bounds, self.counts = words.bounds, words.counts
-        stems = arrays.scramble(words.beginnings(STEM_BYTES))
-        self.words = (stems << 32 | words.hashes() >> 32).view(np.int64)
-        self.contexts = self.before(self.words.astype(np.int32))
+        stems, hashes = words.beginnings(max(STEM_BYTES)).byteswap(), words.hashes()
+        self.words = (stems | hashes >> 8 * max(STEM_BYTES)).view(np.int64)
+        self.contexts = self.before((hashes >> 32).astype(np.int32))
 
     def before(self, values: np.ndarray) -> np.ndarray:
         """Give each word the value of the one before it in its text, and the first ones 0."""
@@ -69,16 +70,20 @@ class _Table:
 
 @dataclass(frozen=True)
 class ClassModels:
-    """The discounted probabilities and backoff weights of both classes."""
+    """The discounted probabilities and backoff weights of both classes.
+
+    Every word gets the ``floor``, times the factor that ``stems`` has for each of its stems.
+    """
 
     bigrams: _Table
     backoffs: _Table
     words: _Table
-    stems: _Table
+    stems: dict[int, _Table]
+    floor: np.ndarray
 
     def probabilities(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Return the probability of each word after its context, in either class."""
-        alone = self.words[words] + self.stems[words >> 32]
+        alone = self.words[words] + self.floor * _tilt(self.stems, words)
         return self.bigrams[_pair(contexts, words)] + self.backoffs[contexts] * alone
 
 
@@ -93,7 +98,11 @@ def train_models(labelled: DataFrame) -> ClassModels:
         surroundings = F.bit_or("surroundings").alias("surroundings")
         bigrams = materialize(counted.groupBy("context", "word").agg(*sums, surroundings))
         words = materialize(bigrams.groupBy("word").agg(*kinds))
-        stems = words.groupBy(F.shiftright("word", 32).alias("stem"))
+        cuts = (
+            F.struct(F.lit(size).alias("size"), F.shiftright("word", 64 - 8 * size).alias("stem"))
+            for size in STEM_BYTES
+        )
+        stems = words.select("*", F.inline(F.array(*cuts))).groupBy("size", "stem")
         tokens, continuations = (
             np.array([total or 0 for total in table.agg(*sums).first()])
             for table in (bigrams, words)
@@ -133,6 +142,14 @@ def _pair(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return arrays.scramble(contexts).view(np.int64) + words
 
 
+def _tilt(factors: dict[int, _Table], words: np.ndarray) -> np.ndarray:
+    """Return how many times likelier each word's stems make it, in either class."""
+    tilt = np.ones((2, len(words)))
+    for size, table in factors.items():
+        tilt *= table[words >> 64 - 8 * size]
+    return tilt
+
+
 def _frequent(table: DataFrame, totals: np.ndarray) -> dict[str, np.ndarray]:
     """Fetch the rows that are not rare, with both classes under ``counts``."""
     ordinary, marked = (max(1.0, RARE_SHARE * float(total)) for total in totals)
@@ -148,9 +165,8 @@ def _estimate(
 ) -> ClassModels:
     """Turn counts into probabilities. Both classes are scaled to the size of the pooled counts."""
     prior = ((totals + 1) / (totals.sum() + 2))[:, None]
-    stem_split = _divide(stems["counts"], stems["counts"], prior)
-    inherited = _Table(stems["stem"], stem_split, prior[:, 0])[words["word"] >> 32]
-    word_split = _divide(words["counts"], words["counts"], inherited)
+    factors, added_tilt = _stem_factors(stems, prior)
+    word_split = _divide(words["counts"], words["counts"], prior * _tilt(factors, words["word"]))
     inherited = _Table(words["word"], word_split, prior[:, 0])[bigrams["word"]]
     sketches = [bigrams["surroundings"] >> shift & 0xFFFFFFFF for shift in (0, 32)]
     bigram_split = _divide(bigrams["counts"], np.bitwise_count(sketches), inherited)
@@ -159,8 +175,7 @@ def _estimate(
     counts = words["counts"].sum(axis=0) * word_split / prior
     total = counts.sum(axis=1, keepdims=True) + totals.sum() - words["counts"].sum() + 1
     word_terms = np.maximum(counts - DISCOUNT, 0) / total
-    tilt = stem_split / prior
-    per_word = (1 - word_terms.sum(axis=1)) / (vocabulary + 1 + (tilt - 1) @ stems["words"])
+    floor = (1 - word_terms.sum(axis=1)) / (vocabulary + 1 + added_tilt)
 
     context = np.searchsorted(contexts["context"], bigrams["context"])
 
@@ -175,10 +190,30 @@ def _estimate(
         _Table(_pair(bigrams["context"], bigrams["word"]), bigram_terms, 0),
         _Table(contexts["context"], 1 - per_context(bigram_terms), 1),
         _Table(words["word"], word_terms, 0),
-        _Table(stems["stem"], tilt * per_word[:, None], per_word),
+        factors,
+        floor[:, None],
     )
 
 
+def _stem_factors(stems: dict, prior: np.ndarray) -> tuple[dict[int, _Table], np.ndarray]:
+    """Find the stems that divide otherwise than the next shorter one, and by what factors.
+
+    Also returns what these factors add to the sum of the tilts of all known words.
+    """
+    factors, added_tilt = {}, np.zeros(2)
+    for size in STEM_BYTES:
+        level = {name: column[..., stems["size"] == size] for name, column in stems.items()}
+        inherited = prior * _tilt(factors, level["stem"] << 64 - 8 * size)
+        counts = level["counts"]
+        alone, refined = _divide(counts, counts, prior), _divide(counts, counts, inherited)
+        # A stem that is telling by itself is not watered down by a shorter one that is less so.
+        split = np.where(alone != prior, alone, refined)
+        differs = (split != inherited).any(axis=0)
+        factors[size] = _Table(level["stem"][differs], (split / inherited)[:, differs], 1)
+        added_tilt += (split - inherited) / prior @ level["words"]
+    return factors, added_tilt
+
+
 def _divide(counts: np.ndarray, surroundings: np.ndarray, inherited: np.ndarray) -> np.ndarray:
     """Return each expression's shares of the classes: its own if they are telling, else inherited.
 

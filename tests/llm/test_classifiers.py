@@ -110,8 +110,20 @@ def test_insults_are_found_as_words_as_phrases_and_deep_in_long_texts():
     assert values(found, "doc_id") == [0, 1, 2, 8, 9, 10]
 
 
-def test_both_language_models_are_distributions():
-    texts = [insulting(n, "grubnik" if n % 4 == 0 else "fine") for n in range(200)]
+@pytest.mark.parametrize("stem", ["grub", "grüb", "grubnik"])
+def test_an_unseen_form_of_an_insult_is_known_by_its_stem(stem):
+    def form(n):
+        return f"{stem if n % 8 == 0 else 'grow'}{chr(0x4E00 + 64 * (n // 8))}"
+
+    training = documents([(n, insulting(n, form(n))) for n in range(400)])
+    model = fit_toxicity(training, labels("toxic", [(n, int(n % 8 == 0)) for n in range(400)]))
+    fresh = documents([(1, insulting(1001, f"{stem}ly")), (2, insulting(1002, "growly"))])
+    assert values(score_toxicity(fresh, model).where("score >= 0.7"), "doc_id") == [1]
+
+
+@pytest.mark.parametrize("insult", ["grubnik", "grub{}"], ids=["one word", "many forms"])
+def test_both_language_models_are_distributions(insult):
+    texts = [insulting(n, insult.format(n) if n % 4 == 0 else "fine") for n in range(200)]
     models = train_models(
         frame("text string, label int", [(t, int(n % 4 == 0)) for n, t in enumerate(texts)])
     )
