@@ -49,7 +49,9 @@ def is_json(text: Column) -> Column:
 
 def object_keys(text: Column) -> Column:
     """The top-level keys; null unless the text is a JSON object."""
-    return member_keys(_members(text))
+    # The built-in function is the faster way, but gives null beyond its parser's limits.
+    keys = F.coalesce(F.json_object_keys(text), member_keys(_members(text)))
+    return F.when(_is_object(text), keys)
 
 
 def object_members(text: Column) -> Column:
@@ -58,7 +60,7 @@ def object_members(text: Column) -> Column:
     This is a generator of exactly one row, which keeps the optimizer from copying the parse into
     every filter and projection that uses the column.
     """
-    return F.explode(F.array(F.reverse(_members(text))))
+    return F.explode(F.array(F.when(_is_object(text), F.reverse(_members(text)))))
 
 
 def member_keys(members: Column) -> Column:
@@ -122,11 +124,17 @@ def json_object(
     return result
 
 
+def _is_object(text: Column) -> Column:
+    return F.ltrim(text, F.lit(_SPACE)).startswith("{") & is_json(text)
+
+
 def _members(text: Column) -> Column:
     """Each member's ``key`` and whole ``text``, cut from a valid object at its own commas."""
 
     def member(whole: Column) -> Column:
-        key = _once(F.regexp_extract(whole, _STRING, 0), _unquoted)
+        plain = F.substring_index(F.substring_index(whole, '"', 2), '"', -1)
+        escaped = _once(F.regexp_extract(whole, _STRING, 0), _unquoted)
+        key = F.when(whole.contains("\\"), escaped).otherwise(plain)
         return F.struct(key.alias("key"), whole.alias("text"))
 
     def cut(inside: Column) -> Column:
@@ -135,8 +143,7 @@ def _members(text: Column) -> Column:
         return _once(pieces, lambda found: F.when(is_flat, found).otherwise(_rejoin_nested(found)))
 
     trimmed = F.trim(text, F.lit(_SPACE))
-    members = F.transform(_once(F.trim(_inner(trimmed), F.lit(_SPACE)), cut), member)
-    return F.when(trimmed.startswith("{") & is_json(text), members)
+    return F.transform(_once(F.trim(_inner(trimmed), F.lit(_SPACE)), cut), member)
 
 
 def _rejoin_nested(pieces: Column) -> Column:
