@@ -33,6 +33,10 @@ class KeySample:
         """The sampled keys."""
         return materialize(self.table.sample(SAMPLED_SHARE, seed=0))
 
+    def has_hot_key(self, column: str) -> bool:
+        """Tell whether one value of the column holds too many rows for a single task."""
+        return not is_small(self.table) and bool(_hot_keys(self.rows, F.xxhash64(column)))
+
 
 def join_many_to_one(
     many: DataFrame,

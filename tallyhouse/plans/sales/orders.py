@@ -10,7 +10,7 @@ from tallyhouse.functions.text import display_name, full_name
 from tallyhouse.operators.joins import pad_childless
 from tallyhouse.operators.ordering import pages
 from tallyhouse.operators.shaping import explode_labels, select_each, union_labelled
-from tallyhouse.operators.skew import join_many_to_one
+from tallyhouse.operators.skew import KeySample, join_many_to_one
 from tallyhouse.sources.tables import code_table, open_folder, read_table, read_tables
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -106,13 +106,16 @@ def order_overview(spark: SparkSession, folder: str) -> DataFrame:
     )
     goods = products.select("product_id", "product_name")
     items = join_many_to_one(lines, goods, "product_id", "left")
-    padded = pad_childless(items, orders, "order_id", child_keys=lines)
-    return (
-        join_many_to_one(padded, headers, "order_id", keys_from=lines)
-        .join(code_table(lookups, "shipper"), F.col("ship_via") == F.col("shipper_id"), "left")
-        .select(
-            "order_id", "product_name", "shipper_name", "contact_name", "employee_name", "quantity"
-        )
+    line_keys = KeySample(lines, ["order_id"])
+    if line_keys.has_hot_key("order_id"):
+        # A left join cannot spread the lines of one order. This form can, for a second scan.
+        padded = pad_childless(items, orders, "order_id", child_keys=lines)
+        overview = join_many_to_one(padded, headers, "order_id", keys_from=line_keys)
+    else:
+        overview = headers.join(items, "order_id", "left")
+    shippers = code_table(lookups, "shipper")
+    return overview.join(shippers, F.col("ship_via") == F.col("shipper_id"), "left").select(
+        "order_id", "product_name", "shipper_name", "contact_name", "employee_name", "quantity"
     )
 
 
