@@ -4,34 +4,39 @@ In each class a bigram backs off to its word's continuation count, and a word to
 Models that were estimated apart would differ on every expression by chance, which drowns a few
 telling words in a long text. So they share counts in two ways:
 
-- Rare expressions are discounted wholly, and their pooled count is backoff mass of both models.
+- What is seen only once is discounted wholly, and its count is backoff mass of both models.
 - Any other expression is divided between the classes like the one it backs off to, unless its own
   division differs strongly and has been seen in enough different surroundings.
 
-Arrays with two rows hold the ordinary class, then the marked one.
+Arrays with two rows, and array columns, hold the ordinary class, then the marked one.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from operator import truediv
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import arrays
+from tallyhouse.llm import arrays, lookups
 from tallyhouse.llm.corpus import working_space
 from tallyhouse.llm.texts import CHUNK_BYTES, Bytes, Words, binary_array, text_chunks
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.skew import join_many_to_one
+from tallyhouse.sources.scratch import materialize, scratch_folder
 
 DISCOUNT = 0.75
-# An expression is rare below this share of both classes, so a table has a million others at most.
-RARE_SHARE = 2e-6
 STEM_BYTES = (4, 5, 6)
 # What an expression needs for its own division: this factor in odds, and this log-likelihood ratio.
 MIN_ODDS_RATIO = 5.0
 MIN_EVIDENCE = 8.0
+# A larger table stays in the shared folder and is joined to the texts, with the same results.
+MAX_BROADCAST_ENTRIES = 100_000
+
+_CLASSES = ("ordinary", "marked")
 
 
 class Tokens:
@@ -58,63 +63,86 @@ class Tokens:
 
 
 class _Table:
-    """A value per class for some keys, and a default for all others."""
+    """A value per class for some keys."""
 
-    def __init__(self, keys: np.ndarray, values: np.ndarray, default: np.ndarray | float) -> None:
-        self._places = arrays.HashLookup(arrays.scramble(keys))
-        self._values = np.column_stack([values, np.broadcast_to(default, 2)]).astype(np.float32)
+    def __init__(self, entries: np.ndarray) -> None:
+        self._places = arrays.HashLookup(arrays.scramble(entries["key"]))
+        self._values = np.stack([np.pad(entries[name], (0, 1)) for name in _CLASSES])
 
-    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        return self._values.take(self._places.find(arrays.scramble(keys)), axis=1)
+    def get(self, keys: np.ndarray, default: float) -> np.ndarray:
+        """Return the values of the keys, and the default for unknown ones."""
+        places = self._places.find(arrays.scramble(keys))
+        return np.where(places < 0, default, self._values.take(places, axis=1))
 
 
 @dataclass(frozen=True)
 class ClassModels:
-    """The discounted probabilities and backoff weights of both classes.
+    """The discounted probabilities and backoff weights of both classes, in memory.
 
-    Every word gets the ``floor``, times the factor that ``stems`` has for each of its stems.
+    Every word gets the ``floor``, times the factor that the tables have for each of its stems.
     """
 
-    bigrams: _Table
-    backoffs: _Table
-    words: _Table
-    stems: dict[int, _Table]
+    tables: dict[str, _Table]
     floor: np.ndarray
 
+    def with_entries(self, entries: dict[str, np.ndarray]) -> "ClassModels":
+        """Return the models with further tables."""
+        added = {name: _Table(rows) for name, rows in entries.items()}
+        return ClassModels(self.tables | added, self.floor)
+
     def probabilities(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Return the probability of each word after its context, in either class."""
-        alone = self.words[words] + self.floor * _tilt(self.stems, words)
-        return self.bigrams[_pair(contexts, words)] + self.backoffs[contexts] * alone
+        keys = table_keys(contexts, words)
+
+        def values(name: str, default: float) -> np.ndarray:
+            return self.tables[name].get(keys[name], default)
+
+        tilt = np.prod([values(f"stems{size}", 1) for size in STEM_BYTES], axis=0, dtype=float)
+        alone = values("words", 0) + self.floor * tilt
+        return values("bigrams", 0) + values("backoffs", 1) * alone
+
+
+@dataclass(frozen=True)
+class StoredModels:
+    """The whole models: their ``small`` tables in memory, and the ``large`` ones as files."""
+
+    small: ClassModels
+    large: dict[str, DataFrame]
+
+    def probabilities(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Return the probability of each word after its context, fetching only their entries."""
+        keys = table_keys(contexts, words)
+        entries = {name: lookups.fetch(table, keys[name]) for name, table in self.large.items()}
+        return self.small.with_entries(entries).probabilities(contexts, words)
 
 
-def train_models(labelled: DataFrame) -> ClassModels:
+def table_keys(contexts: np.ndarray, words: np.ndarray) -> dict[str, np.ndarray]:
+    """Return, by table, the key of each word after its context."""
+    keys = {"bigrams": _pair(contexts, words), "backoffs": contexts.astype(np.int64)}
+    return keys | {"words": words} | {f"stems{size}": words >> 64 - 8 * size for size in STEM_BYTES}
+
+
+def train_models(labelled: DataFrame) -> StoredModels:
     """Count every word of all rows, which have a ``text`` and a ``label`` of 0 or 1."""
-    sums = [F.sum(name).alias(name) for name in ("ordinary", "marked")]
-    kinds = [F.count_if(F.col(name) > 0).alias(name) for name in ("ordinary", "marked")]
+    spark = labelled.sparkSession
     counted = labelled.mapInArrow(
         _count_bigrams, "context int, word long, ordinary long, marked long, surroundings long"
     )
-    with working_space(labelled.sparkSession):
+    folder, small, large = scratch_folder(spark, "models"), {}, {}
+    with working_space(spark):
         surroundings = F.bit_or("surroundings").alias("surroundings")
-        bigrams = materialize(counted.groupBy("context", "word").agg(*sums, surroundings))
-        words = materialize(bigrams.groupBy("word").agg(*kinds))
-        cuts = (
-            F.struct(F.lit(size).alias("size"), F.shiftright("word", 64 - 8 * size).alias("stem"))
-            for size in STEM_BYTES
-        )
-        stems = words.select("*", F.inline(F.array(*cuts))).groupBy("size", "stem")
-        tokens, continuations = (
-            np.array([total or 0 for total in table.agg(*sums).first()])
-            for table in (bigrams, words)
-        )
-        return _estimate(
-            _frequent(bigrams, tokens),
-            _frequent(bigrams.groupBy("context").agg(*sums), tokens),
-            _frequent(words, continuations),
-            _frequent(stems.agg(*sums, F.count("*").alias("words")), continuations),
-            continuations,
-            vocabulary=words.count(),
-        )
+        bigrams = materialize(counted.groupBy("context", "word").agg(*_sums(), surroundings))
+        tables, floor = _estimate(bigrams)
+        for name, table in tables.items():
+            values = (F.col("value")[c].cast("float").alias(n) for c, n in enumerate(_CLASSES))
+            entries = table.select(F.col("key").cast("long"), *values)
+            entries.write.parquet(f"{folder}/{name}")
+            stored = spark.read.schema(entries.schema).parquet(f"{folder}/{name}")
+            if stored.count() > MAX_BROADCAST_ENTRIES:
+                large[name] = stored
+            else:
+                small[name] = lookups.entries_of(stored.toArrow())
+    return StoredModels(ClassModels({}, floor[:, None]).with_entries(small), large)
 
 
 def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,89 +170,145 @@ def _pair(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return arrays.scramble(contexts).view(np.int64) + words
 
 
-def _tilt(factors: dict[int, _Table], words: np.ndarray) -> np.ndarray:
-    """Return how many times likelier each word's stems make it, in either class."""
-    tilt = np.ones((2, len(words)))
-    for size, table in factors.items():
-        tilt *= table[words >> 64 - 8 * size]
-    return tilt
-
-
-def _frequent(table: DataFrame, totals: np.ndarray) -> dict[str, np.ndarray]:
-    """Fetch the rows that are not rare, with both classes under ``counts``."""
-    ordinary, marked = (max(1.0, RARE_SHARE * float(total)) for total in totals)
-    rows = table.where((F.col("ordinary") >= ordinary) | (F.col("marked") >= marked))
-    rows = rows.where("ordinary + marked > 1").toArrow()
-    rows = rows.sort_by([(name, "ascending") for name in rows.column_names])
-    columns = {name: rows[name].to_numpy() for name in rows.column_names}
-    return columns | {"counts": np.stack([columns["ordinary"], columns["marked"]]).astype(float)}
-
-
-def _estimate(
-    bigrams: dict, contexts: dict, words: dict, stems: dict, totals: np.ndarray, vocabulary: int
-) -> ClassModels:
-    """Turn counts into probabilities. Both classes are scaled to the size of the pooled counts."""
-    prior = ((totals + 1) / (totals.sum() + 2))[:, None]
-    factors, added_tilt = _stem_factors(stems, prior)
-    word_split = _divide(words["counts"], words["counts"], prior * _tilt(factors, words["word"]))
-    inherited = _Table(words["word"], word_split, prior[:, 0])[bigrams["word"]]
-    sketches = [bigrams["surroundings"] >> shift & 0xFFFFFFFF for shift in (0, 32)]
-    bigram_split = _divide(bigrams["counts"], np.bitwise_count(sketches), inherited)
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _CLASSES]
+
+
+def _pooled() -> Column:
+    return F.col("ordinary") + F.col("marked")
+
+
+def _per_class(formula: Callable[..., Column], *columns: Column | str) -> Column:
+    """Apply a formula to the elements of array columns, one class at a time."""
+    pairs = [F.col(column) if isinstance(column, str) else column for column in columns]
+    return F.array(*(formula(*(pair[c] for pair in pairs)) for c in (0, 1)))
+
+
+def _totals(column: Column | str) -> Column:
+    return _per_class(lambda value: F.coalesce(F.sum(value), F.lit(0.0)), column)
+
+
+def _scaled(prior: Column) -> list[Column]:
+    """The ``pooled`` count, and the ``counts`` that its ``split`` gives classes of equal size."""
+    counts = _per_class(lambda share, usual: _pooled() * share / usual, "split", prior)
+    return [_pooled().alias("pooled"), counts.alias("counts")]
+
+
+def _discounted() -> Column:
+    return _per_class(lambda count: F.greatest(count - DISCOUNT, F.lit(0.0)), "counts")
+
+
+def _masses() -> list[Column]:
+    """Sum up what scaling ``added`` to the pooled counts, and what the discount has ``kept``."""
+    added = _per_class(lambda count: count - F.col("pooled"), "counts")
+    return [_totals(added).alias("added"), _totals(_discounted()).alias("kept")]
+
+
+def _estimate(bigrams: DataFrame) -> tuple[dict[str, DataFrame], np.ndarray]:
+    """Turn counts into tables with a ``key`` and a ``value``, and the floor of either class.
+
+    Both classes are scaled to the size of the pooled counts.
+    """
+    kinds = [F.count_if(F.col(name) > 0).alias(name) for name in _CLASSES]
+    words = materialize(bigrams.groupBy("word").agg(*kinds))
+    *totals, vocabulary = (total or 0 for total in words.agg(*_sums(), F.count("*")).first())
+    prior = F.array(*(F.lit((total + 1) / (sum(totals) + 2)) for total in totals))
+    factors, added_tilt = _stem_factors(words, prior)
+
+    words = _with_inherited(words.where(_pooled() > 1), factors, prior)
+    split = F.coalesce(_own_split(F.array(*_CLASSES), F.col("inherited")), "inherited")
+    words = words.withColumn("split", split)
+    words = materialize(words.select("word", "split", *_scaled(prior)))
 
     # One more count, and one more word in the vocabulary, stand for all words that were never seen.
-    counts = words["counts"].sum(axis=0) * word_split / prior
-    total = counts.sum(axis=1, keepdims=True) + totals.sum() - words["counts"].sum() + 1
-    word_terms = np.maximum(counts - DISCOUNT, 0) / total
-    floor = (1 - word_terms.sum(axis=1)) / (vocabulary + 1 + added_tilt)
-
-    context = np.searchsorted(contexts["context"], bigrams["context"])
-
-    def per_context(values: np.ndarray) -> np.ndarray:
-        return np.stack([np.bincount(context, row, len(contexts["context"])) for row in values])
-
-    pooled = bigrams["counts"].sum(axis=0)
-    counts = pooled * bigram_split / prior
-    total = contexts["counts"].sum(axis=0) + per_context(counts - pooled)
-    bigram_terms = np.maximum(counts - DISCOUNT, 0) / total[:, context]
-    return ClassModels(
-        _Table(_pair(bigrams["context"], bigrams["word"]), bigram_terms, 0),
-        _Table(contexts["context"], 1 - per_context(bigram_terms), 1),
-        _Table(words["word"], word_terms, 0),
-        factors,
-        floor[:, None],
+    added, kept = np.array(words.agg(*_masses()).first())
+    total = sum(totals) + added + 1
+    terms = _per_class(truediv, _discounted(), F.lit(total.tolist()))
+    tables = {f"stems{size}": table for size, table in factors.items()}
+    tables["words"] = words.select(F.col("word").alias("key"), terms.alias("value"))
+    tables["bigrams"], tables["backoffs"] = _bigram_terms(bigrams, words, prior)
+    return tables, (1 - kept / total) / (vocabulary + 1 + added_tilt)
+
+
+def _bigram_terms(
+    bigrams: DataFrame, words: DataFrame, prior: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Return the discounted probabilities of the bigrams, and what each context has left."""
+
+    @F.arrow_udf("long")
+    def pair(context: pa.Array, word: pa.Array) -> pa.Array:
+        return pa.array(_pair(context.to_numpy(), word.to_numpy()))
+
+    tilted = materialize(words.where(F.col("split") != prior).select("word", "split"))
+    repeated = join_many_to_one(bigrams.where(_pooled() > 1), tilted, "word", "left")
+    repeated = repeated.withColumn("inherited", F.coalesce("split", prior))
+    sketches = (F.shiftright("surroundings", shift).bitwiseAND(0xFFFFFFFF) for shift in (0, 32))
+    own = _own_split(F.array(*map(F.bit_count, sketches)), F.col("inherited"))
+    repeated = repeated.withColumn("split", F.coalesce(own, "inherited"))
+    scaled = materialize(repeated.select("context", "word", *_scaled(prior)))
+
+    seen = bigrams.groupBy("context").agg(F.sum(_pooled()).alias("seen"))
+    contexts = scaled.groupBy("context").agg(*_masses()).join(seen, "context")
+    total = _per_class(lambda added: F.col("seen") + added, "added").alias("total")
+    contexts = materialize(contexts.select("context", "kept", total))
+    terms = _per_class(truediv, _discounted(), "total").alias("value")
+    left = _per_class(lambda kept, total: 1 - kept / total, "kept", "total").alias("value")
+    in_context = join_many_to_one(scaled, contexts.drop("kept"), "context")
+    return (
+        in_context.select(pair("context", "word").alias("key"), terms),
+        contexts.select(F.col("context").alias("key"), left),
     )
 
 
-def _stem_factors(stems: dict, prior: np.ndarray) -> tuple[dict[int, _Table], np.ndarray]:
+def _stem_factors(words: DataFrame, prior: Column) -> tuple[dict[int, DataFrame], np.ndarray]:
     """Find the stems that divide otherwise than the next shorter one, and by what factors.
 
     Also returns what these factors add to the sum of the tilts of all known words.
     """
-    factors, added_tilt = {}, np.zeros(2)
+    factors, added_tilt, counts = {}, np.zeros(2), F.array(*_CLASSES)
+    # A stem that is telling by itself is not watered down by a shorter one that is less so.
+    split = F.coalesce(_own_split(counts, prior), _own_split(counts, F.col("inherited")))
+    factor = _per_class(truediv, "split", "inherited").cast("array<float>").alias("value")
+    added = _per_class(
+        lambda new, old, usual: (new - old) / usual * F.col("words"), "split", "inherited", prior
+    )
     for size in STEM_BYTES:
-        level = {name: column[..., stems["size"] == size] for name, column in stems.items()}
-        inherited = prior * _tilt(factors, level["stem"] << 64 - 8 * size)
-        counts = level["counts"]
-        alone, refined = _divide(counts, counts, prior), _divide(counts, counts, inherited)
-        # A stem that is telling by itself is not watered down by a shorter one that is less so.
-        split = np.where(alone != prior, alone, refined)
-        differs = (split != inherited).any(axis=0)
-        factors[size] = _Table(level["stem"][differs], (split / inherited)[:, differs], 1)
-        added_tilt += (split - inherited) / prior @ level["words"]
+        stems = words.groupBy(F.shiftleft(_stem(size), 64 - 8 * size).alias("word"))
+        level = stems.agg(*_sums(), F.count("*").alias("words")).where(_pooled() > 1)
+        level = _with_inherited(level, factors, prior).withColumn("split", split)
+        telling = level.where(F.col("split").isNotNull())
+        factors[size] = materialize(telling.select(_stem(size), factor, added.alias("added")))
+        added_tilt += factors[size].agg(_totals("added")).first()[0]
     return factors, added_tilt
 
 
-def _divide(counts: np.ndarray, surroundings: np.ndarray, inherited: np.ndarray) -> np.ndarray:
-    """Return each expression's shares of the classes: its own if they are telling, else inherited.
+def _stem(size: int) -> Column:
+    return F.shiftright("word", 64 - 8 * size).alias("key")
+
+
+def _with_inherited(rows: DataFrame, factors: dict[int, DataFrame], prior: Column) -> DataFrame:
+    """Add the shares of the classes that each ``word`` has ``inherited`` from its stems."""
+    joined, tilts = rows, []
+    for size, table in factors.items():
+        level = table.select("key", F.col("value").alias(f"factor{size}"))
+        joined = join_many_to_one(joined.select("*", _stem(size)), level, "key", "left").drop("key")
+        tilts.append(F.coalesce(f"factor{size}", F.lit([1.0, 1.0])))
+    inherited = _per_class(lambda *terms: math.prod(terms), *tilts, prior)
+    return joined.select(*rows.columns, inherited.alias("inherited"))
+
+
+def _own_split(surroundings: Column, inherited: Column) -> Column:
+    """An expression's own shares of the classes if they are telling, else null.
 
     Copies of a passage are no evidence, so the favoured class counts once per distinct surrounding.
     """
-    observed = counts / counts.sum(axis=0)
-    own = (counts + inherited) / (counts.sum(axis=0) + 1)
-    lift = own / inherited
-    independent = np.choose(lift.argmax(axis=0), surroundings / np.maximum(counts, 1))
-    evidence = independent * (counts * np.log(np.maximum(observed / inherited, 1e-12))).sum(axis=0)
-    is_telling = (evidence >= MIN_EVIDENCE) & (
-        lift.max(axis=0) >= MIN_ODDS_RATIO * lift.min(axis=0)
-    )
-    return np.where(is_telling, own, inherited)
+    lift, surprise, distinct = [], [], []
+    for c, count in enumerate(map(F.col, _CLASSES)):
+        lift.append((count + inherited[c]) / (_pooled() + 1) / inherited[c])
+        surprise.append(count * F.log(F.greatest(count / _pooled() / inherited[c], F.lit(1e-12))))
+        distinct.append(surroundings[c] / F.greatest(count, F.lit(1)))
+    independent = F.when(lift[0] >= lift[1], distinct[0]).otherwise(distinct[1])
+    is_certain = independent * (surprise[0] + surprise[1]) >= MIN_EVIDENCE
+    is_strong = F.greatest(*lift) >= MIN_ODDS_RATIO * F.least(*lift)
+    own = _per_class(lambda n, share: (n + share) / (_pooled() + 1), F.array(*_CLASSES), inherited)
+    return F.when(is_certain & is_strong, own)

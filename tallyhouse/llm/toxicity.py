@@ -5,25 +5,33 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import arrays, learning
-from tallyhouse.llm.corpus import broadcast
-from tallyhouse.llm.kneser_ney import ClassModels, Tokens, train_models
+from tallyhouse.llm import arrays, learning, lookups
+from tallyhouse.llm.corpus import broadcast, packed, unpacked, working_space
+from tallyhouse.llm.kneser_ney import ClassModels, Tokens, table_keys, train_models
 from tallyhouse.llm.texts import text_slices
+from tallyhouse.operators.skew import join_many_to_one
+from tallyhouse.sources.scratch import materialize
 
 PASSAGE_WORDS = 50
 # Log-likelihood ratios per word count in proportion up to about this, and logarithmically beyond.
 RATIO_SCALE = 0.02
 RIDGE = 0.1
 
+_RATIOS = "struct<whole: double, peak: double>"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two language models, and the log-odds of toxicity as a line in their ratios."""
+    """The two language models, and the log-odds of toxicity as a line in their ratios.
+
+    The ``large_tables`` lie in the shared folder, and last as long as other intermediate results.
+    """
 
-    language_models: Broadcast
+    small_tables: Broadcast
+    large_tables: dict[str, DataFrame]
     intercept: float
     whole_weight: float
     peak_weight: float
@@ -39,13 +47,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_per_class: int = 10_000
     labels = learning.usable_labels(labels, "toxic")
     docs = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
     models = train_models(learning.labelled_texts(docs, labels))
-    shared = broadcast(docs.sparkSession, models)
+    shared = broadcast(docs.sparkSession, models.small)
     sample = learning.labelled_texts(docs, learning.balanced_sample(labels, max_per_class))
-    rows = sample.select(_ratios(shared).alias("ratios"), "label").select("ratios.*", "label")
-    table = rows.toArrow().sort_by([(name, "ascending") for name in rows.columns])
+    with working_space(docs.sparkSession):
+        rows = _with_ratios(materialize(sample), shared, models.large)
+        rows = rows.select("ratios.*", "row.label")
+        table = rows.toArrow().sort_by([(name, "ascending") for name in rows.columns])
     whole, peak, outcomes = (column.to_numpy() for column in table.columns)
     features = np.column_stack([np.ones(len(table)), whole, peak])
-    return ToxicityModel(shared, *learning.fit_logistic(features, outcomes, RIDGE).tolist())
+    weights = learning.fit_logistic(features, outcomes, RIDGE)
+    return ToxicityModel(shared, models.large, *weights.tolist())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -53,11 +64,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     It rests on two ratios of length-normalized likelihoods: that of the whole text, and that of its
     worst passage, which a long harmless text cannot dilute. A null text counts as empty, and an
-    empty one is equally likely in both classes. Equal texts get equal scores. Nothing is shuffled.
+    empty one is equally likely in both classes. Equal texts get equal scores.
+
+    With small models nothing is shuffled. With large ones the documents are read several times.
     """
-    ratios = _ratios(model.language_models)
+    rows, ratios = _with_ratios(docs, model.small_tables, model.large_tables), F.col("ratios")
     evidence = model.whole_weight * ratios["whole"] + model.peak_weight * ratios["peak"]
-    return docs.withColumn("score", 1 / (1 + F.exp(-model.intercept - evidence)))
+    return unpacked(rows, score=1 / (1 + F.exp(-model.intercept - evidence)))
 
 
 def likelihood_ratios(models: ClassModels, texts: pa.Array) -> np.ndarray:
@@ -74,11 +87,27 @@ def likelihood_ratios(models: ClassModels, texts: pa.Array) -> np.ndarray:
     return np.stack([whole, peak / PASSAGE_WORDS]) / 1e6
 
 
-def _ratios(models: Broadcast) -> Column:
-    @F.arrow_udf("whole double, peak double")
-    def ratios(texts: pa.Array) -> pa.Array:
-        parts = [likelihood_ratios(models.value, texts[part]) for part in text_slices(texts)]
+def _with_ratios(docs: DataFrame, small: Broadcast, large: dict[str, DataFrame]) -> DataFrame:
+    """Return the packed rows with their scaled ``ratios``."""
+
+    def ratios(texts: pa.Array, entries: dict[str, np.ndarray]) -> pa.Array:
+        models = small.value.with_entries(entries)
+        parts = [likelihood_ratios(models, texts[part]) for part in text_slices(texts)]
         scaled = np.arcsinh(np.hstack(parts) / RATIO_SCALE)
         return pa.StructArray.from_arrays(list(scaled), ["whole", "peak"])
 
-    return ratios(F.make_valid_utf8("text"))
+    @F.arrow_udf(_RATIOS)
+    def in_passing(texts: pa.Array) -> pa.Array:
+        return ratios(texts, {})
+
+    text = F.coalesce(F.make_valid_utf8("text"), F.lit(""))
+    if not large:
+        return packed(docs, in_passing(text).alias("ratios"))
+    results = lookups.map_texts(docs.select(text.alias("text")), large, _keys, ratios, _RATIOS)
+    rows = join_many_to_one(packed(docs, lookups.digest(text)), results, "digest", "left")
+    return rows.withColumnRenamed("result", "ratios")
+
+
+def _keys(texts: pa.Array) -> dict[str, np.ndarray]:
+    tokens = Tokens(texts)
+    return table_keys(tokens.contexts, tokens.words)

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import kneser_ney, queries
 from tallyhouse.llm.corpus import read_corpus_table
 from tallyhouse.llm.kneser_ney import Tokens, train_models
 from tallyhouse.llm.learning import in_fold, usable_labels
@@ -132,3 +132,41 @@ def test_both_language_models_are_distributions(insult):
     for context in np.unique(tokens.contexts)[::40]:
         total = models.probabilities(np.full(len(vocabulary), context), vocabulary).sum(axis=1)
         assert total == pytest.approx([1, 1], abs=1e-4)
+
+
+def test_a_rare_phrase_is_learned_however_much_other_text_there_is():
+    rows = [(f"{prose(n, 5)} go rot", 1) for n in range(4)]
+    rows += [(" ".join(f"w{n}x{m}" for m in range(50)) + " go home dry rot", 0) for n in range(40)]
+    padding = [("la " * 100_000, 1)] * 25
+    models = train_models(frame("text string, label int", rows + padding))
+    tokens = Tokens(pa.array(["go rot"]))
+    ordinary, toxic = models.probabilities(tokens.contexts, tokens.words)[:, 1]
+    assert toxic > 5 * ordinary
+
+
+def test_joined_tables_give_the_same_results_as_broadcast_ones(monkeypatch):
+    texts = [insulting(n, f"grubnik{n} go rot" if n % 4 == 0 else "fine") for n in range(200)]
+    training = documents(list(enumerate(texts)))
+    known = labels("toxic", [(n, int(n % 4 == 0)) for n in range(200)])
+    docs = documents([*enumerate(texts), *odd_docs(), (None, "grubniks"), (None, "grubniks")])
+
+    def scores(model):
+        rows = score_toxicity(docs, model)
+        assert_extras_survive(rows)
+        return [row.score for row in rows.orderBy("doc_id", "text").collect()]
+
+    small = fit_toxicity(training, known)
+    monkeypatch.setattr(kneser_ney, "MAX_BROADCAST_ENTRIES", -1)
+    large = fit_toxicity(training, known)
+    assert not small.large_tables and len(large.large_tables) == 6
+    assert score_toxicity(documents([]), large).collect() == []
+    assert values(score_toxicity(documents([(1, None)]), large), "score")[0] < 0.5
+
+    tokens = Tokens(pa.array([texts[0], "grubniks"]))
+    stored = kneser_ney.StoredModels(large.small_tables.value, large.large_tables)
+    expected = small.small_tables.value.probabilities(tokens.contexts, tokens.words)
+    assert stored.probabilities(tokens.contexts, tokens.words) == pytest.approx(expected)
+
+    monkeypatch.setattr("tallyhouse.llm.lookups.GROUP_BYTES", 4000)
+    monkeypatch.setattr("tallyhouse.llm.lookups.SHARD_ENTRIES", 200)
+    assert scores(large) == pytest.approx(scores(small), abs=1e-12)
