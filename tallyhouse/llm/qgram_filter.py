@@ -23,14 +23,15 @@ _ALIGNMENTS_AT_ONCE = 1 << 12
 class MatchRule:
     """A text holds an item if it has one of the item's passages, give or take ``max_edits``.
 
-    Passages have ``passage_chars`` characters, about 13 words. One starts every ``stride``, and one
-    ends with the item. A shorter item is one passage, with fewer edits in proportion. An item under
-    ``min_chars`` could occur anywhere by chance, and is not searched for.
+    Passages have ``passage_chars`` characters, however many words that is, and one starts at every
+    character. A ``stride`` above 1 skips starts, and so misses some excerpts near the edit limit.
+    A shorter item is one passage, with fewer edits in proportion. An item under ``min_chars`` could
+    occur anywhere by chance, and is not searched for.
     """
 
     passage_chars: int = 80
     max_edits: int = 7
-    stride: int = 8
+    stride: int = 1
     min_chars: int = 24
     q: int = 8
 
@@ -137,21 +138,22 @@ class ItemIndex:
         hits = bands << shift | places
         also_below = hits.compress(diagonals - bands * rule.band_step < rule.max_edits)
         hits = np.sort(np.append(hits, also_below - (1 << shift)))
-        last = hits[self._least_needed - 1 :]
-        dense = last.compress(last - hits[: len(last)] <= rule.passage_chars - rule.q)
-        cells = np.stack([dense >> shift, self._items.text_of(dense & (1 << shift) - 1)])
-        band, item = cells[:, arrays.opens_run(*cells)]
-
+        last, reach = hits[self._least_needed - 1 :], rule.passage_chars - rule.q
+        first = hits[: len(last)]
+        is_close = last - first <= reach
+        # Only a passage that covers such a run of close hits can have enough of them.
+        lows, highs = arrays.merge_spans(last[is_close] - reach, first[is_close] + 1)
+        cells = arrays.expand(lows, highs - lows)
+        band, start = cells >> shift, cells & (1 << shift) - 1
+        item = self._items.text_of(start)
+
+        offset = start - self._items.starts[item]
         slack = self._items.lengths[item] - self._passage[item]
-        passages = -(-slack // rule.stride) + 1
-        band, item, slack = (np.repeat(column, passages) for column in (band, item, slack))
-        start = self._items.starts[item] + np.minimum(
-            arrays.expand(0, passages) * rule.stride, slack
-        )
-        first = band << shift | start
-        stop = np.searchsorted(hits, first + self._passage[item] - rule.q, side="right")
-        is_dense = stop - np.searchsorted(hits, first) >= self._needed[item]
-        return np.stack([band, item, start])[:, is_dense]
+        is_start = (offset >= 0) & (offset < slack) & (offset % rule.stride == 0)
+        is_start |= offset == slack
+        stop = np.searchsorted(hits, cells + self._passage[item] - rule.q, side="right")
+        is_dense = stop - np.searchsorted(hits, cells) >= self._needed[item]
+        return np.stack([band, item, start])[:, is_start & is_dense]
 
     def _verify(
         self, texts: Folded, band: np.ndarray, item: np.ndarray, start: np.ndarray
@@ -163,12 +165,15 @@ class ItemIndex:
         text = texts.points.take(
             corner + np.arange(rule.passage_chars + width)[:, None], mode="clip"
         )
-        costs, edits = np.zeros((width, len(item)), np.int16), np.zeros(len(item), np.int64)
-        across = np.arange(width, dtype=np.int16)[:, None]
+        cost_type = np.min_scalar_type(rule.passage_chars + rule.max_edits)
+        costs, edits = np.zeros((width, len(item)), cost_type), np.zeros(len(item), np.int64)
+        # These steps add up to any run of insertions that is within the budget.
+        steps = [1 << bit for bit in range(rule.max_edits.bit_length())]
         for row in range(length.max()):
-            above, costs = costs, costs + (passage[row] != text[row : row + width])
+            above, costs = costs, costs + (passage[row] != text[row : row + width]).view(np.uint8)
             np.minimum(costs[:-1], above[1:] + 1, out=costs[:-1])
-            costs = np.minimum.accumulate(costs - across) + across
+            for step in steps:
+                np.minimum(costs[step:], costs[:-step] + step, out=costs[step:])
             ending = length == row + 1
             edits[ending] = costs[:, ending].min(axis=0)
         holder = texts.text_of(corner + (text > 0).argmax(axis=0))

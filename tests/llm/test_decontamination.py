@@ -32,14 +32,15 @@ def benchmark(items):
     return frame("item_id long, text string", items)
 
 
+@pytest.mark.parametrize("options, step", [({}, 1), ({"stride": 5}, 5)])
 @pytest.mark.parametrize("hits_at_once", [50, 1 << 19])
-def test_the_filter_loses_no_match(monkeypatch, hits_at_once):
+def test_the_filter_loses_no_match(monkeypatch, hits_at_once, options, step):
     def letters(count):
         return "".join(dice.choices("abcdé", k=count))
 
     monkeypatch.setattr(qgram_filter, "_HITS_AT_ONCE", hits_at_once)
     dice, rule = random.Random(0), MatchRule(
-        passage_chars=24, max_edits=4, stride=5, min_chars=10, q=4
+        passage_chars=24, max_edits=4, min_chars=10, q=4, **options
     )
     items = [letters(12), letters(24), letters(37), "ab" * 15]
     texts = [
@@ -49,7 +50,7 @@ def test_the_filter_loses_no_match(monkeypatch, hits_at_once):
     expected = []
     for t, text in enumerate(texts):
         for i, item in enumerate(items):
-            passages = {item[-24:], *(item[n : n + 24] for n in range(0, len(item) - 24, 5))}
+            passages = {item[-24:], *(item[n : n + 24] for n in range(0, len(item) - 24, step))}
             edits = min(fewest_edits(passage, text) for passage in passages)
             if edits <= min(len(item), 24) // 6:
                 expected.append([t, i, edits])
@@ -57,6 +58,19 @@ def test_the_filter_loses_no_match(monkeypatch, hits_at_once):
     assert ItemIndex(pa.array(items), rule).search(pa.array(texts)).T.tolist() == expected
 
 
+@pytest.mark.parametrize("edits", [0, 5, 7, 8])
+def test_an_excerpt_has_the_whole_edit_budget_at_every_offset(edits):
+    # The item and its corrupted excerpts are made up for the test.
+    item = "".join(random.Random(1).choices("abcdefghijklmnop", k=200))
+    excerpts = [list(item[start : start + 80]) for start in range(121)]
+    for excerpt in excerpts:
+        excerpt[8 : 8 + 9 * edits : 9] = "z" * edits
+    texts = pa.array(["".join(excerpt) for excerpt in excerpts])
+    expected = [[n, 0, edits] for n in range(121)] if edits <= 7 else []
+    index = ItemIndex(pa.array([item]), decontamination.PASSAGES)
+    assert index.search(texts).T.tolist() == expected
+
+
 def test_whole_partial_and_disguised_items_are_found_and_clean_rows_stay():
     item, other, filler = prose(1, 50), prose(2, 8), prose(3, 200_000)
     items = benchmark(
