@@ -10,6 +10,9 @@ from tallyhouse.operators.shaping import named
 from tallyhouse.operators.skew import join_many_to_one
 from tallyhouse.sources.scratch import materialize
 
+# The number of heats in which the rows of one group compete for its top places.
+HEATS = 256
+
 
 def with_group_aggregates(
     rows: DataFrame, by: Sequence[str], aggregates: Mapping[str, Column]
@@ -34,6 +37,21 @@ def latest_per_key(rows: DataFrame, key: str, order: Sequence[str], **extra: Col
     return rows.groupBy(key).agg(*named(aggregates)).select(key, "_row.*", *extra)
 
 
+def top_per_group(
+    rows: DataFrame, name: str, by: Sequence[str], order: Sequence[Column], places: int
+) -> DataFrame:
+    """Keep each group's first rows in ``order``, and number them from 1 as ``name``.
+
+    A group's rows are dealt to heats by hash, and only the winners of the heats meet in one task.
+    """
+
+    def best(entrants: DataFrame, *heat: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*by, *heat).orderBy(*order))
+        return entrants.withColumn(name, place).where(F.col(name) <= places)
+
+    return best(best(rows, F.pmod(F.xxhash64(*rows.columns), F.lit(HEATS))))
+
+
 def with_rank_by_count(groups: DataFrame, name: str, count: str) -> DataFrame:
     """Rank groups by their row count, fewest first. Ties share a rank and leave a gap.
 

@@ -73,10 +73,14 @@ def join_many_to_one(
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Return the planner's estimate of a table's size, which for files is their size on disk."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Tell, without running a job, whether Spark's estimate is within its broadcast limit."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _hot_keys(sample: DataFrame, key_hash: Column) -> dict[int, float]:
