@@ -3,14 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.collocations import mine_collocations
 from tallyhouse.llm.corpus import read_corpus_table
 from tallyhouse.llm.decontamination import with_contamination
 from tallyhouse.llm.exact_dedup import exact_copy_groups
 from tallyhouse.llm.html_extraction import extract_main_text
 from tallyhouse.llm.jaccard_join import near_duplicate_groups
 from tallyhouse.llm.learning import in_fold
+from tallyhouse.llm.lexical_search import build_index, search
 from tallyhouse.llm.mixing import Recipe, plan_mix
 from tallyhouse.llm.quality import QualityRanker, fit_ranker, score_quality
+from tallyhouse.llm.secret_scan import PATTERNS, scan_secrets
 from tallyhouse.llm.substring_dedup import dedup_substrings
 from tallyhouse.llm.suffix_dedup import dedup_by_suffix_array
 from tallyhouse.llm.toxicity import fit_toxicity, score_toxicity
@@ -89,6 +92,35 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _verdicts(scored, held_out, TOXIC_FROM)
 
 
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds secrets, and how many of them each fixed pattern finds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"]))
+        return F.array_join(spans, ",")
+
+    return scan_secrets(read_corpus_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that score highest for the terms of each benchmark item."""
+    docs, items = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return search(build_index(docs), items, top=10)
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two or three words."""
+    return mine_collocations(read_corpus_table(spark, folder, "documents"), top=2000)
+
+
 def _verdicts(scored: DataFrame, held_out: Column, mark: float) -> DataFrame:
     predicted = (F.col("score") >= mark).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

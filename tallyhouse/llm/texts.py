@@ -131,8 +131,12 @@ class Words(Bytes):
 
     def ids(self, words: np.ndarray) -> np.ndarray:
         """Number the chosen words from 0, so that exactly the equal ones share a number."""
+        return self.encoded(words).indices.to_numpy()
+
+    def encoded(self, words: np.ndarray) -> pa.DictionaryArray:
+        """Return the chosen words as their ``ids``, with the bytes for which each one stands."""
         words_and_gaps = binary_array(self.data, np.stack([self.starts, self.ends], 1).ravel())
-        return words_and_gaps.take(2 * words).dictionary_encode().indices.to_numpy()
+        return words_and_gaps.take(2 * words).dictionary_encode()
 
     def byte_spans(self, firsts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Convert non-empty spans of words to spans of bytes."""
