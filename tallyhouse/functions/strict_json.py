@@ -5,6 +5,10 @@ value, and do not tell ``7`` from ``"7"``. The expressions here accept exactly o
 of any depth and length, and keep each member as it was written. Keys are case-sensitive, and of
 repeated keys the last one counts.
 
+A text is checked and parsed in one pass, into Variant values. Variant refuses repeated keys, very
+deep nesting and very long tokens, and forgets how numbers were spelled. Only where that matters is
+the text checked again and cut into its members.
+
 Select ``object_members(text)`` as a column once, then apply the accessors to that column.
 """
 
@@ -28,30 +32,16 @@ _STRING = r'"(?>[^"\\]*(?:\\.[^"\\]*)*+)"'
 # Each match starts where the last one ended, so nothing inside a string is taken for a key.
 _NEXT_KEY = rf'\G((?:[^"]++|{_STRING}(?!\s*:))*+)({_STRING})'
 _UP_TO_COMMA = rf'(?:[^",]++|{_STRING})++'
-_HAS_NESTING = rf'\A(?:[^"\[{{]++|{_STRING})*+[\[{{]'
 
 
 def is_json(text: Column) -> Column:
-    """True if the text is exactly one JSON value of any type; never null.
-
-    Only a single value is valid both as the content of a list and as a member's value, so the text
-    is parsed in both places. After each comes a seal: a hash of the text, which the text cannot
-    supply itself. Finding both proves that it has not broken out of either place.
-    """
-    keys_as_values = F.regexp_replace(text, _NEXT_KEY, '$1"":$2,""')
-    value = F.when(F.octet_length(text) > _LONGEST_KEY_BYTES, keys_as_values).otherwise(text)
-    seal = F.xxhash64(text)
-    parts = ('{"a":[', value, '],"first":', seal, ',"b":{"c":', value, '},"second":', seal, "}")
-    document = F.concat(*(F.lit(part).cast("string") for part in parts))
-    parsed = F.from_json(document, "first long, second long, malformed string", _STRICT)
-    return parsed.eqNullSafe(F.struct(seal, seal, F.lit(None).cast("string")))
+    """True if the text is exactly one JSON value of any type; never null."""
+    return F.coalesce(_is_sealed(_sealed_parse(text), text), _is_json_beyond_limits(text))
 
 
 def object_keys(text: Column) -> Column:
-    """The top-level keys; null unless the text is a JSON object."""
-    # The built-in function is the faster way, but gives null beyond its parser's limits.
-    keys = F.coalesce(F.json_object_keys(text), member_keys(_members(text)))
-    return F.when(_is_object(text), keys)
+    """The top-level keys, in no particular order; null unless the text is a JSON object."""
+    return F.coalesce(F.map_keys(_variants(text)), _members_beyond_limits(text)["key"])
 
 
 def object_members(text: Column) -> Column:
@@ -60,12 +50,19 @@ def object_members(text: Column) -> Column:
     This is a generator of exactly one row, which keeps the optimizer from copying the parse into
     every filter and projection that uses the column.
     """
-    return F.explode(F.array(F.when(_is_object(text), F.reverse(_members(text)))))
+
+    def members(variants: Column, cut: Column) -> Column:
+        both = F.struct(variants.alias("variants"), cut.alias("cut"), text.alias("text"))
+        return F.when(variants.isNotNull() | cut.isNotNull(), both)
+
+    parsed = _once(_variants(text), lambda variants: members(variants, F.lit(None)))
+    refused = _once(_members_beyond_limits(text), lambda cut: members(F.lit(None), cut))
+    return F.explode(F.array(F.coalesce(parsed, refused)))
 
 
 def member_keys(members: Column) -> Column:
-    """The keys of all members, those with a null value included."""
-    return members["key"]
+    """The keys of all members, in no particular order, those with a null value included."""
+    return F.coalesce(F.map_keys(members["variants"]), members["cut"]["key"])
 
 
 def missing_keys(keys: Column, required: Column) -> Column:
@@ -75,36 +72,43 @@ def missing_keys(keys: Column, required: Column) -> Column:
 
 def string_member(members: Column, key: str) -> Column:
     """The member with its escapes resolved, if it is a string."""
-    return _once(_spelling(members, key), lambda v: F.when(v.startswith('"'), _unquoted(v)))
+    value = members["variants"][key]
+    parsed = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return F.coalesce(parsed, _last(members["cut"], key)["string"])
+
+
+def double_member(members: Column, key: str) -> Column:
+    """The member as a double, if it is a number."""
+    value, spelling = members["variants"][key], _last(members["cut"], key)["spelling"]
+    return F.coalesce(F.when(_is_number(value), value.cast("double")), spelling.try_cast("double"))
 
 
 def number_member(members: Column, key: str) -> Column:
     """The member as it was written, if it is a number."""
-    return _once(_spelling(members, key), lambda v: F.when(v.rlike(r"\A[-0-9]"), v))
+    return F.regexp_substr(_spelling(members, key), F.lit(r"\A[-0-9].*"))
 
 
 def nonzero_integer_member(members: Column, key: str) -> Column:
     """The member's digits, if it is a number other than 0 written without point or exponent."""
-    return _once(_spelling(members, key), lambda v: F.when(v.rlike(r"\A-?[1-9][0-9]*\z"), v))
+    value, spelling = members["variants"][key], _last(members["cut"], key)["spelling"]
+    # Beyond 64 bits, Variant does not tell an integer from a fraction.
+    reread = F.from_json(members["text"], "map<string,string>")[key]
+    parsed = F.when(F.schema_of_variant(value) == "BIGINT", value.cast("string"))
+    digits = parsed.when(_is_number(value), reread).otherwise(spelling)
+    return F.regexp_substr(digits, F.lit(r"\A-?[1-9][0-9]*\z"))
 
 
 def first_filled_member(members: Column, *keys: str) -> Column:
     """The first of the members that is a non-empty string."""
-
-    def filled(value: Column) -> Column:
-        return F.when(value.startswith('"') & (value != '""'), _unquoted(value))
-
-    return F.coalesce(*(_once(_spelling(members, key), filled) for key in keys))
+    return F.coalesce(*(F.nullif(string_member(members, key), F.lit("")) for key in keys))
 
 
 def member_text(members: Column, key: str) -> Column:
     """A string member's content, or any other member's compact JSON; null for JSON null."""
-
-    def as_text(value: Column) -> Column:
-        compact = F.regexp_replace(value, rf"({_STRING})|\s+", "$1")
-        return F.when(value.startswith('"'), _unquoted(value)).when(value != "null", compact)
-
-    return _once(_spelling(members, key), as_text)
+    compact = F.regexp_replace(_spelling(members, key), rf"({_STRING})|\s+", "$1")
+    other = _once(compact, lambda value: F.when(value != "null", value))
+    is_present = F.array_contains(member_keys(members), key)
+    return F.coalesce(string_member(members, key), F.when(is_present, other))
 
 
 def json_object(
@@ -124,56 +128,111 @@ def json_object(
     return result
 
 
-def _is_object(text: Column) -> Column:
-    return F.ltrim(text, F.lit(_SPACE)).startswith("{") & is_json(text)
+def _sealed_parse(text: Column) -> Column:
+    """Parse a list of the text and a seal: a hash of the text, which it cannot supply itself.
 
+    Variant ignores what follows a value. Only if the text is exactly one does the seal come second.
+    """
+    sealed = F.concat(F.lit("["), text, F.lit(',{"'), _seal(text), F.lit('":0}]'))
+    return F.try_parse_json(sealed).try_cast("array<map<string,variant>>")
 
-def _members(text: Column) -> Column:
-    """Each member's ``key`` and whole ``text``, cut from a valid object at its own commas."""
 
-    def member(whole: Column) -> Column:
-        plain = F.substring_index(F.substring_index(whole, '"', 2), '"', -1)
-        escaped = _once(F.regexp_extract(whole, _STRING, 0), _unquoted)
-        key = F.when(whole.contains("\\"), escaped).otherwise(plain)
-        return F.struct(key.alias("key"), whole.alias("text"))
+def _is_sealed(parsed: Column, text: Column) -> Column:
+    return F.map_contains_key(F.get(parsed, 1), _seal(text))
 
-    def cut(inside: Column) -> Column:
-        pieces = F.regexp_extract_all(inside, F.lit(_UP_TO_COMMA), 0)
-        is_flat = ~inside.rlike(_HAS_NESTING)
-        return _once(pieces, lambda found: F.when(is_flat, found).otherwise(_rejoin_nested(found)))
 
-    trimmed = F.trim(text, F.lit(_SPACE))
-    return F.transform(_once(F.trim(_inner(trimmed), F.lit(_SPACE)), cut), member)
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _variants(text: Column) -> Column:
+    """The members by key; null unless the text is one object that Variant can hold."""
+    return _once(_sealed_parse(text), lambda parsed: F.when(_is_sealed(parsed, text), parsed[0]))
+
+
+def _is_number(value: Column) -> Column:
+    return F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+
+
+def _is_json_beyond_limits(text: Column) -> Column:
+    """Check a text without building its value, so that no limit of Variant applies.
+
+    Only a single value is valid both as the content of a list and as a member's value, so the text
+    is parsed in both places. Finding a seal after each proves that it has broken out of neither.
+    """
+    keys_as_values = F.regexp_replace(text, _NEXT_KEY, '$1"":$2,""')
+    value = F.when(F.octet_length(text) > _LONGEST_KEY_BYTES, keys_as_values).otherwise(text)
+    seal = F.xxhash64(text)
+    parts = ('{"a":[', value, '],"first":', seal, ',"b":{"c":', value, '},"second":', seal, "}")
+    document = F.concat(*(F.lit(part).cast("string") for part in parts))
+    parsed = F.from_json(document, "first long, second long, malformed string", _STRICT)
+    return parsed.eqNullSafe(F.struct(seal, seal, F.lit(None).cast("string")))
+
+
+def _members_beyond_limits(text: Column) -> Column:
+    is_braced = F.trim(text, F.lit(_SPACE)).like("{%}")
+    return F.when(is_braced & _is_json_beyond_limits(text), _cut(text))
+
+
+def _cut(text: Column) -> Column:
+    """Cut a valid object at its own commas, into each ``key``, ``spelling`` and any ``string``.
+
+    The last member comes first, so that a search by key finds the one that counts.
+    """
+
+    def member(whole: Column) -> Column:
+        key = _once(F.regexp_extract(whole, _STRING, 0), _unquoted).alias("key")
+        value = F.trim(F.regexp_extract(whole, rf"(?s){_STRING}\s*:(.*)", 1), F.lit(_SPACE))
+        string = _once(value, lambda spelled: F.when(spelled.startswith('"'), _unquoted(spelled)))
+        return F.struct(key, value.alias("spelling"), string.alias("string"))
+
+    inside = F.trim(_inner(F.trim(text, F.lit(_SPACE))), F.lit(_SPACE))
+    pieces = F.regexp_extract_all(inside, F.lit(_UP_TO_COMMA), 0)
+    return F.reverse(F.transform(_once(pieces, _rejoin_nested), member))
 
 
 def _rejoin_nested(pieces: Column) -> Column:
-    """Undo the cuts that were made at a comma inside brackets."""
-
-    def advance(state: Column, piece: Column) -> Column:
-        brackets = F.regexp_replace(piece, rf'{_STRING}|[^"\[\]{{}}]+', "")
-        change = _once(brackets, lambda b: 2 * F.length(F.translate(b, "]}", "")) - F.length(b))
-        depth, count, ends = state["depth"] + change, state["count"] + 1, state["ends"]
-        return progress(
-            depth, count, F.when(depth == 0, F.array_append(ends, count)).otherwise(ends)
-        )
+    """Undo, in linear time, the cuts that were made at a comma inside brackets.
+
+    A comma is inside brackets if, for some k, it follows the k-th opening bracket but not the k-th
+    closing one. Each k need only name those of them that follow the closing bracket before.
+    """
 
-    def progress(depth: Column, count: Column, ends: Column) -> Column:
-        return F.struct(depth.alias("depth"), count.alias("count"), ends.alias("ends"))
+    def places_of(brackets: str) -> Column:
+        def repeated(piece: Column, place: Column) -> Column:
+            own = F.regexp_replace(piece, rf'{_STRING}|[^"{brackets}]+', "")
+            return F.array_repeat(place + 1, F.length(own))
 
-    def joined(state: Column) -> Column:
-        ends = state["ends"]
+        return F.flatten(F.transform(pieces, repeated))
+
+    def inner_commas(places: Column) -> Column:
+        def between(close: Column, k: Column) -> Column:
+            start = F.greatest(places[0][k], F.get(places[1], k - 1))
+            return F.slice(F.sequence(start, close), 1, close - start)
+
+        return F.flatten(F.transform(places[1], between))
+
+    def joined(ends: Column) -> Column:
         return F.transform(
             F.slice(ends, 2, F.size(ends)),
-            lambda end, n: F.array_join(F.slice(pieces, ends[n] + 1, end - ends[n]), ","),
+            lambda end, n: F.array_join(F.transform(F.sequence(ends[n], end - 1), piece_at), ","),
         )
 
-    return F.aggregate(pieces, progress(F.lit(0), F.lit(0), F.lit([0])), advance, joined)
+    def piece_at(place: Column) -> Column:
+        return pieces[place]
+
+    inner = _once(F.array(places_of(r"\[{"), places_of(r"\]}")), inner_commas)
+    return _once(F.array_except(F.sequence(F.lit(0), F.size(pieces)), inner), joined)
+
+
+def _last(cut: Column, key: str) -> Column:
+    return F.get(cut, F.array_position(cut["key"], key).cast("int") - 1)
 
 
 def _spelling(members: Column, key: str) -> Column:
     """The member's value as it was written; null if there is no such member."""
-    whole = F.get(members, F.array_position(members["key"], key).cast("int") - 1)["text"]
-    return F.trim(F.regexp_extract(whole, rf"(?s){_STRING}\s*:(.*)", 1), F.lit(_SPACE))
+    cut = F.when(members.isNotNull(), F.coalesce(members["cut"], _cut(members["text"])))
+    return _once(cut, lambda found: _last(found, key)["spelling"])
 
 
 def _unquoted(string: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.strict_json import number_member, object_members
+from tallyhouse.functions.strict_json import double_member, object_members
 from tallyhouse.operators.shaping import named
 from tallyhouse.operators.skew import join_many_to_one
 from tallyhouse.plans.service.protocol import CALL_ORDER, CREATED, OK, VITALS_KEYS, is_request
@@ -60,7 +60,7 @@ def patient_registry_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 def _reports(calls: DataFrame) -> DataFrame:
     members = F.col("members")
-    vitals = {key.lower(): number_member(members, key).cast("double") for key in VITALS_KEYS}
+    vitals = {key.lower(): double_member(members, key) for key in VITALS_KEYS}
     return (
         calls.where(is_request("update_patient", OK))
         .withColumn("members", object_members(F.col("vitals")))

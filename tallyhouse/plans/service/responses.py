@@ -61,6 +61,14 @@ def response_missing_keys(spark: SparkSession, folder: str) -> DataFrame:
     return created.select("call_id", missing.alias("missing_key"), "request_name").distinct()
 
 
+def response_key_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of calls per request and status whose response has each top-level key."""
+    key = F.explode(object_keys(F.col("body"))).alias("body_key")
+    keys = read_table(spark, folder, "api_calls").select("call_id", "request_name", "status", key)
+    calls = F.count_distinct("call_id").alias("call_count")
+    return keys.groupBy("request_name", "status", "body_key").agg(calls)
+
+
 def error_message_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of failed calls per request, status and lower-cased error text."""
     failed = read_table(spark, folder, "api_calls").where(F.col("status") >= protocol.BAD_REQUEST)

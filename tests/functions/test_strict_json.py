@@ -3,6 +3,7 @@
 import json
 import random
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -170,3 +171,27 @@ def test_json_object_keeps_null_keys_and_embeds_documents():
         {"note": None, "doc": None},
         {"note": "é", "doc": None},
     ]
+
+
+def test_what_variant_refuses_is_read_like_anything_else():
+    objects = [text.strip() for text in DOCUMENTS + NEAR_MISSES if text.strip().startswith('{"')]
+    assert_agrees_with_python(['{"z": [{}, [1, 2]], "z": 0, ' + text[1:] for text in objects])
+
+
+@pytest.mark.parametrize("start", ["{", '{"z": 0, "z": 0, '], ids=["parsed", "cut"])
+def test_only_numbers_become_doubles(start):
+    numbers = ["7", "-0.1", "72.50", "1E+3", "9" * 30, "0." + "3" * 50]
+    others = ['"7"', '"NaN"', "true", "null", "[1]", "{}"]
+    rows = frame("text string", [(f'{start}"a": {value}}}',) for value in numbers + others])
+    parsed = rows.select(strict_json.object_members(F.col("text")).alias("members"))
+    doubles = parsed.select(strict_json.double_member(F.col("members"), "a")).collect()
+    assert [value for (value,) in doubles] == [*map(float, numbers), *[None] * len(others)]
+
+
+@pytest.mark.parametrize("start", ["{", '{"a": 0, '], ids=["parsed", "cut"])
+def test_a_very_wide_object_takes_linear_time(start):
+    text = start + "".join(f'"k{n}": [{n}, {{}}], ' for n in range(150_000)) + '"a": "end"}'
+    parsed = frame("text string", [(text,)]).select(strict_json.object_members(F.col("text")))
+    started = time.monotonic()
+    assert parsed.select(strict_json.string_member(F.col("col"), "a")).first()[0] == "end"
+    assert time.monotonic() - started < 60
