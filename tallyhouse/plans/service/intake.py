@@ -16,7 +16,7 @@ from tallyhouse.sources.record_files import HEADER_COLUMNS, UNREADABLE, read_rec
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.table_files import TableFiles
 from tallyhouse.sources.tables import read_table
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Rows, Warehouse
 
 DIETICIANS = "dieticians"
 PATIENT_REQUESTS, PATIENT_WARNINGS = "patient_requests", "patient_warnings"
@@ -31,6 +31,13 @@ def read_record_files(
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Return the readable records, and the new unreadable rows as a table to append."""
     rows = read_records(warehouse.spark, path, file_format, fields)
+    return set_unreadable_aside(warehouse, rows, file_format)
+
+
+def set_unreadable_aside(
+    warehouse: Warehouse, rows: DataFrame, file_format: str
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Split rows that have been read from record files, as for ``read_record_files``."""
     if file_format != "parquet":
         # Which text rows count as malformed depends on the columns read, so parse them once.
         rows = materialize(rows)
@@ -70,19 +77,20 @@ def load_dieticians(warehouse: Warehouse, path: str, file_format: str) -> DataFr
     """
     fields = protocol.DIETICIAN_REQUIRED
     records, unreadable = read_record_files(warehouse, path, file_format, fields)
-    staged = stage_new_dieticians(warehouse, records)
-    warehouse.commit(append=staged | unreadable)
-    verdict = ("record_id", "missing_fields", "email_ok", "expected_code", "expected_text")
-    return union_all(warehouse.read(table).select(*verdict) for table in staged)
+    warehouse.commit(append=stage_new_dieticians(warehouse, records) | unreadable)
+    return dietician_verdicts(warehouse)
 
 
-def load_patients(warehouse: Warehouse, path: str, file_format: str) -> DataFrame:
-    """Store a request body for each new patient record, and a warning for each blank field.
+def dietician_verdicts(warehouse: Warehouse) -> DataFrame:
+    """Return the verdict on every stored dietician record, accepted or not."""
+    tables = (DIETICIANS, rejected(DIETICIANS))
+    verdict = ("record_id", "missing_fields", "email_ok", "expected_code", "expected_text")
+    return union_all(warehouse.read(table).select(*verdict) for table in tables)
 
-    Warnings reject nothing. Returns every stored request.
-    """
-    fields = list(protocol.PATIENT_BODY.values())
-    records, unreadable = read_record_files(warehouse, path, file_format, fields)
+
+def stage_new_patients(warehouse: Warehouse, records: DataFrame) -> dict[str, Rows]:
+    """Return the requests and the warnings to append for the patient records not stored yet."""
+    fields = protocol.PATIENT_BODY.values()
     patients = records.where(protocol.is_record("patient")).select("record_id", *fields).distinct()
     missing = F.array_remove(F.split("missing_fields", ","), "")
     requests = (
@@ -97,7 +105,17 @@ def load_patients(warehouse: Warehouse, path: str, file_format: str) -> DataFram
     )
     staged = warehouse.stage(PATIENT_REQUESTS, requests)
     warnings = staged.read(warehouse.spark).select("record_id", F.explode(missing).alias("field"))
-    warehouse.commit(append={PATIENT_REQUESTS: staged, PATIENT_WARNINGS: warnings} | unreadable)
+    return {PATIENT_REQUESTS: staged, PATIENT_WARNINGS: warnings}
+
+
+def load_patients(warehouse: Warehouse, path: str, file_format: str) -> DataFrame:
+    """Store a request body for each new patient record, and a warning for each blank field.
+
+    Warnings reject nothing. Returns every stored request.
+    """
+    fields = list(protocol.PATIENT_BODY.values())
+    records, unreadable = read_record_files(warehouse, path, file_format, fields)
+    warehouse.commit(append=stage_new_patients(warehouse, records) | unreadable)
     return warehouse.read(PATIENT_REQUESTS)
 
 

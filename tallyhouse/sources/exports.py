@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.errors import SchemaMismatch
 from tallyhouse.sources.filesystem import list_names
@@ -32,14 +33,18 @@ def read_export(spark: SparkSession, folder: str, table: str, verify: bool = Tru
     return spark.read.schema(schema).parquet(path)
 
 
+def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """Return a reader that takes every file that it has not seen, however old."""
+    # By default Spark passes over a new file that was written a week before the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_export(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table as a stream that picks up each file added to it, with its declared schema."""
-    # By default Spark passes over a new file that was written a week before the newest one.
-    reader = spark.readStream.schema(declared_schema(table)).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream_reader(spark, files_per_batch).schema(declared_schema(table))
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
     return reader.parquet(f"{folder}/{{{table}.parquet}}")
 

@@ -1,15 +1,16 @@
 """Intake records in CSV, JSON or Parquet files, with every record field read as text."""
 
-import csv
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyhouse.sources.exports import require_columns
+from tallyhouse.operators.skew import join_many_to_one
+from tallyhouse.sources.exports import file_stream_reader, require_columns
 from tallyhouse.sources.schemas import declared_schema
+from tallyhouse.sources.scratch import materialize
 
 RECORD_FORMATS = ("csv", "json", "json-array", "parquet")
 UNREADABLE = "unreadable"
@@ -17,12 +18,13 @@ HEADER_COLUMNS = ("record_id", "received_at", "record_type")
 
 # RFC 4180: quotes are doubled, and quoted values may hold commas and line breaks.
 _CSV = {
-    "header": "true",
     "multiLine": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# One value with the comma before it: in quotes, or else up to the next comma.
+_CSV_VALUE = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 
 
 def read_records(
@@ -36,20 +38,32 @@ def read_records(
     null for every other row. A time that is no timestamp is null. Only ``json`` and ``parquet``
     files are split between tasks, so deliver large inputs in the other formats as many files.
     """
-    declared = declared_schema("intake_records")
-    names = [*HEADER_COLUMNS, *fields]
     if file_format == "parquet":
-        require_columns(path, spark.read.parquet(path).columns, names)
-        schema = StructType([declared[name] for name in names]).add(UNREADABLE, StringType())
-        rows = spark.read.schema(schema).parquet(path)
-    elif file_format == "csv":
-        rows = _read_csv(spark, path, names)
-    elif file_format in ("json", "json-array"):
-        reader = spark.read.schema(_as_text(names))
-        whole_files = file_format == "json-array"
-        rows = reader.json(path, multiLine=whole_files, columnNameOfCorruptRecord=UNREADABLE)
-    else:
-        raise ValueError(f"the format must be one of {', '.join(RECORD_FORMATS)}")
+        require_columns(path, spark.read.parquet(path).columns, [*HEADER_COLUMNS, *fields])
+    return parse_records(_open(spark.read, path, file_format, fields), file_format, fields)
+
+
+def stream_record_files(
+    spark: SparkSession,
+    path: str,
+    file_format: str,
+    fields: Sequence[str],
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Read each file that is added to a folder. Give every batch to ``parse_records``."""
+    return _open(file_stream_reader(spark, files_per_batch), path, file_format, fields)
+
+
+def parse_records(
+    rows: DataFrame, file_format: str, fields: Sequence[str], strict: bool = True
+) -> DataFrame:
+    """Turn what was read from whole files into the rows that ``read_records`` describes.
+
+    Unless ``strict``, a CSV file that lacks a column raises nothing, and its rows are unreadable.
+    """
+    declared, names = declared_schema("intake_records"), [*HEADER_COLUMNS, *fields]
+    if file_format == "csv":
+        rows = _by_header(rows, names, strict)
     typed = {name: F.col(name).try_cast(declared[name].dataType).alias(name) for name in names}
     anonymous = F.when(typed["record_id"].isNull(), F.to_json(F.struct(*names)))
     return rows.select(*typed.values(), F.coalesce(UNREADABLE, anonymous).alias(UNREADABLE))
@@ -57,7 +71,7 @@ def read_records(
 
 def write_records(records: DataFrame, path: str, file_format: str) -> None:
     """Write rows to a new folder as ``csv``, ``json`` or ``parquet``, keeping every value."""
-    options = _CSV if file_format == "csv" else {}
+    options = {**_CSV, "header": "true"} if file_format == "csv" else {}
     writer = records.write.format(file_format).options(**options)
     writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").save(path)
 
@@ -66,41 +80,64 @@ def _as_text(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in (*names, UNREADABLE)])
 
 
-def _read_csv(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """Read files whose columns may be in any order, and whose lines end in LF or CRLF."""
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        "value",
-    )
-    files = lines.groupBy("file").agg(
-        F.min_by("value", "place").alias("first_line"),
-        F.bool_or(F.col("value").rlike(r'\r"\r?\z')).alias("quotes_returns"),
-    )
-    layouts = files.groupBy("first_line", "quotes_returns").agg(F.collect_list("file")).collect()
-    if not layouts:
-        require_columns(path, [], names)
-
-    def read(first_line: str, quotes_returns: bool, members: list[str]) -> DataFrame:
-        header = [name.lower() for name in next(csv.reader([first_line]))]
-        require_columns(members[0], header, names)
-        # A CSV schema applies by position, so it is laid out like the header.
-        layout = [name if name in names else f"other_{n}" for n, name in enumerate(header)]
-        rows = spark.read.options(**_CSV).csv(
-            path,
-            _as_text(layout),
-            columnNameOfCorruptRecord=UNREADABLE,
-            # Left to detect the line ending, Spark would rewrite the line breaks inside values.
-            lineSep="\r\n" if quotes_returns and first_line.endswith("\r") else "\n",
-            # Any marker but the empty default keeps a quoted "" apart from a missing value.
-            nullValue="\0",
-        )
-        if len(layouts) > 1:
-            rows = rows.where(F.col("_metadata.file_path").isin(members))
-        if not quotes_returns:
-            # No last value ends in a carriage return of its own, so any is half a line ending.
-            last = F.col(layout[-1])
-            rows = rows.withColumn(layout[-1], F.when(last != "\r", F.rtrim(last, F.lit("\r"))))
-        return rows.select(*names, UNREADABLE)
-
-    return reduce(DataFrame.union, (read(*layout) for layout in layouts))
+def _open(
+    reader: DataFrameReader | DataStreamReader, path: str, file_format: str, fields: Sequence[str]
+) -> DataFrame:
+    names = [*HEADER_COLUMNS, *fields]
+    reader = reader.option("columnNameOfCorruptRecord", UNREADABLE)
+    if file_format == "parquet":
+        schema = StructType([declared_schema("intake_records")[name] for name in names])
+        return reader.schema(schema.add(UNREADABLE, StringType())).parquet(path)
+    if file_format in ("json", "json-array"):
+        return reader.schema(_as_text(names)).json(path, multiLine=file_format == "json-array")
+    if file_format != "csv":
+        raise ValueError(f"the format must be one of {', '.join(RECORD_FORMATS)}")
+    # Each file has its own columns, so Spark only finds where records end. Told to expect one
+    # value, it hands over the whole text of any record with more. Left to detect the line ending,
+    # it would rewrite the line breaks inside values.
+    rows = reader.schema(_as_text(["only"])).options(**_CSV, lineSep="\n").csv(path)
+    record = F.regexp_replace(F.coalesce(UNREADABLE, "only"), r"\A[\uFEFF\r\n]+|\r\z", "")
+    return rows.select(F.col("_metadata.file_path").alias("file"), record.alias("record"))
+
+
+def _by_header(records: DataFrame, names: Sequence[str], strict: bool) -> DataFrame:
+    """Split the text of CSV records, and pick the named values by the header of each one's file.
+
+    The files are read once, into Parquet. Headers lie in a column of their own there, so finding
+    them reads no other record. They are joined back, and no list of files is collected.
+    """
+    record = F.col("record")
+    header = F.when(F.lower(record).contains(names[0]), record).alias("header")
+    place = F.monotonically_increasing_id().alias("place")
+    records = materialize(records.select("*", place, header).where(record != ""))
+
+    firsts = records.groupBy("file").agg(F.min("place").alias("place"))
+    headed = firsts.join(records.select("place", "header").dropna(), "place", "left")
+    columns = F.transform(_values(F.coalesce("header", F.lit(""))), lambda v: F.lower(_unquoted(v)))
+    layouts = materialize(headed.select("file", "place", columns).toDF("file", "top", "names"))
+    positions = [F.array_position("names", name).cast("int") - 1 for name in names]
+    layouts = layouts.withColumn("positions", F.array(*positions))
+    is_lacking = F.array_contains("positions", -1)
+    if strict and (lacking := layouts.where(is_lacking).first()):
+        require_columns(lacking["file"], filter(None, lacking["names"]), names)
+
+    rows = join_many_to_one(records, layouts, "file").where(F.expr("place > top") | is_lacking)
+    values = [_unquoted(F.get("values", F.col("positions")[n])) for n in range(len(names))]
+    is_unclosed = F.exists("values", lambda value: value.startswith('"') & ~_is_quoted(value))
+    unreadable = F.when(is_lacking | (F.size("values") != F.size("names")) | is_unclosed, record)
+    split = rows.withColumn("values", _values(record))
+    return split.select(*values, unreadable).toDF(*names, UNREADABLE)
+
+
+def _values(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CSV_VALUE))
+
+
+def _is_quoted(value: Column) -> Column:
+    return value.like('"%"')
+
+
+def _unquoted(value: Column) -> Column:
+    """A quoted value may be empty text, whereas nothing between two commas is null."""
+    inside = F.replace(F.substr(value, F.lit(2), F.length(value) - 2), F.lit('""'), F.lit('"'))
+    return F.when(_is_quoted(value), inside).when(value != "", value)

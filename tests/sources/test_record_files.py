@@ -2,6 +2,7 @@
 
 import csv
 import json
+import random
 
 import pytest
 
@@ -84,3 +85,25 @@ def test_line_endings_may_differ_between_and_inside_csv_files(spark, tmp_path):
 def test_an_odd_time_loses_no_record(spark, tmp_path, file_format, text):
     (tmp_path / "records").write_text(text)
     assert read_names(spark, tmp_path, file_format) == bag([(1, "Ada", None)])
+
+
+def test_large_files_with_their_own_headers_are_read_like_the_csv_module_wrote(spark, tmp_path):
+    dice, expected = random.Random(0), []
+    for number, line_end in enumerate(["\n", "\r\n"] * 2):
+        columns = dice.sample([*RECORDS[0], *map(str, range(40 * number))], 4 + 40 * number)
+        with (tmp_path / f"{number}.csv").open("w", encoding="utf-8", newline="") as file:
+            writer = csv.DictWriter(file, columns, lineterminator=line_end)
+            writer.writeheader()
+            for size in [20_000, *dice.choices(range(1, 9), k=2000)]:
+                name = "".join(dice.choices([*NAMES, "\n\n", "record_id", "#"], k=size))
+                writer.writerow({"record_id": len(expected), "first_name": name})
+                expected.append((len(expected), name, None))
+    assert read_names(spark, tmp_path, "csv") == bag(expected)
+
+
+def test_a_csv_row_with_too_few_or_too_many_values_is_unreadable(spark, tmp_path):
+    broken = ["2,,patient", "3,,patient,a,b", "4", '5,,"patient,open']
+    lines = ["record_id,received_at,record_type,first_name", "", "1,,patient,Ada", *broken]
+    (tmp_path / "records.csv").write_text("\n".join(lines))
+    rows = read_records(spark, str(tmp_path), "csv", ["first_name"])
+    assert bag(rows, "unreadable") == bag(zip([None, *broken]))
