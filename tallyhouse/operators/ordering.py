@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tallyhouse.errors import ConstraintViolation
 from tallyhouse.sources.scratch import materialize
 
 # Ranges are hashed to tasks, so it takes several per task to even them out. Their number grows
@@ -27,10 +28,12 @@ MIN_RANGES_PER_CORE = 4
 SAMPLES_PER_RANGE = 20
 # Bounds the sample of keys, and the summaries that are broadcast (at most two per range).
 MAX_RANGES = 2**15
+# A plain top-k sends this many keys per task, at most, to one last task.
+MAX_TOP_ROWS = 1000
 
 type Order = Sequence[Column | str]
 
-_KEY, _RANGE, _INSIDE, _CARRY = "_sort_key", "_range", "_inside", "_carry"
+_KEY, _RANGE, _INSIDE, _CARRY, _PLACE = "_sort_key", "_range", "_inside", "_carry", "_place"
 _ARBITRARY_KEY = '{"group": 0}'
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -44,9 +47,14 @@ def nulls_last(column: str) -> list[Column]:
 
 
 def with_row_number(
-    rows: DataFrame, name: str, order: Order, by: Sequence[str] = (), after: Column | int = 0
+    rows: DataFrame,
+    name: str,
+    order: Order,
+    by: Sequence[str] = (),
+    after: Column | int = 0,
+    step: int = 1,
 ) -> DataFrame:
-    """Number each group's rows without gaps, starting with ``after + 1``."""
+    """Number each group's rows in even steps, starting with ``after + step``."""
     ranged = _over_ranges(
         rows,
         order,
@@ -55,7 +63,7 @@ def with_row_number(
         summary=F.count("*"),
         carry=lambda count, ranges: F.sum(count).over(_before(ranges)),
     )
-    return _finish(ranged, {name: F.coalesce(_CARRY, F.lit(0)) + F.col(_INSIDE) + after})
+    return _finish(ranged, {name: (F.coalesce(_CARRY, F.lit(0)) + F.col(_INSIDE)) * step + after})
 
 
 def with_running_totals(
@@ -133,19 +141,56 @@ def sort_with_copies(rows: DataFrame, order: Order) -> DataFrame:
     return numbered.orderBy(*order, "_serial").drop("_serial")
 
 
+def key_at(rows: DataFrame, key: str, place: int) -> object:
+    """Return the value of a unique, non-null key at a place in its order; None beyond the end.
+
+    Places count from 1. A deep one is found without sorting or shuffling any keys: each pass counts
+    the keys in sampled ranges, and the next reads only the range in which the place falls.
+    """
+    keys, remaining = rows.select(key), math.inf
+    while place > MAX_TOP_ROWS:
+        keyed = keys.withColumn(_KEY, F.struct(F.col(key).alias("position")))
+        ranges = _with_range(keyed, _split_keys(keyed)).groupBy(_RANGE)
+        summaries = ranges.agg(F.count("*"), F.min(key), F.max(key)).collect()
+        for _, count, low, high in sorted(summaries):
+            if place <= count:
+                keys = rows.select(key).where(F.col(key).between(low, high))
+                break
+            place -= count
+        else:
+            return None
+        if count == remaining:
+            raise ConstraintViolation(f"{key} is not a unique key")
+        remaining = count
+    found = keys.orderBy(key).offset(place - 1).limit(1).collect()
+    return found[0][0] if found else None
+
+
 def pages(rows: DataFrame, key: str, first: int, last: int, size: int) -> DataFrame:
     """Return a run of pages in the order of a unique, non-null key. Pages count from 1.
 
     ``page_no`` and ``page_position`` come in front. Only the key column is scanned in full: it
-    yields a bound that lets the scan of the other columns skip nearly everything.
+    yields bounds that let the scan of the other columns skip nearly everything. However deep or
+    long the run is, no task gets the rows before it or all of its own.
     """
-    bound = rows.select(key).orderBy(key).limit(last * size).agg(F.max(key)).scalar()
-    wanted = rows.where(F.col(key) <= bound).orderBy(key).offset((first - 1) * size)
-    index = F.row_number().over(Window.orderBy(key)) - 1
-    return wanted.limit((last - first + 1) * size).select(
-        (F.floor(index / size) + first).cast("int").alias("page_no"),
-        (index % size + 1).alias("page_position"),
-        "*",
+    if not 1 <= first <= last or size < 1:
+        raise ValueError("pages count from 1, the last follows the first, and each has a row")
+    skipped, count = (first - 1) * size, (last - first + 1) * size
+    if skipped:
+        rows = rows.where(F.col(key) > F.lit(key_at(rows, key, skipped)))
+    if count <= MAX_TOP_ROWS:
+        end = rows.select(key).orderBy(key).limit(count).agg(F.max(key)).scalar()
+        wanted = rows.where(F.col(key) <= end)
+        numbered = wanted.withColumn(_PLACE, F.row_number().over(Window.orderBy(key)))
+    else:
+        end = key_at(rows, key, count)
+        wanted = rows if end is None else rows.where(F.col(key) <= end)
+        numbered = with_row_number(wanted, _PLACE, [key])
+    index = F.col(_PLACE) - 1
+    return numbered.select(
+        (F.floor(index / size) + first).cast("int" if last < 2**31 else "bigint").alias("page_no"),
+        (index % size + 1).cast("int").alias("page_position"),
+        *rows.columns,
     )
 
 
