@@ -2,9 +2,12 @@
 
 The functions take ``read``, which returns a table by name, and return changed tables by name.
 Adding or dropping a constraint is passing a different list of ``links``.
+
+Given ``open_files``, such as ``Step.open``, they change only the files that hold a reached row. Any
+changed table that is passed in must then have been opened in the same way.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from graphlib import TopologicalSorter
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +29,8 @@ from tallyhouse.operators.changes import (
 from tallyhouse.operators.constraints import REASON, ForeignKey
 from tallyhouse.operators.groups import with_group_aggregates
 from tallyhouse.operators.joins import with_match_flag
+from tallyhouse.operators.keyed_access import Match
+from tallyhouse.operators.shaping import union_all
 from tallyhouse.operators.skew import join_many_to_one
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import TableReader
@@ -33,9 +38,14 @@ from tallyhouse.sources.tables import TableReader
 BLOCKED = "blocked"
 REFERRING_ROWS = "referring_rows"
 
+type FileOpener = Callable[[str, Match], DataFrame]
+
 
 def cascade_deletes(
-    changes: Mapping[str, DataFrame], read: TableReader, links: Sequence[ForeignKey]
+    changes: Mapping[str, DataFrame],
+    read: TableReader,
+    links: Sequence[ForeignKey],
+    open_files: FileOpener | None = None,
 ) -> dict[str, DataFrame]:
     """Return the changed tables together with every table that their deletions reach.
 
@@ -51,16 +61,18 @@ def cascade_deletes(
         order.add(link.table, link.parent)
     position = {table: n for n, table in enumerate(order.static_order())}
 
-    changed = dict(changes)
+    changed, reached, shrinking = dict(changes), dict(changes), set(changes)
     for link in sorted(links, key=lambda link: (position[link.table], link.on_delete)):
-        if link.parent not in changed:
+        if link.parent not in shrinking:
             continue
         gone = materialize(link.keys_of(changed[link.parent].where(was(DELETED))))
         if gone.isEmpty():
             continue
-        child = changed[link.table] if link.table in changed else unchanged(read(link.table))
+        child = reached[link.table] = _reach(reached, link.table, gone, read, open_files)
+        if link.on_delete == "cascade":
+            shrinking.add(link.table)
         if link.on_delete != "restrict":
-            changed[link.table] = _follow_deletion(child, link, gone)
+            changed[link.table] = reached[link.table] = _follow_deletion(child, link, gone)
         elif not join_many_to_one(surviving(child), gone, link.column, "left_semi").isEmpty():
             raise ConstraintViolation(f"{link.table}.{link.column} refers to a deleted row")
     return changed
@@ -82,7 +94,11 @@ def delete_unless_referred_to(
 
 
 def rekey(
-    read: TableReader, links: Sequence[ForeignKey], old: object, new: object
+    read: TableReader,
+    links: Sequence[ForeignKey],
+    old: object,
+    new: object,
+    open_files: FileOpener | None = None,
 ) -> dict[str, DataFrame]:
     """Change one key of the parent that all ``links`` share, and let the children follow.
 
@@ -98,10 +114,12 @@ def rekey(
         return {}
     if taken:
         raise ConstraintViolation(f"{table}.{key} {new} is already taken")
-    changed = {table: update(parent, {key: F.lit(new)}, is_old)}
+    rows = open_files(table, is_old) if open_files else parent
+    changed = {table: update(rows, {key: F.lit(new)}, is_old)}
     for link in links:
-        child = changed[link.table] if link.table in changed else unchanged(read(link.table))
-        changed[link.table] = _set_where(child, F.col(link.column) == old, link.column, new)
+        refers = F.col(link.column) == old
+        child = _reach(changed, link.table, refers, read, open_files)
+        changed[link.table] = _set_where(child, refers, link.column, new)
     return changed
 
 
@@ -149,6 +167,20 @@ def rekey_by_mapping(
     return {table: mapped(read(table), column) for table, column in columns.items()}
 
 
+def _reach(
+    reached: Mapping[str, DataFrame],
+    table: str,
+    match: Match,
+    read: TableReader,
+    open_files: FileOpener | None,
+) -> DataFrame:
+    """Return what has been reached of a table so far, extended to hold every match."""
+    earlier = [reached[table]] if table in reached else []
+    if open_files:
+        return union_all([*earlier, unchanged(open_files(table, match))])
+    return earlier[0] if earlier else unchanged(read(table))
+
+
 def _follow_deletion(child: DataFrame, link: ForeignKey, gone: DataFrame) -> DataFrame:
     flagged, hit = with_match_flag(child, "_hit", link.column, gone), F.col("_hit")
     if link.on_delete == "set_null":

@@ -18,6 +18,7 @@ from tallyhouse.operators.shaping import union_labelled
 from tallyhouse.plans.maintenance.staged_products import (
     REJECTED_UPDATES,
     merge_clauses,
+    products_named,
     stage_latest,
 )
 from tallyhouse.plans.sales_rules import (
@@ -38,7 +39,7 @@ def rename_category(warehouse: Warehouse, old_name: str, new_name: str, run_id:
     step = Step(warehouse, f"rename_category/{old_name}/{run_id}")
     if not step.done:
         matches = is_kind("category") & (F.col("name") == old_name)
-        renamed = update(warehouse.read("lookups"), {"name": F.lit(new_name)}, matches)
+        renamed = update(step.open("lookups", matches), {"name": F.lit(new_name)}, matches)
         step.commit({"lookups": renamed})
     return step
 
@@ -52,7 +53,8 @@ def rekey_category(warehouse: Warehouse, old_id: int, new_id: int, run_id: str)
     if not step.done:
         reach = ("lookups", "products")
         with step.refusing(*reach):
-            step.commit(rekey(warehouse.read, [PRODUCT_CATEGORY], old_id, new_id), reach=reach)
+            changes = rekey(warehouse.read, [PRODUCT_CATEGORY], old_id, new_id, step.open)
+            step.commit(changes, reach=reach)
     return step
 
 
@@ -78,8 +80,9 @@ def delete_category(warehouse: Warehouse, category_id: int, run_id: str) -> Step
     step = Step(warehouse, f"delete_category/{category_id}/{run_id}")
     if not step.done:
         matches = is_kind("category") & (F.col("lookup_id") == category_id)
-        deletion = {"lookups": delete(warehouse.read("lookups"), matches)}
-        changes = cascade_deletes(deletion, warehouse.read, [PRODUCT_CATEGORY, LINE_PRODUCT])
+        deletion = {"lookups": delete(step.open("lookups", matches), matches)}
+        links = [PRODUCT_CATEGORY, LINE_PRODUCT]
+        changes = cascade_deletes(deletion, warehouse.read, links, step.open)
         step.commit(changes, reach=("lookups", "products", "order_details"))
     return step
 
@@ -88,8 +91,8 @@ def delete_customers(warehouse: Warehouse, where: Column, run_id: str) -> Step:
     """Delete the matching customers, and keep their orders without a customer."""
     step = Step(warehouse, f"delete_customers/{run_id}")
     if not step.done:
-        deletion = {"trade_customers": delete(warehouse.read("trade_customers"), where)}
-        changes = cascade_deletes(deletion, warehouse.read, [ORDER_CUSTOMER])
+        deletion = {"trade_customers": delete(step.open("trade_customers", where), where)}
+        changes = cascade_deletes(deletion, warehouse.read, [ORDER_CUSTOMER], step.open)
         step.commit(changes, reach=("trade_customers", "trade_orders"))
     return step
 
@@ -98,7 +101,7 @@ def delete_unsold_products(warehouse: Warehouse, where: Column, run_id: str) ->
     """Delete the matching products, except those that order lines still refer to."""
     step = Step(warehouse, f"delete_unsold_products/{run_id}")
     if not step.done:
-        products, lines = warehouse.read("products"), warehouse.read("order_details")
+        products, lines = step.open("products", where), warehouse.read("order_details")
         step.commit({"products": delete_unless_referred_to(products, where, LINE_PRODUCT, lines)})
     return step
 
@@ -112,8 +115,8 @@ def merge_catalog(warehouse: Warehouse, updates: DataFrame, run_id: str) -> Step
     step = Step(warehouse, f"merge_catalog/{run_id}")
     if step.done:
         return step
-    products = warehouse.read("products")
     source, refused = stage_latest(updates)
+    products = products_named(step, source)
     source = with_broken_link(source, REASON, {PRODUCT_CATEGORY: warehouse.read("lookups")})
     active_orphans = source.where(F.col(REASON).isNotNull() & (F.col("discontinued") == 0))
     uncategorized = absent_from(active_orphans, products, ["product_id"])
@@ -122,7 +125,7 @@ def merge_catalog(warehouse: Warehouse, updates: DataFrame, run_id: str) -> Step
     clauses = merge_clauses(may_insert=F.col("source")[REASON].isNull())
     merged = step.stage("products", merge(products, source, ["product_id"], clauses))
     deletions = {"products": merged.read(warehouse.spark)}
-    changes = cascade_deletes(deletions, warehouse.read, [LINE_PRODUCT])
+    changes = cascade_deletes(deletions, warehouse.read, [LINE_PRODUCT], step.open)
     reach = ("products", "order_details")
     step.commit(changes | {"products": merged}, {REJECTED_UPDATES: refused}, reach)
     return step

@@ -10,6 +10,7 @@ from tallyhouse.functions.logic import any_of, first_label
 from tallyhouse.operators.constraints import COPIES, REASON, screen_rows, with_broken_link
 from tallyhouse.operators.shaping import union_all, union_labelled
 from tallyhouse.operators.skew import join_many_to_one
+from tallyhouse.plans.maintenance.arrangement import sized_layouts
 from tallyhouse.plans.sales_rules import CODE_TABLES, TABLE_RULES, links_of, loaded_parent
 from tallyhouse.plans.steps import rejected, stage_screened
 from tallyhouse.session import map_concurrently
@@ -22,10 +23,12 @@ def load_sales_database(warehouse: Warehouse) -> DataFrame:
 
     Every other row goes to ``<table>_rejected`` with its ``reason`` and number of ``copies``.
     Parents load first and children are checked against what was loaded, so a rejection passes
-    down and no orphan remains. All tables are published together. Returns ``load_counts``.
+    down and no orphan remains. All tables are published together, the large ones in their layouts.
+    Returns ``load_counts``.
     """
     spark = warehouse.spark
     exported = map_concurrently(spark, lambda table, _: _exported(warehouse, table), TABLE_RULES)
+    layouts = sized_layouts(exported.get, list(exported))
     stored: dict[str, TableFiles] = {}
 
     def screen(table: str, rows: DataFrame) -> DataFrame:
@@ -35,7 +38,7 @@ def load_sales_database(warehouse: Warehouse) -> DataFrame:
         parents = {link: stored[loaded_parent(link)].read(spark) for link in links_of(table)}
         linked = with_broken_link(rows, "_link", parents, keys_from=exported[table])
         judged = linked.withColumn(REASON, F.coalesce(REASON, "_link")).drop("_link")
-        return stage_screened(warehouse, table, judged)
+        return stage_screened(warehouse, table, judged, layouts.get(table))
 
     screened = map_concurrently(spark, screen, exported)
     order = TopologicalSorter({table: map(loaded_parent, links_of(table)) for table in screened})

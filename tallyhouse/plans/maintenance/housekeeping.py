@@ -13,13 +13,13 @@ from tallyhouse.sources.warehouse import Warehouse
 
 
 def compact_table(warehouse: Warehouse, table: str) -> None:
-    """Rewrite a stored table that many appends have left in small files."""
+    """Rewrite a stored table that appends or changes have left in small or replaced files."""
     if table not in warehouse.tables:
         raise UnknownTable(f"{warehouse.folder} stores no table {table!r}")
     files = warehouse.tables[table]
 
     def rewrite(part: str, pieces: TableFiles) -> TableFiles:
-        if len(pieces.folders) == 1:
+        if len(pieces.folders) == 1 and not pieces.replaced:
             return pieces
         rows = pieces.read(warehouse.spark).hint("rebalance")
         return warehouse.stage(table, rows, F.lit(part) if part else None)

@@ -6,13 +6,15 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.logic import holds
 from tallyhouse.functions.numbers import MONEY
-from tallyhouse.operators.changes import UPDATED, Clause, merge, surviving
+from tallyhouse.operators.changes import UPDATED, Clause, merge, surviving, was
 from tallyhouse.operators.columns import conform
 from tallyhouse.operators.groups import latest_per_key
+from tallyhouse.operators.keyed_access import Rewrite
 from tallyhouse.operators.ordering import Order, with_latest_before, with_row_number
 from tallyhouse.operators.shaping import union_all
 from tallyhouse.operators.skew import join_many_to_one
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.table_files import TableFiles
 from tallyhouse.sources.warehouse import Warehouse
 
 PRICE_AUDIT = "price_audit"
@@ -35,6 +37,15 @@ def audit_entries(warehouse: Warehouse, changes: DataFrame, order: Order) -> Dat
     return conform(numbered, StructType.fromDDL(AUDIT_COLUMNS), defaults)
 
 
+def audit_of_update(warehouse: Warehouse, changed: TableFiles) -> DataFrame:
+    """Return the audit rows for a written update of the products that remembers their prices."""
+    updated = changed.read(warehouse.spark).where(was(UPDATED))
+    prices = updated.selectExpr(
+        "product_id", "product_name", "old_unit_price AS old_price", "unit_price AS new_price"
+    )
+    return audit_entries(warehouse, prices, order=["product_id"])
+
+
 def price_assignments(updates: DataFrame) -> DataFrame:
     """Return staged product rows as assignments of a ``new_price`` at a ``change_date``."""
     return updates.where(F.col("product_id").isNotNull()).select(
@@ -88,8 +99,10 @@ def apply_staged_prices(warehouse: Warehouse, updates: DataFrame) -> None:
         pending, *late = _set_late_apart(materialize(pending), audit, products)
     history = materialize(price_history(pending, products))
     entries = audit_entries(warehouse, union_all([history, *late]), ASSIGNMENT_ORDER)
+    rewrite = Rewrite(warehouse, "products")
+    repriced = with_final_prices(rewrite.open(history.select("product_id").distinct()), history)
     warehouse.commit(
-        replace={"products": with_final_prices(products, history)}, append={PRICE_AUDIT: entries}
+        replace={"products": rewrite.untouched}, append={"products": repriced, PRICE_AUDIT: entries}
     )
 
 

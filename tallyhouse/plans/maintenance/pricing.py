@@ -14,7 +14,7 @@ from tallyhouse.functions.text import notice
 from tallyhouse.operators.changes import UPDATED, update, was
 from tallyhouse.operators.shaping import union_labelled
 from tallyhouse.operators.views import UpdatableView
-from tallyhouse.plans.maintenance.price_audit import PRICE_AUDIT, audit_entries
+from tallyhouse.plans.maintenance.price_audit import PRICE_AUDIT, audit_of_update
 from tallyhouse.plans.steps import TRIAL, Step
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources.warehouse import Warehouse
@@ -37,7 +37,7 @@ def raise_scarce_prices(warehouse: Warehouse, run_id: str, factor: Decimal = RAI
     step = Step(warehouse, f"raise_scarce_prices/{run_id}")
     if not step.done:
         with step.refusing("products"):
-            products = warehouse.read("products")
+            products = step.open("products", _is_scarce() & _is_active())
             assignment = _price_times(products, factor, _is_scarce() & _is_active())
             step.commit({"products": ACTIVE_PRODUCTS.update(products, assignment, _is_scarce())})
     ACTIVE_PRODUCTS.register(warehouse.read("products"))
@@ -55,7 +55,8 @@ def raise_category_prices(
     step = Step(warehouse, f"raise_category_prices/{category_id}/{run_id}")
     if not step.done:
         with step.refusing("products"):
-            products, where = warehouse.read("products"), F.col("category_id") == category_id
+            where = F.col("category_id") == category_id
+            products = step.open("products", where)
             changed = update(
                 products,
                 _price_times(products, factor, where),
@@ -72,12 +73,11 @@ def reprice_products(warehouse: Warehouse, factor: Column, where: Column, run_id
     step = Step(warehouse, f"reprice_products/{run_id}")
     if not step.done:
         with step.refusing("products"):
-            products = warehouse.read("products")
+            products = step.open("products", where)
             assignment = _price_times(products, factor, where)
             repriced = update(products, assignment, where, remember=["unit_price"])
             changed = step.stage("products", repriced)
-            changes = _old_and_new_prices(changed.read(warehouse.spark).where(was(UPDATED)))
-            entries = audit_entries(warehouse, changes, order=["product_id"])
+            entries = audit_of_update(warehouse, changed)
             step.commit({"products": changed}, append={PRICE_AUDIT: entries})
     return step
 

@@ -68,12 +68,17 @@ def merge_clauses(may_insert: Column | None = None) -> list[Clause]:
     ]
 
 
+def products_named(step: Step, source: DataFrame) -> DataFrame:
+    """Open the files with the source's products. A product that is in none of them is new."""
+    return step.open("products", source.select("product_id"))
+
+
 def upsert_products(warehouse: Warehouse, updates: DataFrame, run_id: str) -> Step:
     """Insert new products and overwrite existing ones, except for their stock."""
     step = Step(warehouse, f"upsert_products/{run_id}")
     if not step.done:
         source, refused = stage_latest(updates)
-        changed = upsert(warehouse.read("products"), source, ["product_id"], STAGED_COLUMNS)
+        changed = upsert(products_named(step, source), source, ["product_id"], STAGED_COLUMNS)
         _commit(step, changed, refused)
     return step
 
@@ -83,7 +88,7 @@ def merge_products(warehouse: Warehouse, updates: DataFrame, run_id: str) -> Ste
     step = Step(warehouse, f"merge_products/{run_id}")
     if not step.done:
         source, refused = stage_latest(updates)
-        changed = merge(warehouse.read("products"), source, ["product_id"], merge_clauses())
+        changed = merge(products_named(step, source), source, ["product_id"], merge_clauses())
         _commit(step, changed, refused)
     return step
 
@@ -103,7 +108,7 @@ def replay_product_updates(warehouse: Warehouse, updates: DataFrame, run_id: str
             Clause(INSERTED, present),
         ]
         source = materialize(_net_effects(updates))
-        changed = merge(warehouse.read("products"), source, ["product_id"], clauses)
+        changed = merge(products_named(step, source), source, ["product_id"], clauses)
         _commit(step, changed, keyless_updates(updates))
     return step
 

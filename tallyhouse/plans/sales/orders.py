@@ -1,5 +1,7 @@
 """Orders and their lines: selections, listings and revenue."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,9 +10,11 @@ from tallyhouse.functions.dates import in_year
 from tallyhouse.functions.logic import holds
 from tallyhouse.functions.text import display_name, full_name
 from tallyhouse.operators.joins import pad_childless
+from tallyhouse.operators.keyed_access import rows_with_keys
 from tallyhouse.operators.ordering import pages
 from tallyhouse.operators.shaping import explode_labels, select_each, union_labelled
 from tallyhouse.operators.skew import KeySample, join_many_to_one
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import code_table, open_folder, read_table, read_tables
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -42,6 +46,13 @@ def order_pages(
     return pages(read_table(spark, folder, "trade_orders"), "order_id", first, last, size)
 
 
+def last_order_pages(spark: SparkSession, folder: str, count: int = 2, size: int = 10) -> DataFrame:
+    """The final pages of the orders, by order id, under their true page numbers."""
+    orders = read_table(spark, folder, "trade_orders")
+    last = max(math.ceil(orders.count() / size), 1)
+    return pages(orders, "order_id", max(last - count + 1, 1), last, size)
+
+
 def look_up_orders(
     warehouse: Warehouse,
     order_id: int | None = None,
@@ -51,15 +62,21 @@ def look_up_orders(
     """The orders for one order id, one customer, or a table with a column of either or both.
 
     Each distinct request gives its orders, or one row that is not ``found``. A single key is pushed
-    down to the scan.
+    down to the scan. If the orders are stored in their layout, a few keys skip nearly all of them.
     """
-    orders, answers = warehouse.read("trade_orders", verify=False), {}
+    is_stored, answers = "trade_orders" in warehouse.tables, {}
     for key, single in zip(LOOKUP_KEYS, (order_id, customer_id), strict=True):
         if single is not None:
-            wanted = warehouse.spark.range(1).select(F.lit(single).alias(key))
-            answers[key] = _answer(orders.where(F.col(key) == single), wanted, key)
+            wanted = warehouse.spark.range(0, 1, numPartitions=1).select(F.lit(single).alias(key))
         elif requests is not None and key in requests.columns:
-            answers[key] = _answer(orders, requests.select(key).dropna().distinct(), key)
+            wanted = requests.select(key).dropna().distinct()
+            wanted = materialize(wanted) if is_stored else wanted
+        else:
+            continue
+        if is_stored or single is not None:
+            answers[key] = _answer(rows_with_keys(warehouse, "trade_orders", wanted), wanted, key)
+        else:
+            answers[key] = _answer(warehouse.read("trade_orders", verify=False), wanted, key)
     if not answers:
         raise SchemaMismatch(f"a lookup needs a value or a column of {' or '.join(LOOKUP_KEYS)}")
     return union_labelled("lookup_by", answers)
@@ -86,8 +103,10 @@ def order_lines_enriched(spark: SparkSession, folder: str) -> DataFrame:
     companies = customers.select("customer_id", F.col("company_name").alias("customer"))
     # Customers join the orders rather than the lines, which spares the largest table a shuffle.
     headers = join_many_to_one(orders, companies, "customer_id")
-    items = join_many_to_one(lines, products.select("product_id", "product_name"), "product_id")
-    return join_many_to_one(items, headers, "order_id", keys_from=lines).select(
+    # The lines meet their orders first, while they are still in any buckets they are stored in.
+    items = join_many_to_one(lines, headers, "order_id")
+    goods = products.select("product_id", "product_name")
+    return join_many_to_one(items, goods, "product_id", keys_from=lines).select(
         "order_id", "quantity", "order_date", "product_name", "customer"
     )
 
@@ -142,10 +161,11 @@ def category_revenue_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     quarters = orders.where(F.col("order_date").isNotNull()).select(
         "order_id", F.trunc("order_date", "quarter").alias("quarter")
     )
-    items = join_many_to_one(lines, products.select("product_id", "category_id"), "product_id")
+    items = join_many_to_one(lines, quarters, "order_id")
+    goods = products.select("product_id", "category_id")
     # Discounts take few values, so they are applied to sums rather than to every line.
     gross = (
-        join_many_to_one(items, quarters, "order_id", keys_from=lines)
+        join_many_to_one(items, goods, "product_id", keys_from=lines)
         .groupBy("quarter", "category_id", "discount")
         .agg(
             F.count("*").alias("lines"),

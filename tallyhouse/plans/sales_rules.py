@@ -1,6 +1,7 @@
-"""The keys, required values, text limits and foreign keys of the sales database."""
+"""The keys, required values, text limits, foreign keys and layouts of the sales database."""
 
 from tallyhouse.operators.constraints import ForeignKey, TableRules
+from tallyhouse.sources.layouts import Layout
 
 # The code tables that have rules of their own, and the rows of ``lookups`` that form them.
 CODE_TABLES = {"categories": "kind = 'category'", "shippers": "kind = 'shipper'"}
@@ -47,6 +48,14 @@ LINE_PRODUCT = ForeignKey(
 )
 LINKS = (PRODUCT_CATEGORY, ORDER_CUSTOMER, ORDER_EMPLOYEE, ORDER_SHIPPER, LINE_ORDER, LINE_PRODUCT)
 
+# Orders and lines share their buckets, and each is sliced by the key that its cascade follows.
+LAYOUTS = {
+    "products": Layout(bucket_by="product_id"),
+    "trade_customers": Layout(bucket_by="customer_id"),
+    "trade_orders": Layout(bucket_by="order_id", slice_by="customer_id"),
+    "order_details": Layout(bucket_by="order_id", slice_by="product_id"),
+}
+
 
 def links_of(table: str) -> list[ForeignKey]:
     """Return the foreign keys among a table's columns."""

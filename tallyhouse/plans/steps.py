@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import ConstraintViolation
 from tallyhouse.operators.changes import DELETED, WRITES, table_columns, unchanged, was
 from tallyhouse.operators.constraints import REASON
-from tallyhouse.operators.shaping import union_labelled
+from tallyhouse.operators.keyed_access import Match, Rewrite
+from tallyhouse.operators.shaping import union_all, union_labelled
 from tallyhouse.plans.sales_rules import CODE_TABLES
 from tallyhouse.session import map_concurrently
+from tallyhouse.sources.layouts import Layout
 from tallyhouse.sources.table_files import MATCHING, OTHERS, TableFiles
 from tallyhouse.sources.warehouse import Rows, Warehouse
 
@@ -30,12 +32,15 @@ class Step:
     The step's mark keeps its counts and its version. What it did to each row is read from that
     version, for as long as the version's folders are kept. That record shares its files with the
     tables themselves, so it costs no second write.
+
+    A changed table replaces the files that the step has opened, or without any ``open`` the table.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
         self.warehouse = warehouse
         self.name = name
-        self._counts: dict[str, list[int]] = {}
+        self._counts: dict[str, list[int | None]] = {}
+        self._rewrites: dict[str, Rewrite] = {}
         if self.done:
             logger.warning("%s has already run, and is skipped", name)
 
@@ -49,16 +54,28 @@ class Step:
         """Why the finished step changed nothing, if it was refused."""
         return self.warehouse.marks[self.name].get("refusal")
 
+    @property
+    def tables(self) -> list[str]:
+        """The tables that the finished step changed, or was to change."""
+        return self.warehouse.marks[self.name]["tables"]
+
+    def open(self, table: str, match: Match) -> DataFrame:
+        """Return the rows of those files that hold a match and that the step has not opened yet."""
+        return self._rewrites.setdefault(table, Rewrite(self.warehouse, table)).open(match)
+
     def stage(self, table: str, changed: DataFrame) -> TableFiles:
         """Write and count a changed table ahead of ``commit``, for other changes to build on."""
-        counted = Observation()
-        observed = changed.observe(
-            counted,
-            F.count_if(was(*WRITES)).alias("changed"),
-            F.count_if(~was(DELETED)).alias("left"),
-        )
-        files = self.warehouse.stage(table, observed, was(DELETED))
-        self._counts[table] = [counted.get[name] for name in ("changed", "left")]
+        counts = F.count_if(was(*WRITES)).alias("changed"), F.count_if(~was(DELETED)).alias("left")
+        if table in self.warehouse.tables and self.warehouse.tables[table].layout:
+            # This write shuffles, and rows observed before that count twice if a task is repeated.
+            files = self.warehouse.stage(table, changed, was(DELETED))
+            written, left = files.read(self.warehouse.spark).agg(*counts).first()
+        else:
+            counted = Observation()
+            files = self.warehouse.stage(table, changed.observe(counted, *counts), was(DELETED))
+            written, left = counted.get["changed"], counted.get["left"]
+        # The rows of untouched files are counted only if someone asks.
+        self._counts[table] = [written, None if self._leaves_files(table) else left]
         return files
 
     def commit(
@@ -83,6 +100,8 @@ class Step:
         for table in changes:
             record = replace[table + RECORD_SUFFIX] = written.pop(table)
             replace[table] = record.only(OTHERS).select(*table_columns(record.schema.names))
+            if self._leaves_files(table):
+                replace[table] = self._rewrites[table].untouched.followed_by(replace[table])
         if "lookups" in changes:
             for table in CODE_TABLES.keys() & self.warehouse.tables.keys():
                 lookups = replace["lookups"].read(self.warehouse.spark)
@@ -97,39 +116,57 @@ class Step:
         except ConstraintViolation as violation:
             logger.warning("%s was refused: %s", self.name, violation)
             self._counts.clear()
+            self._rewrites.clear()
             self.warehouse.commit(marks=self._mark(tables, refusal=str(violation)))
 
     def changed(self, table: str) -> DataFrame:
         """Return the changed table as the step left it, with each row's ``action``."""
-        return self._record(table, MATCHING, OTHERS)
+        then, record = self._record(table)
+        if record is None:
+            return unchanged(then.read(table))
+        untouched = then.tables[table].without_folders(record.folders)
+        kept = [unchanged(untouched.read(then.spark))] if untouched.folders else []
+        return union_all([record.read(then.spark), *kept])
+
+    def touched(self, table: str) -> DataFrame:
+        """Return the rows that the step wrote or deleted, without reading untouched files."""
+        return self._recorded(table, MATCHING, OTHERS).where(was(*WRITES))
 
     def deleted(self, table: str) -> DataFrame:
         """Return the rows that the step deleted, without reading the others."""
-        return self._record(table, MATCHING).where(was(DELETED))
+        return self._recorded(table, MATCHING).where(was(DELETED))
 
     def counts(self) -> DataFrame:
         """Return ``rows_changed`` and ``rows_after`` for each table that the step was to change."""
-        mark = self.warehouse.marks[self.name]
+        known = self.warehouse.marks[self.name]["counts"]
 
         def of(table: str) -> DataFrame:
-            if table not in mark["counts"]:
-                return self.changed(table).agg(F.lit(0).cast("bigint"), F.count("*"))
-            counts = (F.lit(count).cast("bigint") for count in mark["counts"][table])
+            written, left = known.get(table, (0, None))
+            if left is None:
+                then, _ = self._record(table)
+                return then.read(table).agg(F.lit(written).cast("bigint"), F.count("*"))
+            counts = (F.lit(count).cast("bigint") for count in (written, left))
             return self.warehouse.spark.range(0, 1, numPartitions=1).select(*counts)
 
-        tables = {table: of(table).toDF("rows_changed", "rows_after") for table in mark["tables"]}
+        tables = {table: of(table).toDF("rows_changed", "rows_after") for table in self.tables}
         return union_labelled("table_name", tables)
 
+    def _leaves_files(self, table: str) -> bool:
+        return table in self._rewrites and bool(self._rewrites[table].untouched.folders)
+
     def _mark(self, tables: Sequence[str], **outcome: str) -> dict[str, dict]:
         facts = {"tables": list(dict.fromkeys(tables)), "version": self.warehouse.version + 1}
         return {self.name: {**facts, "counts": self._counts, **outcome}}
 
-    def _record(self, table: str, *parts: str) -> DataFrame:
+    def _record(self, table: str) -> tuple[Warehouse, TableFiles | None]:
+        """Return the step's version, and what it wrote for a table if it changed that."""
         mark = self.warehouse.marks[self.name]
         then = self.warehouse.as_of(mark["version"])
-        if table not in mark["counts"]:
-            return unchanged(then.read(table))
-        return then.tables[table + RECORD_SUFFIX].only(*parts).read(then.spark)
+        return then, then.tables[table + RECORD_SUFFIX] if table in mark["counts"] else None
+
+    def _recorded(self, table: str, *parts: str) -> DataFrame:
+        then, record = self._record(table)
+        return record.only(*parts).read(then.spark) if record else unchanged(then.read(table))
 
 
 def rejected(table: str) -> str:
@@ -138,8 +175,8 @@ def rejected(table: str) -> str:
 
 
 def stage_screened(
-    warehouse: Warehouse, table: str, screened: DataFrame
+    warehouse: Warehouse, table: str, screened: DataFrame, layout: Layout | None = None
 ) -> tuple[TableFiles, TableFiles]:
     """Write rows in one pass, and return those without a ``reason`` and those with one."""
-    files = warehouse.stage(table, screened, F.col(REASON).isNull())
+    files = warehouse.stage(table, screened, F.col(REASON).isNull(), layout=layout)
     return files.only(MATCHING).drop(REASON), files.only(OTHERS)

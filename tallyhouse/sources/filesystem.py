@@ -17,6 +17,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """Return the number of files and folders that match a glob pattern."""
+    filesystem, path = _locate(spark, pattern)
+    return len(filesystem.globStatus(path) or ())
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Tell whether a file or folder exists."""
     filesystem, path = _locate(spark, location)

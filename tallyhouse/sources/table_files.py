@@ -1,31 +1,44 @@
 """A table as a list of written Parquet folders."""
 
-from dataclasses import dataclass, replace
+import re
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import Any, Self
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import SchemaMismatch
-from tallyhouse.sources.filesystem import list_names
+from tallyhouse.sources.filesystem import count_matches, list_names
+from tallyhouse.sources.layouts import SLICE, Layout
 
 # The parts into which a condition files rows.
 MATCHING, OTHERS = "true", "false"
+FILE_PATH = "_metadata.file_path"
 
 _PART = "_part"
+# A file's name with its partition folders, which no other file has wherever the table is moved.
+_FILE_KEY = r"(?:/_\w+=[^/]+)*/[^/]+$"
+_FOLDER_AND_FILE = re.compile(rf"(.*?)((?:/{SLICE}=\d+)?/[^/]+)")
 
 
 @dataclass(frozen=True)
 class TableFiles:
     """Parquet folders, the columns to read from them, and the ``hidden`` ones they also hold.
 
-    Narrowing or combining these touches no data, so one write can feed several tables.
+    Narrowing or combining these touches no data, so one write can feed several tables. The files
+    that a change has ``replaced`` stay in their folders, and are passed over. A ``layout`` is that
+    of all folders.
     """
 
     folders: tuple[str, ...]
     schema: StructType
     hidden: frozenset[str] = frozenset()
+    layout: Layout | None = None
+    replaced: frozenset[str] = frozenset()
 
     @classmethod
     def empty(cls, columns: StructType | str) -> Self:
@@ -34,7 +47,12 @@ class TableFiles:
 
     @classmethod
     def write(
-        cls, rows: DataFrame, folder: str, part: Column | None = None, cluster: bool = False
+        cls,
+        rows: DataFrame,
+        folder: str,
+        part: Column | None = None,
+        cluster: bool = False,
+        layout: Layout | None = None,
     ) -> Self:
         """Write rows to a new folder.
 
@@ -42,21 +60,28 @@ class TableFiles:
         in the same pass, so that ``only`` can pick them out. With many parts, ``cluster`` shuffles
         the rows into a few large files instead of one per part and task.
         """
+        parts = {} if part is None else {_PART: part}
+        filed = rows.withColumns(parts)
+        if layout:
+            layout.write(filed, folder, list(parts))
+        else:
+            gathered = filed.hint("rebalance", *parts) if cluster else filed
+            gathered.write.partitionBy(*parts).parquet(folder)
         if part is None:
-            rows.write.parquet(folder)
-            return cls((folder,), rows.schema)
-        filed = rows.withColumn(_PART, part)
-        if cluster:
-            filed = filed.hint("rebalance", _PART)
-        filed.write.partitionBy(_PART).parquet(folder)
+            return cls((folder,), rows.schema, layout=layout)
         names = [name for name in list_names(rows.sparkSession, folder) if _part_of(name)]
-        return cls(tuple(f"{folder}/{name}" for name in names), rows.schema)
+        return cls(tuple(f"{folder}/{name}" for name in names), rows.schema, layout=layout)
 
     @classmethod
     def from_entry(cls, entry: dict[str, Any], root: str) -> Self:
         """Undo ``to_entry``."""
-        folders = tuple(f"{root}/{folder}" for folder in entry["folders"])
-        return cls(folders, StructType.fromJson(entry["schema"]), frozenset(entry["hidden"]))
+        return cls(
+            tuple(f"{root}/{folder}" for folder in entry["folders"]),
+            StructType.fromJson(entry["schema"]),
+            frozenset(entry["hidden"]),
+            entry.get("layout") and Layout(**entry["layout"]),
+            frozenset(f"{root}/{file}" for file in entry.get("replaced", ())),
+        )
 
     def to_entry(self, root: str) -> dict[str, Any]:
         """Describe the table as JSON values, with its folders relative to ``root``."""
@@ -64,14 +89,45 @@ class TableFiles:
             "folders": [folder.removeprefix(f"{root}/") for folder in self.folders],
             "schema": self.schema.jsonValue(),
             "hidden": sorted(self.hidden),
+            "layout": self.layout and asdict(self.layout),
+            "replaced": sorted(file.removeprefix(f"{root}/") for file in self.replaced),
         }
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Return the rows. Columns that older folders lack are null."""
-        if not self.folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return spark.range(1).select(nulls).limit(0)
-        return spark.read.schema(self.schema).parquet(*self.folders, recursiveFileLookup=True)
+        """Return the rows, in any buckets they have. Columns that older folders lack are null."""
+        if self.layout and self.folders:
+            return self._current(self.layout.read_buckets(spark, self.schema, self.folders))
+        return self._current(self._read_plainly(spark, self.folders))
+
+    def read_slices(self, spark: SparkSession) -> DataFrame:
+        """Return the rows of a table that has slices, with the partition column ``SLICE``."""
+        return self._current(self.layout.read_slices(spark, self.schema, self.folders))
+
+    def split(self, spark: SparkSession, paths: Iterable[str]) -> tuple[DataFrame, Self]:
+        """Return the rows of some files, named as by ``FILE_PATH``, and the table without them."""
+        by_ending = {_ending(folder): folder for folder in self.folders}
+        taken = defaultdict(list)
+        for path in paths:
+            place, file = _FOLDER_AND_FILE.fullmatch(unquote(path)).groups()
+            folder = by_ending[_ending(place)]
+            taken[folder].append(folder + file)
+
+        gone, sources = Counter(map(_folder_of, self.replaced)), []
+        for folder, files in taken.items():
+            present = count_matches(spark, f"{folder}/{{part-*,{SLICE}=*/part-*}}")
+            sources += [folder] if gone[folder] + len(files) == present else files
+        rest = replace(self, replaced=self.replaced.union(*taken.values()))
+        opened = self._read_plainly(spark, sources)
+        return self._current(opened) if sources else opened, rest.without_folders(sources)
+
+    def without_folders(self, folders: Iterable[str]) -> Self:
+        """Leave out the rows of these folders."""
+        gone = set(folders)
+        return replace(
+            self,
+            folders=tuple(folder for folder in self.folders if folder not in gone),
+            replaced=frozenset(file for file in self.replaced if _folder_of(file) not in gone),
+        )
 
     @property
     def parts(self) -> set[str]:
@@ -81,7 +137,7 @@ class TableFiles:
     def only(self, *parts: str) -> Self:
         """Keep the rows of the named parts."""
         wanted = set(parts)
-        return replace(self, folders=tuple(f for f in self.folders if _part_of(f) in wanted))
+        return self.without_folders(f for f in self.folders if _part_of(f) not in wanted)
 
     def without(self, *parts: str) -> Self:
         """Leave out the rows of the named parts."""
@@ -92,7 +148,12 @@ class TableFiles:
         if revived := self.hidden.intersection(schema.names):
             raise SchemaMismatch(f"rewrite the table before reusing the name {min(revived)}")
         dropped = set(self.schema.names).difference(schema.names)
-        return replace(self, schema=schema, hidden=self.hidden | dropped)
+        layout = self.layout_for(schema.names)
+        return replace(self, schema=schema, hidden=self.hidden | dropped, layout=layout)
+
+    def layout_for(self, columns: Iterable[str]) -> Layout | None:
+        """Return the table's layout, if rows with these columns can have it."""
+        return self.layout if self.layout and set(self.layout.keys) <= set(columns) else None
 
     def select(self, *columns: str) -> Self:
         """Keep the named columns, in that order."""
@@ -109,7 +170,41 @@ class TableFiles:
             if field.simpleString() not in offered:
                 raise SchemaMismatch(f"appended rows have no column {field.simpleString()}")
         hidden = self.with_schema(later.schema).hidden | later.hidden
-        return replace(later, folders=self.folders + later.folders, hidden=hidden)
+        layouts = {files.layout for files in (self, later) if files.folders} or {self.layout}
+        return replace(
+            later,
+            folders=self.folders + later.folders,
+            hidden=hidden,
+            layout=layouts.pop() if len(layouts) == 1 else None,
+            replaced=self.replaced | later.replaced,
+        )
+
+    def _read_plainly(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            nulls = [
+                F.lit(None).cast(field.dataType).alias(field.name, metadata=field.metadata)
+                for field in self.schema
+            ]
+            return spark.range(1).select(nulls).limit(0)
+        return spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        """Pass over the replaced files. Spark applies this to its list of files, and opens none."""
+        if not self.replaced:
+            return rows
+        keys = sorted(re.search(_FILE_KEY, file)[0] for file in self.replaced)
+        # Spark repeats the test for each row, and the name alone settles it for nearly all.
+        is_namesake = F.col("_metadata.file_name").isin([key.rpartition("/")[2] for key in keys])
+        return rows.where(~(is_namesake & F.regexp_extract(FILE_PATH, _FILE_KEY, 0).isin(keys)))
+
+
+def _ending(folder: str) -> tuple[str, ...]:
+    """What tells a folder from all others, however its path is spelled."""
+    return tuple(folder.split("/")[-2:])
+
+
+def _folder_of(file: str) -> str:
+    return _FOLDER_AND_FILE.fullmatch(file)[1]
 
 
 def _part_of(folder: str) -> str:

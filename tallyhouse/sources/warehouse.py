@@ -24,6 +24,7 @@ from tallyhouse.errors import CommitConflict, UnknownTable
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources import filesystem
 from tallyhouse.sources.exports import exported_tables, read_export
+from tallyhouse.sources.layouts import Layout
 from tallyhouse.sources.schemas import COLUMNS
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.table_files import TableFiles
@@ -104,15 +105,23 @@ class Warehouse:
         return rows
 
     def stage(
-        self, table: str, rows: Rows, part: Column | None = None, cluster: bool = False
+        self,
+        table: str,
+        rows: Rows,
+        part: Column | None = None,
+        cluster: bool = False,
+        layout: Layout | None = None,
     ) -> TableFiles:
         """Write rows where no reader sees them until they are committed, unless already written.
 
-        ``part`` and ``cluster`` are as for ``TableFiles.write``.
+        The options are as for ``TableFiles.write``. By default a table keeps its ``layout``.
         """
         if isinstance(rows, TableFiles):
             return rows
-        return TableFiles.write(rows, f"{self.folder}/{table}/{uuid.uuid4().hex}", part, cluster)
+        if layout is None and table in self.tables:
+            layout = self.tables[table].layout_for(rows.columns)
+        folder = f"{self.folder}/{table}/{uuid.uuid4().hex}"
+        return TableFiles.write(rows, folder, part, cluster, layout)
 
     def create_missing(self, tables: Mapping[str, StructType | str]) -> None:
         """Create, without rows, those of the tables that are not stored yet."""

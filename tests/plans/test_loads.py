@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import SchemaMismatch
 from tallyhouse.operators.constraints import enforce, missing_parents
-from tallyhouse.plans.maintenance.database_load import load_sales_database
+from tallyhouse.plans.maintenance.database_load import load_rejection_reasons, load_sales_database
 from tallyhouse.plans.maintenance.order_feed import CODED_FEED, insert_orders, retype_customer_codes
 from tallyhouse.plans.maintenance.tasks import TASKS, assign_tasks, task_counts
 from tallyhouse.plans.sales_rules import LINKS, TABLE_RULES, loaded_parent
@@ -127,3 +127,31 @@ def test_the_infant_table_gains_its_notes_without_being_rewritten(warehouse):
         [(1, 9, None), (2, None, " null "), (2, None, " null "), (5, None, None)]
     )
     assert values(warehouse.read(rejected(INFANTS)), "participant_id") == [3, 4, 6]
+
+
+def test_each_rejected_row_counts_under_its_first_reason(spark, export):
+    named = {"company_name": "Mill", "contact_name": "Ann"}
+    priced = {"product_name": "Tea", "quantity_per_unit": "1 box", "unit_price": Decimal(1)}
+    dated = dict.fromkeys(("order_date", "required_date", "shipped_date"), date(2016, 7, 1))
+    lines = [(1, 1, 5)] * 3 + [(1, 2, 5), (1, 2, 6), (2, 1, 5), (2, 404, 5)]
+    folder = export(
+        trade_customers=[{"customer_id": key, **named} for key in ("A", "TOO LONG")],
+        products=[{"product_id": 1, **priced}, {"product_id": 2, **priced}, {"product_id": 3}],
+        trade_orders=[
+            {"order_id": n, "customer_id": key, **dated}
+            for n, key in enumerate(["A", "TOO LONG", "Z"], start=1)
+        ],
+        order_details=[{"order_id": o, "product_id": p, "quantity": n} for o, p, n in lines],
+    )
+    assert bag(load_rejection_reasons(spark, folder)) == bag(
+        [
+            ("trade_customers", "too_long", 1),
+            ("products", "missing_value", 1),
+            ("trade_orders", "rejected_parent", 1),
+            ("trade_orders", "unknown_parent", 1),
+            ("order_details", "repeated_row", 2),
+            ("order_details", "conflicting_key", 2),
+            ("order_details", "rejected_parent", 1),
+            ("order_details", "unknown_parent", 1),
+        ]
+    )

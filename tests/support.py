@@ -101,6 +101,22 @@ def executed_plan(result: DataFrame) -> str:
     return plan.split("== Initial Plan ==")[0]
 
 
+def scanned(result: DataFrame) -> Counter:
+    """Run a plan without adaptive execution, and add up the rows and files that it scanned."""
+    result.collect()
+    totals, leaves = Counter(), result._jdf.queryExecution().executedPlan().collectLeaves()
+    for metrics in (leaves.apply(n).metrics() for n in range(leaves.size())):
+        if metrics.contains("numFiles"):
+            totals["rows"] += metrics.apply("numOutputRows").value()
+            totals["files"] += metrics.apply("numFiles").value()
+    return totals
+
+
+def files_of(rows: DataFrame) -> set[str]:
+    """The files that a stored table's rows lie in."""
+    return {path for (path,) in rows.select("_metadata.file_path").distinct().collect()}
+
+
 def _arrow(schema: StructType, rows: Sequence[Mapping]) -> pa.Table:
     assert all(set(row) <= set(schema.names) for row in rows)
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))

@@ -192,6 +192,19 @@ def test_a_small_merge_does_not_shuffle_the_target(spark):
     assert joins_of_target == ["BroadcastHashJoin"] * 2
 
 
+def test_deep_and_long_pages_send_no_task_their_earlier_rows(cluster, skewed, monkeypatch):
+    limits, limit = [], type(cluster.range(1)).limit
+    monkeypatch.setattr(
+        type(cluster.range(1)), "limit", lambda rows, n: limits.append(limit(rows, n)) or limits[-1]
+    )
+    last = QUERIES["last_order_pages"](cluster, skewed, count=1)
+    assert bag(last, "page_no", "order_id") == bag((ROWS // 10, ROWS - n) for n in range(1, 11))
+    assert f"GreaterThan(order_id,{ROWS - 11})" in executed_plan(last)
+    assert_spread(QUERIES["order_pages"](cluster, skewed, first=2, last=4, size=ROWS // 5))
+    tops = re.findall(r"TakeOrderedAndProject\(limit=(\d+)", "".join(map(executed_plan, limits)))
+    assert max(map(int, tops)) < ROWS / 10
+
+
 def test_scans_read_only_the_columns_in_use(cluster, sample):
     plan = executed_plan(QUERIES["orders_by_discount_absence"](cluster, sample))
     schemas = set(re.findall("ReadSchema: struct<(.*)>", plan))
@@ -201,4 +214,4 @@ def test_scans_read_only_the_columns_in_use(cluster, sample):
 @pytest.mark.parametrize("name", ["created_dietician_extract", "infant_json_name_search"])
 def test_json_is_parsed_once(cluster, sample, name):
     plan = executed_plan(QUERIES[name](cluster, sample))
-    assert plan.count("from_json(StructField") == plan.count("regexp_extract_all") == 1
+    assert plan.count("parseJson(") == plan.count("from_json(StructField") == 1
