@@ -7,7 +7,7 @@ from tallyhouse.plans.sales.products import with_stock_value
 from tallyhouse.plans.sales.staff import TERRITORY_VIEW, employee_territories
 from tallyhouse.plans.study.diagnosis import diagnosed_statuses
 from tallyhouse.sources.tables import open_folder
-from tallyhouse.streaming.products import LIVE_PRODUCTS, live_products
+from tallyhouse.streaming.products import LIVE_PRODUCTS, PRICE_LOG, live_price_audit, live_products
 
 STOCK_VALUE_FUNCTION = """
     CREATE OR REPLACE TEMPORARY FUNCTION stock_value(requested BIGINT) RETURNS DECIMAL(20,2)
@@ -24,8 +24,9 @@ GDM_STATUS_FUNCTION = """
 def register_sql_objects(spark: SparkSession, folder: str) -> None:
     """Offer every readable table to the session under its name, with what can be built on them.
 
-    That is the views ``active_products``, ``live_products`` and ``employee_territories``, the
-    function ``stock_value(product_id)`` and the table function ``gdm_status(participant_id)``.
+    That is the views ``active_products``, ``live_products``, ``live_price_audit`` and
+    ``employee_territories``, the function ``stock_value(product_id)`` and the table function
+    ``gdm_status(participant_id)``.
     """
     warehouse = open_folder(spark, folder)
     tables = {name: warehouse.read(name) for name in warehouse.table_names() if name.isidentifier()}
@@ -37,6 +38,8 @@ def register_sql_objects(spark: SparkSession, folder: str) -> None:
         spark.sql(STOCK_VALUE_FUNCTION)
     if LIVE_PRODUCTS.settled in tables:
         live_products(warehouse).createOrReplaceTempView(LIVE_PRODUCTS.name)
+    if PRICE_LOG in tables:
+        live_price_audit(warehouse).createOrReplaceTempView("live_price_audit")
     if {"employees", "lookups"} <= tables.keys():
         territories = employee_territories(tables["employees"], tables["lookups"])
         territories.createOrReplaceTempView(TERRITORY_VIEW)

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import INSERTED, UPDATED, Clause, merge, surviving
 from tallyhouse.operators.groups import latest_per_key
+from tallyhouse.operators.keyed_access import rows_with_keys
+from tallyhouse.operators.skew import estimated_bytes
+from tallyhouse.sources.layouts import Layout
 from tallyhouse.sources.table_files import TableFiles
 from tallyhouse.sources.warehouse import Rows, Warehouse
 
@@ -22,12 +25,14 @@ class Journal:
     """Two plain tables: ``<name>_settled``, and ``<name>_recent`` with the rows that came since.
 
     A row with a new key is inserted, and one that is later in ``order`` overwrites ``columns``.
+    A ``layout`` for the settled rows makes lookups cheap.
     """
 
     name: str
     key: str
     order: Sequence[str]
     columns: Sequence[str]
+    layout: Layout | None = None
 
     @property
     def settled(self) -> str:
@@ -44,6 +49,14 @@ class Journal:
         settled = warehouse.read(self.settled)
         return self._current(settled, warehouse.tables[self.recent])
 
+    def look_up(self, warehouse: Warehouse, keys: DataFrame) -> DataFrame:
+        """Return the current rows with these distinct keys. For few keys, little is read."""
+        recent = warehouse.tables[self.recent]
+        settled = rows_with_keys(warehouse, self.settled, keys)
+        if not recent.folders:
+            return settled
+        return self._merged(settled, rows_with_keys(warehouse, self.recent, keys))
+
     def extended(self, warehouse: Warehouse, rows: DataFrame) -> dict[str, Rows]:
         """Return the tables to replace so that each key's latest row of a batch takes effect."""
         spark, settled = warehouse.spark, warehouse.read(self.settled)
@@ -54,7 +67,10 @@ class Journal:
 
         recent = warehouse.tables[self.recent].followed_by(stage(rows))
         if recent.read(spark).count() > FOLD_SHARE * settled.count():
-            return {self.settled: self._current(settled, recent), self.recent: recent.only()}
+            size = estimated_bytes(settled) + estimated_bytes(recent.read(spark))
+            layout = self.layout and self.layout.sized_for(size)
+            folded = warehouse.stage(self.settled, self._current(settled, recent), layout=layout)
+            return {self.settled: folded, self.recent: recent.only()}
         if len(recent.folders) > MAX_RECENT_FOLDERS:
             recent = stage(recent.read(spark))
         return {self.recent: recent}
@@ -62,7 +78,10 @@ class Journal:
     def _current(self, settled: DataFrame, recent: TableFiles) -> DataFrame:
         if not recent.folders:
             return settled
-        latest = latest_per_key(recent.read(settled.sparkSession), self.key, self.order)
+        return self._merged(settled, recent.read(settled.sparkSession))
+
+    def _merged(self, settled: DataFrame, recent: DataFrame) -> DataFrame:
+        latest = latest_per_key(recent, self.key, self.order)
         new, old = (F.struct(*(f"{side}.{n}" for n in self.order)) for side in ("source", "target"))
         clauses = [Clause(UPDATED, new > old, (*self.columns, *self.order)), Clause(INSERTED)]
         return surviving(merge(settled, latest, [self.key], clauses))

@@ -1,13 +1,13 @@
 """Keeping the product table and its price history current from a stream of staged rows."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.logic import holds
 from tallyhouse.functions.numbers import MONEY
 from tallyhouse.operators.columns import conform
+from tallyhouse.operators.keyed_access import among_keys, rows_with_keys
 from tallyhouse.operators.skew import join_many_to_one
 from tallyhouse.plans.maintenance.price_audit import (
     ASSIGNMENT_ORDER,
@@ -21,20 +21,22 @@ from tallyhouse.plans.maintenance.staged_products import (
     keyless_updates,
 )
 from tallyhouse.sources.exports import stream_export
+from tallyhouse.sources.layouts import Layout
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.table_files import TableFiles
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.journal import Journal
 from tallyhouse.streaming.sink import BatchChanges, start_stream
 
-LIVE_PRICE_AUDIT = "live_price_audit"
-LIVE_PRICE_AUDIT_COLUMNS = f"""
+PRICE_LOG = "price_audit_log"
+PRICE_LOG_COLUMNS = f"""
     update_id bigint, product_id bigint, product_name string, old_price {MONEY},
-    new_price {MONEY}, change_date timestamp_ntz"""
-DAILY = "yyyyMMdd"
+    new_price {MONEY}, change_date timestamp_ntz, revision int"""
 
 LIVE_PRODUCTS = Journal("live_products", "product_id", UPDATE_ORDER, STAGED_COLUMNS)
-LATEST_PRICES = Journal("latest_prices", "product_id", ASSIGNMENT_ORDER, ("new_price",))
+LATEST_PRICES = Journal(
+    "latest_prices", "product_id", ASSIGNMENT_ORDER, ("new_price",), Layout("product_id")
+)
 
 
 def start_product_upsert(
@@ -62,23 +64,26 @@ def live_products(warehouse: Warehouse) -> DataFrame:
 
 
 def start_price_audit(
-    warehouse: Warehouse, updates: DataFrame, every: str | None = None, period: str = DAILY
+    warehouse: Warehouse, updates: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``live_price_audit`` at one row per price assignment, with the price it replaces.
+    """Log each price assignment with the price it replaces, for ``live_price_audit`` to read.
+
+    The log, ``price_audit_log``, is only ever appended to. An assignment enters it as revision 0. A
+    late one takes its place in the order of staging, and if its successor's old price changes, that
+    is logged again with the next revision. However late a row is, it thus writes two rows at most.
 
-    A late assignment takes its place in the order of staging, and its successor is corrected.
-    The table is stored by ``period``, a sortable date pattern that is fixed by the first run. A
-    batch reads and rewrites only the periods from its earliest assignment on, because each
-    product's latest price is kept beside the table.
+    Each product's latest price is kept beside the log, so rows that come in order read none of it.
+    Late ones read the rows of their own products, from the batches that reach their day.
     """
-    mark, assignments = f"{LIVE_PRICE_AUDIT}/period", price_assignments(updates)
-    if mark not in warehouse.marks:
-        prices = dict.fromkeys((LATEST_PRICES.settled, LATEST_PRICES.recent), assignments.schema)
-        tables = {LIVE_PRICE_AUDIT: LIVE_PRICE_AUDIT_COLUMNS, **prices}
-        empty = {table: TableFiles.empty(columns) for table, columns in tables.items()}
-        warehouse.commit(replace=empty, marks={mark: period})
-    apply_batch = partial(_audit_batch, pattern=warehouse.marks[mark])
-    return start_stream(warehouse, "price_audit", assignments, apply_batch, every)
+    assignments = price_assignments(updates)
+    prices = dict.fromkeys((LATEST_PRICES.settled, LATEST_PRICES.recent), assignments.schema)
+    warehouse.create_missing({PRICE_LOG: PRICE_LOG_COLUMNS, **prices})
+    return start_stream(warehouse, "price_audit_log", assignments, _audit_batch, every)
+
+
+def live_price_audit(warehouse: Warehouse) -> DataFrame:
+    """One row per price assignment that the audit stream has logged, in its latest revision."""
+    return _latest_revisions(warehouse.read(PRICE_LOG)).drop("revision")
 
 
 def stream_product_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +98,7 @@ def stream_price_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The price audit table after the staged rows have been streamed into it."""
     warehouse = Warehouse.temporary(spark, folder)
     start_price_audit(warehouse, stream_export(spark, folder, "product_updates")).awaitTermination()
-    return warehouse.newest().read(LIVE_PRICE_AUDIT)
+    return live_price_audit(warehouse.newest())
 
 
 def _upsert_batch(warehouse: Warehouse, batch: DataFrame) -> BatchChanges:
@@ -102,46 +107,66 @@ def _upsert_batch(warehouse: Warehouse, batch: DataFrame) -> BatchChanges:
     return BatchChanges(LIVE_PRODUCTS.extended(warehouse, keyed), {REJECTED_UPDATES: refused})
 
 
-def _audit_batch(warehouse: Warehouse, batch: DataFrame, pattern: str) -> BatchChanges:
-    period = F.date_format("change_date", pattern)
-    earliest = batch.agg(F.min(period)).first()[0]
-    if earliest is None:
+def _audit_batch(warehouse: Warehouse, batch: DataFrame) -> BatchChanges:
+    """Append one folder to the log, named for a day that none of its rows is later than."""
+    log, day = warehouse.tables[PRICE_LOG], F.date_format("change_date", "yyyyMMdd")
+    last_day = batch.agg(F.max(day)).first()[0]
+    if last_day is None:
         return BatchChanges()
-    stored = warehouse.tables[LIVE_PRICE_AUDIT]
-    reopened = [part for part in stored.parts if part >= earliest]
-    if stored.folders:
-        history = _revised_history(warehouse, stored.only(*reopened).read(warehouse.spark), batch)
+    if log.folders:
+        batch, opening = _placed(warehouse, batch)
+        late = batch.where("late")
+        first_day = late.agg(F.min(day)).first()[0]
+        reopened = log.only(*(part for part in log.parts if first_day and part >= first_day))
+        recent = reopened.read(warehouse.spark).where(day >= F.lit(first_day))
+        logged = _latest_revisions(among_keys(recent, late.select("product_id").distinct()))
+        entries = _new_entries(batch.drop("late"), materialize(logged), opening)
+        last_day, batch = max([last_day, *reopened.parts]), batch.where("not late").drop("late")
     else:
-        history = price_history(batch, warehouse.read("products"))
-    history = conform(history, stored.schema)
-    rewritten = warehouse.stage(LIVE_PRICE_AUDIT, history, period, cluster=True)
-    audit = stored.without(*reopened).followed_by(rewritten)
-    return BatchChanges({LIVE_PRICE_AUDIT: audit, **LATEST_PRICES.extended(warehouse, batch)})
+        entries = price_history(batch, warehouse.read("products")).withColumn("revision", F.lit(0))
+    entries = conform(entries, log.schema).sortWithinPartitions("revision", "product_id")
+    appended = warehouse.stage(PRICE_LOG, entries, F.lit(last_day))
+    return BatchChanges(LATEST_PRICES.extended(warehouse, batch), {PRICE_LOG: appended})
+
+
+def _placed(warehouse: Warehouse, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Mark the ``late`` or repeated assignments, and look up their products at today's prices."""
+    named = materialize(batch.select("product_id").distinct())
+    latest = materialize(LATEST_PRICES.look_up(warehouse, named))
+    position = F.struct(*ASSIGNMENT_ORDER)
+    ends = latest.select("product_id", position.alias("end"), _price("new_price").alias("latest"))
+    placed = join_many_to_one(batch, ends, "product_id", "left")
+    placed = placed.select(*batch.columns, holds(position <= F.col("end")).alias("late"))
+    products = rows_with_keys(warehouse, "products", named).join(ends, "product_id", "left")
+    price = F.coalesce("latest", _price("unit_price"))["price"]
+    return materialize(placed), products.withColumn("unit_price", price)
 
 
-def _revised_history(warehouse: Warehouse, reopened: DataFrame, batch: DataFrame) -> DataFrame:
-    """Work a batch into the reopened audit rows, recomputing only the products that it names.
+def _new_entries(batch: DataFrame, logged: DataFrame, products: DataFrame) -> DataFrame:
+    """Work a batch into the last logged rows of some products, and return what is new or differs.
 
-    A product enters these periods at the old price of its first row in them. Without such a row it
-    does so at its latest price, or else at that in the product table.
+    A product with such rows starts at the old price of its first one.
     """
-    touched = materialize(batch.select("product_id").distinct())
-
-    def of_touched(rows: DataFrame) -> DataFrame:
-        return join_many_to_one(rows, touched, "product_id", "left_semi")
-
-    def known(price: str) -> Column:
-        return F.struct(F.col(price).alias("price"))
-
-    audited = materialize(of_touched(reopened))
-    entering = F.min_by(known("old_price"), F.struct(*ASSIGNMENT_ORDER)).alias("entering")
-    latest = of_touched(LATEST_PRICES.read(warehouse)).withColumn("latest", known("new_price"))
-    opening = (
-        of_touched(warehouse.read("products"))
-        .join(audited.groupBy("product_id").agg(entering), "product_id", "left")
-        .join(latest, "product_id", "left")
-        .withColumn("unit_price", F.coalesce("entering", "latest", known("unit_price"))["price"])
-    )
-    untouched = join_many_to_one(reopened, touched, "product_id", "left_anti")
-    assignments = audited.select(batch.columns).union(batch)
-    return untouched.unionByName(price_history(assignments, opening))
+    entering = F.min_by(_price("old_price"), F.struct(*ASSIGNMENT_ORDER)).alias("entering")
+    opening = products.join(logged.groupBy("product_id").agg(entering), "product_id", "left")
+    price = F.coalesce("entering", _price("unit_price"))["price"]
+    assignments = logged.select(batch.columns).union(batch)
+    history = price_history(assignments, opening.withColumn("unit_price", price))
+    before = logged.select("update_id", "revision", F.col("old_price").alias("logged_price"))
+    differs = F.col("revision").isNull() | ~F.col("old_price").eqNullSafe(F.col("logged_price"))
+    entries = history.join(before, "update_id", "left").where(differs).drop("logged_price")
+    return entries.withColumn("revision", F.coalesce(F.col("revision") + 1, F.lit(0)))
+
+
+def _latest_revisions(log: DataFrame) -> DataFrame:
+    """Only the corrections are aggregated, and Spark broadcasts them if it finds them few."""
+    revised = F.struct("revision", "old_price")
+    corrections = log.where("revision > 0").groupBy("update_id").agg(F.max(revised).alias("last"))
+    rows, last = log.where("revision = 0"), F.coalesce("last", revised)
+    corrected = {name: last[name] for name in ("revision", "old_price")}
+    return rows.join(corrections, "update_id", "left").withColumns(corrected).drop("last")
+
+
+def _price(column: str) -> Column:
+    """A price as a struct, so that a null price can be told from having none."""
+    return F.struct(F.col(column).alias("price"))

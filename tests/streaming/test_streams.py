@@ -76,7 +76,7 @@ def test_product_upsert(consume, monkeypatch, fold_share):
 
 def test_price_audit(consume):
     done = consume(products.start_price_audit, "product_updates")
-    assert bag(done.read(products.LIVE_PRICE_AUDIT)) == expected(products.stream_price_audit, done)
+    assert bag(products.live_price_audit(done)) == expected(products.stream_price_audit, done)
 
 
 def test_intake_validation(consume):
@@ -146,14 +146,14 @@ def test_an_ordinary_upsert_appends_and_only_many_rewrite_the_table(deliver, tar
 
 def test_an_ordinary_audit_batch_neither_reads_nor_rewrites_earlier_days(deliver, target, opened):
     ids = sorted(row["product_id"] for row in TABLES["products"])
-    audit = partial(deliver, products.start_price_audit, products.LIVE_PRICE_AUDIT)
+    audit = partial(deliver, products.start_price_audit, products.PRICE_LOG)
     rows = [
         [staged(100 * day + n, key, hour=24 * day) for n, key in enumerate(ids)] for day in range(4)
     ]
-    history = audit(rows[0] + rows[1] + rows[2])
+    history = audit(rows[0] + rows[1]) | audit(rows[2])
     opened.clear()
-    assert len(history) == 3 and history < audit(rows[3]) and not history & opened
-    newest = target.newest().read(products.LIVE_PRICE_AUDIT).where("update_id >= 300")
+    assert len(history) == 2 and history < audit(rows[3]) and not history & opened
+    newest = products.live_price_audit(target.newest()).where("update_id >= 300")
     assert newest.where("old_price = new_price - 100").count() == len(ids)
 
 
@@ -177,14 +177,25 @@ def test_a_status_batch_touches_only_the_ranges_that_it_names(spark, target, tmp
     assert target.newest().read(service.STATUS_VERDICTS).count() == 200
 
 
-def test_a_late_price_corrects_its_successor_and_leaves_older_days_alone(deliver, target):
-    month = 31 * 24
-    audit = partial(deliver, products.start_price_audit, products.LIVE_PRICE_AUDIT)
-    before = audit([staged(1, 7, hour=0), staged(3, 7, hour=2 * month)])
-    after = audit([staged(2, 7, hour=month)])
-    assert len(before & after) == 1
-    later = target.newest().read(products.LIVE_PRICE_AUDIT).where("update_id > 1")
-    assert bag(later, "old_price", "new_price") == bag([(1, 2), (2, 3)])
+def test_a_late_price_writes_only_itself_and_its_successor(spark, deliver, target, opened):
+    def written() -> set[str]:
+        return {str(file) for file in Path(target.folder).rglob("*.parquet")}
+
+    audit = partial(deliver, products.start_price_audit, products.PRICE_LOG)
+    oldest = audit([staged(1, 7, hour=0)])
+    audit([staged(day, 7, hour=24 * day) for day in range(10, 20)])
+    for late in (staged(2, 7, hour=24 * 9), staged(3, 7, hour=24 * 9)):
+        before = written()
+        opened.clear()
+        audit([late, staged(19, 7, hour=24 * 19)])
+        assert not oldest & opened
+        new_rows = spark.read.parquet(*written() - before)
+        assert values(new_rows, "update_id") == [late["update_id"], 10]
+    done = target.newest()
+    early = products.live_price_audit(done).where("update_id BETWEEN 2 AND 11")
+    assert bag(early, "old_price", "new_price") == bag([(1, 2), (2, 3), (3, 10), (10, 11)])
+    revisions = done.read(products.PRICE_LOG).where("update_id = 10")
+    assert bag(revisions, "revision", "old_price") == bag([(0, 1), (1, 2), (2, 3)])
 
 
 def test_a_file_is_read_however_old_it_is(spark, target, tmp_path):
