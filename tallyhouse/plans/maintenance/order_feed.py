@@ -22,6 +22,8 @@ from tallyhouse.sources.warehouse import Warehouse
 FEED_OUTCOMES, CODED_FEED = "order_feed_outcomes", "coded_order_feed"
 # Where the sequence of order ids starts.
 FIRST_ORDER_ID = 10248
+# The mark with the sequence's ``next`` value and ``step``, once these have been chosen.
+ORDER_SEQUENCE = "sequence/trade_orders"
 DATES = ("order_date", "required_date", "shipped_date")
 TYPED_COLUMNS = {**dict.fromkeys(DATES, parse_date), "freight": parse_decimal}
 
@@ -30,15 +32,18 @@ def insert_orders(warehouse: Warehouse, feed: DataFrame, target: str = "trade_or
     """Append the valid rows of a feed to the order table, and set the others aside unchanged.
 
     A row is refused as ``bad_type``, ``missing_date``, ``bad_reference`` or ``duplicate_key``.
-    Rows without an id are numbered in feed order, after the highest id in use. Every outcome is
-    stored with the orders, so a row that is delivered again is skipped and keeps its id.
+    Rows without an id are numbered in feed order, with the values of the order sequence that follow
+    the highest id in use. Every outcome is stored with the orders, so a row that is delivered again
+    is skipped and keeps its id.
     """
+    sequence = warehouse.marks.get(ORDER_SEQUENCE, {"next": FIRST_ORDER_ID, "step": 1})
     orders = warehouse.read(target)
     fresh = warehouse.unseen(feed.distinct(), "feed_id", FEED_OUTCOMES)
     parents = {link: warehouse.read(link.parent) for link in links_of("trade_orders")}
     linked = with_broken_link(fresh, "_link", parents, keys_from=feed)
     checked = materialize(_with_outcome(linked, F.col("_link").isNotNull()).drop("_link"))
-    outcomes = warehouse.stage(FEED_OUTCOMES, _with_order_ids(checked, orders), _is_inserted())
+    numbered = _with_order_ids(checked, orders, sequence["next"], sequence["step"])
+    outcomes = warehouse.stage(FEED_OUTCOMES, numbered, _is_inserted())
 
     inserted = outcomes.only(MATCHING).read(warehouse.spark)
     new_orders = inserted.select("order_id", "customer_id", "employee_id", "ship_via", "typed.*")
@@ -103,7 +108,7 @@ def _with_outcome(feed: DataFrame, dangling: Column) -> DataFrame:
     return converted.withColumn("outcome", first_label(refusals, INSERTED))
 
 
-def _with_order_ids(checked: DataFrame, orders: DataFrame) -> DataFrame:
+def _with_order_ids(checked: DataFrame, orders: DataFrame, first: int, step: int) -> DataFrame:
     """Grant each free id to the first valid row that gives it, and number the rows without one."""
     valid = checked.where(_is_inserted())
     claims = valid.where(F.col("order_id").isNotNull())
@@ -114,7 +119,8 @@ def _with_order_ids(checked: DataFrame, orders: DataFrame) -> DataFrame:
     settled = answered.fillna("duplicate_key", "outcome")
 
     in_use = orders.select("order_id").union(claims.select("order_id"))
-    highest = in_use.agg(F.greatest(F.max("order_id"), F.lit(FIRST_ORDER_ID - 1))).scalar()
+    highest = F.greatest(F.max("order_id"), F.lit(first - step))
+    passed = in_use.agg(highest - F.pmod(highest - first, F.lit(step))).scalar()
     unnumbered = valid.where(F.col("order_id").isNull())
-    numbered = with_row_number(unnumbered, "order_id", ["feed_id"], after=highest)
+    numbered = with_row_number(unnumbered, "order_id", ["feed_id"], after=passed, step=step)
     return union_all([checked.where(~_is_inserted()), settled, numbered])
