@@ -8,7 +8,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from typing import Any, get_args, get_origin
 
@@ -54,8 +54,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     for function in (*JOBS, *STREAMS):
         command = _add_command(commands, function)
+        streams_tables = function in STREAMS and DataFrame in function.__annotations__.values()
         command.add_argument(
-            "--input", required=function in STREAMS, help="export folder for tables not stored yet"
+            "--input", required=streams_tables, help="export folder for tables not stored yet"
         )
         command.add_argument("--output", required=True, help="warehouse folder, made if absent")
     return parser
@@ -89,7 +90,7 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
         return settings | {"metavar": "TABLE" if DataFrame in accepted else "SQL"}
     if get_origin(parameter.annotation) is tuple:
         settings["nargs"] = "+"
-    parsers = {date: date.fromisoformat, Decimal: _decimal}
+    parsers = {date: date.fromisoformat, datetime: datetime.fromisoformat, Decimal: _decimal}
     return settings | {"type": parsers.get(accepted[0], accepted[0])}
 
 

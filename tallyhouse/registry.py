@@ -10,16 +10,20 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import plans, streaming
-from tallyhouse.plans import adhoc_sql
+from tallyhouse.plans import adhoc_sql, deliveries
 from tallyhouse.plans.maintenance import (
+    arrangement,
     catalog,
     copies,
     database_load,
     housekeeping,
+    keyed_changes,
     migrations,
     order_feed,
     price_audit,
+    price_periods,
     pricing,
+    renumbering,
     shippers,
     staged_products,
     tasks,
@@ -32,7 +36,13 @@ from tallyhouse.plans.service import caseload, conformance, intake, register, ru
 from tallyhouse.plans.study import dataset, infants, risk_model
 from tallyhouse.plans.study.diagnosis import look_up_gdm_status
 from tallyhouse.streaming.freight import start_freight_summary
-from tallyhouse.streaming.products import live_products, start_price_audit, start_product_upsert
+from tallyhouse.streaming.products import (
+    live_price_audit,
+    live_products,
+    start_price_audit,
+    start_product_upsert,
+)
+from tallyhouse.streaming.record_files import start_record_loading
 from tallyhouse.streaming.service import start_intake_validation, start_patient_status_check
 
 type Query = Callable[[SparkSession, str], DataFrame]
@@ -42,10 +52,19 @@ LOOKUPS = (
     look_up_stock_value,
     look_up_gdm_status,
     live_products,
+    live_price_audit,
+    price_periods.prices_as_of,
+    deliveries.read_in_order,
     adhoc_sql.run_sql,
 )
 JOBS = (
     database_load.load_sales_database,
+    arrangement.arrange_tables,
+    keyed_changes.update_where,
+    keyed_changes.update_by_key,
+    keyed_changes.delete_where,
+    keyed_changes.delete_by_key,
+    renumbering.renumber_orders,
     order_feed.insert_orders,
     order_feed.retype_customer_codes,
     staged_products.upsert_products,
@@ -66,10 +85,12 @@ JOBS = (
     pricing.reprice_products,
     pricing.reprice_active_products,
     price_audit.apply_staged_prices,
+    price_periods.build_price_history,
     tasks.assign_tasks,
     tasks.take_task_requests,
     versions.compare_versions,
     issue_statements,
+    deliveries.deliver_reports,
     copies.copy_table,
     copies.copy_in_batches,
     housekeeping.compact_table,
@@ -90,6 +111,7 @@ STREAMS = (
     start_product_upsert,
     start_price_audit,
     start_intake_validation,
+    start_record_loading,
     start_patient_status_check,
     start_freight_summary,
 )
