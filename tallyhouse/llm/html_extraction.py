@@ -1,18 +1,20 @@
 """Extracting the main text of web pages by tag-path ratios (Wu, Li, Hu and Wu, 2013).
 
 1. Each block of text has a *path*: the tags, with their classes, from the root down to it.
-2. Text length and punctuation are added up per path. Links count for nothing, and neither does a
-   path through an element that calls itself a menu, an advert, a comment or the like.
-3. A path's figures are smoothed with those of the other paths in its *section*, so that the
-   headings and lists of an article stand with its paragraphs.
-4. Both totals and their ratios per block are fused into one score.
-5. The paths that come near the best score are the content.
+2. Unlinked text length and punctuation are added up per path. Per block, they are its *ratios*.
+3. Totals and ratios are fused, and the path with the greatest weighted result is the page's *body*.
+4. Every path's ratios are smoothed with those of its box and of the body, and scaled by how close
+   the two paths are. The less they have in common, the more a path must read like the body.
+5. The paths that reach a threshold are the content.
+
+Tags and names by which a page marks its menus, adverts and the like only lower a path's weight.
 """
 
 import math
 import re
 from collections import Counter, defaultdict
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,13 +22,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.html_blocks import HEADINGS, LAYOUT_TAGS, Block, Element, Page
 
-# The weight of the other paths of a section, and of a longer section in whose text it stands.
-SMOOTHING = 0.8
-# A path is content from this share of the best score.
-THRESHOLD = 0.5
+# The body's share in a path's smoothed ratios. The body scores 1, and content at least this.
+SMOOTHING = 0.5
+THRESHOLD = 0.45
+# What is left of the closeness to the body on entering a box: one without a class, one with a
+# class amid the body's text, any other with a class, and an entry of a thread after that text.
+PLAIN_BOX, INSET_BOX, SEPARATE_BOX, THREAD_ENTRY = 0.95, 0.7, 0.52, 0.2
+# What is left on leaving a box around the body, on leaving the story, and for a list of links.
+OUTSIDE_BOX, OUTSIDE_STORY, LINK_LIST = 0.5, 0.2, 0.4
 MAX_LINKED_SHARE = 0.6
-# The factor for each sign of the main section: the page's heading, <article> and <main>.
-LANDMARK_WEIGHT = 8.0
+# The weight of an element that calls itself page furniture, and that of a sign of the story.
+CHROME_WEIGHT, LANDMARK_WEIGHT = 0.1, 8.0
+# An unpunctuated block of up to this length is a label, such as a name or a date.
+LABEL_CHARS = 40
 
 # The tags, roles and words in class names and ids by which pages mark what is not their article.
 _CHROME_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -40,10 +48,12 @@ _CHROME_WORDS = frozenset(
     "notice pager pagination popup promo recommended related replies reply respond share sharing "
     "side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-# These mark a header as that of the article, so that its headings count.
-_ARTICLE_WORDS = frozenset("article entry post story".split())
+# The names of these only style them, or repeat their text.
+_STYLED_TAGS = HEADINGS | {"body", "thead", "tbody", "tfoot", "tr", "th"}
+# These hold lists, tables, code and the like, which have no ratios of running text to show.
+_DISPLAY_TAGS = frozenset("blockquote dl figure ol pre table ul".split())
 # A class such as "has-sidebar" or "tag-social" describes the element's content, not its purpose.
-_DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+_DESCRIBING_CLASS = re.compile(r"(?:has|with|no|tag|category)[-_]")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 
@@ -53,8 +63,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are
     left out. Character references are decoded, white space inside a block becomes one space, and
-    blocks are joined by an empty line. A null page, or one without an article, gives an empty text.
-    Each row is handled by itself, and the new columns replace any of the same name.
+    blocks are joined by an empty line. A page of any length is read whole. A null page, or one
+    without an article, gives an empty text. Each row is handled by itself, the new columns replace
+    any of the same name, and an empty table gives no rows.
     """
 
     @F.arrow_udf("string")
@@ -65,191 +76,273 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-@dataclass
-class _Figures:
-    length: float = 0
-    punctuation: float = 0
-    blocks: float = 0
-
-    def add(self, other: "_Figures", weight: float = 1) -> None:
-        self.length += weight * other.length
-        self.punctuation += weight * other.punctuation
-        self.blocks += weight * other.blocks
+class _Step(NamedTuple):
+    """An element's part of a path. Articles and nameless boxes each have their ``own``."""
 
-    def fused(self) -> float:
-        totals = self.length * (1 + self.punctuation)
-        return math.sqrt(totals * self.length / self.blocks * (1 + self.punctuation / self.blocks))
+    tag: str
+    classes: str = ""
+    trust: float = 1.0
+    landmarks: int = 0
+    is_box: bool = False
+    is_chapter: bool = False
+    is_single: bool = False
+    thread_size: int = 0
+    own: Element | None = None
 
 
 @dataclass(eq=False)
-class _Section:
-    around: "_Section | None"
-    weight: float = 1.0
-    figures: _Figures = field(default_factory=_Figures)
-
+class TagPath:
+    """The figures of a path's own blocks, and the ``first`` and ``last`` block on or below it."""
 
-@dataclass(eq=False)
-class _Path:
-    section: _Section
-    is_chrome: bool = False
+    parent: "TagPath | None"
+    step: _Step
+    weight: float = 1.0
+    in_story: bool = False
     in_article: bool = False
-    in_main: bool = False
-    in_header: bool = False
+    first: int = 0
+    last: int = 0
+    length: int = 0
+    punctuation: int = 0
     linked: int = 0
-    figures: _Figures = field(default_factory=_Figures)
+    blocks: int = 0
+
+    @property
+    def ratio(self) -> float:
+        """The geometric mean of the length and the punctuation per block."""
+        blocks = max(self.blocks, 1)
+        return math.sqrt(self.length / blocks * (1 + self.punctuation / blocks))
+
+    @property
+    def fused(self) -> float:
+        """The ratios fused with the totals."""
+        return self.ratio * math.sqrt(self.length * (1 + self.punctuation))
 
-    def score(self) -> float:
-        smoothed, around = _Figures(), self.section.around
-        smoothed.add(self.figures, 1 - SMOOTHING)
-        smoothed.add(self.section.figures, SMOOTHING)
-        if around and around.figures.length > smoothed.length:
-            smoothed.add(around.figures, SMOOTHING)
-        return self.section.weight * smoothed.fused()
+    @property
+    def is_links(self) -> bool:
+        """Whether links make up most of the text."""
+        return self.linked > MAX_LINKED_SHARE * (self.linked + self.length)
 
 
 @dataclass
 class _Outline:
-    """What lies below an element: unlinked characters, blocks, and kinds of children."""
+    """The blocks below an element, and whether they include running text or a title of its own."""
 
-    size: int = 0
-    blocks: int = 0
-    boxes: int = 0
-    loose_size: int = 0
+    first: int
+    last: int
+    has_prose: bool = False
     has_title: bool = False
-    landmarks: frozenset[str] = frozenset()
-    steps: Counter = field(default_factory=Counter)
 
 
 def main_text(markup: str) -> str:
     """Return the blocks of one page that lie on its content paths."""
-    page = Page(markup, lambda element: bool(_chrome_names(element)))
-    paths = _tag_paths(page)
-    blocks = [block for block in page.blocks if _may_be_content(block, paths[block.element])]
-    for block in blocks:
-        path, marks = paths[block.element], len(_PUNCTUATION.findall(block.text))
-        path.figures.add(_Figures(len(block.text) - block.linked, marks, 1))
-        path.linked += 0 if block.element.tag in HEADINGS and path.in_article else block.linked
-    prose = [
-        path
-        for path in dict.fromkeys(paths[block.element] for block in blocks)
-        if path.linked <= MAX_LINKED_SHARE * (path.linked + path.figures.length)
-    ]
+    return "\n\n".join(block.text for block, score in scored_blocks(markup) if score >= THRESHOLD)
+
+
+def scored_blocks(markup: str) -> list[tuple[Block, float]]:
+    """Return a page's blocks, each with the score of its path."""
+    page = Page(markup, _is_inline_chrome)
+    outlines = _outlines(page)
+    paths = _tag_paths(page, outlines)
+    of_blocks = [paths[block.element] for block in page.blocks]
+    for block, path in zip(page.blocks, of_blocks, strict=True):
+        path.length += len(block.text) - block.linked
+        path.punctuation += len(_PUNCTUATION.findall(block.text))
+        path.linked, path.blocks = path.linked + block.linked, path.blocks + 1
+
+    prose = [path for path in dict.fromkeys(of_blocks) if not path.is_links]
+    body = max(prose, key=lambda path: path.weight * path.fused, default=None)
+    # It takes several blocks to outweigh the names of a page that has nothing but furniture.
+    if body is None or body.weight * math.sqrt(body.blocks) < THRESHOLD:
+        return [(block, 0.0) for block in page.blocks]
+    closeness, boxes = _closeness_to(body, list(dict.fromkeys(paths.values())))
+    best = defaultdict(float)
     for path in prose:
-        path.section.figures.add(path.figures)
-    scores = {path: path.score() for path in prose}
-    mark = THRESHOLD * max(scores.values(), default=0)
-    blocks = [block for block in blocks if paths[block.element] in scores]
-    chosen = [n for n, block in enumerate(blocks) if scores[paths[block.element]] >= mark]
-    # The heading may stand in a wrapper of its own, just before the text.
-    before = range(max(0, chosen[0] - 3), chosen[0]) if chosen else []
-    if not any(blocks[n].element.tag == "h1" for n in chosen):
-        chosen[:0] = [n for n in before if blocks[n].element.tag == "h1"][-1:]
-    return "\n\n".join(blocks[n].text for n in chosen)
-
-
-def _may_be_content(block: Block, path: _Path) -> bool:
-    return not path.is_chrome and (not path.in_header or block.element.tag in HEADINGS)
-
-
-def _names(element: Element) -> frozenset[str]:
-    """Return the words of an element's classes and id."""
-    if not element.attributes:
-        return frozenset()
-    label = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}"
-    return frozenset(map(str.lower, _NAME_PART.findall(_DESCRIBING_CLASS.sub("", label))))
-
-
-def _chrome_names(element: Element) -> frozenset[str]:
-    """Return the names by which an element says that it is not part of an article."""
-    roles = _CHROME_ROLES & {element.attributes.get("role")}
-    return _CHROME_TAGS & {element.tag} | roles | _CHROME_WORDS & _names(element)
-
-
-def _tag_paths(page: Page) -> dict[Element, _Path]:
-    """Return the path of each element that begins a block."""
-    outlines, steps = defaultdict(_Outline), {}
-    for block in page.blocks:
-        outlines[block.element].size += len(block.text) - block.linked
-        outlines[block.element].blocks += 1
-    root, *elements = (element for element in page.elements if element.block is element)
-    for element in reversed(elements):
-        own, outer = outlines[element], outlines[element.parent.block]
-        own.landmarks |= {"h1", "h2", "p", "main"} & {element.tag, element.attributes.get("role")}
-        if element.tag == "article" and "h1" in own.landmarks:
-            own.landmarks |= {"article"}
-        steps[element] = _step(element, own)
-        outer.size, outer.blocks = outer.size + own.size, outer.blocks + own.blocks
-        outer.boxes += _is_box(element, own)
-        outer.loose_size += own.size * _is_loose_text(element, own)
-        outer.has_title |= "h1" in own.landmarks and own.blocks == 1 and own.size > 0
-        outer.landmarks |= own.landmarks
-        outer.steps[steps[element]] += 1
-
-    paths, known = {root: _Path(_Section(None))}, {}
+        if path.step.tag not in HEADINGS:
+            best[boxes[path]] = max(best[boxes[path]], path.ratio / body.ratio)
+
+    def score(path: TagPath) -> float:
+        if path.step.tag in HEADINGS:
+            return closeness[path]
+        is_cited = closeness[path] == 1 and path.in_story and path.first > body.first
+        factor = LINK_LIST if path.is_links and not is_cited else 1
+        return closeness[path] * factor * (SMOOTHING + (1 - SMOOTHING) * best[boxes[path]])
+
+    scores = _with_headings_settled(page.blocks, outlines, list(map(score, of_blocks)))
+    return list(zip(page.blocks, scores, strict=True))
+
+
+def _outlines(page: Page) -> dict[Element, _Outline]:
+    """Describe each element that has text below it."""
+    outlines = {}
+    for number, block in enumerate(page.blocks):
+        outline = outlines.setdefault(block.element, _Outline(number, number))
+        outline.last, outline.has_prose = number, block.element.tag not in HEADINGS
+    for element in reversed(page.elements[1:]):
+        if own := outlines.get(element):
+            outer = outlines.setdefault(element.parent.block, _Outline(own.first, own.last))
+            outer.first, outer.last = min(outer.first, own.first), max(outer.last, own.last)
+            outer.has_prose |= own.has_prose and element.tag not in _DISPLAY_TAGS
+            opening = page.blocks[own.first]
+            is_title = opening.element.tag == "h1" and opening.linked < len(opening.text)
+            outer.has_title |= is_title and own.first == own.last
+    return outlines
+
+
+def _tag_paths(page: Page, outlines: dict[Element, _Outline]) -> dict[Element, TagPath]:
+    """Return the path of each element that has text below it, parents first."""
+    root, elements = page.elements[0], [e for e in page.elements[1:] if e in outlines]
+
+    def kind(element: Element) -> tuple:
+        signed = _is_signed(element, outlines[element], page.blocks)
+        return element.parent.block, element.tag, element.attributes.get("class"), signed
+
+    kinds = {element: kind(element) for element in elements}
+    siblings, known = Counter(kinds.values()), {}
+    paths = {root: TagPath(None, _Step("html"), last=len(page.blocks))}
     for element in elements:
-        key = paths[element.parent.block], steps[element]
-        if key not in known:
-            known[key] = _extend(key[0], element, outlines[element], outlines[root].size)
-            known[key].section = _section(key[0], element, outlines, paths[root].section)
-        paths[element] = known[key]
+        above, outline, like = paths[element.parent.block], outlines[element], kinds[element]
+        is_loose = element.tag == "div" and outline.first == outline.last
+        is_entry = like[-1] or (is_loose and above.step.is_chapter and not above.step.landmarks)
+        step = _step(element, outline, page.blocks, above, siblings[like] * is_entry)
+        if (above, step) not in known:
+            known[above, step] = _extend(above, step, outline.first)
+        paths[element] = known[above, step]
+        paths[element].last = outline.last
     return paths
 
 
-def _is_box(element: Element, outline: _Outline) -> bool:
-    return element.tag in LAYOUT_TAGS and outline.blocks > 1
-
-
-def _is_loose_text(element: Element, outline: _Outline) -> bool:
-    return element.tag == "div" and not outline.steps
-
-
-def _step(element: Element, outline: _Outline) -> object:
-    """Return an element's part of a path. Articles and nameless layout boxes each get their own."""
-    classes, role = (element.attributes.get(name, "") for name in ("class", "role"))
-    is_nameless = element.tag != "section" and not (classes or _names(element))
-    if element.tag == "article" or (is_nameless and _is_box(element, outline)):
-        return element
-    return element.tag, classes, role, _names(element), "h1" in outline.landmarks
-
-
-def _extend(above: _Path, element: Element, outline: _Outline, page_size: int) -> _Path:
-    """Return the path that leads through an element, as far as the element's names tell."""
-    names, has_heading = _chrome_names(element), "h1" in outline.landmarks
-    wraps_page = element.tag == "body" or "main" in outline.landmarks
-    wraps_page |= "article" in outline.landmarks and element.tag in ("article", "div", "form")
-    wraps_page |= has_heading and outline.blocks > 2 and outline.size > page_size / 2
-    in_main = above.in_main or "main" in (element.tag, element.attributes.get("role"))
-    is_inner = above.in_article or in_main or bool(_ARTICLE_WORDS & _names(element))
-    is_title = names == {"header"} and is_inner
-    # An article inside an article is a comment on it.
-    is_comment = element.tag == "article" and above.in_article and not has_heading
-    return _Path(
-        above.section,
-        above.is_chrome or is_comment or (bool(names) and not (wraps_page or is_title)),
-        above.in_article or element.tag == "article",
-        in_main,
-        above.in_header or (is_title and not wraps_page),
+def _is_signed(element: Element, outline: _Outline, blocks: list[Block]) -> bool:
+    """Tell whether a box has running text, and a label such as its author before or after that."""
+    if element.tag not in ("article", "div", "li") or outline.first == outline.last:
+        return False
+    return outline.has_prose and any(
+        len(block.text) <= LABEL_CHARS
+        and block.text[-1] not in ".!?"
+        and block.element.tag not in ("h1", "h2", "h3", "pre")
+        and (block.element is element or block.element.tag != "li")
+        for block in (blocks[outline.first], blocks[outline.last])
     )
 
 
-def _section(
-    above: _Path, element: Element, outlines: dict[Element, _Outline], page: _Section
-) -> _Section:
-    """Return the section that an element opens, or else the one in which it stands."""
-    own, outer = outlines[element], outlines[element.parent.block]
-    around, tag = above.section, element.tag
-    has_paragraphs = "p" in outer.landmarks and outer.size > 2 * outer.loose_size
-    if has_paragraphs and _is_loose_text(element, own):
-        # Amid proper paragraphs, loose text has to reach the threshold by itself.
-        return _Section(None, around.weight)
-    if above.in_article or tag == "body":
-        return around
-    is_main = "main" in (tag, element.attributes.get("role"))
-    has_title = own.has_title or (tag == "article" and "h1" in own.landmarks)
-    if signs := is_main + has_title + (tag == "article"):
-        return _Section(None, min(around.weight * LANDMARK_WEIGHT**signs, LANDMARK_WEIGHT**3))
-    is_repeated = outer.steps[_step(element, own)] > 1
-    is_chapter = outer.has_title and "h2" in own.landmarks and not own.boxes
-    if not _is_box(element, own) or (around is not page and (is_repeated or is_chapter)):
-        return around
-    return _Section(None if own.boxes or around is page else around, around.weight)
+def _step(
+    element: Element, outline: _Outline, blocks: list[Block], above: TagPath, entries: int
+) -> _Step:
+    tag, role = element.tag, element.attributes.get("role")
+    classes, is_single = element.attributes.get("class", ""), outline.first == outline.last
+    is_layout = tag in LAYOUT_TAGS and tag != "body"
+    is_chapter = is_layout and not is_single and blocks[outline.first].element.tag in HEADINGS
+    # An article inside an article is a comment on it.
+    is_reply = tag == "article" and above.in_article and not outline.has_title
+    thread_size = entries if entries > 1 else int(is_reply)
+    signs = (tag == "article", "main" in (tag, role), is_layout and outline.has_title)
+    landmarks = 0 if thread_size or (is_single and outline.has_title) else sum(signs)
+
+    if tag == "header" and above.in_story:
+        share, classes = 0.0, tag
+    elif tag in _CHROME_TAGS or role in _CHROME_ROLES:
+        share = 1.0
+    else:
+        share = _chrome_share(element, is_chapter or tag == "article")
+    is_cell = tag in ("td", "th") and is_single
+    is_box = is_layout and not is_cell and (outline.has_prose or blocks[outline.last].linked > 0)
+    is_alone = tag == "article" or (is_box and not (classes or is_single or tag == "section"))
+    own = element if is_alone and not thread_size else None
+    trust = CHROME_WEIGHT**share
+    return _Step(tag, classes, trust, landmarks, is_box, is_chapter, is_single, thread_size, own)
+
+
+def _chrome_share(element: Element, has_topic: bool = False) -> float:
+    """Return the greatest share of words for page furniture in any one name of an element.
+
+    The id of a chapter, and the class of a section, may spell its topic. Only a whole name counts.
+    """
+    greatest = 0.0
+    for attribute in ("class", "id") if element.tag not in _STYLED_TAGS else ():
+        spells_topic = has_topic and (attribute == "id" or element.tag != "div")
+        for name in element.attributes.get(attribute, "").split():
+            words = [] if _DESCRIBING_CLASS.match(name) else _NAME_PART.findall(name)
+            share = sum(word.lower() in _CHROME_WORDS for word in words) / max(len(words), 1)
+            greatest = max(greatest, math.floor(share) if spells_topic else share)
+    return greatest
+
+
+def _is_inline_chrome(element: Element) -> bool:
+    return element.block.tag not in HEADINGS and _chrome_share(element) == 1
+
+
+def _extend(above: TagPath, step: _Step, first: int) -> TagPath:
+    """A thread competes for the body with the text of one entry, however many it has."""
+    weight = above.weight * step.trust * LANDMARK_WEIGHT**step.landmarks
+    weight *= THREAD_ENTRY / math.sqrt(step.thread_size) if step.thread_size else 1
+    in_story = above.in_story or step.landmarks > 0
+    in_article = above.in_article or step.tag == "article"
+    return TagPath(above, step, min(weight, LANDMARK_WEIGHT**3), in_story, in_article, first)
+
+
+def _closeness_to(
+    body: TagPath, paths: list[TagPath]
+) -> tuple[dict[TagPath, float], dict[TagPath, TagPath]]:
+    """Multiply the factors of the steps from the body to each path, and name each one's box."""
+    closeness, boxes, path = {body: 1.0}, {body: body}, body
+    while path.parent:
+        closeness[path.parent] = closeness[path] * _leaving(path)
+        boxes[path.parent] = path = path.parent
+    around_body = {(path.parent, path.step.tag, path.step.is_single) for path in closeness}
+    for path in paths:
+        if path not in closeness:
+            step = path.step
+            is_alike = (path.parent, step.tag, step.is_single) in around_body
+            is_alike &= step.is_single or step.tag == "section"
+            factor = step.trust * _entering(path, body, is_alike)
+            closeness[path] = closeness[path.parent] * factor
+            boxes[path] = path if factor < 1 else boxes[path.parent]
+    return closeness, boxes
+
+
+def _leaving(path: TagPath) -> float:
+    step = path.step
+    if path.parent.in_article:
+        return 1.0
+    if step.landmarks:
+        return OUTSIDE_STORY
+    is_part = step.is_single or (path.in_story and (step.is_chapter or step.tag == "section"))
+    return OUTSIDE_BOX if step.is_box and not is_part else 1.0
+
+
+def _entering(path: TagPath, body: TagPath, is_alike: bool) -> float:
+    step, is_after = path.step, path.first > body.last
+    if step.thread_size and (is_after or step.tag == "article"):
+        return THREAD_ENTRY
+    if is_alike or not step.is_box or (step.is_chapter and not step.classes):
+        return 1.0
+    if not step.classes:
+        return PLAIN_BOX
+    is_inset = body.first < path.first and not is_after and not step.is_single
+    return INSET_BOX if is_inset else SEPARATE_BOX
+
+
+def _with_headings_settled(
+    blocks: list[Block], outlines: dict[Element, _Outline], scores: list[float]
+) -> list[float]:
+    """A heading has no ratios to speak of, so it stands or falls with the text that it heads."""
+    tags = [block.element.tag for block in blocks]
+    for number in reversed([n for n, tag in enumerate(tags) if tag in HEADINGS]):
+        stop, last = number + 1, outlines[blocks[number].element.parent.block].last
+        while stop <= last and not (tags[stop] in HEADINGS and tags[stop] <= tags[number]):
+            stop += 1
+        scores[number] = min(scores[number], max(scores[number + 1 : stop], default=1.0))
+
+    # The title may stand in a wrapper of its own, just before the text.
+    first = next((n for n, score in enumerate(scores) if score >= THRESHOLD), 0)
+    titles = [n for n in range(max(0, first - 3), first) if tags[n] == "h1"]
+    if titles and tags[first] != "h1" and not _is_masthead(blocks[titles[-1]].element):
+        scores[titles[-1]] = scores[first]
+    return scores
+
+
+def _is_masthead(heading: Element) -> bool:
+    """Tell whether a heading is the site's: in page furniture directly below the page's root."""
+    top = heading
+    while top.parent.block.tag not in ("html", "body"):
+        top = top.parent.block
+    return top.tag in _CHROME_TAGS - {"form"} or _chrome_share(top) == 1

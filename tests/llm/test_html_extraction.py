@@ -1,6 +1,7 @@
 """Main-text extraction. All pages here are made up for the tests."""
 
 import html
+import math
 import re
 
 import pytest
@@ -8,8 +9,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import queries
-from tallyhouse.llm.html_extraction import extract_main_text, main_text
+from tallyhouse.llm import html_extraction, queries
+from tallyhouse.llm.html_extraction import extract_main_text, main_text, scored_blocks
 from tests.support import bag, duckdb_rows, frame
 
 FIRST = "The mill opened in spring, long after the thaw. Nobody came, at first; then everybody did."
@@ -57,6 +58,85 @@ def test_the_article_is_found_in_any_layout(layout):
     ) == ARTICLE
 
 
+def renamed(markup):
+    """The page with a meaningless name for each class and id."""
+    numbers = {}
+    names = re.compile(r"(class|id)=([\w-]+)")
+    return names.sub(lambda name: f"{name[1]}=x{numbers.setdefault(name[2], len(numbers))}", markup)
+
+
+def blocks_of(markup):
+    return "\n\n".join(filter(None, re.split("<[^>]*>", markup)))
+
+
+REMARK = "Nice piece, thanks. I will come back."
+PARTS = [
+    f"<section id=side-effects><h2>Side effects</h2><p>{SECOND}</p></section>",
+    "<section id=related-work><h2>Related work</h2><p>There is little.</p></section>",
+    f"<h2 id=social-history>Social history</h2><p>{SECOND}</p>",
+    f"<h2><a class=header href='#a'>Later</a></h2><p>{SECOND}</p>",
+    "<table><tr class=header><th>Sacks</th><th>Year</th></tr><tr><td>9</td><td>1801</td></table>",
+    "<h2>Sources</h2><ul><li><a href='/a'>Mills of old</a><li><a href='/b'>Flour</a></ul>",
+    "<div>So it goes</div>",
+    "<div class=highlight><pre>grind(corn)</pre></div>",
+    f"<section class=history><h2>History</h2><p>{SECOND}</p><ul><li>bran</ul></section>",
+]
+FURNITURE = [
+    f"<section><h2>Comments</h2>{REMARKS * 30}</section>",
+    f"<section><h3>Two thoughts</h3><div>{REMARK}</div><div>{REMARK}</div></section>",
+    f"<div class=responses><h2>Responses</h2><p>{REMARK}</p><p>Me too!</p></div>",
+    f"<h2>Kommentare</h2><div class=kommentare>{REMARKS}</div>",
+    f"<ol>{f'<li><b>Ann</b><p>{REMARK}</p></li>' * 3}</ol>",
+    "<div class=werbung>Buy flour, now!</div>",
+    "<div class=werbung><p>Fine flour at half the price, only today!</p></div>",
+    f"<div>{LINKS}</div>",
+]
+
+
+@pytest.mark.parametrize("names", [str, renamed])
+@pytest.mark.parametrize("part", PARTS + FURNITURE)
+def test_ratios_and_not_names_tell_an_articles_parts_from_furniture(names, part):
+    start = f"<h1>The mill</h1><p>{FIRST}</p><p>{SECOND}</p>"
+    expected = blocks_of(start + part if part in PARTS else start)
+    assert main_text(names(f"<div>{LINKS}</div><article>{start}{part}</article>")) == expected
+
+
+@pytest.mark.parametrize("names", [str, renamed])
+@pytest.mark.parametrize(
+    "story",
+    [
+        f"<article><header><h1>The mill</h1><p>{SECOND}</p></header>{BODY}</article>",
+        f"<h1>The mill</h1><article id=cookie-recipe>{BODY}</article>",
+        f"<div class=content-sidebar-wrap><div class=post><h2>The mill</h2>{BODY}</div></div>",
+        f"<div class=sidebar>{f'<p>{FIRST}</p>' * 25}</div>",
+    ],
+)
+def test_a_misleading_name_loses_no_story(names, story):
+    assert main_text(names(f"<div>{LINKS}</div>{story}<div>© Us</div>")) == blocks_of(story)
+
+
+@pytest.mark.parametrize("name", ["cookie-notice", "cookie-bar"])
+def test_a_page_with_only_a_notice_has_no_text(name):
+    assert main_text(f"<body><div class={name}><p>We use cookies, to be kind.</p></div>") == ""
+
+
+def test_path_scores_equal_a_plain_calculation(monkeypatch):
+    def ratio(*texts):
+        marks = sum(character in ".,;!" for text in texts for character in text)
+        return math.sqrt(sum(map(len, texts)) / len(texts) * (1 + marks / len(texts)))
+
+    def score(closeness, *texts):
+        return closeness * (0.5 + 0.5 * ratio(*texts) / ratio(FIRST, SECOND))
+
+    page = f"""<article><p>{FIRST}</p><div>Aha</div><div class=a><p>One, two.<p>Three!</div>
+        <p>{SECOND}</p><div class=b>{REMARK}</div></article><footer>{FIRST}</footer>"""
+    inset = [score(0.7, "One, two.", "Three!")] * 2
+    expected = [1, score(0.95, "Aha"), *inset, 1, score(0.52, REMARK), score(0.019, FIRST)]
+    assert [found for _, found in scored_blocks(page)] == pytest.approx(expected)
+    monkeypatch.setattr(html_extraction, "THRESHOLD", 0)
+    assert main_text(page).count("\n\n") == len(expected) - 1
+
+
 @pytest.mark.parametrize(
     "markup, text",
     [
@@ -96,7 +176,8 @@ def test_any_tag_soup_gives_clean_blocks(parts):
 def test_every_row_gets_its_own_result():
     long = "<article>" + f"<p>{FIRST}" * 30_000
     rows = [(1, None), (None, ""), (2, "<p>é\U0001f600"), (2, "<p>é\U0001f600"), (3, long)]
-    pages = frame("page_id long, html string", rows).withColumn("text", F.lit(0))
+    pages = frame("page_id long, html string", rows)
+    pages = pages.withColumns({"text": F.lit(0), "n_chars": F.lit("many")})
     sizes = [(1, 0), (None, 0), (2, 2), (2, 2), (3, 30_000 * (len(FIRST) + 2) - 2)]
     assert bag(extract_main_text(pages), "page_id", "n_chars") == bag(sizes)
     assert extract_main_text(pages.limit(0)).collect() == []
