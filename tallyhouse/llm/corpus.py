@@ -9,6 +9,8 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.ordering import with_row_number
+from tallyhouse.operators.skew import join_many_to_one
 from tallyhouse.session import using_setting
 from tallyhouse.sources.scratch import scratch_folder, scratch_scope
 
@@ -25,14 +27,23 @@ def read_corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def identity() -> list[Column]:
-    """The columns ``id`` and ``tag``, which tell documents apart and put them in order.
+def identified(docs: DataFrame) -> DataFrame:
+    """Return the packed rows with ``id`` and ``tag``, which tell documents apart and order them.
 
-    A null ``doc_id`` comes last. Different texts under one id are different documents, in the order
-    of their hashes. Rows that agree in both are one document.
+    A null ``doc_id`` comes last. Rows with one id and text are one document. Different texts under
+    one id are different documents, and are numbered in the order of their SHA-256 digests. Any
+    other document's tag only serves to spread it over tasks.
     """
     known = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
-    return [known.alias("id"), F.hash("text").alias("tag")]
+    rows = packed(docs, known.alias("id"), F.hash("text").cast("long").alias("tag"))
+    shared = rows.groupBy("id").count().where("count > 1").select("id")
+    if shared.isEmpty():
+        return rows
+    rows = rows.withColumn("digest", F.unhex(F.sha2(F.coalesce("row.text", F.lit("")), 256)))
+    rivals = join_many_to_one(rows.select("id", "digest"), materialize(shared), "id", "left_semi")
+    numbers = with_row_number(materialize(rivals.distinct()), "number", ["digest"], by=["id"])
+    numbered = join_many_to_one(rows, materialize(numbers), ["id", "digest"], "left")
+    return numbered.select("row", "id", F.coalesce("number", "tag").alias("tag"))
 
 
 def packed(rows: DataFrame, *columns: Column | str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import broadcast, identity, packed, unpacked
+from tallyhouse.llm.corpus import broadcast, identified, packed, unpacked
 from tallyhouse.llm.qgram_filter import ItemIndex, MatchRule
 from tallyhouse.llm.texts import text_slices
 from tallyhouse.operators.shaping import union_all
@@ -56,12 +56,12 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> Dat
         )
         return broadcast(docs.sparkSession, (ids, ItemIndex(texts, rule)))
 
-    earlier = []
+    rows, earlier = identified(docs) if blocks > 1 else packed(docs), []
     for shared in map(index, range(blocks - 1)):
-        found = docs.select(*identity(), F.explode(_matches(shared)).alias("match"))
+        found = rows.select("id", "tag", F.explode(_matches(shared)).alias("match"))
         earlier.append(materialize(found))
         shared.destroy()
-    rows = packed(docs, *identity(), _matches(index(blocks - 1)).alias("matches"))
+    rows = rows.withColumn("matches", _matches(index(blocks - 1)))
     if not earlier:
         return rows
     more = union_all(earlier).groupBy("id", "tag").agg(F.collect_set("match").alias("more"))
@@ -79,4 +79,4 @@ def _matches(block: Broadcast) -> Column:
         found = pa.StructArray.from_arrays([item_ids.take(item), edits], ["item_id", "edits"])
         return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)), found)
 
-    return matches("text")
+    return matches("row.text")

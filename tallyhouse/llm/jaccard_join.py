@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.components import connected_components
-from tallyhouse.llm.corpus import broadcast, identity, settled
+from tallyhouse.llm.corpus import broadcast, identified, settled
 from tallyhouse.llm.shingles import Similarity, shingle_sets, signatures
 from tallyhouse.llm.signature_tree import SignatureTree, candidate_pairs
 from tallyhouse.llm.texts import text_chunks, whole_groups
@@ -52,7 +52,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = NEAR_COPIES)
     Each set is first linked to the likeliest partner in its block. Then all pairs that are still in
     different components are traversed. A large group of near copies thus takes near-linear work.
     """
-    profile = _profile(docs, similarity)
+    rows = identified(docs)
+    profile = _profile(rows, similarity)
     sets, copies = _candidate_sets(docs, profile, similarity)
     members = _members(sets)
     likeliest = _traverse(_single_blocks(members), similarity, likeliest_only=True)
@@ -63,8 +64,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = NEAR_COPIES)
     roots = connected_components(roots.union(remaining.drop("jaccard")).union(copies))
 
     sizes = profile.where("tag IS NOT NULL").select("id", "tag", "size")
-    rows = docs.select("doc_id", *identity()).join(sizes, ["id", "tag"]).join(roots, "id", "left")
-    return rows.select(
+    sized = rows.select("row.doc_id", "id", "tag").join(sizes, ["id", "tag"])
+    return join_many_to_one(sized, roots, "id", "left", keys_from=sizes).select(
         "doc_id",
         F.col("size").cast("long").alias("n_shingles"),
         F.coalesce("root", "doc_id").alias("component_id"),
@@ -84,23 +85,23 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> Data
     Each copy of a text is paired only with the text's smallest id, which represents it. Every link
     between two representatives is listed. Odd rows count as in ``near_duplicate_groups``.
     """
-    sets, copies = _candidate_sets(docs, _profile(docs, similarity), similarity)
+    sets, copies = _candidate_sets(docs, _profile(identified(docs), similarity), similarity)
     links = _verified(_traverse(_block_pairs(_members(sets)), similarity), sets, similarity)
     pairs = links.select("*", F.lit(False)).union(copies.select("*", F.lit(1.0), F.lit(True)))
     return pairs.distinct().toDF("doc_id", "other_id", "jaccard", "is_copy")
 
 
-def _profile(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _profile(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """Count each document's shared prefix ``tokens`` per neighbourhood, which is named ``hub``.
 
     A token's neighbourhood is named after the first document that has it, so the many tokens that
     near copies share lead to few neighbourhoods. A row with a ``tag`` only states a set's size.
     """
-    texts = docs.select(*identity(), "text", F.col("doc_id").isNotNull().alias("has_id"))
-    common = broadcast(docs.sparkSession, _common_tokens(texts, similarity))
+    texts = rows.select("id", "tag", "row.text", F.col("row.doc_id").isNotNull().alias("has_id"))
+    common = broadcast(rows.sparkSession, _common_tokens(texts, similarity))
     prefixes = texts.mapInArrow(
         partial(_list_prefixes, similarity, common),
-        "token long, id long, size int, tag int, hub long",
+        "token long, id long, size int, tag long, hub long",
     )
     same_token = Window.partitionBy("token")
     first_holder = F.when(F.count("*").over(same_token) > 1, F.min("id").over(same_token))
@@ -146,7 +147,7 @@ def _list_prefixes(
         yield pa.record_batch([own, ids, sizes, docs["tag"], no_hub], names)
         token = np.where(is_rare, tokens[prefix], own[doc])
         hub = pa.array(hubs[ranks[prefix]], mask=is_rare)
-        no_tag = pa.nulls(len(doc), pa.int32())
+        no_tag = pa.nulls(len(doc), pa.int64())
         yield pa.record_batch([token, ids[doc], sizes[doc], no_tag, hub], names)
 
 

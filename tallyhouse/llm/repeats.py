@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.corpus import broadcast, identity, packed, settled, unpacked
+from tallyhouse.llm.corpus import broadcast, identified, settled, unpacked
 from tallyhouse.llm.texts import Bytes, binary_array, text_chunks, text_slices, whole_groups
 from tallyhouse.sources.scratch import materialize
 
@@ -40,7 +40,7 @@ HOT_SIGHTINGS = 16
 MAX_HOT_CORES = 2**18
 
 _LENGTHEN = 0
-_PLACE = "id long, tag int, start int, windows int"
+_PLACE = "id long, tag long, start int, windows int"
 _IN_ORDER = [(name, "ascending") for name in ("id", "tag", "start")]
 _CUT = "kept binary, n_units long, n_removed long, spans array<struct<start: long, stop: long>>"
 
@@ -75,8 +75,9 @@ def remove_repeats(docs: DataFrame, search: Search, unit: str, kept_type: str) -
     """Add ``kept``, ``n_<unit>``, ``n_removed`` and ``removed_spans``, all counted in units."""
     if search.width < 1:
         raise ValueError("a window needs at least one unit")
-    repeats = _find_repeats(docs.select(*identity(), "text"), search)
-    rows = packed(docs, *identity()).join(repeats.hint("shuffle_hash"), ["id", "tag"], "left")
+    rows = identified(docs)
+    repeats = _find_repeats(rows.select("id", "tag", "row.text"), search)
+    rows = rows.join(repeats.hint("shuffle_hash"), ["id", "tag"], "left")
 
     @F.arrow_udf(_CUT)
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:

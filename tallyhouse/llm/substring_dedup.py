@@ -26,7 +26,7 @@ def dedup_substrings(docs: DataFrame, min_words: int = 20) -> DataFrame:
 
     A null text counts as empty, and a null ``doc_id`` as the largest. Rows with the same id and
     text are one document and get the same result. Different texts under one id are ordered by their
-    hash.
+    digests. A text of any length is searched whole, and an empty table gives no rows.
     """
     search = Search(Words, min_words, repeated_windows, 4 * CHUNK_BYTES)
     return remove_repeats(docs, search, "words", "string")

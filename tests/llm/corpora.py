@@ -12,6 +12,8 @@ type Doc = tuple[int | None, str | None]
 
 # Names that the operators use for their working columns, and one that needs quoting.
 CLASHING_NAMES = "id tag row size digest rank of draw range spans cut label edits a.b".split()
+# Two texts with the same 32-bit hash.
+COLLIDING = ["8b14fa9770cf2b626fd730199bac7ab6", "la " * 45 + "d4a7ff69c4423f723fba337c658b32eb"]
 _SYLLABLES = "ka lo mi nu pe ra si tö vu wé xa zo ban dor fil gum".split()
 
 

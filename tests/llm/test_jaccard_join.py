@@ -11,7 +11,7 @@ from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tallyhouse.llm.shingles import Similarity
 from tallyhouse.llm.signature_tree import SignatureTree, candidate_pairs
-from tests.llm.corpora import assert_extras_survive, documents, edited, odd_docs, prose
+from tests.llm.corpora import COLLIDING, assert_extras_survive, documents, edited, odd_docs, prose
 from tests.support import bag, frame, values
 
 
@@ -100,6 +100,11 @@ def test_rows_that_share_an_id_are_one_document_and_those_without_one_stay():
     assert_extras_survive(kept)
 
 
+def test_texts_without_ids_stay_apart_when_their_hashes_collide():
+    found = near_duplicate_groups(documents([(None, text) for text in COLLIDING]))
+    assert values(found, "n_shingles") == [1, 2]
+
+
 def test_an_empty_table_gives_no_rows():
     assert near_duplicate_groups(documents([])).collect() == []
 

@@ -13,7 +13,7 @@ from tallyhouse.llm.fm_index import SEPARATOR, FmIndex
 from tallyhouse.llm.substring_dedup import dedup_substrings
 from tallyhouse.llm.suffix_dedup import dedup_by_suffix_array
 from tallyhouse.llm.suffix_sort import SuffixArray
-from tests.llm.corpora import assert_extras_survive, documents, edited, odd_docs, prose
+from tests.llm.corpora import COLLIDING, assert_extras_survive, documents, edited, odd_docs, prose
 from tests.support import bag, duckdb_rows
 
 BY_WORDS, BY_BYTES = (dedup_substrings, bytes.split), (dedup_by_suffix_array, bytes)
@@ -97,6 +97,13 @@ def test_repeated_rows_are_one_document_and_a_null_id_comes_last(method, width):
     assert bag(result.selectExpr("doc_id", "n_removed > 0")) == {(7, False): 4, (None, True): 1}
 
 
+@pytest.mark.parametrize("method, width, removed", [(BY_WORDS, 20, 44), (BY_BYTES, 100, 132)])
+def test_texts_without_ids_stay_apart_when_their_hashes_collide(method, width, removed):
+    docs = documents([(None, text) for text in COLLIDING], partitions=1)
+    assert docs.selectExpr("hash(text)").distinct().count() == 1
+    assert bag(method[0](docs, width), "n_removed") == bag([(0,), (removed,)])
+
+
 @EITHER
 def test_an_empty_table_gives_no_rows(method, width):
     assert method[0](documents([]), width).collect() == []
