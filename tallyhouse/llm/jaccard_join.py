@@ -1,7 +1,9 @@
 """An exact Jaccard self-join on word shingles, by dual traversal of signature trees.
 
 1. Prefix filtering deals the documents to *neighbourhoods*. Each shared prefix token names one, so
-   any two similar documents meet in at least one. Most documents end up in none.
+   any two similar documents meet in at least one. Most documents end up in none. Of two similar
+   sets, the smaller one *leads*: it also has shared tokens in the shorter head of its prefix. Pages
+   that only share a template lead nothing, and never meet each other.
 2. Copies of one text are reduced to a representative, which gets a signature.
 3. A neighbourhood is cut into blocks of bounded size. A task builds the signature tree of a block,
    and traverses it together with itself or with the tree of another block.
@@ -101,13 +103,14 @@ def _profile(rows: DataFrame, similarity: Similarity) -> DataFrame:
     common = broadcast(rows.sparkSession, _common_tokens(texts, similarity))
     prefixes = texts.mapInArrow(
         partial(_list_prefixes, similarity, common),
-        "token long, id long, size int, tag long, hub long",
+        "token long, id long, size int, tag long, hub long, in_head boolean",
     )
     same_token = Window.partitionBy("token")
     first_holder = F.when(F.count("*").over(same_token) > 1, F.min("id").over(same_token))
     hub = F.when(F.col("tag").isNull(), F.coalesce("hub", first_holder))
     shared = prefixes.withColumn("hub", hub).where("hub IS NOT NULL OR tag IS NOT NULL")
-    return materialize(shared.groupBy("id", "size", "tag", "hub").agg(F.count("*").alias("tokens")))
+    counts = F.count("*").alias("tokens"), F.count_if("in_head").alias("head_tokens")
+    return materialize(shared.groupBy("id", "size", "tag", "hub").agg(*counts))
 
 
 def _common_tokens(
@@ -141,14 +144,16 @@ def _list_prefixes(
         lengths = np.minimum(similarity.prefix_size(sizes), sizes) * np.asarray(docs["has_id"])
         prefix = order[arrays.expand(arrays.offsets_of(sizes)[:-1], lengths)]
         doc, is_rare = arrays.owners(lengths), ranks[prefix] < 0
+        in_head = arrays.expand(0, lengths) < similarity.head_size(sizes)[doc]
         ids, sizes = docs["id"].to_numpy(), sizes.astype(np.int32)
-        names = ["token", "id", "size", "tag", "hub"]
+        names = ["token", "id", "size", "tag", "hub", "in_head"]
         own, no_hub = ids ^ docs["tag"].to_numpy(), pa.nulls(len(ids), pa.int64())
-        yield pa.record_batch([own, ids, sizes, docs["tag"], no_hub], names)
+        no_head = np.zeros(len(ids), bool)
+        yield pa.record_batch([own, ids, sizes, docs["tag"], no_hub, no_head], names)
         token = np.where(is_rare, tokens[prefix], own[doc])
         hub = pa.array(hubs[ranks[prefix]], mask=is_rare)
         no_tag = pa.nulls(len(doc), pa.int64())
-        yield pa.record_batch([token, ids[doc], sizes[doc], no_tag, hub], names)
+        yield pa.record_batch([token, ids[doc], sizes[doc], no_tag, hub, in_head], names)
 
 
 def _candidate_sets(
@@ -159,10 +164,14 @@ def _candidate_sets(
     A document spends its spare tokens on staying out of the neighbourhoods that it barely touches.
     """
     weakest_first = Window.partitionBy("id", "size").orderBy("tokens", "hub")
-    spent = F.sum("tokens").over(weakest_first)
-    reach = profile.where("hub IS NOT NULL").repartition("id").withColumn("spent", spent)
-    reach = reach.where(F.col("spent") > F.floor(F.col("size") / similarity.spare_ratio))
-    reach = reach.groupBy("id").agg(F.collect_set("hub").alias("hubs"))
+    spare = F.floor(F.col("size") / similarity.spare_ratio)
+    facts = {
+        "spent": F.sum("tokens").over(weakest_first),
+        "leads": F.sum("head_tokens").over(Window.partitionBy("id", "size")) > 2 * spare,
+    }
+    reach = profile.where("hub IS NOT NULL").repartition("id").withColumns(facts)
+    reach = reach.where(F.col("spent") > spare).groupBy("id")
+    reach = reach.agg(F.collect_set("hub").alias("hubs"), F.bool_or("leads").alias("leads"))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     suspects = texts.join(reach.hint("shuffle_hash"), "id")
     suspects = materialize(suspects.withColumn("digest", F.unhex(F.sha2("text", 256))))
@@ -175,14 +184,15 @@ def _candidate_sets(
                 "tokens": [tokens.tobytes() for tokens in sets],
                 "signatures": [signatures(tokens, similarity) for tokens in sets],
             }
-            yield pa.record_batch({n: rows[n] for n in ("digest", "id", "hubs")} | described)
+            carried = {name: rows[name] for name in ("digest", "id", "hubs", "leads")}
+            yield pa.record_batch(carried | described)
 
     first = suspects.groupBy("digest").agg(
-        F.min_by(F.struct("id", "hubs", "text"), "id").alias("of")
+        F.min_by(F.struct("id", "hubs", "leads", "text"), "id").alias("of")
     )
     sets = first.select("digest", "of.*").mapInArrow(
         describe,
-        "digest binary, id long, hubs array<long>, size long, tokens binary, "
+        "digest binary, id long, hubs array<long>, leads boolean, size long, tokens binary, "
         "signatures array<binary>",
     )
     sets = materialize(sets)
@@ -193,17 +203,18 @@ def _candidate_sets(
 
 def _members(sets: DataFrame) -> DataFrame:
     """List each set's signatures per ``group``: a neighbourhood and a width of signatures."""
-    members = sets.select("id", "size", "signatures", F.explode("hubs").alias("hub"))
+    members = sets.select("id", "leads", "size", "signatures", F.explode("hubs").alias("hub"))
     members = members.withColumn("signature", F.explode("signatures"))
     group = F.xxhash64("hub", F.length("signature")).alias("group")
     weight = F.greatest(F.length("signature") / BLOCK_BYTES, F.lit(1 / BLOCK_SETS)).alias("weight")
-    return members.select(group, "id", F.col("id").alias("label"), "size", "signature", weight)
+    label = F.col("id").alias("label")
+    return members.select(group, "id", label, "leads", "size", "signature", weight)
 
 
 def _single_blocks(members: DataFrame) -> DataFrame:
     """Make each block a tile, to be joined with itself. Each group cuts its blocks differently."""
-    blocks = members.groupBy("group").agg(F.count("*"), F.ceil(F.sum("weight")))
-    blocks = materialize(blocks.toDF("group", "sets", "blocks").where("sets > 1"))
+    blocks = members.groupBy("group").agg(F.count("*"), F.ceil(F.sum("weight")), F.bool_or("leads"))
+    blocks = materialize(blocks.toDF("group", "sets", "blocks", "led").where("sets > 1 AND led"))
     block = F.pmod(F.xxhash64("id", "group"), F.col("blocks"))
     tiles = {"tile": F.xxhash64("group", block), "side": F.lit(0)}
     return join_many_to_one(members, blocks, "group").withColumns(tiles)
@@ -212,9 +223,11 @@ def _single_blocks(members: DataFrame) -> DataFrame:
 def _block_pairs(members: DataFrame) -> DataFrame:
     """Make a tile of each pair of blocks that can hold two labels. Sides 1 and 2 tell them apart.
 
-    A group's commonest label gets blocks of its own, which are not paired with each other.
+    The sets with one label need not meet, and nor need those that lead nothing. A group's largest
+    such party gets blocks of its own, which are not paired with each other.
     """
-    labels = members.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
+    party = F.when(F.col("leads"), F.col("label"))
+    labels = members.groupBy("group", party.alias("label")).agg(F.sum("weight").alias("weight"))
     plan = labels.groupBy("group").agg(
         F.count("*").alias("labels"),
         F.max_by("label", F.struct("weight", "label")).alias("main"),
@@ -222,7 +235,7 @@ def _block_pairs(members: DataFrame) -> DataFrame:
         F.ceil(F.sum("weight") - F.max("weight")).alias("other_blocks"),
     )
     placed = join_many_to_one(members, materialize(plan.where("labels > 1")), "group")
-    is_main, others = F.col("label") == F.col("main"), F.col("other_blocks")
+    is_main, others = party.eqNullSafe(F.col("main")), F.col("other_blocks")
     block = F.when(is_main, others + F.pmod(F.xxhash64("id"), F.col("main_blocks")))
     block = block.otherwise(F.pmod(F.xxhash64("id"), others))
     partners = F.when(is_main, others).otherwise(others + F.col("main_blocks"))

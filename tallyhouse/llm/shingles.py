@@ -40,6 +40,14 @@ class Similarity:
         spare = size // self.spare_ratio + self.largest_partner(size) // self.spare_ratio
         return size - least_overlap + 1 + spare
 
+    def head_size(self, size: int) -> int:
+        """The like for partners that are no smaller, which must share more of the set.
+
+        Such a partner's prefix holds more of these tokens than twice ``size // spare_ratio``.
+        """
+        least_overlap = -(-size * 2 * self.percent // (100 + self.percent))
+        return size - least_overlap + 1 + 2 * (size // self.spare_ratio)
+
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Return each text's distinct shingles as ascending 64-bit hashes, with A-Z in lower case.

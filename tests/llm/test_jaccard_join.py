@@ -88,6 +88,24 @@ def test_the_join_lists_every_link_between_different_texts(crowded, percent):
     assert bag(similar_pairs(documents(docs), Similarity(5, percent))) == bag(links + copies)
 
 
+def test_pages_of_one_template_take_linear_work_and_lose_no_link(crowded, monkeypatch):
+    def page(seed, own_words=26):
+        return f"{prose(0, 130)} {prose(seed, own_words)}"
+
+    tiles, block_pairs = [], jaccard_join._block_pairs
+
+    def counting(members):
+        rows = block_pairs(members)
+        tiles.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(jaccard_join, "_block_pairs", counting)
+    for count in (200, 400):
+        near_copies = [(-1, page(1, 25)), (-2, page(2, 24))]
+        assert_like_brute_force([*near_copies, *((n, page(n)) for n in range(1, count))])
+    assert 0 < tiles[1] < 2.2 * tiles[0]
+
+
 def test_rows_that_share_an_id_are_one_document_and_those_without_one_stay():
     text = prose(1, 50)
     docs = documents(
