@@ -23,8 +23,9 @@ def with_contamination(
     """Add ``contaminated``, the ascending ``item_ids`` found, and the ``fewest_edits`` of a match.
 
     Case, punctuation and white space do not matter. Null texts, in either table, match nothing.
-    An item without an id contaminates, but is not listed. Every row is judged by its own text, and
-    the new columns replace any of the same name.
+    Every other item is searched for, so leave out any that is short enough to occur by chance. An
+    item without an id contaminates, but is not listed. Every row is judged by its own whole text,
+    the new columns replace any of the same name, and an empty table gives no rows.
     """
     return unpacked(
         _with_matches(docs, benchmark, rule),

@@ -7,14 +7,18 @@ that overlap by k therefore miss no match (Rasmussen, Stoye and Myers, 2006).
 
 import sys
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.texts import eight_bytes
 
 _SPACE = 32
+# Scripts from Thai onwards in Unicode often put no spaces between their words.
+_FIRST_UNSPACED = 0x0E00
 _HITS_AT_ONCE = 1 << 19
 _ALIGNMENTS_AT_ONCE = 1 << 12
 
@@ -25,8 +29,8 @@ class MatchRule:
 
     Passages have ``passage_chars`` characters, however many words that is, and one starts at every
     character. A ``stride`` above 1 skips starts, and so misses some excerpts near the edit limit.
-    A shorter item is one passage, with fewer edits in proportion. An item under ``min_chars`` could
-    occur anywhere by chance, and is not searched for.
+    A shorter item is one passage, with fewer edits in proportion. An item under ``min_chars``
+    gets no edits, and must stand in the text as whole words.
     """
 
     passage_chars: int = 80
@@ -85,6 +89,25 @@ class Folded:
         """Return the number of the text that holds each position, or that ends before it."""
         return np.searchsorted(self.starts[1:-1], positions, side="right")
 
+    def spelled(self, starts: np.ndarray, size: int) -> np.ndarray:
+        """Return the strings of one size that start at these positions."""
+        return sliding_window_view(self.points, size)[starts].view(f"U{size}").ravel()
+
+    @cached_property
+    def opens_word(self) -> np.ndarray:
+        """Marks the characters with which a word may begin."""
+        return self._edges(1)
+
+    @cached_property
+    def closes_word(self) -> np.ndarray:
+        """Marks the characters with which a word may end."""
+        return self._edges(-1)
+
+    def _edges(self, shift: int) -> np.ndarray:
+        is_letter = self.points > _SPACE
+        is_spaced = is_letter & (self.points < _FIRST_UNSPACED)
+        return is_letter & ~(is_spaced & np.roll(is_spaced, shift))
+
     def q_grams(self, q: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
         """Hash the q-gram at each position to so many bits, and mark those inside a text."""
         grams = eight_bytes((self.points ^ self.points >> 8).astype(np.uint8))[: -q or None]
@@ -93,6 +116,25 @@ class Folded:
         return hashes.view(np.int64), is_filled[: len(grams)] & is_filled[q - 1 :]
 
 
+class _ShortItems:
+    """The items of one length that have no edits to spend, so that each is its own only q-gram."""
+
+    def __init__(self, items: Folded, size: int) -> None:
+        numbers = np.flatnonzero(items.lengths == size)
+        spelled = items.spelled(items.starts[numbers], size)
+        order = np.argsort(spelled)
+        self._size, self._numbers, self._spelled = size, numbers[order], spelled[order]
+
+    def search(self, texts: Folded) -> np.ndarray:
+        """Return matches as ``ItemIndex.search`` does."""
+        starts = np.flatnonzero(texts.opens_word[: 1 - self._size or None])
+        starts = starts[texts.closes_word[starts + self._size - 1]]
+        spelled = texts.spelled(starts, self._size)
+        first, stop = (np.searchsorted(self._spelled, spelled, side) for side in ("left", "right"))
+        item = self._numbers[arrays.expand(first, stop - first)]
+        return np.stack([texts.text_of(np.repeat(starts, stop - first)), item, np.zeros_like(item)])
+
+
 class ItemIndex:
     """The passages of some items, and where each of their q-grams occurs."""
 
@@ -112,6 +154,8 @@ class ItemIndex:
         self._places = places[arrays.stable_order(hashes[places])].astype(np.int32)
         counts = np.bincount(hashes[places], minlength=1 << self._hash_bits)
         self._directory = arrays.offsets_of(counts, np.int32)
+        sizes = np.unique(lengths[~is_searched & (lengths > 0)]).tolist()
+        self._short = [_ShortItems(self._items, size) for size in sizes]
 
     def search(self, texts: pa.Array) -> np.ndarray:
         """Return as rows the numbers of the text and item of each match, and its fewest edits."""
@@ -121,7 +165,7 @@ class ItemIndex:
         counts = self._directory[1:].take(hashes) - firsts
         positions = np.flatnonzero(inside & (counts > 0))
         firsts, counts = firsts[positions], counts[positions]
-        found = [np.empty((3, 0), np.int64)]
+        found = [np.empty((3, 0), np.int64), *(items.search(folded) for items in self._short)]
         for part in arrays.slices_by_weight(counts, _HITS_AT_ONCE):
             part = slice(part.start, part.stop + rule.passage_chars + rule.max_edits)
             places = self._places.take(arrays.expand(firsts[part], counts[part]))

@@ -8,7 +8,7 @@ import pytest
 from tallyhouse.llm import decontamination, qgram_filter, queries
 from tallyhouse.llm.decontamination import drop_contaminated, with_contamination
 from tallyhouse.llm.qgram_filter import ItemIndex, MatchRule
-from tests.llm.corpora import assert_extras_survive, documents, edited, prose
+from tests.llm.corpora import COLLIDING, assert_extras_survive, documents, edited, prose
 from tests.support import bag, duckdb_rows, frame, values
 
 
@@ -74,7 +74,7 @@ def test_an_excerpt_has_the_whole_edit_budget_at_every_offset(edits):
 def test_whole_partial_and_disguised_items_are_found_and_clean_rows_stay():
     item, other, filler = prose(1, 50), prose(2, 8), prose(3, 200_000)
     items = benchmark(
-        [(1, item), (1, item), (2, other), (3, None), (4, ""), (5, "ka"), (None, prose(4, 30))]
+        [(1, item), (1, item), (2, other), (3, None), (4, ""), (5, "k"), (None, prose(4, 30))]
     )
     leaks = {
         1: (f"{filler} {item}", (1,)),
@@ -112,6 +112,27 @@ def test_a_large_benchmark_is_searched_in_blocks(monkeypatch):
     assert bag(found, "doc_id", "item_ids", "fewest_edits") == bag(expected)
 
 
+def test_short_items_are_found_exactly_and_as_whole_words():
+    items = ["Who wrote Moby Dick?", "谁写了白鲸这本书", "Why?", "why", "7"]
+    texts = {
+        "Tell me: who wrote  moby-dick": [0],
+        "Who wrote Moby Duck? Who wrote Moby Dickens?": [],
+        "请问谁写了白鲸这本书呢": [1],
+        "7 times, WHY": [2, 3, 4],
+        "anywhy 17": [],
+        "": [],
+    }
+    found = ItemIndex(pa.array(items), decontamination.PASSAGES).search(pa.array(list(texts)))
+    assert found.T.tolist() == [[t, i, 0] for t, held in enumerate(texts.values()) for i in held]
+
+
+def test_texts_without_ids_stay_apart_when_their_hashes_collide(monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 400)
+    docs = documents([(None, text) for text in COLLIDING])
+    found = with_contamination(docs, benchmark([(n, COLLIDING[0]) for n in range(4)]))
+    assert bag(found, "text", "item_ids") == bag(zip(COLLIDING, ([0, 1, 2, 3], []), strict=True))
+
+
 def test_either_table_may_be_empty():
     rows = [(1, prose(1, 30))]
     assert drop_contaminated(documents([]), benchmark(rows)).collect() == []
