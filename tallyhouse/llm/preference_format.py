@@ -31,7 +31,10 @@ CHATML = ChatTemplate()
 
 
 def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = CHATML, part_turns: int = 1024
+    chosen: DataFrame,
+    rejected: DataFrame,
+    template: ChatTemplate = CHATML,
+    part_turns: int | None = None,
 ) -> DataFrame:
     """Render pairs from two tables of ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -44,13 +47,14 @@ def format_preferences(
       turns.
     - ``trainable``: whether both completions of the pair have such a turn.
 
-    A pair has one part, numbered 0, for every ``part_turns`` turns, so that no row grows without
-    bound. Joining the parts of a column in order gives its whole text.
+    A pair of any length is one row, as part 0. Only if ``part_turns`` is given does it have a part
+    for every so many turns. Joining the parts of a column in order then gives its whole text.
 
     Turns are ordered by ``turn``, null last, then by role and a hash of the text. Only their order
     matters, not their numbers. A null text is empty, a null role is the unknown role, and repeated
     rows count once. A null ``conv_id`` is an id like any other. A side that is missing or that the
-    prompt exhausts has an empty completion. Other columns are ignored.
+    prompt exhausts has an empty completion. Other columns are ignored, and empty tables give no
+    rows.
     """
     turns = _numbered_turns(chosen, rejected, template)
     placed = join_many_to_one(turns, materialize(_forks(turns)), "pair")
@@ -61,7 +65,7 @@ def format_preferences(
         "role",
         "text",
     )
-    part = F.floor((F.col("position") - 1) / part_turns).alias("part")
+    part = F.floor((F.col("position") - 1) / part_turns if part_turns else F.lit(0)).alias("part")
     parts = (
         placed.where(~in_prompt | (F.col("side") == "chosen"))
         .groupBy("conv_id", part, "trainable")

@@ -1,6 +1,7 @@
 """Formatting preference pairs. All chat turns here are made up for the tests."""
 
 import random
+from os.path import commonprefix
 
 from pyspark.sql import functions as F
 
@@ -86,5 +87,31 @@ def test_a_huge_conversation_comes_in_parts_that_join_up():
     assert unmasked == [f"t{n};" for n in range(1751, 3000, 2)]
 
 
+def test_pairs_of_any_length_equal_a_turn_by_turn_comparison():
+    dice, sides, expected = random.Random(0), ([], []), []
+
+    def made_up(count):
+        return [(dice.choice("ua"), dice.choice(["x", "y", "é" * 3, ""])) for _ in range(count)]
+
+    def rendered(section):
+        return "".join(f"<{role}>{text};" for role, text in section)
+
+    for conv_id, length in enumerate([1030, *dice.choices(range(1, 5), k=60)]):
+        start = made_up(length)
+        pair = [start + made_up(dice.randrange(4)) for _ in sides]
+        for rows, conversation in zip(sides, pair, strict=True):
+            rows += [(conv_id, n, *turn) for n, turn in enumerate(conversation)]
+        prompt = commonprefix(pair)
+        ends = [conversation[len(prompt) :] for conversation in pair]
+        answers = [[f"{text};" for role, text in end if role == "a"] for end in ends]
+        expected.append((conv_id, rendered(prompt), *map(rendered, ends), *answers, all(answers)))
+
+    found = []
+    for row in format_preferences(*map(turns, sides), BRIEF).collect():
+        answers = ([row[s][a:b] for a, b in row[f"{s}_mask"]] for s in ("chosen", "rejected"))
+        found.append((row.conv_id, row.prompt, row.chosen, row.rejected, *answers, row.trainable))
+    assert bag(found) == bag(expected)
+
+
 def test_empty_tables_give_no_rows():
     assert format_preferences(turns([]), turns([])).collect() == []
