@@ -14,6 +14,7 @@ Arrays with two rows, and array columns, hold the ordinary class, then the marke
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from operator import truediv
 
 import numpy as np
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import arrays, lookups
 from tallyhouse.llm.corpus import working_space
 from tallyhouse.llm.texts import CHUNK_BYTES, Bytes, Words, binary_array, text_chunks
+from tallyhouse.operators.shaping import union_all
 from tallyhouse.operators.skew import join_many_to_one
 from tallyhouse.sources.scratch import materialize, scratch_folder
 
@@ -35,15 +37,19 @@ MIN_ODDS_RATIO = 5.0
 MIN_EVIDENCE = 8.0
 # A larger table stays in the shared folder and is joined to the texts, with the same results.
 MAX_BROADCAST_ENTRIES = 100_000
+# Bigrams are shared out among so many counting passes, and the disk holds one pass's shuffle.
+COUNTING_PASSES = 2
 
 _CLASSES = ("ordinary", "marked")
+_WORD = np.dtype([("key", "<i8"), ("stem", "<i8")])
+_COUNTS = "context long, word long, stem long, ordinary long, marked long, surroundings long"
 
 
 class Tokens:
     """The lower-cased words of some texts without ASCII punctuation, as numbers.
 
-    A number starts with the bytes of the word's longest stem, and ends in a hash of the whole word.
-    A longer hash is the ``context`` of the next word.
+    A word's ``key`` is its bytes if they fit into 64 bits, and else a hash of that width. It is
+    also the ``context`` of the next word. Its ``stem`` starts with the bytes of its longest stem.
     """
 
     def __init__(self, texts: pa.Array) -> None:
@@ -51,9 +57,12 @@ class Tokens:
         spaced = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
         words = Words(binary_array(spaced.take(lowered.data), lowered.bounds))
         self.bounds, self.counts = words.bounds, words.counts
-        stems, hashes = words.beginnings(max(STEM_BYTES)).byteswap(), words.hashes()
-        self.words = (stems | hashes >> 8 * max(STEM_BYTES)).view(np.int64)
-        self.contexts = self.before((hashes >> 32).astype(np.int32))
+        spelled, fits = words.beginnings(8).byteswap(), words.ends - words.starts <= 8
+        unused = 64 - 8 * max(STEM_BYTES)
+        self.words = np.empty(len(spelled), _WORD)
+        self.words["key"] = np.where(fits, spelled, words.hashes()).view(np.int64)
+        self.words["stem"] = np.where(fits, spelled, spelled >> unused << unused).view(np.int64)
+        self.contexts = self.before(self.words["key"])
 
     def before(self, values: np.ndarray) -> np.ndarray:
         """Give each word the value of the one before it in its text, and the first ones 0."""
@@ -118,21 +127,22 @@ class StoredModels:
 
 def table_keys(contexts: np.ndarray, words: np.ndarray) -> dict[str, np.ndarray]:
     """Return, by table, the key of each word after its context."""
-    keys = {"bigrams": _pair(contexts, words), "backoffs": contexts.astype(np.int64)}
-    return keys | {"words": words} | {f"stems{size}": words >> 64 - 8 * size for size in STEM_BYTES}
+    keys = {"bigrams": _pair(contexts, words["key"]), "backoffs": contexts, "words": words["key"]}
+    return keys | {f"stems{size}": words["stem"] >> 64 - 8 * size for size in STEM_BYTES}
 
 
 def train_models(labelled: DataFrame) -> StoredModels:
     """Count every word of all rows, which have a ``text`` and a ``label`` of 0 or 1."""
     spark = labelled.sparkSession
-    counted = labelled.mapInArrow(
-        _count_bigrams, "context int, word long, ordinary long, marked long, surroundings long"
-    )
+
+    def count(turn: int) -> DataFrame:
+        counted = labelled.mapInArrow(partial(_count_bigrams, turn), _COUNTS)
+        surroundings = F.bit_or("surroundings").alias("surroundings")
+        return materialize(counted.groupBy("context", "word", "stem").agg(*_sums(), surroundings))
+
     folder, small, large = scratch_folder(spark, "models"), {}, {}
     with working_space(spark):
-        surroundings = F.bit_or("surroundings").alias("surroundings")
-        bigrams = materialize(counted.groupBy("context", "word").agg(*_sums(), surroundings))
-        tables, floor = _estimate(bigrams)
+        tables, floor = _estimate(union_all(map(count, range(COUNTING_PASSES))))
         for name, table in tables.items():
             values = (F.col("value")[c].cast("float").alias(n) for c, n in enumerate(_CLASSES))
             entries = table.select(F.col("key").cast("long"), *values)
@@ -145,20 +155,25 @@ def train_models(labelled: DataFrame) -> StoredModels:
     return StoredModels(ClassModels({}, floor[:, None]).with_entries(small), large)
 
 
-def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count bigrams per class, and sketch the words before them in 32 bits per class."""
+def _count_bigrams(turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count one pass's bigrams per class, and sketch the words before them in 32 bits per class.
+
+    A stem that equals its word is left null.
+    """
     for rows in text_chunks(batches, 4 * CHUNK_BYTES):
         tokens = Tokens(rows["text"])
-        pairs = _pair(tokens.contexts, tokens.words)
-        order = np.argsort(pairs)
+        pairs = _pair(tokens.contexts, tokens.words["key"])
+        chosen = np.flatnonzero(pairs % COUNTING_PASSES == turn)
+        order = chosen[np.argsort(pairs[chosen])]
         starts, sizes = arrays.runs(arrays.opens_run(pairs[order]))
         labels = np.repeat(rows["label"].to_numpy().astype(np.int64), tokens.counts)
         sketch = 1 << (tokens.before(tokens.contexts) & 31) + 32 * labels
-        marked = np.add.reduceat(labels[order], starts)
+        marked, words = np.add.reduceat(labels[order], starts), tokens.words[order[starts]]
         yield pa.record_batch(
             {
                 "context": tokens.contexts[order[starts]],
-                "word": tokens.words[order[starts]],
+                "word": words["key"],
+                "stem": pa.array(words["stem"], mask=words["stem"] == words["key"]),
                 "ordinary": sizes - marked,
                 "marked": marked,
                 "surroundings": np.bitwise_or.reduceat(sketch[order], starts),
@@ -210,7 +225,8 @@ def _estimate(bigrams: DataFrame) -> tuple[dict[str, DataFrame], np.ndarray]:
     Both classes are scaled to the size of the pooled counts.
     """
     kinds = [F.count_if(F.col(name) > 0).alias(name) for name in _CLASSES]
-    words = materialize(bigrams.groupBy("word").agg(*kinds))
+    words = bigrams.groupBy("word", "stem").agg(*kinds)
+    words = materialize(words.withColumn("stem", F.coalesce("stem", "word")))
     *totals, vocabulary = (total or 0 for total in words.agg(*_sums(), F.count("*")).first())
     prior = F.array(*(F.lit((total + 1) / (sum(totals) + 2)) for total in totals))
     factors, added_tilt = _stem_factors(words, prior)
@@ -243,7 +259,7 @@ def _bigram_terms(
     repeated = join_many_to_one(bigrams.where(_pooled() > 1), tilted, "word", "left")
     repeated = repeated.withColumn("inherited", F.coalesce("split", prior))
     sketches = (F.shiftright("surroundings", shift).bitwiseAND(0xFFFFFFFF) for shift in (0, 32))
-    own = _own_split(F.array(*map(F.bit_count, sketches)), F.col("inherited"))
+    own = _own_split(F.array(*map(_distinct_in, sketches, _CLASSES)), F.col("inherited"))
     repeated = repeated.withColumn("split", F.coalesce(own, "inherited"))
     scaled = materialize(repeated.select("context", "word", *_scaled(prior)))
 
@@ -260,6 +276,12 @@ def _bigram_terms(
     )
 
 
+def _distinct_in(sketch: Column, occurrences: str) -> Column:
+    """Estimate the different surroundings by linear counting. A full sketch sets no limit."""
+    estimate = F.floor(-32 * F.log(1 - F.bit_count(sketch) / 32))
+    return F.least(estimate, F.col(occurrences))
+
+
 def _stem_factors(words: DataFrame, prior: Column) -> tuple[dict[int, DataFrame], np.ndarray]:
     """Find the stems that divide otherwise than the next shorter one, and by what factors.
 
@@ -273,7 +295,7 @@ def _stem_factors(words: DataFrame, prior: Column) -> tuple[dict[int, DataFrame]
         lambda new, old, usual: (new - old) / usual * F.col("words"), "split", "inherited", prior
     )
     for size in STEM_BYTES:
-        stems = words.groupBy(F.shiftleft(_stem(size), 64 - 8 * size).alias("word"))
+        stems = words.groupBy(F.shiftleft(_stem(size), 64 - 8 * size).alias("stem"))
         level = stems.agg(*_sums(), F.count("*").alias("words")).where(_pooled() > 1)
         level = _with_inherited(level, factors, prior).withColumn("split", split)
         telling = level.where(F.col("split").isNotNull())
@@ -283,7 +305,7 @@ def _stem_factors(words: DataFrame, prior: Column) -> tuple[dict[int, DataFrame]
 
 
 def _stem(size: int) -> Column:
-    return F.shiftright("word", 64 - 8 * size).alias("key")
+    return F.shiftright("stem", 64 - 8 * size).alias("key")
 
 
 def _with_inherited(rows: DataFrame, factors: dict[int, DataFrame], prior: Column) -> DataFrame:

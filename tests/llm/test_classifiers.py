@@ -39,7 +39,7 @@ def toxicity(docs, known):
     "query, column, fold, least",
     [
         (queries.quality_scores, "quality", queries.QUALITY_FOLD, 0.97),
-        (queries.toxicity_scores, "toxic", queries.TOXICITY_FOLD, 0.93),
+        (queries.toxicity_scores, "toxic", queries.TOXICITY_FOLD, 0.97),
     ],
 )
 def test_held_out_rows_are_predicted_without_their_labels(
@@ -48,7 +48,9 @@ def test_held_out_rows_are_predicted_without_their_labels(
     known = read_corpus_table(spark, sample, "labels")
     scored = query(spark, sample)
     is_right = (F.col("predicted") == F.col(column)).cast("int")
-    assert scored.where("held_out").join(known, "doc_id").agg(F.avg(is_right)).first()[0] >= least
+    held_out = scored.where("held_out").join(known, "doc_id")
+    shares = dict(held_out.rollup(column).agg(F.avg(is_right)).collect())
+    assert shares[None] >= least and min(shares[0], shares[1]) >= 0.85
 
     flipped = F.when(in_fold(*fold), 1 - F.col(column)).otherwise(F.col(column))
     known.withColumn(column, flipped).write.parquet(f"{tmp_path}/labels.parquet")
@@ -144,6 +146,21 @@ def test_a_rare_phrase_is_learned_however_much_other_text_there_is():
     assert toxic > 5 * ordinary
 
 
+def test_a_frequent_ordinary_phrase_of_a_neutral_word_is_learned():
+    rows = [(f"w{n} home", int(n % 8 == 0)) for n in range(4000)]
+    rows += [(f"w{n} go {'home' if n % 8 else 'west'}", int(n % 8 == 0)) for n in range(800)]
+    models = train_models(frame("text string, label int", rows))
+    tokens = Tokens(pa.array(["go home"]))
+    ordinary, toxic = models.probabilities(tokens.contexts, tokens.words)[:, 1]
+    assert ordinary > 5 * toxic
+
+
+def test_many_words_with_one_stem_stay_apart():
+    tokens = Tokens(pa.array([" ".join(f"привет{n}" for n in range(300_000))]))
+    assert len(np.unique(tokens.words["key"])) == len(np.unique(tokens.contexts)) == 300_000
+    assert len(np.unique(tokens.words["stem"])) == 1
+
+
 def test_joined_tables_give_the_same_results_as_broadcast_ones(monkeypatch):
     texts = [insulting(n, f"grubnik{n} go rot" if n % 4 == 0 else "fine") for n in range(200)]
     training = documents(list(enumerate(texts)))
