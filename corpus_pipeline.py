@@ -4,6 +4,9 @@
 
 The corpus folder holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Each stage takes all
 that the one before it kept, and all but the last return the columns of the documents.
+
+Every stage reads texts of any length whole, passes further columns through whatever their names,
+and turns an empty table into an empty one.
 """
 
 import argparse
@@ -22,27 +25,43 @@ from tallyhouse.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the ranker, learned from the folder's labels, rejects, and texts without words."""
+    """Drop what the ranker, learned from the folder's labels, rejects, and texts without words.
+
+    A null text has none. Rows with equal texts share their fate, whatever their ids.
+    """
     return drop_low_quality(docs, quality_ranker(spark, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the texts that are equal but for white space."""
+    """Keep one row of the texts that are equal but for white space; a null text is empty.
+
+    The longest stays, on a tie that with the smallest id, and of repeated rows one.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Rows without an id or without words stay. Rows that share an id stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's benchmark."""
+    """Drop the documents that hold a passage of the folder's benchmark.
+
+    Each row is judged by its own text, also if it is repeated or has no id. A null text stays.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample and repeat each source to its share of the training mix, one row per epoch."""
+    """Sample and repeat each source to its share of the training mix, one row per epoch.
+
+    Null is a source like any other, and texts without words are left out. The added columns
+    ``epoch`` and ``n_words`` replace any of the same name.
+    """
     return mix_sources(docs, TRAINING_MIX)
 
 

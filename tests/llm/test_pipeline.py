@@ -8,7 +8,7 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.corpus import read_corpus_table
 from tallyhouse.registry import equivalent_sql
 from tallyhouse.sources.scratch import materialize
-from tests.llm.corpora import assert_extras_survive, documents, odd_docs
+from tests.llm.corpora import assert_extras_survive, documents, odd_docs, prose
 from tests.support import assert_matches_sql, bag, duckdb_rows
 
 
@@ -43,7 +43,7 @@ def test_the_mix_has_no_junk_copies_or_leaks_and_most_clean_documents(spark, sam
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, sample, name):
     stage = dict(corpus_pipeline.STAGES)[name]
-    docs = documents([*odd_docs(), *odd_docs()[:2], (None, "nameless")])
+    docs = documents([*odd_docs(), *odd_docs()[:2], (None, "nameless"), (99, prose(9, 200_000))])
     docs = docs.withColumn("source", F.when(F.col("doc_id") > 9, "web"))
     result = materialize(stage(spark, docs, sample))
     assert result.dtypes[: len(docs.columns)] == docs.dtypes
