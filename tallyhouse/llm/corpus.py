@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.ordering import with_row_number
 from tallyhouse.operators.skew import join_many_to_one
 from tallyhouse.session import using_setting
-from tallyhouse.sources.scratch import scratch_folder, scratch_scope
+from tallyhouse.sources.scratch import materialize, scratch_folder, scratch_scope
 
 WHITE_SPACE = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"

@@ -34,6 +34,7 @@ def exact_copy_groups(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
     Texts are equal if they are identical without their ASCII white space; null counts as empty. Of
     equal texts, exactly one row is kept, even if rows are repeated: that with the most characters
     in the original, and then the smallest id. A null id comes last. Other columns are ignored.
+    A text of any length is compared whole, and an empty table gives no rows.
     """
     rows = docs.select("doc_id", _digest().alias("digest"), _rank().alias("rank"))
     rows = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))

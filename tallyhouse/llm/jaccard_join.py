@@ -49,7 +49,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = NEAR_COPIES)
     The component is the smallest id that the document reaches by links, itself included. A text
     that is null or has no words has no shingles and no links. Rows that share an id count as one
     document, with the links of all their texts. A row without an id is not linked, and its
-    component is null. Other columns are ignored.
+    component is null. Texts of any length are compared whole, other columns are ignored, and an
+    empty table gives no rows.
 
     Each set is first linked to the likeliest partner in its block. Then all pairs that are still in
     different components are traversed. A large group of near copies thus takes near-linear work.

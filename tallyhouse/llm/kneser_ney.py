@@ -167,7 +167,8 @@ def _count_bigrams(turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         order = chosen[np.argsort(pairs[chosen])]
         starts, sizes = arrays.runs(arrays.opens_run(pairs[order]))
         labels = np.repeat(rows["label"].to_numpy().astype(np.int64), tokens.counts)
-        sketch = 1 << (tokens.before(tokens.contexts) & 31) + 32 * labels
+        surroundings = arrays.scramble(tokens.before(tokens.contexts)).view(np.int64)
+        sketch = 1 << (surroundings & 31) + 32 * labels
         marked, words = np.add.reduceat(labels[order], starts), tokens.words[order[starts]]
         yield pa.record_batch(
             {

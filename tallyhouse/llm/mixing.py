@@ -40,7 +40,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     All count words, and ``taken`` counts repeats. A source's taken words add up to its target,
     rounded. A null text has no words, null is a source like any other, and a repeated row counts
-    each time. The same rows and seed give the same result. Other columns are ignored.
+    each time. The same rows and seed give the same result. Other columns are ignored. A text of any
+    length is counted whole, and an empty table gives no rows.
     """
     sizes = materialize(docs.select("doc_id", *_measures(recipe)))
     return _allot(sizes, sizes, recipe).select("doc_id", "size", "source_size", "target", "taken")

@@ -102,7 +102,8 @@ def score_quality(
     The quantile is ``reject_share``. By default it is the share of ``docs`` that rank among the
     labelled bad ones, so a clean corpus loses nothing. Equal texts get equal scores, and documents
     that tie at the quantile pass. A null text, or one without words, scores 0 and is not counted.
-    Any column named ``score`` is replaced.
+    A text of any length is scored whole. Any column named ``score`` is replaced, and an empty table
+    gives no rows.
     """
     cut = _quantile(docs, ranker, reject_share)
     log_odds = ranker.strength() - cut + math.log(pass_mark / (1 - pass_mark))

@@ -64,7 +64,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     It rests on two ratios of length-normalized likelihoods: that of the whole text, and that of its
     worst passage, which a long harmless text cannot dilute. A null text counts as empty, and an
-    empty one is equally likely in both classes. Equal texts get equal scores.
+    empty one is equally likely in both classes. Equal texts get equal scores, and an empty table
+    gives no rows.
 
     With small models nothing is shuffled. With large ones the documents are read several times.
     """
