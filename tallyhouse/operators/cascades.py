@@ -151,15 +151,16 @@ def screen_mapping(mapping: DataFrame, keys: DataFrame, max_length: int | None =
 
 
 def rekey_by_mapping(
-    read: TableReader, link: ForeignKey, mapping: DataFrame
+    read: TableReader, link: ForeignKey, mapping: DataFrame, open_files: FileOpener | None = None
 ) -> dict[str, DataFrame]:
     """Change the parent's keys by the pairs that ``screen_mapping`` accepts; the children follow.
 
     Both changed tables also hold each row's former key, as ``old_key``.
     """
 
-    def mapped(table: DataFrame, column: str) -> DataFrame:
-        rows, new = unchanged(table).withColumn("old_key", F.col(column)), F.col("new_key")
+    def mapped(table: str, column: str) -> DataFrame:
+        reached = _reach({}, table, mapping.select("old_key").toDF(column), read, open_files)
+        rows, new = reached.withColumn("old_key", F.col(column)), F.col("new_key")
         paired = join_many_to_one(rows, mapping.select("old_key", new), "old_key", "left")
         return _set_where(paired, new.isNotNull(), column, new).select(rows.columns)
 

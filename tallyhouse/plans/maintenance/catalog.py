@@ -70,7 +70,8 @@ def rekey_customers(warehouse: Warehouse, mapping: DataFrame, run_id: str) -> St
         screened = screen_mapping(mapping, keys, CUSTOMER_CODE_WIDTH)
         screened = screened.withColumn("run_id", F.lit(run_id))
         accepted, refused = stage_screened(warehouse, REJECTED_KEYS, screened)
-        changes = rekey_by_mapping(warehouse.read, ORDER_CUSTOMER, accepted.read(warehouse.spark))
+        pairs = accepted.read(warehouse.spark)
+        changes = rekey_by_mapping(warehouse.read, ORDER_CUSTOMER, pairs, step.open)
         step.commit(changes, append={REJECTED_KEYS: refused})
     return step
 

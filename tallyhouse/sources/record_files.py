@@ -111,10 +111,9 @@ def _by_header(records: DataFrame, names: Sequence[str], strict: bool) -> DataFr
     place = F.monotonically_increasing_id().alias("place")
     records = materialize(records.select("*", place, header).where(record != ""))
 
-    firsts = records.groupBy("file").agg(F.min("place").alias("place"))
-    headed = firsts.join(records.select("place", "header").dropna(), "place", "left")
-    columns = F.transform(_values(F.coalesce("header", F.lit(""))), lambda v: F.lower(_unquoted(v)))
-    layouts = materialize(headed.select("file", "place", columns).toDF("file", "top", "names"))
+    first = F.coalesce(F.min_by("header", "place"), F.lit(""))
+    columns = F.transform(_values(first), lambda name: F.lower(_unquoted(name))).alias("names")
+    layouts = materialize(records.groupBy("file").agg(F.min("place").alias("top"), columns))
     positions = [F.array_position("names", name).cast("int") - 1 for name in names]
     layouts = layouts.withColumn("positions", F.array(*positions))
     is_lacking = F.array_contains("positions", -1)

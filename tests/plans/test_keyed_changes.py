@@ -13,8 +13,9 @@ from tallyhouse.plans.maintenance.arrangement import arrange_tables
 from tallyhouse.plans.maintenance.housekeeping import compact_table, list_obsolete_folders
 from tallyhouse.plans.maintenance.keyed_changes import delete_by_key, update_by_key
 from tallyhouse.plans.maintenance.price_audit import PRICE_AUDIT, apply_staged_prices
+from tallyhouse.plans.sales.orders import look_up_orders
 from tallyhouse.registry import equivalent_sql
-from tests.support import assert_matches_sql, bag, files_of, input_frame, staged, values
+from tests.support import assert_matches_sql, bag, files_of, frame, input_frame, staged, values
 
 PRODUCTS = [{"product_id": n, "product_name": "Tea", "unit_price": 10} for n in range(200)]
 
@@ -104,6 +105,16 @@ def test_a_cascade_neither_reads_nor_writes_unreached_slices(
     assert (child, 1, rows_after) in bag(step.counts())
 
 
+def test_a_rekeyed_order_moves_to_the_slice_where_a_lookup_finds_it(shop):
+    arrange_tables(shop, ("trade_customers", "trade_orders"))
+    before = files_of(shop.read("trade_orders"))
+    catalog.rekey_customers(shop, frame("old_key string, new_key string", [("A", "NEW")]), "run")
+    assert len(before - files_of(shop.read("trade_orders"))) == 1
+    requests = frame("customer_id string", [("A",), ("NEW",)])
+    found = bag(look_up_orders(shop, requests=requests), "requested_key", "order_id")
+    assert found == bag([("A", None), ("NEW", 0)])
+
+
 def test_a_maintenance_run_on_arranged_tables_gives_the_same_counts(warehouse, awkward):
     arrange_tables(warehouse)
     report = catalog.maintain_catalog(warehouse, "run")
