@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordering import with_row_number
-from tallyhouse.operators.skew import join_many_to_one
+from tallyhouse.operators.skew import estimated_bytes, join_many_to_one
 from tallyhouse.session import using_setting
 from tallyhouse.sources.scratch import materialize, scratch_folder, scratch_scope
 
 WHITE_SPACE = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
+SLIGHT_BYTES_PER_CORE = 1 << 22
 
 _LAST_ID = 2**63 - 1
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -60,6 +61,18 @@ def unpacked(rows: DataFrame, **added: Column | str) -> DataFrame:
     )
 
 
+def is_slight(docs: DataFrame) -> bool:
+    """Tell whether a corpus is so small that shuffling it costs next to nothing."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return estimated_bytes(docs) <= cores * SLIGHT_BYTES_PER_CORE
+
+
+def on_all_cores(docs: DataFrame) -> DataFrame:
+    """Deal out a slight corpus, which may lie in fewer row groups than there are cores."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return docs.repartition(cores) if is_slight(docs) else docs
+
+
 def broadcast(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a value together with the code of its classes, which executors need not have."""
 

@@ -2,7 +2,7 @@
 
 A shard is a grid with a row per term and a column per document. Its points are *impacts*: what one
 term's occurrences in one document are worth, before the term's weight. Shards are built where the
-documents are read, so neither texts nor postings are shuffled, and no term is a hot key. Searching
+documents are read, so postings are never shuffled, and no term is a hot key. Searching
 shuffles only the counts of the wanted terms and each task's best documents.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.corpus import broadcast, settled
+from tallyhouse.llm.corpus import broadcast, on_all_cores, settled
 from tallyhouse.llm.k2_treap import K2Treap, Leaders, descend_best_first, encode_levels
 from tallyhouse.llm.texts import CHUNK_BYTES, Bytes, Words, binary_array, text_chunks
 from tallyhouse.operators.groups import top_per_group
@@ -87,7 +87,7 @@ def build_index(docs: DataFrame, scoring: Scoring = BM25) -> DataFrame:
 
     sizes = docs.select("text").mapInArrow(measure, "documents long, terms long")
     documents, terms = sizes.agg(F.sum("documents"), F.sum("terms")).first()
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = on_all_cores(docs).select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(build, from_arrow_schema(_SHARD))
 
 
