@@ -165,7 +165,7 @@ def rekey_by_mapping(
         return _set_where(paired, new.isNotNull(), column, new).select(rows.columns)
 
     columns = {link.parent: link.parent_key, link.table: link.column}
-    return {table: mapped(read(table), column) for table, column in columns.items()}
+    return {table: mapped(table, column) for table, column in columns.items()}
 
 
 def _reach(
