@@ -5,26 +5,31 @@ ends. Only these windows are counted. A shorter phrase is a prefix of the window
 one ROLLUP over the window's columns gives every length, down to the number of words per language.
 """
 
-import math
-from string import ascii_lowercase, ascii_uppercase
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import settled
+from tallyhouse.llm import arrays
+from tallyhouse.llm.corpus import is_slight, on_all_cores, settled
+from tallyhouse.llm.texts import Bytes, Words, binary_array, text_chunks
 from tallyhouse.operators.groups import top_per_group
 from tallyhouse.operators.shaping import union_all
-from tallyhouse.operators.skew import estimated_bytes, join_many_to_one
+from tallyhouse.operators.skew import join_many_to_one
+from tallyhouse.sources.scratch import materialize
 
 # The characters that no phrase crosses, and the language of a document that names none.
 BREAKS = ".,;:!?\n\v\f\r"
 UNKNOWN_LANGUAGE = "und"
 # The score of a phrase whose parts never occur without each other.
 FULL_SCORE = 1_000_000
-# Windows are shared out by their first word among a few passes, and the disk holds one pass's
-# shuffles. A corpus of up to this size per core takes a single pass.
-PASS_BYTES_PER_CORE = 1 << 23
-MAX_PASSES = 3
+# Windows are shared out by their first word among so many passes, and the disk holds one pass's
+# shuffles. A corpus of a few megabytes takes a single pass.
+PASSES = 3
 
 _PAD = ""
 
@@ -51,7 +56,8 @@ def mine_collocations(
     candidates = counts.where("length > 1").withColumnRenamed("occurrences", "a")
     standing = candidates.join(_commonest_extensions(candidates), ["lang", "phrase"], "left")
     is_absorbed = 100 * _exact("extended") >= absorbed_percent * _exact("a")
-    scored = _weakest_cuts(standing.where(F.col("extended").isNull() | ~is_absorbed), counts)
+    standing = materialize(standing.where(F.col("extended").isNull() | ~is_absorbed))
+    scored = _weakest_cuts(standing, counts.where(F.col("length").between(1, max_words - 1)))
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     ranked = top_per_group(scored, "rank", ["lang"], order, top)
     sizes = counts.where("length = 0").select("lang", F.col("occurrences").alias("n"))
@@ -72,32 +78,41 @@ def count_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10) -> D
     if max_words < 1 or min_count < 1:
         raise ValueError("a phrase needs a word and an occurrence")
     language = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE))
-    texts = docs.select(language.alias("lang"), "text")
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    passes = min(MAX_PASSES, math.ceil((estimated_bytes(docs) + 1) / cores / PASS_BYTES_PER_CORE))
-    if passes == 1:
-        # So small a corpus may lie in fewer row groups than there are cores.
-        texts = texts.repartition(cores)
-    leads = [f"word{offset}" for offset in range(max_words)]
-    windows, turn = _padded_windows(texts, leads), F.pmod(F.xxhash64(leads[0]), F.lit(passes))
-    counts = union_all(
-        [_marginals(windows.where(turn == n), leads, min_count) for n in range(passes)]
-    )
+    texts = on_all_cores(docs).select(language.alias("lang"), "text")
+    leads, passes = [f"word{n}" for n in range(max_words)], 1 if is_slight(docs) else PASSES
+    columns = ", ".join(f"{name} string" for name in ("lang", *leads))
+
+    def count(turn: int) -> DataFrame:
+        windows = texts.mapInArrow(partial(_padded_windows, leads, turn, passes), columns)
+        return _marginals(windows, leads, min_count)
+
+    counts = union_all(map(count, range(passes)))
     sizes = counts.where("length = 0").groupBy("lang", "phrase", "length").sum("occurrences")
     return counts.where("length > 0").union(sizes)
 
 
-def _padded_windows(texts: DataFrame, leads: list[str]) -> DataFrame:
-    """Return a row per word, with the words that follow it in its piece as lead columns.
+def _padded_windows(
+    leads: list[str], turn: int, passes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Give each word of one pass a row, with the words that follow it in its piece as lead columns.
 
-    Shifting a piece's array of words is ``lead`` over that piece, without a shuffle or a sort.
+    A task has each text's words in order, so ``lead`` over a piece needs no shuffle and no sort.
     """
-    marks, plain = f"{ascii_uppercase}\t{BREAKS}", f"{ascii_lowercase} {',' * len(BREAKS)}"
-    piece = F.explode(F.split(F.translate("text", marks, plain), ",")).alias("piece")
-    words = F.array_remove(F.split("piece", " "), "").alias("words")
-    shifted = [F.slice("words", n + 1, F.size("words")).alias(name) for n, name in enumerate(leads)]
-    pieces = texts.select("lang", piece).select("lang", words)
-    return pieces.select("lang", F.inline(F.arrays_zip(*shifted))).fillna(_PAD, leads)
+    unified = np.arange(256, dtype=np.uint8)
+    unified[list(BREAKS.encode())] = ord("\n")
+    for docs in text_chunks(batches):
+        lowered = Bytes(pc.ascii_lower(docs["text"]))
+        words = Words(binary_array(unified.take(lowered.data), lowered.bounds))
+        text = arrays.owners(words.counts)
+        piece = text + np.searchsorted(np.flatnonzero(words.data == ord("\n")), words.starts)
+        piece = np.pad(piece, (0, len(leads)), constant_values=-1)
+        first = np.flatnonzero(arrays.scramble(words.beginnings(8)) % passes == turn)
+        if len(first):
+            columns = {"lang": docs["lang"].take(text[first])}
+            for offset, name in enumerate(leads):
+                led = words.spelled(first + offset, missing=piece[first + offset] != piece[first])
+                columns[name] = led.view(pa.string()).fill_null(_PAD)
+            yield pa.record_batch(columns)
 
 
 @settled
@@ -139,7 +154,7 @@ def _weakest_cuts(candidates: DataFrame, counts: DataFrame) -> DataFrame:
         .withColumn("rest", _words_of_phrase(cut - F.col("length")))
     )
     for part, count in (("first", "l"), ("rest", "r")):
-        known = counts.where("length > 0").drop("length").toDF("lang", part, count)
+        known = counts.drop("length").toDF("lang", part, count)
         cuts = join_many_to_one(cuts, known, ["lang", part], keys_from=parts)
     together, apart = FULL_SCORE * _exact("a") * _exact("a"), _exact("l") * _exact("r")
     scored = F.struct(F.call_function("div", together, apart).alias("score"), cut, "l", "r")

@@ -135,8 +135,12 @@ class Words(Bytes):
 
     def encoded(self, words: np.ndarray) -> pa.DictionaryArray:
         """Return the chosen words as their ``ids``, with the bytes for which each one stands."""
+        return self.spelled(words).dictionary_encode()
+
+    def spelled(self, words: np.ndarray, missing: np.ndarray | None = None) -> pa.Array:
+        """Return the bytes of the chosen words, and null for any that are marked as ``missing``."""
         words_and_gaps = binary_array(self.data, np.stack([self.starts, self.ends], 1).ravel())
-        return words_and_gaps.take(2 * words).dictionary_encode()
+        return words_and_gaps.take(pa.array(2 * words, mask=missing))
 
     def byte_spans(self, firsts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Convert non-empty spans of words to spans of bytes."""

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import collocations, queries
+from tallyhouse.llm import queries
 from tallyhouse.llm.collocations import count_phrases, mine_collocations
 from tallyhouse.registry import equivalent_sql
 from tests.support import assert_matches_sql, bag, frame
@@ -73,7 +73,7 @@ def test_odd_texts_are_mined_like_brute_force(top, max_words, min_count):
 
 
 def test_the_marginals_of_several_passes_are_the_counts_of_every_length(monkeypatch):
-    monkeypatch.setattr(collocations, "PASS_BYTES_PER_CORE", 1)
+    monkeypatch.setattr("tallyhouse.llm.corpus.SLIGHT_BYTES_PER_CORE", 0)
     docs = made_up_docs()
     assert bag(count_phrases(corpus(docs), min_count=4)) == bag(
         (lang, " ".join(words), len(words), count)
