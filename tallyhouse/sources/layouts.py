@@ -60,8 +60,9 @@ class Layout:
         gathered = rows.withColumns(cell).hint("rebalance", *cell).drop("_bucket")
         options = {
             "parquet.block.row.count.limit": self.group_rows,
+            # Each row group gets the smallest filter, from 1 MB down to 1 KB, that fits its keys.
             "parquet.bloom.filter.adaptive.enabled": True,
-            "parquet.bloom.filter.max.bytes": 2 * self.group_rows,
+            "parquet.bloom.filter.candidates.number": 11,
             **{f"parquet.bloom.filter.enabled#{key}": True for key in self.keys},
         }
         writer = gathered.write.format("parquet").options(path=folder, **options)
