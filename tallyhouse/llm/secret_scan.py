@@ -2,8 +2,8 @@
 
 The lexer pairs each literal with the most sensitive name that it reaches, directly or through other
 constants. A pair scores the name's weight times how much the literal looks like a secret. Every row
-is judged as it passes by, so nothing is shuffled, and a text with no sign of a secret or of a
-sensitive name stays in the JVM.
+is judged as it passes by, so nothing is shuffled, and one pass of an automaton clears the
+texts that show no sign of a secret or a sensitive name.
 """
 
 import re
@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -142,7 +143,8 @@ def _with_secrets(docs: DataFrame, rules: SecretRules) -> DataFrame:
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def find(texts: pa.Array) -> pa.Array:
-        return pa.array([_findings(text or "", rules) for text in texts.to_pylist()], _FINDINGS)
+        suspects = pc.if_else(pc.match_substring_regex(texts, "|".join(signs)), texts, None)
+        return pa.array([_findings(t, rules) if t else [] for t in suspects.to_pylist()], _FINDINGS)
 
     def scored(found: Column) -> Column:
         score = F.when(found["kind"] == LITERAL, found["weight"] * _likeness(found, rules))
@@ -150,10 +152,10 @@ def _with_secrets(docs: DataFrame, rules: SecretRules) -> DataFrame:
         return F.struct(*described, score.otherwise(1.0).alias("score"))
 
     endings = "|".join(sorted({re.escape(name.split()[-1]) for name in rules.names}))
-    signs = [f"(?i:{endings})(?![a-z])", *(pattern for pattern, _ in PATTERNS.values())]
-    suspect = F.when(F.col("text").rlike("|".join(signs)), F.make_valid_utf8("text"))
+    signs = [f"(?i:{endings})(?:[^a-z]|$)", *(pattern for pattern, _ in PATTERNS.values())]
+    rows = packed(docs, find(F.make_valid_utf8("text")).alias("found"))
     secrets = F.filter(F.transform("found", scored), lambda s: s["score"] >= rules.min_score)
-    return packed(docs, find(suspect).alias("found")).select("row", secrets.alias("secrets"))
+    return rows.select("row", secrets.alias("secrets"))
 
 
 def _findings(text: str, rules: SecretRules) -> list[dict]:
