@@ -6,7 +6,6 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.operators import keyed_access
 from tallyhouse.operators.keyed_access import rows_with_keys
