@@ -2,8 +2,10 @@
 
 Each source gets a budget of words. Its documents are put in a hash-random order and taken until the
 budget is spent, starting over for as many epochs as that needs. The order is cut into ranges of the
-hash, and a document's offset is the sum of the earlier ranges plus a running sum inside its own. A
-source of n documents has about √n ranges, so neither sum sends a large source to one task.
+hash. A prefix sum over the ranges finds the one in which the budget ends, and a second one inside
+that range finds the document. A source of n documents has about √n ranges, so neither sum sends a
+large source to one task. Every row then compares its key with that document's, so no text is
+shuffled for the sums.
 """
 
 from collections.abc import Sequence
@@ -79,25 +81,46 @@ def _measures(recipe: Recipe) -> list[Column]:
 
 def _allot(rows: DataFrame, sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """Add the words ``taken`` to rows with the measures. ``sizes`` is a stored copy of these."""
-    sources = materialize(_targets(sizes, recipe))
-
-    def in_ranges(measured: DataFrame) -> DataFrame:
-        placed = join_many_to_one(measured, sources, "of", keys_from=sizes)
-        return placed.withColumn("range", F.floor(F.col("draw") * F.ceil(F.sqrt("documents"))))
-
-    def words_before(partition: list[str], order: str) -> Column:
-        earlier = Window.partitionBy(*partition).orderBy(order)
-        return F.sum("size").over(earlier.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-
-    totals = in_ranges(sizes).groupBy("of", "range").agg(F.sum("size").alias("size"))
-    offsets = totals.select("of", "range", words_before(["of"], "range").alias("range_offset"))
-    placed = in_ranges(rows).withColumn("offset", words_before(["of", "range"], "draw"))
-    placed = placed.join(offsets.hint("shuffle_hash"), ["of", "range"])
-    epochs = F.expr("budget div greatest(source_size, 1)")
-    left = F.col("budget") - epochs * F.col("source_size") - F.col("range_offset") - F.col("offset")
-    return placed.withColumn(
-        "taken", epochs * F.col("size") + F.greatest(F.lit(0), F.least("size", left))
+    ends = materialize(_budget_ends(sizes, materialize(_targets(sizes, recipe))))
+    placed = join_many_to_one(rows, ends, "of", keys_from=sizes)
+    key, left = F.struct("draw", "size"), F.col("left")
+    if not ends.where("copies > 1").isEmpty():
+        # Repeats of the row in which a budget ends have to share what is left of it.
+        is_last = key.eqNullSafe(F.col("last"))
+        sharing = placed.where(is_last).withColumn("left", left - _words_before("size", "draw"))
+        placed = placed.where(~is_last).unionByName(sharing)
+    part = F.when(key < F.col("last"), F.col("size"))
+    part = part.when(key == F.col("last"), F.greatest(F.lit(0), F.least("size", left)))
+    return placed.withColumn("taken", F.col("epochs") * F.col("size") + part.otherwise(0))
+
+
+def _budget_ends(sizes: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add each source's whole ``epochs``, and where a further, partial one ends.
+
+    That is at the key ``last``, which so many ``copies`` of a row have, with ``left`` words to go.
+    """
+
+    def last_of(parts: DataFrame, *order: str) -> DataFrame:
+        reached = parts.withColumn("left", F.col("left") - _words_before("words", *order))
+        return reached.where(F.col("left").between(1, F.col("words")))
+
+    sources = sources.withColumn("epochs", F.expr("budget div greatest(source_size, 1)"))
+    placed = join_many_to_one(sizes, sources, "of").select(
+        *("of", "draw", "size"),
+        F.floor(F.col("draw") * F.ceil(F.sqrt("documents"))).alias("range"),
+        (F.col("budget") - F.col("epochs") * F.col("source_size")).alias("left"),
     )
+    words, copies = F.sum("size").alias("words"), F.count("*").alias("copies")
+    ranges = last_of(placed.groupBy("of", "left", "range").agg(words), "range").drop("words")
+    inside = placed.drop("left").join(ranges, ["of", "range"])
+    keys = last_of(inside.groupBy("of", "left", "draw", "size").agg(words, copies), "draw", "size")
+    ends = keys.select("of", F.struct("draw", "size").alias("last"), "copies", "left")
+    return sources.join(ends, "of", "left")
+
+
+def _words_before(words: str, *order: str) -> Column:
+    earlier = Window.partitionBy("of").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum(words).over(earlier) - F.col(words)
 
 
 def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.mixing import Recipe, mix_sources, plan_mix
 from tallyhouse.llm.queries import TRAINING_MIX
+from tallyhouse.sources.scratch import materialize
 from tests.llm.corpora import CLASHING_NAMES, assert_extras_survive, prose
 from tests.support import bag, executed_plan, frame
 
@@ -49,6 +50,30 @@ def test_each_source_gives_exactly_its_capped_target():
     assert "Python" not in executed_plan(plan)
 
 
+@pytest.mark.parametrize("repeats", [False, True])
+@pytest.mark.parametrize("seed", [0, 1])
+def test_the_plan_equals_taking_the_documents_one_by_one(repeats, seed):
+    docs = corpus(3 * sourced_docs() if repeats else list(dict.fromkeys(sourced_docs())))
+    plan = plan_mix(docs, Recipe((5, 2, 1), volume=1.3, max_epochs=2, seed=seed)).collect()
+    target_of = {row.doc_id: row.target for row in plan}
+    order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1)
+    shuffled, expected = docs.orderBy(order).collect(), []
+    for source in SOURCE_WORDS:
+        rows = [row for row in shuffled if row.source == source]
+        left, taken = int(target_of[rows[0].doc_id] + 0.5), [0] * len(rows)
+        for place in 2 * list(range(len(rows))):
+            words = min(left, len((rows[place].text or "").split()))
+            taken[place] += words
+            left -= words
+        expected += zip((row.doc_id for row in rows), taken, strict=True)
+    assert bag((row.doc_id, row.taken) for row in plan) == bag(expected)
+
+
+def test_the_texts_of_distinct_rows_are_not_shuffled():
+    docs = materialize(corpus(list(dict.fromkeys(sourced_docs()))))
+    assert "hashpartitioning" not in executed_plan(mix_sources(docs, TRAINING_MIX))
+
+
 def test_the_mix_holds_the_planned_words():
     docs = sourced_docs()
     text_of, words = {doc_id: text for doc_id, text, _ in docs}, Counter()
@@ -71,5 +96,6 @@ def test_named_weights_and_many_epochs_of_a_long_text():
 
 def test_an_empty_table_gives_no_rows_and_weights_are_checked():
     assert mix_sources(corpus([]), TRAINING_MIX).collect() == []
+    assert plan_mix(corpus([]), TRAINING_MIX).collect() == []
     with pytest.raises(ValueError, match="weights"):
         plan_mix(corpus([]), Recipe([1, -1]))
