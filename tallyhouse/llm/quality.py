@@ -7,7 +7,7 @@ logistic loss on the feature differences of preference pairs: a good document be
 
 import math
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,13 +16,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays, learning
+from tallyhouse.llm.corpus import unpacked
 from tallyhouse.llm.texts import Words, text_chunks, text_slices
+from tallyhouse.sources.scratch import materialize
+
+# A share of the documents, or the least and the most that it may be.
+type Share = float | tuple[float, float]
 
 PAIRS_PER_DOCUMENT = 4
 RIDGE = 10.0
 # Quantiles are read from a histogram of asinh(strength), which has at most 20,001 bins.
 MAX_STRENGTH = math.sinh(10)
 BINS_PER_UNIT = 1000
+# The labels' share of bad texts is trusted to within so many standard errors.
+STANDARD_ERRORS = 3.0
+# A document whose strength is this close to the cut could have gone either way.
+CLOSE_CALL = 0.5
 
 # Bytes that are in none of these classes, such as those of other scripts, form one more.
 _BYTE_CLASSES = (
@@ -43,11 +52,16 @@ _FEATURES = 2 * (len(_BYTE_CLASSES) + 1 + _WORD_MEASURES) + 2
 
 @dataclass(frozen=True)
 class QualityRanker:
-    """The learned weights, and the strength that best tells the labelled classes apart."""
+    """The learned weights, and what the labels say about where to cut.
+
+    ``boundary`` is the strength that best tells the labelled classes apart. ``bad_share`` is the
+    confidence interval of the share of bad texts in the corpus from which the labels were drawn.
+    """
 
     center: np.ndarray
     weights: np.ndarray
     boundary: float
+    bad_share: tuple[float, float]
 
     def strength(self, text: str = "text") -> Column:
         """The strength of whole texts. A null text, or one without words, has the lowest."""
@@ -75,46 +89,56 @@ def fit_ranker(docs: DataFrame, labels: DataFrame, max_per_class: int = 10_000)
             yield pa.record_batch({"values": list(table[_has_words(table)])}, described)
 
     described = pa.schema({"values": pa.list_(pa.float64())})
-    sample = learning.balanced_sample(learning.usable_labels(labels, "quality"), max_per_class)
+    labels = learning.usable_labels(labels, "quality")
+    sample = learning.balanced_sample(labels, max_per_class)
     rows = learning.labelled_texts(docs, sample).mapInArrow(describe, "values array<double>")
     values = rows.toArrow()["values"].combine_chunks().flatten().to_numpy()
-    table = np.unique(values.reshape(-1, _FEATURES + 1), axis=0)
+    sampled = values.reshape(-1, _FEATURES + 1)
+    table = np.unique(sampled, axis=0)
     good, bad = (table[table[:, -1] == label, :-1] for label in (1, 0))
     if not len(good) or not len(bad):
-        return QualityRanker(np.zeros(_FEATURES), np.zeros(_FEATURES), boundary=-1.0)
+        return QualityRanker(np.zeros(_FEATURES), np.zeros(_FEATURES), -1.0, (0.0, 0.0))
 
     dice, pairs = np.random.default_rng(0), PAIRS_PER_DOCUMENT * max(len(good), len(bad))
     preferred, other = (side[dice.permutation(pairs) % len(side)] for side in (good, bad))
     center, spread = table[:, :-1].mean(axis=0), table[:, :-1].std(axis=0) + 0.01
     weights = learning.fit_logistic((preferred - other) / spread, np.ones(pairs), RIDGE) / spread
     boundary = _best_boundary((good - center) @ weights, (bad - center) @ weights)
-    return QualityRanker(center, weights, boundary)
+    # Each sampled text stands for as many labelled ones as its class was thinned out by.
+    labelled = dict(labels.groupBy("label").count().collect())
+    thinning = np.maximum(np.array([labelled[0], labelled[1]]) / max_per_class, 1)
+    n_bad, n_good = np.bincount(sampled[:, -1].astype(np.int64)) * thinning
+    return QualityRanker(center, weights, boundary, _wilson_interval(n_bad, n_bad + n_good))
 
 
 def score_quality(
     docs: DataFrame,
     ranker: QualityRanker,
-    reject_share: float | None = None,
+    reject_share: Share | None = None,
     pass_mark: float = 0.5,
+    columns: Sequence[str] = ("*",),
 ) -> DataFrame:
-    """Add a ``score`` from 0 to 1 that reaches ``pass_mark`` above a quantile of all documents.
+    """Return ``columns`` and a ``score`` from 0 to 1 that reaches ``pass_mark`` above a quantile.
 
-    The quantile is ``reject_share``. By default it is the share of ``docs`` that rank among the
-    labelled bad ones, so a clean corpus loses nothing. Equal texts get equal scores, and documents
-    that tie at the quantile pass. A null text, or one without words, scores 0 and is not counted.
-    A text of any length is scored whole. Any column named ``score`` is replaced, and an empty table
-    gives no rows.
+    The quantile of all documents is ``reject_share``. Given a range, such as ``ranker.bad_share``,
+    it is the one in that range with the fewest documents close to it. Leave it out for a table from
+    which the labels were not drawn: it is then the share of ``docs`` that rank among the labelled
+    bad ones, so a clean corpus loses nothing.
+
+    Each text is scored once and whole, and stored with the wanted columns. Equal texts get equal
+    scores, and documents that tie at the quantile pass. A null text, or one without words, scores 0
+    and is not counted. Any column named ``score`` is replaced, and an empty table gives no rows.
     """
-    cut = _quantile(docs, ranker, reject_share)
-    log_odds = ranker.strength() - cut + math.log(pass_mark / (1 - pass_mark))
-    return docs.withColumn("score", 1 / (1 + F.exp(-log_odds)))
+    rows = _with_margin(docs, ranker, reject_share, columns)
+    log_odds = F.col("margin") + math.log(pass_mark / (1 - pass_mark))
+    return unpacked(rows, score=1 / (1 + F.exp(-log_odds)))
 
 
 def drop_low_quality(
-    docs: DataFrame, ranker: QualityRanker, reject_share: float | None = None
+    docs: DataFrame, ranker: QualityRanker, reject_share: Share | None = None
 ) -> DataFrame:
     """Keep the rows that pass in ``score_quality``. No text is shuffled."""
-    return docs.where(ranker.strength() >= _quantile(docs, ranker, reject_share))
+    return unpacked(_with_margin(docs, ranker, reject_share, ["*"]).where("margin >= 0"))
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
@@ -167,18 +191,41 @@ def _best_boundary(good: np.ndarray, bad: np.ndarray) -> float:
     return float(middles[errors.argmin()])
 
 
-def _quantile(docs: DataFrame, ranker: QualityRanker, share: float | None) -> float:
+def _wilson_interval(hits: float, trials: float) -> tuple[float, float]:
+    """Return the least and the greatest share that could well have given so many hits."""
+    extra = STANDARD_ERRORS**2
+    middle = hits + extra / 2
+    reach = STANDARD_ERRORS * math.sqrt(hits * (trials - hits) / trials + extra / 4)
+    return float((middle - reach) / (trials + extra)), float((middle + reach) / (trials + extra))
+
+
+def _with_margin(
+    docs: DataFrame, ranker: QualityRanker, share: Share | None, columns: Sequence[str]
+) -> DataFrame:
+    """Return packed rows with the ``margin`` by which their strength exceeds the quantile."""
+    row, strength = F.struct(*columns).alias("row"), ranker.strength().alias("strength")
+    rows = materialize(docs.select(row, strength))
+    return rows.withColumn("margin", F.col("strength") - _quantile(rows, share, ranker.boundary))
+
+
+def _quantile(rows: DataFrame, share: Share | None, boundary: float) -> float:
     """Return a strength with ``share`` of the documents below it, midway between its neighbours."""
-    bins = docs.select(F.floor(F.asinh(ranker.strength()) * BINS_PER_UNIT).alias("bin"))
+    bins = rows.select(F.floor(F.asinh("strength") * BINS_PER_UNIT).alias("bin"))
     histogram = bins.groupBy("bin").count().toArrow().sort_by("bin")
     lower, upper = (np.sinh((histogram["bin"].to_numpy() + n) / BINS_PER_UNIT) for n in (0, 1))
     has_words = lower > 1 - MAX_STRENGTH
+    if not has_words.any():
+        return boundary
     lower, upper = lower[has_words], upper[has_words]
-    counts = histogram["count"].to_numpy()[has_words]
-    rejected = counts[upper <= ranker.boundary].sum() if share is None else share * counts.sum()
-    below = np.searchsorted(np.cumsum(counts), rejected, side="right")
-    if 0 < below < len(counts):
-        return float(upper[below - 1] + lower[below]) / 2
-    return float(
-        upper.max(initial=ranker.boundary) if below else lower.min(initial=ranker.boundary)
-    )
+    # There is a cut before each bin and one after the last, each with so many documents below it.
+    below = arrays.offsets_of(histogram["count"].to_numpy()[has_words])
+    middles = (upper[:-1] + lower[1:]) / 2
+    cuts = np.hstack([min(lower[0], boundary), middles, max(upper[-1], boundary)])
+    if share is None:
+        return float(cuts[np.count_nonzero(upper <= boundary)])
+    first, last = np.searchsorted(below, np.broadcast_to(share, 2) * below[-1], side="right") - 1
+    if not 0 <= first <= last:
+        raise ValueError("a share cannot be negative, and a range starts with its lower end")
+    allowed = cuts[first : last + 1]
+    under, over = (np.interp(allowed + step, cuts, below) for step in (-CLOSE_CALL, CLOSE_CALL))
+    return float(allowed[np.argmin(over - under)])

@@ -46,9 +46,12 @@ def quality_ranker(spark: SparkSession, folder: str) -> QualityRanker:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's quality score and verdict, and whether its label was held out."""
-    docs = read_corpus_table(spark, folder, "documents")
-    scored = score_quality(docs, quality_ranker(spark, folder), pass_mark=QUALITY_PASS_MARK)
+    """Each document's quality score and verdict, and whether its label was held out.
+
+    About as large a share of the documents fails as of those that were labelled for training.
+    """
+    docs, ranker = read_corpus_table(spark, folder, "documents"), quality_ranker(spark, folder)
+    scored = score_quality(docs, ranker, ranker.bad_share, QUALITY_PASS_MARK, columns=["doc_id"])
     return _verdicts(scored, in_fold(*QUALITY_FOLD), QUALITY_PASS_MARK)
 
 

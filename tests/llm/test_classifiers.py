@@ -1,5 +1,8 @@
 """The quality and toxicity classifiers, on held-out rows. All insults and junk are made up."""
 
+import math
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,11 +11,11 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import kneser_ney, queries
 from tallyhouse.llm.corpus import read_corpus_table
 from tallyhouse.llm.kneser_ney import Tokens, train_models
-from tallyhouse.llm.learning import in_fold, usable_labels
-from tallyhouse.llm.quality import drop_low_quality, fit_ranker, score_quality
-from tallyhouse.llm.toxicity import fit_toxicity, score_toxicity
+from tallyhouse.llm.learning import fit_logistic, in_fold, usable_labels
+from tallyhouse.llm.quality import drop_low_quality, fit_ranker, score_quality, text_features
+from tallyhouse.llm.toxicity import fit_toxicity, likelihood_ratios, score_toxicity
 from tests.llm.corpora import assert_extras_survive, documents, odd_docs, prose
-from tests.support import bag, frame, values
+from tests.support import bag, executed_plan, frame, values
 
 
 def labels(column, rows):
@@ -96,6 +99,89 @@ def test_the_quantile_follows_the_corpus_or_the_given_share():
     assert drop_low_quality(documents(clean), ranker, reject_share=0.25).count() in (30, 31)
 
 
+@pytest.mark.parametrize("bad, max_per_class", [(100, 1000), (300, 50)])
+def test_the_labelled_share_of_bad_texts_sets_the_cut(bad, max_per_class):
+    training = documents([(n, junk(n) if n < bad else prose(n, 40)) for n in range(1000)])
+    known = labels("quality", [(n, int(n >= bad)) for n in range(1000)])
+    ranker = fit_ranker(training, known, max_per_class)
+    least, most = ranker.bad_share
+    assert bad / 1000 - 0.05 < least < bad / 1000 < most < bad / 1000 + 0.05
+    kept = drop_low_quality(training, ranker, ranker.bad_share)
+    assert values(kept.where(F.col("doc_id") >= bad), "doc_id") == list(range(bad, 1000))
+    assert kept.where(F.col("doc_id") < bad).count() < bad / 100
+    assert "Python" not in executed_plan(kept)
+
+    clean = documents([(n, prose(n, 30 + n)) for n in range(400)])
+    ranked = [row.doc_id for row in clean.orderBy(ranker.strength()).collect()]
+    failed = score_quality(clean, ranker, ranker.bad_share, columns=["doc_id"]).where("score < 0.5")
+    assert failed.columns == ["doc_id", "score"] and least - 0.01 < failed.count() / 400 <= most
+    assert values(failed, "doc_id") == sorted(ranked[: failed.count()])
+
+
+def test_the_measures_of_repetition_equal_plain_counting():
+    texts = [text for _, text in odd_docs()] + [junk(1), junk(2)]
+    for text, features in zip(texts, text_features(pa.array(texts)), strict=True):
+        words = (text or "").encode().split()
+        triples = list(zip(words, words[1:], words[2:], strict=False))
+        counts = [
+            sum(len(word) <= 3 for word in words),
+            sum(len(word) > 15 for word in words),
+            sum(a == b for a, b in zip(words, words[1:], strict=False)),
+            len(words) - len(set(words)),
+            len(triples) - len(set(triples)),
+            max(Counter(words).values(), default=1) - 1,
+        ]
+        assert features[0] == pytest.approx(math.log1p(len(words)))
+        assert features[-6:] ** 2 * len(words) == pytest.approx(counts)
+
+
+def test_the_weights_equal_those_of_plain_gradient_descent_on_the_pairs():
+    differences, weights = np.random.default_rng(0).normal(0.3, size=(200, 4)), np.zeros(4)
+    for _ in range(2000):
+        pull = sum(pair / (1 + math.exp(pair @ weights)) for pair in differences)
+        weights += 0.005 * (pull - 10 * weights)
+    assert fit_logistic(differences, np.ones(200), 10) == pytest.approx(weights)
+
+
+def test_classes_with_the_same_texts_both_get_the_textbook_model():
+    texts = [prose(n, 25) for n in range(60)]
+    models = train_models(frame("text string, label int", [(t, c) for t in texts for c in (0, 1)]))
+
+    def bigrams_of(text):
+        return list(zip([None, *text.split()], text.split(), strict=False))
+
+    def discounted(count):
+        return count - kneser_ney.DISCOUNT if count > 1 else 0
+
+    bigrams = Counter(pair for text in 2 * texts for pair in bigrams_of(text))
+    continued = Counter(word for _, word in 2 * list(bigrams))
+    total = continued.total() + 1
+    floor = (1 - sum(map(discounted, continued.values())) / total) / (len(continued) + 1)
+
+    def probability(context, word):
+        alone = discounted(continued[word]) / total + floor
+        seen = [count for (before, _), count in bigrams.items() if before == context]
+        backoff = 1 - sum(map(discounted, seen)) / max(sum(seen), 1)
+        return discounted(bigrams[context, word]) / max(sum(seen), 1) + backoff * alone
+
+    text = f"{texts[0]} neverseen {prose(99, 30)}"
+    tokens, expected = Tokens(pa.array([text])), [probability(*pair) for pair in bigrams_of(text)]
+    for found in models.probabilities(tokens.contexts, tokens.words):
+        assert found == pytest.approx(expected, rel=1e-5)
+
+
+def test_the_likelihood_ratios_equal_sums_taken_word_by_word():
+    rows = [(insulting(n, "fine" if n % 4 else "grubnik"), int(n % 4 == 0)) for n in range(200)]
+    models = train_models(frame("text string, label int", rows)).small
+    texts = [insulting(900, "grubnik", 120), None, "grubnik", "", insulting(901, "fine", 70)]
+    for text, found in zip(texts, likelihood_ratios(models, pa.array(texts)).T, strict=True):
+        tokens = Tokens(pa.array([text or ""]))
+        ordinary, toxic = models.probabilities(tokens.contexts, tokens.words)
+        ratios = [math.log(a / b) for a, b in zip(toxic, ordinary, strict=True)]
+        peak = max((sum(ratios[n : n + 50]) for n in range(len(ratios))), default=0)
+        assert found == pytest.approx([sum(ratios) / max(len(ratios), 1), peak / 50], abs=1e-6)
+
+
 def test_insults_are_found_as_words_as_phrases_and_deep_in_long_texts():
     insults = ["grubnik", "Grubnik!", "go rot", "go home", "wood rot", "go west", "dry rot", "fine"]
     training = documents([(n, insulting(n, insults[n % 8])) for n in range(800)])
