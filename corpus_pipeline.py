@@ -10,6 +10,7 @@ and turns an empty table into an empty one.
 """
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,15 +22,17 @@ from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.quality import drop_low_quality
 from tallyhouse.llm.queries import TRAINING_MIX, quality_ranker
 from tallyhouse.session import start_session
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.filesystem import scoped_folder
+from tallyhouse.sources.scratch import scratch_folder, scratch_scope, shared_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the ranker, learned from the folder's labels, rejects, and texts without words.
+    """Drop texts without words, and of the others the worst: the share that the labels call bad.
 
-    A null text has none. Rows with equal texts share their fate, whatever their ids.
+    A null text has no words. Rows with equal texts share their fate, whatever their ids.
     """
-    return drop_low_quality(docs, quality_ranker(spark, sf_dir))
+    ranker = quality_ranker(spark, sf_dir)
+    return drop_low_quality(docs, ranker, ranker.bad_share)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,11 +78,25 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result in the shared folder."""
+    """Apply the stages to the folder's documents, storing each result in the shared folder.
+
+    A stage's working data goes when its result is stored, and that result when the next one is.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *filters, (_, last) = STAGES
+    with ExitStack() as stored:
+        for name, stage in filters:
+            with stored.pop_all(), scratch_scope(spark):
+                folder = stored.enter_context(scoped_folder(spark, shared_folder(spark), name))
+                docs = _store(stage(spark, docs, sf_dir), folder)
+        folder = scratch_folder(spark, "mix")
+        with scratch_scope(spark):
+            return _store(last(spark, docs, sf_dir), folder)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 if __name__ == "__main__":
