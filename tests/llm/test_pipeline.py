@@ -1,5 +1,7 @@
 """The corpus pipeline, and the reports that SQL can state."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ import corpus_pipeline
 from tallyhouse.llm import queries
 from tallyhouse.llm.corpus import read_corpus_table
 from tallyhouse.registry import equivalent_sql
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, shared_folder
 from tests.llm.corpora import assert_extras_survive, documents, odd_docs, prose
 from tests.support import assert_matches_sql, bag, duckdb_rows
 
@@ -50,3 +52,18 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, sample, name):
     assert name == "mixing" or (result.columns == docs.columns and bag(result) <= bag(docs))
     assert_extras_survive(result)
     assert stage(spark, docs.limit(0), sample).collect() == []
+
+
+def test_only_the_latest_result_stays_on_disk(spark, sample, monkeypatch):
+    def stored_tables():
+        return set(Path(shared_folder(spark)).rglob("_SUCCESS"))
+
+    def stage(spark, docs, folder):
+        held.append(len(stored_tables() - before))
+        return materialize(docs)
+
+    before, held = stored_tables(), []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage) for name in "abcd"])
+    result = corpus_pipeline.run(spark, sample)
+    assert held == [0, 1, 1, 1] and len(stored_tables() - before) == 1
+    assert bag(result) == bag(read_corpus_table(spark, sample, "documents"))
