@@ -13,7 +13,8 @@ No core can crowd a task:
 
 - Each chunk of input is searched by itself first, so of its equal pieces only one is shuffled.
 - A core that stands in many different surroundings is lengthened until these fall apart.
-- A core that very many chunks send is salted, and what each salt keeps is searched once more.
+- A core that very many chunks send is salted. Each salt keeps a window once at most. What they keep
+  is searched again, first in runs and then window by window, each routed by all of its own text.
 
 A sample finds such cores. It affects the balance of tasks, and never the result.
 """
@@ -21,6 +22,7 @@ A sample finds such cores. It affects the balance of tasks, and never the result
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import arrays
 from tallyhouse.llm.corpus import broadcast, identified, settled, unpacked
 from tallyhouse.llm.texts import Bytes, binary_array, text_chunks, text_slices, whole_groups
+from tallyhouse.operators.shaping import union_all
 from tallyhouse.sources.scratch import materialize
 
 SAMPLED_SHARE = 0.02
@@ -96,7 +99,8 @@ def remove_repeats(docs: DataFrame, search: Search, unit: str, kept_type: str) -
 @settled
 def _find_repeats(texts: DataFrame, search: Search) -> DataFrame:
     """Return the ``spans`` of units that repeated windows cover, for the documents with any."""
-    hot = broadcast(texts.sparkSession, _hot_cores(texts, search))
+    cores, salts = _hot_cores(texts, search)
+    hot = broadcast(texts.sparkSession, (cores, salts))
     routed = texts.mapInArrow(
         partial(_route_pieces, search, hot), f"{_PLACE}, core long, salt int, repeated boolean"
     )
@@ -108,17 +112,16 @@ def _find_repeats(texts: DataFrame, search: Search) -> DataFrame:
     passages = texts.join(wanted.hint("shuffle_hash"), ["id", "tag"]).mapInArrow(
         partial(_cut_passages, search), f"{_PLACE}, core long, salt int, text binary"
     )
-    searched = materialize(_search_shards(passages, search))
-    kept_by_salts = searched.where("text IS NOT NULL").withColumn("salt", F.lit(0))
+    found = [routed.where("repeated")]
+    for singly in (False, True) if salts.max() > 1 else ():
+        searched = materialize(_search_shards(passages, search, singly))
+        found.append(searched.where("text IS NULL"))
+        passages = searched.where("text IS NOT NULL").withColumn("salt", F.lit(0 if singly else 1))
+    found.append(_search_shards(passages, search))
 
     span = F.struct("start", (F.col("start") + F.col("windows") + (search.width - 1)).alias("stop"))
-    found = (
-        routed.where("repeated")
-        .select("id", "tag", "start", "windows")
-        .union(searched.where("text IS NULL").drop("core", "text"))
-        .union(_search_shards(kept_by_salts, search).drop("core", "text"))
-    )
-    return found.groupBy("id", "tag").agg(F.collect_set(span).alias("spans"))
+    runs = union_all(rows.select("id", "tag", "start", "windows") for rows in found)
+    return runs.groupBy("id", "tag").agg(F.collect_set(span).alias("spans"))
 
 
 def _hot_cores(texts: DataFrame, search: Search) -> tuple[arrays.HashLookup, np.ndarray]:
@@ -137,11 +140,14 @@ def _hot_cores(texts: DataFrame, search: Search) -> tuple[arrays.HashLookup, np.
     return arrays.HashLookup(table["core"].to_numpy()), np.append(table["salts"].to_numpy(), 1)
 
 
-def _search_shards(passages: DataFrame, search: Search) -> DataFrame:
-    """Return the runs of repeated windows and, with their text, the salted pieces still open."""
+def _search_shards(passages: DataFrame, search: Search, singly: bool = False) -> DataFrame:
+    """Return the runs of repeated windows and, with their text, the salted ones still open.
+
+    These come in runs too, or ``singly``.
+    """
     shards = passages.withColumn("route", F.xxhash64("core", "salt")).repartition("route")
     return shards.sortWithinPartitions("route").mapInArrow(
-        partial(_search_passages, search), f"{_PLACE}, core long, text binary"
+        partial(_search_passages, search, singly), f"{_PLACE}, core long, text binary"
     )
 
 
@@ -264,19 +270,40 @@ def _cut_passages(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator
             yield pieces[part].append_column("text", units.cut(first[part], stop[part]))
 
 
-def _search_passages(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_passages(
+    search: Search, singly: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Index one shard of whole routes after another."""
     for shard in whole_groups(batches, "route", "text"):
         shard = _distinct_in_order(shard, _IN_ORDER)
         units, start = search.units(shard["text"]), shard["start"].to_numpy()
         pieces = Pieces(units.bounds[:-1], shard["windows"].to_numpy(), shard["core"].to_numpy())
         found, still_open = _search_pieces(search, units, pieces)
-        places = _places(shard, units, found)
-        places["start"] += start[units.text_of(found.first)]
-        no_text = pa.nulls(len(found.first), shard["text"].type)
-        yield pa.record_batch({**places, "core": found.core, "text": no_text})
-        kept = shard.filter(still_open & (shard["salt"].to_numpy() > 0))
-        yield pa.record_batch({name: kept[name] for name in (*places, "core", "text")})
+        salted = pieces[still_open & (shard["salt"].to_numpy() > 0)]
+        kept = _open_runs(search, units, salted, found, singly) if len(salted.first) else ()
+        for runs, text in chain([(found, pa.nulls(len(found.first)))], kept):
+            places = _places(shard, units, runs)
+            places["start"] += start[units.text_of(runs.first)]
+            yield pa.record_batch({**places, "core": runs.core, "text": text.cast(pa.binary())})
+
+
+def _open_runs(
+    search: Search, units: Bytes, pieces: Pieces, repeated: Pieces, singly: bool
+) -> Iterator[tuple[Pieces, pa.Array]]:
+    """Cut out the windows of some pieces that are not repeated. Each run is its own core."""
+    is_open = np.zeros(units.bounds[-1], bool)
+    is_open[arrays.expand(pieces.first, pieces.windows)] = True
+    is_open[arrays.expand(repeated.first, repeated.windows)] = False
+    places = np.flatnonzero(is_open)
+    apart = arrays.opens_run(places - np.arange(len(places)), units.text_of(places))
+    heads, windows = arrays.runs(apart | singly)
+    first, stop = places[heads], places[heads] + windows + search.width - 1
+    starts, ends = units.byte_spans(first, stop)
+    for part in arrays.slices_by_weight(ends - starts, search.chunk_bytes):
+        text = units.cut(first[part], stop[part])
+        alone = search.units(text)
+        whole = _Windows(alone, search.width).fingerprint(alone.bounds[:-1], alone.bounds[1:])
+        yield Pieces(first[part], windows[part], whole.view(np.int64)), text
 
 
 def _search_pieces(search: Search, units: Bytes, pieces: Pieces) -> tuple[Pieces, np.ndarray]:

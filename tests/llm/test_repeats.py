@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm import queries, repeats
+from tallyhouse.llm.arrays import HashLookup
 from tallyhouse.llm.fm_index import SEPARATOR, FmIndex
 from tallyhouse.llm.substring_dedup import dedup_substrings
 from tallyhouse.llm.suffix_dedup import dedup_by_suffix_array
@@ -83,6 +84,22 @@ def test_lengthened_and_salted_cores_change_nothing(monkeypatch, method, width):
     assert min(salts) == 0 and max(salts) > 1
 
 
+@EITHER
+def test_salts_hand_on_one_row_per_route_however_varied_their_pieces(monkeypatch, method, width):
+    search_shards, largest = repeats._search_shards, []
+
+    def recording(passages, *arguments):
+        largest.append(max(bag(passages, "core", "salt").values()))
+        return search_shards(passages, *arguments)
+
+    every_core_has_three_salts = HashLookup(np.empty(0, np.int64)), np.array([3])
+    monkeypatch.setattr(repeats, "_hot_cores", lambda *_: every_core_has_three_salts)
+    monkeypatch.setattr(repeats, "_search_shards", recording)
+    docs = [(n, f"{prose(n, 12)} {prose(0, 30)} {prose(n + 999, 12)}") for n in range(1, 120)]
+    assert_like_brute_force(method, docs, width, partitions=8)
+    assert largest[0] > 20 and len(largest) == 3 and max(largest[1:]) <= 3
+
+
 @EITHER
 def test_a_text_longer_than_a_chunk_is_searched_whole(method, width):
     long = prose(1, 200_000)
