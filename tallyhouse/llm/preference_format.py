@@ -14,6 +14,7 @@ from tallyhouse.operators.skew import join_many_to_one
 from tallyhouse.sources.scratch import materialize
 
 _SIDES = ("chosen", "rejected")
+_SECTIONS = ("prompt", *_SIDES)
 
 
 @dataclass(frozen=True)
@@ -56,37 +57,21 @@ def format_preferences(
     prompt exhausts has an empty completion. Other columns are ignored, and empty tables give no
     rows.
     """
-    turns = _numbered_turns(chosen, rejected, template)
-    placed = join_many_to_one(turns, materialize(_forks(turns)), "pair")
-    in_prompt = F.col("position") < F.col("fork")
-    turn = F.struct(
-        "position",
-        F.when(in_prompt, "prompt").otherwise(F.col("side")).alias("section"),
-        "role",
-        "text",
-    )
-    part = F.floor((F.col("position") - 1) / part_turns if part_turns else F.lit(0)).alias("part")
-    parts = (
-        placed.where(~in_prompt | (F.col("side") == "chosen"))
-        .groupBy("conv_id", part, "trainable")
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    )
-    sections = {name: _section(name) for name in ("prompt", *_SIDES)}
+    turns = _both_sides(chosen, rejected, template)
+    parts = _in_parts(turns, template, part_turns) if part_turns else _whole(turns, template)
     return parts.select(
         "conv_id",
         "part",
-        *(_rendered(turns, template).alias(name) for name, turns in sections.items()),
-        *(_loss_mask(sections[side], template).alias(f"{side}_mask") for side in _SIDES),
-        *(F.size(turns).alias(f"{name}_turns") for name, turns in sections.items()),
+        *(_rendered(F.col(name), template).alias(name) for name in _SECTIONS),
+        *(_loss_mask(F.col(side), template).alias(f"{side}_mask") for side in _SIDES),
+        *(F.size(name).alias(f"{name}_turns") for name in _SECTIONS),
         "trainable",
     )
 
 
-def _numbered_turns(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Give the distinct turns of each side of a ``pair`` their ``position``, from 1."""
+def _both_sides(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate) -> DataFrame:
     first, second = (
         rows.select(
-            F.to_json(F.struct("conv_id")).alias("pair"),
             "conv_id",
             F.lit(side).alias("side"),
             "turn",
@@ -95,8 +80,61 @@ def _numbered_turns(chosen: DataFrame, rejected: DataFrame, template: ChatTempla
         )
         for side, rows in zip(_SIDES, (chosen, rejected), strict=True)
     )
-    content = F.sha2(F.concat(F.sha2("role", 256), "text"), 256)
-    turns = materialize(first.union(second).distinct().withColumn("content", content))
+    return first.union(second)
+
+
+def _whole(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Split each pair into its sections inside the row that it becomes, after a single shuffle."""
+
+    def sortable(turn: Column) -> Column:
+        order = [turn["turn"].isNull(), turn["turn"], turn["role"], _content(turn)]
+        said = F.struct(turn["role"].alias("role"), turn["text"].alias("text")).alias("said")
+        return F.struct(*(key.alias(f"key{n}") for n, key in enumerate(order)), said)
+
+    def in_order(side: str) -> Column:
+        distinct = F.collect_set(F.when(F.col("side") == side, F.struct("turn", "role", "text")))
+        return F.sort_array(F.transform(distinct, sortable))["said"].alias(side)
+
+    pairs = turns.groupBy("conv_id").agg(*map(in_order, _SIDES))
+    agreement = F.array_append(F.zip_with(*_SIDES, lambda a, b: a.eqNullSafe(b)), False)
+    pairs = pairs.withColumn("fork", F.array_position(agreement, False).cast("int")).select(
+        "conv_id",
+        F.lit(0).cast("long").alias("part"),
+        F.slice("chosen", 1, F.col("fork") - 1).alias("prompt"),
+        *(F.slice(side, "fork", F.size(side)).alias(side) for side in _SIDES),
+    )
+    first, second = (F.array_contains(f"{side}.role", template.trained_role) for side in _SIDES)
+    return pairs.withColumn("trainable", first & second)
+
+
+def _in_parts(turns: DataFrame, template: ChatTemplate, part_turns: int) -> DataFrame:
+    """Split pairs into sections and parts, without ever bringing a whole pair together."""
+    turns = _numbered(turns, template)
+    placed = join_many_to_one(turns, materialize(_forks(turns)), "pair")
+    in_prompt = F.col("position") < F.col("fork")
+    turn = F.struct(
+        "position",
+        F.when(in_prompt, "prompt").otherwise(F.col("side")).alias("section"),
+        "role",
+        "text",
+    )
+    part = F.floor((F.col("position") - 1) / part_turns).alias("part")
+    return (
+        placed.where(~in_prompt | (F.col("side") == "chosen"))
+        .groupBy("conv_id", part, "trainable")
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        .withColumns({name: _section(name) for name in _SECTIONS})
+    )
+
+
+def _content(turn: Column) -> Column:
+    return F.sha2(F.concat(F.sha2(turn["role"], 256), turn["text"]), 256)
+
+
+def _numbered(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Give the distinct turns of each side of a ``pair`` their ``position``, from 1."""
+    keys = {"pair": F.to_json(F.struct("conv_id")), "content": _content(F.struct("role", "text"))}
+    turns = materialize(turns.distinct().withColumns(keys))
     order = [*nulls_last("turn"), "role", "content"]
     numbered = with_row_number(turns, "position", order, by=["pair", "side"])
     return materialize(numbered.withColumn("is_trained", F.col("role") == template.trained_role))

@@ -3,12 +3,14 @@
 import random
 from os.path import commonprefix
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.preference_format import ChatTemplate, format_preferences
 from tests.support import bag, executed_plan, frame
 
 BRIEF = ChatTemplate("<", ">", ";", trained_role="a", unknown_role="?")
+WHOLE_OR_IN_PARTS = pytest.mark.parametrize("part_turns", [None, 2000])
 
 
 def turns(rows):
@@ -43,7 +45,8 @@ def test_the_common_turns_become_the_prompt_and_answers_are_unmasked():
     assert "Python" not in executed_plan(result)
 
 
-def test_odd_pairs_have_defined_results():
+@WHOLE_OR_IN_PARTS
+def test_odd_pairs_have_defined_results(part_turns):
     long = "x" * 2_000_000
     chosen = [
         (1, 0, "u", "same"),
@@ -60,7 +63,7 @@ def test_odd_pairs_have_defined_results():
     ]
     rejected = [(1, 7, "u", "same"), (None, 0, None, ""), (None, 1, "a", "no"), (3, 0, "u", "q")]
     rejected += [(4, 0, "a", "d"), (4, 1, "u", "b")]
-    result = format_preferences(turns(chosen), turns(rejected), BRIEF)
+    result = format_preferences(turns(chosen), turns(rejected), BRIEF, part_turns)
     assert bag(result, "conv_id", "prompt", "chosen", "rejected", "trainable") == bag(
         [
             (1, "<u>same;", "", "", False),
@@ -87,7 +90,8 @@ def test_a_huge_conversation_comes_in_parts_that_join_up():
     assert unmasked == [f"t{n};" for n in range(1751, 3000, 2)]
 
 
-def test_pairs_of_any_length_equal_a_turn_by_turn_comparison():
+@WHOLE_OR_IN_PARTS
+def test_pairs_of_any_length_equal_a_turn_by_turn_comparison(part_turns):
     dice, sides, expected = random.Random(0), ([], []), []
 
     def made_up(count):
@@ -107,7 +111,7 @@ def test_pairs_of_any_length_equal_a_turn_by_turn_comparison():
         expected.append((conv_id, rendered(prompt), *map(rendered, ends), *answers, all(answers)))
 
     found = []
-    for row in format_preferences(*map(turns, sides), BRIEF).collect():
+    for row in format_preferences(*map(turns, sides), BRIEF, part_turns).collect():
         answers = ([row[s][a:b] for a, b in row[f"{s}_mask"]] for s in ("chosen", "rejected"))
         found.append((row.conv_id, row.prompt, row.chosen, row.rejected, *answers, row.trainable))
     assert bag(found) == bag(expected)
