@@ -2,10 +2,12 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import arrays
 from tallyhouse.llm.corpus import broadcast, identified, packed, unpacked
 from tallyhouse.llm.qgram_filter import ItemIndex, MatchRule
 from tallyhouse.llm.texts import text_slices
@@ -13,8 +15,11 @@ from tallyhouse.operators.shaping import union_all
 from tallyhouse.sources.scratch import materialize
 
 PASSAGES = MatchRule()
-# The index of a block of this many characters, which is broadcast, takes about 80 MB.
+# The index of a block of this many characters takes about 80 MB. A task holds two at most.
 BLOCK_CHARS = 2_000_000
+# One scan of the corpus serves about this many bytes of items, which are broadcast as text.
+SCAN_BYTES = 1 << 27
+_ID_BYTES = 12
 
 
 def with_contamination(
@@ -42,27 +47,47 @@ def drop_contaminated(
     return unpacked(_with_matches(docs, benchmark, rule).where(F.size("matches") == 0))
 
 
+class _Items:
+    """Items in blocks. The first block stays indexed, and the others are indexed in turn."""
+
+    def __init__(self, items: pa.Table, rule: MatchRule) -> None:
+        self.ids, self._texts = (column.combine_chunks() for column in items.columns)
+        sizes = pc.utf8_length(self._texts).to_numpy() + rule.gap
+        first, *self._later = list(arrays.slices_by_weight(sizes, BLOCK_CHARS)) or [slice(0)]
+        self._first = ItemIndex(self._texts[first], rule)
+
+    def search(self, texts: pa.Array) -> np.ndarray:
+        """Return matches as ``ItemIndex.search`` does."""
+
+        def in_block(index: ItemIndex, start: int) -> list[np.ndarray]:
+            parts = text_slices(texts)
+            return [index.search(texts[part]) + [[part.start], [start], [0]] for part in parts]
+
+        found = in_block(self._first, 0)
+        for block in self._later:
+            found += in_block(ItemIndex(self._texts[block], self._first.rule), block.start)
+        matches = np.hstack(found)
+        return matches[:, arrays.stable_order(matches[0])]
+
+
 def _with_matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
-    """Return the packed rows with their ``matches``, scanning them once per block of items.
+    """Return the packed rows with their ``matches``, scanning them once per ``SCAN_BYTES``.
 
-    The last block is searched as the rows pass by, so a benchmark of one block shuffles nothing.
+    The last scan searches the rows as they pass by, so a single one shuffles nothing.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text != ''")
-    blocks = (items.agg(F.sum(F.length("text") + rule.gap)).first()[0] or 0) // BLOCK_CHARS + 1
+    scans = (items.agg(F.sum(F.octet_length("text") + _ID_BYTES)).first()[0] or 0) // SCAN_BYTES + 1
 
-    def index(block: int) -> Broadcast:
-        in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block
-        ids, texts = (
-            c.combine_chunks() for c in items.where(in_block).distinct().toArrow().columns
-        )
-        return broadcast(docs.sparkSession, (ids, ItemIndex(texts, rule)))
+    def share(scan: int) -> Broadcast:
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(scans)) == scan)
+        return broadcast(docs.sparkSession, _Items(chosen.distinct().toArrow(), rule))
 
-    rows, earlier = identified(docs) if blocks > 1 else packed(docs), []
-    for shared in map(index, range(blocks - 1)):
+    rows, earlier = identified(docs) if scans > 1 else packed(docs), []
+    for shared in map(share, range(scans - 1)):
         found = rows.select("id", "tag", F.explode(_matches(shared)).alias("match"))
         earlier.append(materialize(found))
         shared.destroy()
-    rows = rows.withColumn("matches", _matches(index(blocks - 1)))
+    rows = rows.withColumn("matches", _matches(share(scans - 1)))
     if not earlier:
         return rows
     more = union_all(earlier).groupBy("id", "tag").agg(F.collect_set("match").alias("more"))
@@ -70,14 +95,12 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> Dat
     return rows.join(more, ["id", "tag"], "left").withColumn("matches", everything)
 
 
-def _matches(block: Broadcast) -> Column:
+def _matches(items: Broadcast) -> Column:
     @F.arrow_udf("array<struct<item_id: long, edits: long>>")
     def matches(texts: pa.Array) -> pa.Array:
-        item_ids, index = block.value
-        text, item, edits = np.hstack(
-            [index.search(texts[part]) + [[part.start], [0], [0]] for part in text_slices(texts)]
-        )
-        found = pa.StructArray.from_arrays([item_ids.take(item), edits], ["item_id", "edits"])
+        text, item, edits = items.value.search(texts)
+        item_ids = items.value.ids.take(item)
+        found = pa.StructArray.from_arrays([item_ids, edits], ["item_id", "edits"])
         return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)), found)
 
     return matches("row.text")

@@ -158,7 +158,10 @@ class ItemIndex:
         self._short = [_ShortItems(self._items, size) for size in sizes]
 
     def search(self, texts: pa.Array) -> np.ndarray:
-        """Return as rows the numbers of the text and item of each match, and its fewest edits."""
+        """Return as rows the numbers of the text and item of each match, and its fewest edits.
+
+        Once a text holds a passage of an item exactly, the two are not aligned any further.
+        """
         rule, folded = self.rule, Folded(texts, self.rule)
         hashes, inside = folded.q_grams(rule.q, self._hash_bits)
         firsts = self._directory.take(hashes)
@@ -166,12 +169,18 @@ class ItemIndex:
         positions = np.flatnonzero(inside & (counts > 0))
         firsts, counts = firsts[positions], counts[positions]
         found = [np.empty((3, 0), np.int64), *(items.search(folded) for items in self._short)]
+        settled, n_items = np.empty(0, np.int64), len(self._passage)
         for part in arrays.slices_by_weight(counts, _HITS_AT_ONCE):
             part = slice(part.start, part.stop + rule.passage_chars + rule.max_edits)
             places = self._places.take(arrays.expand(firsts[part], counts[part]))
             regions = self._dense_regions(np.repeat(positions[part], counts[part]) - places, places)
             for start in range(0, regions.shape[1], _ALIGNMENTS_AT_ONCE):
-                found.append(self._verify(folded, *regions[:, start : start + _ALIGNMENTS_AT_ONCE]))
+                band, item, place = batch = regions[:, start : start + _ALIGNMENTS_AT_ONCE]
+                pairs = self._holders(folded, band, place) * n_items + item
+                if (is_open := ~np.isin(pairs, settled)).any():
+                    text, item, edits = matches = self._verify(folded, *batch[:, is_open])
+                    settled = np.union1d(settled, (text * n_items + item)[edits == 0])
+                    found.append(matches)
         matches = np.unique(np.hstack(found), axis=1)
         return matches[:, arrays.opens_run(matches[0], matches[1])]
 
@@ -199,6 +208,10 @@ class ItemIndex:
         is_dense = stop - np.searchsorted(hits, cells) >= self._needed[item]
         return np.stack([band, item, start])[:, is_start & is_dense]
 
+    def _holders(self, texts: Folded, band: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """Return the only text that each passage can meet along its band."""
+        return texts.text_of(start + band * self.rule.band_step + self.rule.gap - 1)
+
     def _verify(
         self, texts: Folded, band: np.ndarray, item: np.ndarray, start: np.ndarray
     ) -> np.ndarray:
@@ -220,5 +233,5 @@ class ItemIndex:
                 np.minimum(costs[step:], costs[:-step] + step, out=costs[step:])
             ending = length == row + 1
             edits[ending] = costs[:, ending].min(axis=0)
-        holder = texts.text_of(corner + (text > 0).argmax(axis=0))
+        holder = self._holders(texts, band, start)
         return np.stack([holder, item, edits])[:, edits <= self._budget[item]]

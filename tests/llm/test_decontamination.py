@@ -9,7 +9,7 @@ from tallyhouse.llm import decontamination, qgram_filter, queries
 from tallyhouse.llm.decontamination import drop_contaminated, with_contamination
 from tallyhouse.llm.qgram_filter import ItemIndex, MatchRule
 from tests.llm.corpora import COLLIDING, assert_extras_survive, documents, edited, prose
-from tests.support import bag, duckdb_rows, frame, values
+from tests.support import bag, duckdb_rows, executed_plan, frame, values
 
 
 def fewest_edits(passage, text):
@@ -103,13 +103,29 @@ def test_whole_partial_and_disguised_items_are_found_and_clean_rows_stay():
     assert_extras_survive(kept)
 
 
-def test_a_large_benchmark_is_searched_in_blocks(monkeypatch):
+@pytest.mark.parametrize("scan_bytes, one_scan", [(500, False), (5000, True)])
+def test_a_large_benchmark_is_searched_in_blocks(monkeypatch, scan_bytes, one_scan):
     monkeypatch.setattr(decontamination, "BLOCK_CHARS", 900)
+    monkeypatch.setattr(decontamination, "SCAN_BYTES", scan_bytes)
     items = [(n, prose(n, 20)) for n in range(9)]
     docs = documents([*items, (9, " ".join(text for _, text in items))])
     expected = [*((n, [n], 0) for n in range(9)), (9, list(range(9)), 0)]
     found = with_contamination(docs, benchmark(items))
     assert bag(found, "doc_id", "item_ids", "fewest_edits") == bag(expected)
+    assert ("Join" not in executed_plan(found)) == one_scan
+
+
+def test_an_item_that_matches_exactly_is_not_aligned_with_the_rest_of_the_text(monkeypatch):
+    verify, aligned = ItemIndex._verify, []
+
+    def counting(index, texts, band, item, start):
+        aligned.append(len(item))
+        return verify(index, texts, band, item, start)
+
+    monkeypatch.setattr(ItemIndex, "_verify", counting)
+    index = ItemIndex(pa.array(["0 " * 60]), decontamination.PASSAGES)
+    found = index.search(pa.array(["0 " * 50_000, "0 " * 20 + "1 " + "0 " * 20]))
+    assert found.T.tolist() == [[0, 0, 0], [1, 0, 1]] and sum(aligned) < 5000
 
 
 def test_short_items_are_found_exactly_and_as_whole_words():
@@ -127,7 +143,7 @@ def test_short_items_are_found_exactly_and_as_whole_words():
 
 
 def test_texts_without_ids_stay_apart_when_their_hashes_collide(monkeypatch):
-    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 400)
+    monkeypatch.setattr(decontamination, "SCAN_BYTES", 100)
     docs = documents([(None, text) for text in COLLIDING])
     found = with_contamination(docs, benchmark([(n, COLLIDING[0]) for n in range(4)]))
     assert bag(found, "text", "item_ids") == bag(zip(COLLIDING, ([0, 1, 2, 3], []), strict=True))
