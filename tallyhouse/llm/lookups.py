@@ -45,7 +45,7 @@ def entries_of(rows: pa.Table) -> np.ndarray:
 def fetch(table: DataFrame, keys: np.ndarray) -> np.ndarray:
     """Return the entries that a table has for some keys."""
     wanted = table.sparkSession.createDataFrame(pa.table({"key": keys}))
-    return entries_of(table.join(F.broadcast(wanted), "key", "semi").toArrow())
+    return entries_of(table.join(wanted, "key", "semi").toArrow())
 
 
 @settled
