@@ -14,6 +14,7 @@ Select ``object_members(text)`` as a column once, then apply the accessors to th
 
 import json
 from collections.abc import Callable, Mapping
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -60,6 +61,12 @@ def object_members(text: Column) -> Column:
     return F.explode(F.array(F.coalesce(parsed, refused)))
 
 
+@cache
+def members_of(column: str) -> Column:
+    """``object_members`` of a named column. It is a large expression, so it is built only once."""
+    return object_members(F.col(column))
+
+
 def member_keys(members: Column) -> Column:
     """The keys of all members, in no particular order, those with a null value included."""
     return F.coalesce(F.map_keys(members["variants"]), members["cut"]["key"])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.strict_json import double_member, object_members
+from tallyhouse.functions.strict_json import double_member, members_of
 from tallyhouse.operators.shaping import named
 from tallyhouse.operators.skew import join_many_to_one
 from tallyhouse.plans.service.protocol import CALL_ORDER, CREATED, OK, VITALS_KEYS, is_request
@@ -63,7 +63,7 @@ def _reports(calls: DataFrame) -> DataFrame:
     vitals = {key.lower(): double_member(members, key) for key in VITALS_KEYS}
     return (
         calls.where(is_request("update_patient", OK))
-        .withColumn("members", object_members(F.col("vitals")))
+        .withColumn("members", members_of("vitals"))
         .where(members.isNotNull())
         .select("record_id", *CALL_ORDER, F.struct(*named(vitals)).alias("vitals"))
         .distinct()

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.logic import any_of
 from tallyhouse.functions.strict_json import (
     first_filled_member,
+    members_of,
     missing_keys,
     nonzero_integer_member,
     object_keys,
-    object_members,
 )
 from tallyhouse.functions.text import is_blank
 from tallyhouse.operators.skew import join_many_to_one
@@ -20,7 +20,7 @@ from tallyhouse.sources.tables import read_table, read_tables
 
 def with_body_members(calls: DataFrame) -> DataFrame:
     """Add the parsed ``members`` of each body; null unless the body is a JSON object."""
-    return calls.withColumn("members", object_members(F.col("body")))
+    return calls.withColumn("members", members_of("body"))
 
 
 def created_dietician_extract(spark: SparkSession, folder: str) -> DataFrame:

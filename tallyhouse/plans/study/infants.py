@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.strict_json import is_json, json_object, member_text, object_members
+from tallyhouse.functions.strict_json import is_json, json_object, member_text, members_of
 from tallyhouse.operators.columns import add_column, conform
 from tallyhouse.operators.constraints import REASON
 from tallyhouse.plans.steps import Step, rejected, stage_screened
@@ -40,7 +40,7 @@ def infant_json_name_search(
     return (
         read_table(spark, folder, "study_results")
         .where((F.col("birth_weight") == birth_weight) & F.col(NOTES).isNotNull())
-        .withColumn("members", object_members(F.col(NOTES)))
+        .withColumn("members", members_of(NOTES))
         .select("participant_id", name.alias("name"), "birth_weight")
         .where(F.col("name").isNotNull())
     )
