@@ -55,13 +55,13 @@ def top_per_group(
 def with_rank_by_count(groups: DataFrame, name: str, count: str) -> DataFrame:
     """Rank groups by their row count, fewest first. Ties share a rank and leave a gap.
 
-    Only the distinct counts are sorted and broadcast. Counts that add up to n take fewer than
-    ``sqrt(2n)`` values, which is under 1.5 million for a trillion rows.
+    Only the distinct counts are sorted, and counts that add up to n take fewer than ``sqrt(2n)``
+    values. Their ranks are written out, so that Spark knows whether it can broadcast them.
     """
     lower = Window.orderBy(count).rowsBetween(Window.unboundedPreceding, -1)
     rank = F.coalesce(F.sum("_ties").over(lower), F.lit(0)) + 1
     ranks = groups.groupBy(count).agg(F.count("*").alias("_ties")).select(count, rank.alias(name))
-    return groups.join(F.broadcast(ranks), count).select(*groups.columns, name)
+    return join_many_to_one(groups, materialize(ranks), count).select(*groups.columns, name)
 
 
 def rows_of_largest_group(rows: DataFrame, key: str) -> DataFrame:
