@@ -30,6 +30,8 @@ MAX_STRENGTH = math.sinh(10)
 BINS_PER_UNIT = 1000
 # The labels' share of bad texts is trusted to within so many standard errors.
 STANDARD_ERRORS = 3.0
+# Labels are never a wholly fair sample, so that share is no surer than so many fair draws make it.
+MAX_FAIR_DRAWS = 2000
 # A document whose strength is this close to the cut could have gone either way.
 CLOSE_CALL = 0.5
 
@@ -108,7 +110,8 @@ def fit_ranker(docs: DataFrame, labels: DataFrame, max_per_class: int = 10_000)
     labelled = dict(labels.groupBy("label").count().collect())
     thinning = np.maximum(np.array([labelled[0], labelled[1]]) / max_per_class, 1)
     n_bad, n_good = np.bincount(sampled[:, -1].astype(np.int64)) * thinning
-    return QualityRanker(center, weights, boundary, _wilson_interval(n_bad, n_bad + n_good))
+    bad_share = _wilson_interval(n_bad / (n_bad + n_good), min(n_bad + n_good, MAX_FAIR_DRAWS))
+    return QualityRanker(center, weights, boundary, bad_share)
 
 
 def score_quality(
@@ -191,12 +194,12 @@ def _best_boundary(good: np.ndarray, bad: np.ndarray) -> float:
     return float(middles[errors.argmin()])
 
 
-def _wilson_interval(hits: float, trials: float) -> tuple[float, float]:
-    """Return the least and the greatest share that could well have given so many hits."""
+def _wilson_interval(share: float, draws: float) -> tuple[float, float]:
+    """Return the least and the greatest true share that could well show as this one."""
     extra = STANDARD_ERRORS**2
-    middle = hits + extra / 2
-    reach = STANDARD_ERRORS * math.sqrt(hits * (trials - hits) / trials + extra / 4)
-    return float((middle - reach) / (trials + extra)), float((middle + reach) / (trials + extra))
+    middle = share * draws + extra / 2
+    reach = STANDARD_ERRORS * math.sqrt(share * (1 - share) * draws + extra / 4)
+    return float((middle - reach) / (draws + extra)), float((middle + reach) / (draws + extra))
 
 
 def _with_margin(
