@@ -3,15 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.logic import all_of
+from tallyhouse.operators.shaping import named
 from tallyhouse.operators.skew import join_many_to_one
-from tallyhouse.sources.layouts import SLICE
+from tallyhouse.sources.layouts import SLICE, Layout, in_buckets
 from tallyhouse.sources.table_files import FILE_PATH, TableFiles
 from tallyhouse.sources.warehouse import Warehouse
 
-# Up to this many keys are pushed down as a list, by which Parquet skips row groups.
+# Up to this many keys are pushed down as a list, by which Parquet skips row groups. Of more, the
+# range is pushed down, and only their buckets are opened.
 MAX_LISTED_KEYS = 200
 
-# A condition on a table's rows, or distinct keys in one column that is named as in the table.
+# A condition on a table's rows, or distinct keys in columns that are named as in the table.
 type Match = Column | DataFrame
 
 
@@ -47,8 +50,8 @@ class Rewrite:
 
 
 def among_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Keep the rows that have one of the distinct keys. Few keys are also pushed down."""
-    found = join_many_to_one(_listed(rows, keys), keys, keys.columns, "left_semi")
+    """Keep the rows that have one of the distinct keys. These are also pushed down."""
+    found = join_many_to_one(_narrowed(rows, keys), keys, keys.columns, "left_semi")
     return found.select(rows.columns)
 
 
@@ -62,18 +65,33 @@ def rows_with_keys(warehouse: Warehouse, table: str, keys: DataFrame) -> DataFra
 
 def _stored_rows(files: TableFiles, keys: DataFrame, *columns: str) -> DataFrame:
     """Where the key picks the slice, join on that too, so that Spark prunes the other slices."""
-    spark, layout, [key] = keys.sparkSession, files.layout, keys.columns
-    wanted = keys.select(F.col(key).try_cast(files.schema[key].dataType).alias(key))
-    if layout and layout.slice_by == key:
-        rows = _listed(files.read_slices(spark), wanted)
+    spark, layout = keys.sparkSession, files.layout
+    typed = {key: F.col(key).try_cast(files.schema[key].dataType) for key in keys.columns}
+    wanted = keys.select(named(typed))
+    if layout and layout.slice_by in typed:
+        rows = _narrowed(files.read_slices(spark), wanted, layout)
+        wanted = wanted.withColumn(SLICE, layout.slice_of(F.col(layout.slice_by)))
         # Spark prunes dynamically only by a side that has a filter, whatever it lets through.
-        wanted = wanted.withColumn(SLICE, layout.slice_of(F.col(key))).where(F.col(SLICE) >= 0)
+        wanted = wanted.where(F.col(SLICE) >= 0)
     else:
-        rows = _listed(files.read(spark), wanted)
+        rows = _narrowed(files.read(spark), wanted, layout)
     rows = rows.select(*wanted.columns, F.struct(*columns).alias("_row"))
     return join_many_to_one(rows, wanted, wanted.columns, "left_semi").select("_row.*")
 
 
-def _listed(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    listed = [value for (value,) in keys.take(MAX_LISTED_KEYS + 1)]
-    return rows if len(listed) > MAX_LISTED_KEYS else rows.where(F.col(*keys.columns).isin(listed))
+def _narrowed(rows: DataFrame, keys: DataFrame, layout: Layout | None = None) -> DataFrame:
+    """Add filters that every row with one of the keys passes, and by which a scan can skip data."""
+    listed = keys.take(MAX_LISTED_KEYS + 1)
+    is_few = len(listed) <= MAX_LISTED_KEYS
+    if is_few:
+        filters = [F.col(key).isin([row[key] for row in listed]) for key in keys.columns]
+    else:
+        ends = keys.agg(*(F.array(F.min(k), F.max(k)).alias(k) for k in keys.columns)).first()
+        filters = [F.col(key).between(*ends[key]) for key in keys.columns]
+    is_bucketed = listed and layout and layout.bucket_by in keys.columns
+    # Spark finds the buckets of a list by itself, unless the table is read by its slices.
+    if is_bucketed and (not is_few or layout.slice_by in keys.columns):
+        [buckets] = keys.agg(F.collect_set(layout.bucket_of(F.col(layout.bucket_by)))).first()
+        if len(buckets) < layout.buckets:
+            filters.append(in_buckets(buckets))
+    return rows.where(all_of(filters))

@@ -50,13 +50,17 @@ class Layout:
         """The slice that holds a key, which must have the type of the stored column."""
         return F.pmod(F.xxhash64(key), F.lit(self.slices)).cast("int")
 
+    def bucket_of(self, key: Column) -> Column:
+        """The bucket that holds a key, which must have the type of the stored column."""
+        return F.pmod(F.hash(key), F.lit(self.buckets))
+
     def write(self, rows: DataFrame, folder: str, partitions: Sequence[str] = ()) -> None:
         """Write rows to a new folder, with the slices below any ``partitions``.
 
         A rebalance gathers each file's rows, and cuts those of a hot key into several files.
         """
         slices = {SLICE: self.slice_of(F.col(self.slice_by))} if self.slice_by else {}
-        cell = {**slices, "_bucket": F.pmod(F.hash(self.bucket_by), F.lit(self.buckets))}
+        cell = {**slices, "_bucket": self.bucket_of(F.col(self.bucket_by))}
         gathered = rows.withColumns(cell).hint("rebalance", *cell).drop("_bucket")
         options = {
             "parquet.block.row.count.limit": self.group_rows,
@@ -99,6 +103,12 @@ class Layout:
         return reader.schema(sliced).parquet(*folders)
 
 
+def in_buckets(buckets: Sequence[int]) -> Column:
+    """Match the files of some buckets by the number that ends their names. No other is opened."""
+    number = "substring_index(substring_index(_metadata.file_name, '.', 1), '_', -1)"
+    return F.expr(f"int({number}) IN ({', '.join(map(str, buckets))})")
+
+
 @contextmanager
 def _passing_table(spark: SparkSession) -> Iterator[str]:
     """Name an external table for one block, as Spark knows buckets only through its catalog."""

@@ -95,6 +95,25 @@ def test_many_keys_prune_the_slices_dynamically(loaded, monkeypatch):
     assert bag(lines) == bag(loaded.read_source("order_details").where("product_id = 7"))
 
 
+def test_many_keys_open_only_their_buckets_and_row_groups(loaded):
+    ids = loaded.spark.range(ORDERS).toDF("order_id")
+    keys = ids.where("pmod(hash(order_id), 4) = 2")
+    found = rows_with_keys(loaded, "trade_orders", keys)
+    assert scanned(found)["files"] == len(loaded.read("trade_orders").inputFiles()) / 4
+    assert values(found, "order_id") == values(keys, "order_id")
+
+    codes = loaded.spark.range(4000, 4300).selectExpr("'C' || id AS customer_id")
+    found = rows_with_keys(loaded, "trade_orders", codes)
+    assert found.count() == 1200 and scanned(found)["rows"] < ORDERS / 4
+
+
+def test_a_key_of_two_columns_opens_one_file(loaded):
+    keys = loaded.spark.range(1).selectExpr("5000 AS order_id", "'10' AS product_id")
+    found = rows_with_keys(loaded, "order_details", materialize(keys))
+    assert bag(found, "order_id", "product_id") == bag([(5000, 10)])
+    assert scanned(found)["files"] == 1
+
+
 def test_changes_appends_compaction_and_moving_keep_the_buckets(loaded, tmp_path):
     changed = Warehouse(loaded.spark, str(shutil.copytree(loaded.folder, tmp_path / "a b%é")))
     delete_by_key(changed, "products", (7,), "run")
