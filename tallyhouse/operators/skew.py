@@ -6,6 +6,7 @@ after it is partitioned by the same key.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -17,8 +18,8 @@ from tallyhouse.sources.scratch import materialize
 # A key is hot from this many rows, and gets about one salt per this many rows.
 HOT_KEY_ROWS = 50_000
 SAMPLED_SHARE = 0.01
-# Any further key holds under 1% of the rows, and is joined in the ordinary way.
-MAX_HOT_KEYS = 100
+# Any further key holds less than one core's share of the rows, on a cluster of up to so many cores.
+MAX_HOT_KEYS = 10_000
 MAX_SALTS = 2**16
 
 
@@ -65,8 +66,7 @@ def join_many_to_one(
     if not hot:
         return many.join(one, key, how)
 
-    salts = min(math.ceil(max(hot.values()) / HOT_KEY_ROWS), MAX_SALTS)
-    salts_of_key = F.when(key_hash.isin(*hot), salts).otherwise(1)
+    salts_of_key = _salts(key_hash, hot)
     # Unlike a random number, the task's number is the same when a lost task is run again.
     salted = many.withColumn("_salt", F.spark_partition_id() % salts_of_key)
     repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts_of_key - 1)))
@@ -83,6 +83,17 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _salts(key_hash: Column, hot: dict[int, float]) -> Column:
+    """A key's number of salts. Rounding up to powers of two keeps the lists in the plan few."""
+    most = min(math.ceil(max(hot.values()) / HOT_KEY_ROWS), MAX_SALTS)
+    keys_by_salts = defaultdict(list)
+    for hashed, rows in hot.items():
+        needed = math.ceil(rows / HOT_KEY_ROWS)
+        keys_by_salts[min(1 << (needed - 1).bit_length(), most)].append(hashed)
+    choices = (F.when(key_hash.isin(keys), salts) for salts, keys in keys_by_salts.items())
+    return F.coalesce(*choices, F.lit(1))
+
+
 def _hot_keys(sample: DataFrame, key_hash: Column) -> dict[int, float]:
     """Return the hashes of the hot keys, each with its estimated number of rows."""
     counts = sample.groupBy(key_hash).count()

@@ -160,6 +160,19 @@ def test_salting_does_not_change_a_join(cluster, how):
     assert bag(salted) == bag(many.join(one, ["key", "kind"], how))
 
 
+def test_hundreds_of_hot_keys_are_each_salted_by_their_own_size(cluster):
+    row = F.col("id")
+    key = F.when(row % 3 == 0, -1).otherwise(F.floor(row / 3) % 150)
+    many = cluster.range(360_000, numPartitions=16).select(key.alias("key"))
+    joined = skew.join_many_to_one(many, cluster.range(-1, 150).toDF("key"), "key")
+    placed = joined.withColumn("task", F.spark_partition_id()).toArrow()
+    tasks = placed.group_by("key").aggregate([("task", "count_distinct")]).sort_by("key")
+    hottest, *others = tasks["task_count_distinct"].to_pylist()
+    assert len(placed) == 360_000 and hottest > 8 and sum(n > 1 for n in others) > 140
+    sizes = {1: 500.0, 2: 1400.0, 3: 50_000.0}
+    assert bag(cluster.range(4).select(skew._salts(row, sizes))) == bag(zip([1, 1, 4, 100]))
+
+
 @pytest.mark.parametrize("name", ["freight_neighbours_by_customer", "order_lines_enriched"])
 def test_lost_shuffle_output_is_recomputed_to_the_same_rows(cluster, skewed, name):
     result = QUERIES[name](cluster, skewed)
