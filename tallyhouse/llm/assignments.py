@@ -9,18 +9,38 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
+# The password in a URL, between its user and its host.
+URL_PASSWORD = r"""://[^\s:/@]*:([^\s/@"']+)@"""
+
+# Each way to name a target has one group, and ends where the value begins.
 _TARGET = re.compile(
-    r"""(?:\#define|\bENV)[ \t]++(\w++)[ \t]++(?!=)        # a macro, or a container's variable
-    | <([\w.-]++)>(?=[^<>\s]++</)                          # an XML element
-    | (?<![\w.-])([\w.-]++)(?:["']\]?)?                    # a name, a key or a subscript
-      (?:[ \t]*+:[ \t]*+[\w.&?]++(?=[ \t]++=[ \t]))?       # its type
-      [ \t]*+(?::=|=>|(\+)?=(?![=~])|:(?![:/]))[ \t]*+
+    r"""(?:\#define|\bENV)[ \t]++(?P<macro>\w++)[ \t]++(?!=)
+    | <name>(?P<property>[\w.-]++)</name>\s*+<value>
+    | <(?P<element>[\w.-]++)>(?=[^<>\s]++</)
+    | ^[ \t]*+(?P<tuple>[\w.]++(?:,[ ]*+[\w.]++)++)[ ]++:?=[ ]++
+    | &(?<=[:-][ ]&)(?P<anchor>[\w-]++)[ ]++
+    | \b(?:
+        (?i:name|key)["']?[ ]*+[:=][ ]*+["']?(?P<entry>[\w.-]++(?::[\w.-]++)?)["']?,?\s*+
+        ["']?(?i:value)["']?[ ]*+[:=][ ]*+
+      | (?i:define|config|option|env|header|fetch|(?:add|get|put|set)\w*+)
+        \([ ]*+["'](?P<argument>[\w.-]++)["'],\s*+
+      | (?:set|with)(?:_|(?=[A-Z]))(?P<setter>\w++)\([ ]*+
+      | (?P<keyword>PASSWORD)[ ]++(?=')
+    )
+    | (?<![\w.-])(?:
+        --(?P<flag>[\w-]++)[ ](?![-=:\s])
+      | (?P<name>[\w.-]++)(?:["']\]?|\[\d*+\])?                     # also a key or an array
+        (?:(?:[ \t]*+:[ \t]*+[\w.&?]++|[ ]string)(?=[ \t]++=[ \t]))?  # its type
+        [ \t]*+(?::=|=>|<-(?=[ ])|\+?=(?![=~])|:(?![:/]))[ \t]*+
+    )
     """,
-    re.ASCII | re.VERBOSE,
+    re.ASCII | re.MULTILINE | re.VERBOSE,
 )
 _OPERAND = re.compile(
     r"""(?:\(\s*+)?(?P<prefix>[bfru@]{0,2})(?P<quote>\"{3}|'{3}|["'`])
       (?P<string>(?:(?<=\"{3})|(?<='{3}))(?s:.*?)|(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
+    | [|>][+-]?\r?\n(?P<indent>[ ]++)            # a YAML block, up to any that it holds
+      (?P<block>(?:(?:\r?\n(?P=indent))?[^\r\n]++(?<![|>])(?<![|>][+-]))++)
     | (?P<lookup>[\w.]++[(\[]["'][\w.-]++["'](?:[)\]]|(?P<default>,[ \t]*+)))
     | (?P<bare>(?:\$\{[\w.]++\}|[^\s"'`,;&<>(){}\[\]])++)(?P<call>[(\[])?
     """,
@@ -30,7 +50,10 @@ _OPERAND = re.compile(
 _JOINT = re.compile(r"""\s*+\+\s*+|[ ](?:\.{1,2}|\|\||\?\?|or)[ ]|(?<=["'])[ \t]++(?=["'])""")
 _VARIABLE = re.compile(r"\$\{([\w.]++)\}|(?<![\w$])\$([A-Za-z_]\w*+)", re.ASCII)
 _FIELD = re.compile(r"\{([\w.]++)\}", re.ASCII)
-_OWNER = re.compile(r"\A(?:self\.|this\.|-+)")
+_URL_FIELD = re.compile(f"{_VARIABLE.pattern}|{_FIELD.pattern}", re.ASCII)
+_OWNER = re.compile(r"\A(?:self\.|this\.|\*|-+)")
+_CALLEE = re.compile(r"\b\w++\(", re.ASCII)
+_COMMA = re.compile(r",[ ]*+")
 _LONGEST_VALUE = 2**31 - 1
 
 
@@ -59,27 +82,41 @@ class Assignment:
         self.chars = min(self.chars + added, _LONGEST_VALUE)
 
 
+class _Next(NamedTuple):
+    """The next assignment to a name, whatever the name held before."""
+
+    name: str
+
+
+type _Value = list[Literal | _Next | str]
+
+
 def lex_assignments(text: str) -> list[Assignment]:
-    """Return a text's assignments in order.
+    """Return a text's assignments in order, and then the passwords in its URLs.
+
+    Besides by an operator, a value can be given to a name by a macro, an XML element, a pair of
+    ``name`` and ``value``, a YAML anchor, a setter, a call such as ``put("name", value)``, a flag
+    of a command, or SQL's ``PASSWORD``.
 
     A name in a value stands for its latest assignment. A variable such as ``${name}`` that has none
     yet stands for the next one, as in configuration files. So does the ``b`` in ``a = b = 1``.
     """
-    found, latest, waiting, position = [], {}, {}, 0
-    while target := _TARGET.search(text, position):
-        assignment = Assignment(_OWNER.sub("", target[1] or target[2] or target[3]))
-        parts, position = _lex_value(text, target.end(), latest)
-        if target[4] and assignment.name in latest:
-            parts.append(assignment.name)
-        for user in waiting.pop(assignment.name, ()):
-            user.add(assignment)
-        for part in parts:
-            if isinstance(part, Literal) or part in latest:
-                assignment.add(latest.get(part, part))
-            else:
-                waiting.setdefault(part, []).append(assignment)
-        latest[assignment.name] = assignment
-        found.append(assignment)
+    found, latest, waiting = [], {}, {}
+    for names, values in _statements(text, latest):
+        # In ``a, b = b, a`` both values are read before either name changes.
+        resolved = [[latest.get(part, part) for part in value] for value in values]
+        for name, parts in zip(names, resolved, strict=True):
+            assignment, users = Assignment(name), waiting.pop(name, ())
+            for part in parts:
+                match part:
+                    case _Next(awaited) | str(awaited):
+                        waiting.setdefault(awaited, []).append(assignment)
+                    case _:
+                        assignment.add(part)
+            for user in users:
+                user.add(assignment)
+            latest[name] = assignment
+            found.append(assignment)
     return found
 
 
@@ -102,23 +139,53 @@ def name_literal_pairs(
                 yield from ((target, weights[target], part) for part in assignment.literals)
 
 
-def _lex_value(
-    text: str, position: int, known: dict[str, Assignment]
-) -> tuple[list[Literal | str], int]:
-    """Return the literals and names of a value, and where to look for the next assignment.
+def _statements(
+    text: str, known: dict[str, Assignment]
+) -> Iterator[tuple[list[str], list[_Value]]]:
+    """Yield the names that each statement assigns to, and a value for each."""
+    position = 0
+    while target := _TARGET.search(text, position):
+        names, values, start = _names_of(target), [], target.end()
+        while len(values) < len(names):
+            value, end, position = _lex_value(text, start, known)
+            values.append(value)
+            if not (comma := _COMMA.match(text, end)):
+                break
+            start = comma.end()
+        if target[0].rstrip().endswith("+=") and names[0] in known:
+            values[0].append(names[0])
+        # Names without a value are a call's earlier arguments, as in ``user, pwd = "x")``.
+        yield names[-len(values) :], values
+    for url in re.finditer(URL_PASSWORD, text, re.ASCII):
+        yield ["password"], [list(_interpolated(text, *url.span(1), _URL_FIELD, quoted=False))]
+
+
+def _names_of(target: re.Match) -> list[str]:
+    return [_OWNER.sub("", name.strip()) for name in target[target.lastgroup].split(",")]
+
+
+def _lex_value(text: str, position: int, known: dict[str, Assignment]) -> tuple[_Value, int, int]:
+    """Return the literals and names of a value, its end, and where to look for the next target.
 
     That is inside the last string, which may hold assignments of its own.
     """
     parts, resume = [], position
     chained = _TARGET.match(text, position)
-    if chained and chained[3] and chained[0] == f"{chained[3]} = ":
-        return [_OWNER.sub("", chained[3])], position
+    if chained and (chained["anchor"] or chained[0] == f"{chained['name']} = "):
+        return [_Next(*_names_of(chained))], position, position
     while operand := _OPERAND.match(text, position):
         position = resume = operand.end()
         if operand["quote"]:
             names = _FIELD if "f" in operand["prefix"] else _VARIABLE
             parts += _interpolated(text, *operand.span("string"), names, quoted=True)
             resume = operand.start("string")
+        elif operand["block"]:
+            parts += _interpolated(text, *operand.span("block"), _VARIABLE, quoted=True)
+            return parts, position, operand.start("block")
+        elif inner := _assigning_call(text, operand):
+            if inner["argument"]:
+                parts.append(_Next(*_names_of(inner)))
+            return parts, position, inner.start()
         elif operand["call"]:
             break
         elif operand["bare"] and (name := _OWNER.sub("", operand["bare"])) in known:
@@ -129,7 +196,13 @@ def _lex_value(
             if not (joint := _JOINT.match(text, position)):
                 break
             position = joint.end()
-    return parts, resume
+    return parts, position, resume
+
+
+def _assigning_call(text: str, operand: re.Match) -> re.Match | None:
+    """Return the target that an operand names by a call, as ``getenv("name", default)`` does."""
+    callee = (operand["call"] or operand["lookup"]) and _CALLEE.search(text, *operand.span())
+    return callee and _TARGET.match(text, callee.start())
 
 
 def _interpolated(

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tallyhouse.llm.assignments import name_literal_pairs
+from tallyhouse.llm.assignments import URL_PASSWORD, name_literal_pairs
 from tallyhouse.llm.corpus import packed, unpacked
 
 # Each kind's pattern, whose last group is the secret, and the fewest characters that it must have.
@@ -152,7 +152,8 @@ def _with_secrets(docs: DataFrame, rules: SecretRules) -> DataFrame:
         return F.struct(*described, score.otherwise(1.0).alias("score"))
 
     endings = "|".join(sorted({re.escape(name.split()[-1]) for name in rules.names}))
-    signs = [f"(?i:{endings})(?:[^a-z]|$)", *(pattern for pattern, _ in PATTERNS.values())]
+    patterns = (pattern for pattern, _ in PATTERNS.values())
+    signs = [f"(?i:{endings})(?:[^a-z]|$)", URL_PASSWORD, *patterns]
     rows = packed(docs, find(F.make_valid_utf8("text")).alias("found"))
     secrets = F.filter(F.transform("found", scored), lambda s: s["score"] >= rules.min_score)
     return rows.select("row", secrets.alias("secrets"))

@@ -38,8 +38,37 @@ LEXED = {
     'signing_key = """M4de\nup"""': [("signing_key", "M4de\nup")],
     'a = "${b}"\nb = "m4de-Up!${a}"\npwd = a': [("pwd", "m4de-Up!")],
     '\U0001f600 é token = "ab#Cd3fgh"': [("token", "ab#Cd3fgh")],
+    'b = "0ld-Val!"\npwd = b = "m4de-Up!"': [("pwd", "m4de-Up!")],
+    'pwd, user = "m4de-Up!", "Ann-1234"': [("pwd", "m4de-Up!")],
+    'user, pwd := "Ann-1234", "m4de-Up!"': [("pwd", "m4de-Up!")],
+    'a, b = "m4de-Up!", "n3w-Val!"\na, b = b, a\npwd = b': [("pwd", "m4de-Up!")],
+    'login(\n  user, pwd = "m4de-Up!")': [("pwd", "m4de-Up!")],
+    "env:\n- name: DB_PASS\n  value: m4de-Up!": [("DB_PASS", "m4de-Up!")],
+    '[{"Name":"DB_PASS","Value":"m4de-Up!"}]': [("DB_PASS", "m4de-Up!")],
+    '<add key="Db:Pwd" value="m4de-Up!"/>': [("Db:Pwd", "m4de-Up!")],
+    "<name>fs.secret.key</name>\n<value>m4de-Up!</value>": [("fs.secret.key", "m4de-Up!")],
+    "define('DB_PASSWORD', 'm4de-Up!');": [("DB_PASSWORD", "m4de-Up!")],
+    'k = "m4de-Up!"; props.put("db.pwd", k);': [("db.pwd", "m4de-Up!")],
+    'x = os.getenv("DB_PASS", "m4de-Up!")': [("DB_PASS", "m4de-Up!")],
+    'pwd = os.getenv("SETTING", "m4de-Up!")': [("pwd", "m4de-Up!")],
+    'db.setPassword("m4de-Up!")': [("Password", "m4de-Up!")],
+    'client = builder.withApiKey("m4de-Up77")': [("ApiKey", "m4de-Up77")],
+    "signing_key: |\n  M4de\n  up/x\nuser: ann": [("signing_key", "M4de\n  up/x")],
+    "app.yaml: |\n  a: 1\n  pwd: >-\n    m4de-Up!\n  b: 2": [("pwd", "m4de-Up!")],
+    "base: &shared m4de-Up!\npwd: *shared": [("pwd", "m4de-Up!")],
+    "url=db://ann:m4de-Up!@host/shop": [("password", "m4de-Up!")],
+    'k = "m4de-Up!"\nurl = f"db://ann:{k}@host"': [("password", "m4de-Up!")],
+    "login --user Ann-1234 --pass m4de-Up!": [("pass", "m4de-Up!")],
+    "CREATE USER ann PASSWORD 'm4de-Up!';": [("PASSWORD", "m4de-Up!")],
+    'char pw[16] = "m4de-Up!";': [("pw", "m4de-Up!")],
+    'var pwd string = "m4de-Up!"': [("pwd", "m4de-Up!")],
+    'pwd <- "m4de-Up!"': [("pwd", "m4de-Up!")],
 }
 HARMLESS = [
+    'fields = ("password", "Given-name1"); print("token", "Say 1 Word!")',
+    "- name: DB_PASS\n  valueFrom: vault-Entry1\n- name: DB_USER\n  value: Ann-1234",
+    "db://ann:password@host, db://ann:${PW}@host and http://host:8080/a@b",
+    "login --pass --Verbose-2; db.setPassword(ask()); db.setTitle('m4de-Up!')",
     'greeting = "m4de-Up!"',
     'password_prompt = "Say 1 Word!"; token_url = "x-Y-123456"; monkey = "m4de-Up!"',
     'pwd = os.environ["DB_PWD_1"]; pwd = read_line(); pwd = user_input',
@@ -115,7 +144,11 @@ def test_an_empty_table_gives_no_rows():
 
 
 @pytest.mark.parametrize(
-    "unit", ["a=", "a = ", 'a="', "a=b(", "a", "a = a + a\n", '"a=b"+', " ", "<a>", "a=${"]
+    "unit",
+    [
+        *("a=", "a = ", 'a="', "a=b(", "a", "a = a + a\n", '"a=b"+', " ", "<a>", "a=${", "a,"),
+        *("a, b = 1, 2\n", " a: |\n", "key::", "a=setB(", 'a=get("b",', "://a:", "a: &b ", "\n"),
+    ],
 )
 def test_pathological_texts_take_linear_time(unit):
     text = f'{unit * 50_000}(\npwd = "m4de-Up!"'
