@@ -38,6 +38,8 @@ from tallyhouse.sources.tables import TableReader
 BLOCKED = "blocked"
 REFERRING_ROWS = "referring_rows"
 
+_OUTCOMES = {"cascade": DELETED, "set_null": UPDATED, "restrict": BLOCKED}
+
 type FileOpener = Callable[[str, Match], DataFrame]
 
 
@@ -56,13 +58,8 @@ def cascade_deletes(
     A ``restrict`` link with referring rows raises ``ConstraintViolation``, and links that form a
     cycle raise ``graphlib.CycleError``.
     """
-    order = TopologicalSorter()
-    for link in links:
-        order.add(link.table, link.parent)
-    position = {table: n for n, table in enumerate(order.static_order())}
-
     changed, reached, shrinking = dict(changes), dict(changes), set(changes)
-    for link in sorted(links, key=lambda link: (position[link.table], link.on_delete)):
+    for link in _parents_first(links):
         if link.parent not in shrinking:
             continue
         gone = materialize(link.keys_of(changed[link.parent].where(was(DELETED))))
@@ -78,6 +75,34 @@ def cascade_deletes(
     return changed
 
 
+def count_reached(
+    table: str,
+    doomed: DataFrame,
+    find: Callable[[str, DataFrame], DataFrame],
+    links: Sequence[ForeignKey],
+) -> DataFrame:
+    """Count what deleting some rows of a table would lead to, without changing anything.
+
+    Returns ``table_name``, ``via``, ``outcome`` and ``row_count``: for those rows themselves, and
+    for each link that the deletion can follow, even to no row. A row that several links reach
+    counts for each. ``find`` returns a table's rows that have one of some distinct keys.
+    """
+
+    def counted(rows: DataFrame, *labels: str | None) -> DataFrame:
+        described = (F.lit(label).cast("string") for label in labels)
+        return rows.agg(*described, F.count("*")).toDF("table_name", "via", "outcome", "row_count")
+
+    deleted, counts = {table: [doomed]}, [counted(doomed, table, None, DELETED)]
+    for link in _parents_first(links):
+        if link.parent in deleted:
+            gone = materialize(link.keys_of(union_all(deleted[link.parent])).distinct())
+            referring = find(link.table, gone)
+            counts.append(counted(referring, link.table, link.column, _OUTCOMES[link.on_delete]))
+            if link.on_delete == "cascade":
+                deleted.setdefault(link.table, []).append(referring)
+    return union_all(counts)
+
+
 def delete_unless_referred_to(
     parent: DataFrame, where: Column, link: ForeignKey, child: DataFrame
 ) -> DataFrame:
@@ -168,6 +193,15 @@ def rekey_by_mapping(
     return {table: mapped(table, column) for table, column in columns.items()}
 
 
+def _parents_first(links: Sequence[ForeignKey]) -> list[ForeignKey]:
+    """Order the links so that all deletions from a table are known before any is followed."""
+    order = TopologicalSorter()
+    for link in links:
+        order.add(link.table, link.parent)
+    position = {table: n for n, table in enumerate(order.static_order())}
+    return sorted(links, key=lambda link: (position[link.table], link.on_delete))
+
+
 def _reach(
     reached: Mapping[str, DataFrame],
     table: str,

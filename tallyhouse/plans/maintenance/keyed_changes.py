@@ -4,6 +4,8 @@ A statement finds the files that hold its rows, writes these again, and publishe
 all other files. ``arrange_tables`` and the database load store the tables so that finding is cheap.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,19 +13,22 @@ from pyspark.sql.types import StructType
 from tallyhouse.errors import ConstraintViolation, SchemaMismatch
 from tallyhouse.functions.logic import all_of, first_label
 from tallyhouse.functions.numbers import MONEY
-from tallyhouse.operators.cascades import cascade_deletes
+from tallyhouse.operators.cascades import cascade_deletes, count_reached
 from tallyhouse.operators.changes import ACTION, delete, update
 from tallyhouse.operators.columns import conform
-from tallyhouse.operators.constraints import TableRules, missing_parents
+from tallyhouse.operators.constraints import missing_parents
+from tallyhouse.operators.keyed_access import rows_with_keys
 from tallyhouse.operators.shaping import union_labelled
 from tallyhouse.operators.skew import join_many_to_one
 from tallyhouse.plans.maintenance.arrangement import arrange_tables
 from tallyhouse.plans.maintenance.price_audit import PRICE_AUDIT, audit_of_update
 from tallyhouse.plans.maintenance.pricing import RAISE
-from tallyhouse.plans.sales_rules import CODE_TABLES, LINKS, TABLE_RULES, links_of
+from tallyhouse.plans.sales_rules import LINKS, links_of, rules_of
 from tallyhouse.plans.steps import TRIAL, Step
+from tallyhouse.session import map_concurrently
 from tallyhouse.sources.exports import require_columns
 from tallyhouse.sources.schemas import declared_schema
+from tallyhouse.sources.tables import is_kind, open_folder
 from tallyhouse.sources.warehouse import Warehouse
 
 TOUCHED_COLUMNS = f"""
@@ -66,7 +71,7 @@ def delete_where(warehouse: Warehouse, table: str, where: Column, run_id: str) -
     their key. Any other row that refers to a deleted one refuses the whole deletion.
     """
     step = Step(warehouse, f"delete/{table}/{run_id}")
-    _rules_of(table)
+    rules_of(table)
     if not step.done:
         with step.refusing(table):
             deletion = {table: delete(step.open(table, where), where)}
@@ -74,6 +79,16 @@ def delete_where(warehouse: Warehouse, table: str, where: Column, run_id: str) -
     return step
 
 
+def preview_deletion(warehouse: Warehouse, table: str, where: Column) -> DataFrame:
+    """The rows that ``delete_where`` would delete, update or be blocked by, per foreign key.
+
+    Nothing is changed, and only the key columns of the reached slices and buckets are read.
+    """
+    rules_of(table)
+    matching = warehouse.read(table, verify=False).where(where)
+    return count_reached(table, matching, partial(rows_with_keys, warehouse), LINKS)
+
+
 def update_by_key(
     warehouse: Warehouse,
     table: str,
@@ -122,16 +137,20 @@ def sold_out_product_purge(spark: SparkSession, folder: str) -> DataFrame:
     return touched.select("table_name", "product_id", "order_id", "old_price")
 
 
-def _rules_of(table: str) -> TableRules:
-    if table == "lookups":
-        return TableRules(("lookup_id",))
-    if table not in TABLE_RULES or table in CODE_TABLES:
-        raise SchemaMismatch(f"{table!r} is no sales table that can be changed directly")
-    return TABLE_RULES[table]
+def deletion_previews(spark: SparkSession, folder: str) -> DataFrame:
+    """What it would take to delete Beverages and all shippers, France, or the unshipped orders."""
+    warehouse, is_beverages = open_folder(spark, folder), F.col("name") == "Beverages"
+    deletions = {
+        "lookups": is_kind("shipper") | (is_kind("category") & is_beverages),
+        "trade_customers": F.col("country") == "France",
+        "trade_orders": F.col("shipped_date").isNull(),
+    }
+    previews = map_concurrently(spark, partial(preview_deletion, warehouse), deletions)
+    return union_labelled("deleted_from", previews)
 
 
 def _has_key(table: str, key: tuple) -> Column:
-    columns, schema = _rules_of(table).key, declared_schema(table)
+    columns, schema = rules_of(table).key, declared_schema(table)
     if len(key) != len(columns):
         raise SchemaMismatch(f"a key of {table} has a value for each of {', '.join(columns)}")
     values = zip(columns, map(F.lit, key), strict=True)
@@ -141,7 +160,7 @@ def _has_key(table: str, key: tuple) -> Column:
 def _check_values(
     warehouse: Warehouse, table: str, matching: DataFrame, column: str, value: Column
 ) -> None:
-    rules, new = _rules_of(table), value.try_cast(matching.schema[column].dataType)
+    rules, new = rules_of(table), value.try_cast(matching.schema[column].dataType)
     if column in (*rules.key, "kind"):
         raise ConstraintViolation(f"{table}.{column} identifies its row, and cannot be set")
     cleared = F.col(column).isNotNull() & value.isNull()

@@ -1,5 +1,6 @@
 """The keys, required values, text limits, foreign keys and layouts of the sales database."""
 
+from tallyhouse.errors import SchemaMismatch
 from tallyhouse.operators.constraints import ForeignKey, TableRules
 from tallyhouse.sources.layouts import Layout
 
@@ -57,6 +58,15 @@ LAYOUTS = {
 }
 
 
+def rules_of(table: str) -> TableRules:
+    """Return the rules of a table that statements may change. Code tables change as ``lookups``."""
+    if table == "lookups":
+        return TableRules(("lookup_id",))
+    if table not in TABLE_RULES or table in CODE_TABLES:
+        raise SchemaMismatch(f"{table!r} is no sales table that can be changed directly")
+    return TABLE_RULES[table]
+
+
 def links_of(table: str) -> list[ForeignKey]:
     """Return the foreign keys among a table's columns."""
     return [link for link in LINKS if link.table == table]

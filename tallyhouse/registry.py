@@ -13,6 +13,7 @@ from tallyhouse import plans, streaming
 from tallyhouse.plans import adhoc_sql, deliveries
 from tallyhouse.plans.maintenance import (
     arrangement,
+    bulk_changes,
     catalog,
     copies,
     database_load,
@@ -53,6 +54,7 @@ LOOKUPS = (
     look_up_gdm_status,
     live_products,
     live_price_audit,
+    keyed_changes.preview_deletion,
     price_periods.prices_as_of,
     deliveries.read_in_order,
     adhoc_sql.run_sql,
@@ -64,6 +66,8 @@ JOBS = (
     keyed_changes.update_by_key,
     keyed_changes.delete_where,
     keyed_changes.delete_by_key,
+    bulk_changes.update_by_keys,
+    bulk_changes.delete_by_keys,
     renumbering.renumber_orders,
     order_feed.insert_orders,
     order_feed.retype_customer_codes,
