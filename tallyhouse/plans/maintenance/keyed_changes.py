@@ -138,7 +138,7 @@ def sold_out_product_purge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deletion_previews(spark: SparkSession, folder: str) -> DataFrame:
-    """What it would take to delete Beverages and all shippers, France, or the unshipped orders."""
+    """What deleting Beverages and all shippers, French customers or unshipped orders would do."""
     warehouse, is_beverages = open_folder(spark, folder), F.col("name") == "Beverages"
     deletions = {
         "lookups": is_kind("shipper") | (is_kind("category") & is_beverages),
