@@ -79,9 +79,10 @@ HARMLESS = [
 ]
 
 
-def plain_matches(text):
+def plain_matches(text, group=2):
+    assignments = re.finditer(ASSIGN, text, re.ASCII | re.IGNORECASE)
     found = [
-        *((*m.span(2), "assign", 6) for m in re.finditer(ASSIGN, text, re.ASCII | re.IGNORECASE)),
+        *((*m.span(group), "assign", 6) for m in assignments if len(m[2]) >= 6),
         *((*m.span(), "access", 20) for m in re.finditer("AKIA[A-Z0-9]+", text)),
         *((*m.span(), "hex", 24) for m in re.finditer("[0-9a-f]+", text)),
     ]
@@ -161,10 +162,23 @@ def test_a_constant_is_followed_through_a_chain_of_any_length():
     assert literal == (6, 10, True)
 
 
+def test_the_report_lists_whole_matches_by_their_start(spark, tmp_path):
+    nested, overlapping = f'é Token = "{"ab12" * 6}"', f"pwd=m4de-Up! {'0' * 23}api_key:m4deUp"
+    texts = [nested, overlapping, "token=m4de", None]
+    documents(list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    base = ["assign:2:35,hex:11:35", "hex:13:37,assign:36:50", "", ""]
+    spans = [base[0], f"literal:4:12,{base[1]}", "", ""]
+    digests = [hashlib.sha256(listed.encode()).hexdigest() for listed in base]
+    report = queries.secret_spans(spark, str(tmp_path))
+    assert bag(report, "doc_id", "n_assign", "base_sha256", "spans") == bag(
+        zip(range(4), [1, 1, 0, 0], digests, spans, strict=True)
+    )
+
+
 def test_the_report_on_a_realistic_corpus(spark, sample):
     expected = []
     for doc_id, text in duckdb_rows("SELECT doc_id, text FROM documents", sample):
-        spans = plain_matches(text or "")
+        spans = plain_matches(text or "", group=0)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
