@@ -17,12 +17,17 @@ from tallyhouse.sources.warehouse import Warehouse
 
 def sized_layouts(read: Callable[[str], DataFrame], tables: list[str]) -> dict[str, Layout]:
     """Size the tables' layouts. Those bucketed by one key get the buckets of the largest."""
-    sizes = {table: estimated_bytes(read(table)) for table in tables if table in LAYOUTS}
+    present = {table: read(table) for table in tables if table in LAYOUTS}
+    sizes = {table: estimated_bytes(rows) for table, rows in present.items()}
+    lengths = {table: rows.count() for table, rows in present.items()}
 
-    def largest(key: str) -> int:
-        return max(size for table, size in sizes.items() if LAYOUTS[table].bucket_by == key)
+    def sized(layout: Layout) -> Layout:
+        key = layout.bucket_by
+        largest = max(size for table, size in sizes.items() if LAYOUTS[table].bucket_by == key)
+        longest = max(rows for table, rows in lengths.items() if LAYOUTS[table].bucket_by == key)
+        return layout.sized_for(largest, longest)
 
-    return {table: LAYOUTS[table].sized_for(largest(LAYOUTS[table].bucket_by)) for table in sizes}
+    return {table: sized(LAYOUTS[table]) for table in present}
 
 
 def arrange_tables(warehouse: Warehouse, tables: tuple[str, ...] = tuple(LAYOUTS)) -> None:
