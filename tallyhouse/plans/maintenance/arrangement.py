@@ -16,7 +16,11 @@ from tallyhouse.sources.warehouse import Warehouse
 
 
 def sized_layouts(read: Callable[[str], DataFrame], tables: list[str]) -> dict[str, Layout]:
-    """Size the tables' layouts. Those bucketed by one key get the buckets of the largest."""
+    """Size the tables' layouts. Those bucketed by one key get the buckets of the largest.
+
+    A join deals its other side into the same buckets, so even a small parent gets enough of them
+    for the rows of the longest table that has its key.
+    """
     present = {table: read(table) for table in tables if table in LAYOUTS}
     sizes = {table: estimated_bytes(rows) for table, rows in present.items()}
     lengths = {table: rows.count() for table, rows in present.items()}
@@ -24,7 +28,7 @@ def sized_layouts(read: Callable[[str], DataFrame], tables: list[str]) -> dict[s
     def sized(layout: Layout) -> Layout:
         key = layout.bucket_by
         largest = max(size for table, size in sizes.items() if LAYOUTS[table].bucket_by == key)
-        longest = max(rows for table, rows in lengths.items() if LAYOUTS[table].bucket_by == key)
+        longest = max(rows for table, rows in lengths.items() if key in LAYOUTS[table].keys)
         return layout.sized_for(largest, longest)
 
     return {table: sized(LAYOUTS[table]) for table in present}

@@ -60,3 +60,8 @@ def test_a_load_shares_out_the_lines_in_short_buckets(loaded):
     lines = loaded.read_source("order_details")
     assert largest_task(lines.join(loaded.read("trade_orders"), "order_id")) <= BUCKET_ROWS
     assert bag(rejection_counts(loaded)) == bag([("order_details", "unknown_parent", 4)])
+
+
+def test_a_small_parent_has_buckets_for_the_rows_that_refer_to_it(loaded):
+    lines = loaded.read_source("order_details")
+    assert largest_task(lines.join(loaded.read("products"), "product_id")) <= BUCKET_ROWS
