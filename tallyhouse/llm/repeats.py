@@ -14,7 +14,8 @@ No core can crowd a task:
 - Each chunk of input is searched by itself first, so of its equal pieces only one is shuffled.
 - A core that stands in many different surroundings is lengthened until these fall apart.
 - A core that very many chunks send is salted. Each salt keeps a window once at most. What they keep
-  is searched again, first in runs and then window by window, each routed by all of its own text.
+  is searched again: first in runs, each routed by all of its own text, and then in pieces, whose
+  cores are lengthened until no salt has several for one.
 
 A sample finds such cores. It affects the balance of tasks, and never the result.
 """
@@ -44,6 +45,8 @@ MAX_HOT_CORES = 2**18
 
 _LENGTHEN = 0
 _PLACE = "id long, tag long, start int, windows int"
+_PASSAGE = f"{_PLACE}, core long, text binary"
+_SIGHTING = "core long, variants long"
 _IN_ORDER = [(name, "ascending") for name in ("id", "tag", "start")]
 _CUT = "kept binary, n_units long, n_removed long, spans array<struct<start: long, stop: long>>"
 
@@ -113,10 +116,16 @@ def _find_repeats(texts: DataFrame, search: Search) -> DataFrame:
         partial(_cut_passages, search), f"{_PLACE}, core long, salt int, text binary"
     )
     found = [routed.where("repeated")]
-    for singly in (False, True) if salts.max() > 1 else ():
-        searched = materialize(_search_shards(passages, search, singly))
-        found.append(searched.where("text IS NULL"))
-        passages = searched.where("text IS NOT NULL").withColumn("salt", F.lit(0 if singly else 1))
+    if salts.max() > 1:
+        by_salt = materialize(_search_shards(passages, search))
+        kept = by_salt.where("text IS NOT NULL")
+        by_text = materialize(_search_shards(kept.withColumn("salt", F.lit(1)), search))
+        found += [searched.where("text IS NULL") for searched in (by_salt, by_text)]
+        varied = broadcast(texts.sparkSession, _varied_cores(kept, search))
+        pieces = by_text.where("text IS NOT NULL").mapInArrow(
+            partial(_cut_runs, search, hot, varied), _PASSAGE
+        )
+        passages = pieces.withColumn("salt", F.lit(0))
     found.append(_search_shards(passages, search))
 
     span = F.struct("start", (F.col("start") + F.col("windows") + (search.width - 1)).alias("stop"))
@@ -127,7 +136,7 @@ def _find_repeats(texts: DataFrame, search: Search) -> DataFrame:
 def _hot_cores(texts: DataFrame, search: Search) -> tuple[arrays.HashLookup, np.ndarray]:
     """Return the hot cores, and for each its number of salts or ``_LENGTHEN``; last, for others."""
     sightings = texts.sample(SAMPLED_SHARE, seed=0).mapInArrow(
-        partial(_sight_cores, search), "core long, variants long"
+        partial(_sight_cores, search), _SIGHTING
     )
     counts = sightings.groupBy("core").agg(
         F.sum("variants").alias("seen"), F.sum(F.col("variants") - 1).alias("varied")
@@ -140,14 +149,22 @@ def _hot_cores(texts: DataFrame, search: Search) -> tuple[arrays.HashLookup, np.
     return arrays.HashLookup(table["core"].to_numpy()), np.append(table["salts"].to_numpy(), 1)
 
 
-def _search_shards(passages: DataFrame, search: Search, singly: bool = False) -> DataFrame:
-    """Return the runs of repeated windows and, with their text, the salted ones still open.
+def _varied_cores(kept: DataFrame, search: Search) -> arrays.HashLookup:
+    """Return the cores of which a salt has kept several pieces, given each salt's runs together.
 
-    These come in runs too, or ``singly``.
+    Beyond ``MAX_HOT_CORES``, those with the fewest are left out, and searched without lengthening.
     """
+    sightings = kept.select("text").mapInArrow(partial(_sight_varied, search), _SIGHTING)
+    counts = sightings.groupBy("core").agg(F.sum("variants").alias("seen"))
+    table = counts.orderBy(F.desc("seen")).limit(MAX_HOT_CORES).select("core").toArrow()
+    return arrays.HashLookup(table["core"].to_numpy())
+
+
+def _search_shards(passages: DataFrame, search: Search) -> DataFrame:
+    """Return the runs of repeated windows and, with their text, the salted ones still open."""
     shards = passages.withColumn("route", F.xxhash64("core", "salt")).repartition("route")
     return shards.sortWithinPartitions("route").mapInArrow(
-        partial(_search_passages, search, singly), f"{_PLACE}, core long, text binary"
+        partial(_search_passages, search), _PASSAGE
     )
 
 
@@ -219,6 +236,11 @@ def _sight_cores(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield from sightings
 
 
+def _sight_varied(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for sightings in _sight_cores(search, batches):
+        yield sightings.filter(pc.greater(sightings["variants"], 1))
+
+
 def _has_variants(windows: _Windows, sightings: list, pieces: Pieces) -> np.ndarray:
     whole = windows.fingerprint(pieces.first, pieces.first + pieces.windows + windows.width - 1)
     _, distinct = np.unique(whole.view(np.int64) ^ pieces.core, return_index=True)
@@ -270,25 +292,46 @@ def _cut_passages(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator
             yield pieces[part].append_column("text", units.cut(first[part], stop[part]))
 
 
-def _search_passages(
-    search: Search, singly: bool, batches: Iterator[pa.RecordBatch]
+def _cut_runs(
+    search: Search, hot: Broadcast, varied: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Cut open runs into pieces, with cores that are lengthened further where they are varied."""
+    lookup, salts = hot.value
+
+    def is_too_common(found: Pieces) -> np.ndarray:
+        return (salts[lookup.find(found.core)] == _LENGTHEN) | (varied.value.find(found.core) >= 0)
+
+    for runs in text_chunks(batches):
+        units = search.units(runs["text"])
+        pieces = _Windows(units, search.width).pieces(is_too_common)
+        for part, text in _with_text(search, units, pieces):
+            yield _as_passages(runs, units, part, text)
+
+
+def _search_passages(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Index one shard of whole routes after another."""
     for shard in whole_groups(batches, "route", "text"):
         shard = _distinct_in_order(shard, _IN_ORDER)
-        units, start = search.units(shard["text"]), shard["start"].to_numpy()
+        units = search.units(shard["text"])
         pieces = Pieces(units.bounds[:-1], shard["windows"].to_numpy(), shard["core"].to_numpy())
         found, still_open = _search_pieces(search, units, pieces)
         salted = pieces[still_open & (shard["salt"].to_numpy() > 0)]
-        kept = _open_runs(search, units, salted, found, singly) if len(salted.first) else ()
+        kept = _open_runs(search, units, salted, found) if len(salted.first) else ()
         for runs, text in chain([(found, pa.nulls(len(found.first)))], kept):
-            places = _places(shard, units, runs)
-            places["start"] += start[units.text_of(runs.first)]
-            yield pa.record_batch({**places, "core": runs.core, "text": text.cast(pa.binary())})
+            yield _as_passages(shard, units, runs, text)
+
+
+def _as_passages(
+    rows: pa.RecordBatch, units: Bytes, runs: Pieces, text: pa.Array
+) -> pa.RecordBatch:
+    """Return parts of passages as rows, with their starts counted within their documents."""
+    places = _places(rows, units, runs)
+    places["start"] += rows["start"].to_numpy()[units.text_of(runs.first)]
+    return pa.record_batch({**places, "core": runs.core, "text": text.cast(pa.binary())})
 
 
 def _open_runs(
-    search: Search, units: Bytes, pieces: Pieces, repeated: Pieces, singly: bool
+    search: Search, units: Bytes, pieces: Pieces, repeated: Pieces
 ) -> Iterator[tuple[Pieces, pa.Array]]:
     """Cut out the windows of some pieces that are not repeated. Each run is its own core."""
     is_open = np.zeros(units.bounds[-1], bool)
@@ -296,14 +339,20 @@ def _open_runs(
     is_open[arrays.expand(repeated.first, repeated.windows)] = False
     places = np.flatnonzero(is_open)
     apart = arrays.opens_run(places - np.arange(len(places)), units.text_of(places))
-    heads, windows = arrays.runs(apart | singly)
-    first, stop = places[heads], places[heads] + windows + search.width - 1
-    starts, ends = units.byte_spans(first, stop)
-    for part in arrays.slices_by_weight(ends - starts, search.chunk_bytes):
-        text = units.cut(first[part], stop[part])
+    heads, windows = arrays.runs(apart)
+    unrouted = Pieces(places[heads], windows, np.zeros_like(heads))
+    for runs, text in _with_text(search, units, unrouted):
         alone = search.units(text)
         whole = _Windows(alone, search.width).fingerprint(alone.bounds[:-1], alone.bounds[1:])
-        yield Pieces(first[part], windows[part], whole.view(np.int64)), text
+        yield Pieces(runs.first, runs.windows, whole.view(np.int64)), text
+
+
+def _with_text(search: Search, units: Bytes, pieces: Pieces) -> Iterator[tuple[Pieces, pa.Array]]:
+    """Yield the pieces with their text, about a chunk of it at a time."""
+    stop = pieces.first + pieces.windows + search.width - 1
+    starts, ends = units.byte_spans(pieces.first, stop)
+    for part in arrays.slices_by_weight(ends - starts, search.chunk_bytes):
+        yield pieces[part], units.cut(pieces.first[part], stop[part])
 
 
 def _search_pieces(search: Search, units: Bytes, pieces: Pieces) -> tuple[Pieces, np.ndarray]:

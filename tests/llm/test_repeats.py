@@ -100,6 +100,21 @@ def test_salts_hand_on_one_row_per_route_however_varied_their_pieces(monkeypatch
     assert largest[0] > 20 and len(largest) == 3 and max(largest[1:]) <= 3
 
 
+def test_near_copies_are_not_handed_on_window_by_window(monkeypatch):
+    search_shards, sizes = repeats._search_shards, []
+
+    def recording(passages, *arguments):
+        sizes.append(passages.selectExpr("count(*)", "sum(windows)").first())
+        return search_shards(passages, *arguments)
+
+    every_core_has_three_salts = HashLookup(np.empty(0, np.int64)), np.array([3])
+    monkeypatch.setattr(repeats, "_hot_cores", lambda *_: every_core_has_three_salts)
+    monkeypatch.setattr(repeats, "_search_shards", recording)
+    docs = [(n, edited(prose(0, 150), n, 2)) for n in range(100)]
+    assert_like_brute_force(BY_BYTES, docs, 100, partitions=8)
+    assert sizes and all(rows < windows / 4 for rows, windows in sizes)
+
+
 @EITHER
 def test_a_text_longer_than_a_chunk_is_searched_whole(method, width):
     long = prose(1, 200_000)
