@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.maintenance import arrangement
 from tallyhouse.plans.maintenance.database_load import load_sales_database, rejection_counts
 from tallyhouse.sources import layouts
 from tallyhouse.sources.warehouse import Warehouse
@@ -65,3 +66,16 @@ def test_a_load_shares_out_the_lines_in_short_buckets(loaded):
 def test_a_small_parent_has_buckets_for_the_rows_that_refer_to_it(loaded):
     lines = loaded.read_source("order_details")
     assert largest_task(lines.join(loaded.read("products"), "product_id")) <= BUCKET_ROWS
+
+
+def test_arranged_lines_meet_their_orders_in_short_buckets(cluster, source, monkeypatch):
+    enriched, largest = arrangement.order_lines_enriched, []
+
+    def recording(spark, folder):
+        read = Warehouse(spark, folder).read
+        largest.append(largest_task(read("order_details").join(read("trade_orders"), "order_id")))
+        return enriched(spark, folder)
+
+    monkeypatch.setattr(arrangement, "order_lines_enriched", recording)
+    assert arrangement.order_lines_from_buckets(cluster, source).count() == LINES - 4
+    assert max(largest) <= BUCKET_ROWS
