@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.maintenance import arrangement
+from tallyhouse.plans.maintenance import arrangement, bulk_changes
 from tallyhouse.plans.maintenance.database_load import load_sales_database, rejection_counts
 from tallyhouse.sources import layouts
 from tallyhouse.sources.warehouse import Warehouse
@@ -68,6 +68,19 @@ def test_a_small_parent_has_buckets_for_the_rows_that_refer_to_it(loaded):
     assert largest_task(lines.join(loaded.read("products"), "product_id")) <= BUCKET_ROWS
 
 
+def test_void_lines_are_totalled_in_short_buckets(cluster, source, monkeypatch):
+    delete_by_keys, largest = bulk_changes.delete_by_keys, []
+
+    def recording(warehouse, table, *arguments):
+        items = warehouse.read(table).groupBy("order_id", "product_id").count()
+        largest.append(largest_task(items))
+        return delete_by_keys(warehouse, table, *arguments)
+
+    monkeypatch.setattr(bulk_changes, "delete_by_keys", recording)
+    assert bag(bulk_changes.void_line_purge(cluster, source), "quantity") == {(0,): LINES // 100}
+    assert max(largest) <= BUCKET_ROWS
+
+
 def test_arranged_lines_meet_their_orders_in_short_buckets(cluster, source, monkeypatch):
     enriched, largest = arrangement.order_lines_enriched, []
 
